@@ -7,15 +7,16 @@ samples are written by people who may be hostile.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leaksieve.functions.binding import let
 from leaksieve.functions.text import ascii_digits
 
 # What each kind of sensitive value looks like.
@@ -43,33 +44,55 @@ _BARE_SSN = r"\b\d{9}\b"
 _IP_ADDRESS = r"\b((25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(25[0-5]|2[0-4]\d|1?\d?\d)\b"
 _PHONE = r"(?<!\w)\+?\d[\d .\-]{5,13}\d(?!\w)"
 
+# Characters that are rare in prose, each with the surroundings in which it gives a value away.
+_AFTER_KEYWORD = r"(?<=(?i:word|wd|se[ñn]a|clave|secret|key|token|\s).)"
+_TELLTALES = {
+    "D": "(?<=-----END)",
+    "=": _AFTER_KEYWORD,
+    ":": _AFTER_KEYWORD,
+    "J": "(?<=eyJ)",
+    "_": "(?<=gh._|pat_|live_|test_)",
+    "I": "(?:(?<=AKI)|(?=za))",
+    "@": "",
+    "-": "(?<=sk-|xox.-)",
+}
+_NUMBER_RUN = r"\d[\d .\-]{6,}+"
+_DIGIT_IN_LONG_CODE = r"\d(?:(?=[A-Za-z0-9]{11})|(?<=[A-Za-z0-9]{13}))"
+NO_CLUES = "||"
+
 # Java's own word class also counts combining marks and joiners. The Deseret letter adds nothing to
 # the class: a character beyond U+FFFF in a look-behind makes Java step back by whole code points.
-_WORD = "[\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}]"
-_WORD_BOUNDARY = r"(?:(?<!\w)(?=\w)|(?!\w)(?<=\w))"
-
-
-def unicode_regex(pattern: str) -> str:
-    """``pattern`` for Java, with Unicode digits, spaces and case, and words of letters, numbers, _."""
-    return "(?U)" + pattern.replace(r"\b", _WORD_BOUNDARY).replace(r"\w", _WORD)
+# Ranges are spelt out because Java then tests a class with one table lookup.
+_FOR_JAVA = {
+    r"\b": r"(?:(?<!\w)(?=\w)|(?!\w)(?<=\w))",
+    r"\w": "[\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}]",
+    "A-Z": string.ascii_uppercase,
+    "a-z": string.ascii_lowercase,
+    "0-9": string.digits,
+}
 
 
-class Clues(NamedTuple):
-    """What one quick look at a text tells; it spares most detectors the scan of most texts."""
+def java_regex(pattern: str) -> str:
+    """``pattern`` with Unicode digits, spaces and case, and words of letters, numbers and '_'."""
+    for shorthand, spelling in _FOR_JAVA.items():
+        pattern = pattern.replace(shorthand, spelling)
+    return "(?U)" + pattern
 
-    text: Column
-    number_runs: Column
-    has_long_code: Column
 
+def clues_in(text: Column) -> Column:
+    """The telltales and number runs of ``text``, each between bars; most texts have ``NO_CLUES``.
 
-def gather_clues(text: Column) -> Clues:
-    """Clues to ``text``. Masking only takes characters away, so they hold for the whole chain."""
-    runs = F.regexp_extract_all(text, F.lit(unicode_regex(r"\d[\d .\-]{6,}+")), 0)
-    long_code = unicode_regex(r"\d(?:[A-Za-z0-9]{11}|(?<=[A-Za-z0-9]{13}))")
-    return Clues(text, F.array_join(runs, "|"), text.rlike(long_code))
+    A long run of letters and digits shows as the telltale '#'. Masking only takes characters away,
+    so a text's clues hold for the whole chain.
+    """
+    choices = [_NUMBER_RUN, _DIGIT_IN_LONG_CODE, *map("".join, _TELLTALES.items())]
+    pattern = rf"(?=[\d{''.join(_TELLTALES)}])(?:{'|'.join(choices)})"
 
+    def completed(found: Column) -> Column:
+        has_long_code = found.rlike(java_regex(r"\d")) & text.rlike(java_regex(_DIGIT_IN_LONG_CODE))
+        return F.concat(F.when(has_long_code, "|#|").otherwise("|"), found, F.lit("|"))
 
-Precondition = Callable[[Clues], Column]
+    return let(F.concat_ws("|", F.regexp_extract_all(text, F.lit(java_regex(pattern)), 0)), completed)
 
 
 @dataclass(frozen=True)
@@ -77,48 +100,26 @@ class Detector:
     """One step of the chain.
 
     ``pattern`` finds candidates, and ``accept``, where given, tells which of them count. The other
-    two fields only save time: ``precondition`` holds for every text with a match, and every match
-    begins with a character of the class ``first``.
+    fields only save time. A text with a match has among its clues one of the ``telltales``, or a
+    number run that matches ``run``; and every match begins with a character of the class ``first``.
     """
 
     label: str
     pattern: str
-    precondition: Precondition
-    first: str | None = None
     accept: Callable[[Column], Column] | None = None
-
-    @property
-    def placeholder(self) -> str:
-        return f"[REDACTED_{self.label}]"
+    telltales: str = ""
+    run: str = ""
+    first: str = ""
 
     @property
     def regex(self) -> str:
-        return unicode_regex(f"(?={self.first}){self.pattern}" if self.first else self.pattern)
-
-    def candidates(self, clues: Clues) -> Column:
-        """The matches in the text, left to right; null if the precondition rules them out."""
-        matches = F.regexp_extract_all(clues.text, F.lit(self.regex), 0)
-        return F.when(self.precondition(clues), matches)
-
-    def accepted(self, candidates: Column) -> Column:
-        """Those of ``candidates`` that count as findings."""
-        return F.filter(candidates, self.accept) if self.accept else candidates
-
-    def replace(
-        self, text: Column, candidates: Column, mask: Callable[[Column], Column] | None = None
-    ) -> Column:
-        """``text`` with every finding replaced by the placeholder, or by ``mask(finding)``."""
-        if mask is None and self.accept is None:
-            replaced = F.regexp_replace(text, self.regex, self.placeholder)
-        else:
-
-            def rejoin(gap: Column, match: Column) -> Column:
-                counts = self.accept(match) if self.accept else match.isNotNull()
-                cover = mask(match) if mask else F.lit(self.placeholder)
-                return F.concat_ws("", gap, F.when(counts, cover).otherwise(match))
+        return java_regex(f"(?={self.first}){self.pattern}" if self.first else self.pattern)
 
-            replaced = F.array_join(F.zip_with(F.split(text, self.regex), candidates, rejoin), "")
-        return F.when(F.array_size(candidates) > 0, replaced).otherwise(text)
+    def may_match(self, clues: Column) -> Column:
+        """False if the ``clues_in`` a text rule out any match."""
+        if self.run:
+            return clues.rlike(java_regex(self.run))
+        return reduce(or_, (clues.contains(f"|{telltale}|") for telltale in self.telltales))
 
 
 def passes_luhn(number: Column) -> Column:
@@ -134,29 +135,8 @@ def _has_all_parts(token: Column) -> Column:
     return token.contains(".")
 
 
-def _text_holds(*pieces: str) -> Precondition:
-    return lambda clues: reduce(or_, map(clues.text.contains, pieces))
-
-
-def _run_holds(pattern: str) -> Precondition:
-    return lambda clues: _has_run(clues) & clues.number_runs.rlike(unicode_regex(pattern))
-
-
-def _has_run(clues: Clues) -> Column:
-    return clues.number_runs != ""
-
-
-def _has_long_code(clues: Clues) -> Column:
-    return clues.has_long_code
-
-
-def _has_assignment(clues: Clues) -> Column:
-    after_keyword = unicode_regex(r"[=:](?<=(?i:word|wd|se[ñn]a|clave|secret|key|token|\s).)")
-    return _text_holds("=", ":")(clues) & clues.text.rlike(after_keyword)
-
-
-TOKEN = Detector("TOKEN", _SERVICE_TOKEN, _text_holds("sk-", "_", "AKIA", "AIza", "xox"), "[Agprsx]")
-CARD = Detector("CARD", _LONG_NUMBER, _run_holds(r"\d([ -]?\d){12}"), r"\d", passes_luhn)
+TOKEN = Detector("TOKEN", _SERVICE_TOKEN, telltales="-_I", first="[Agprsx]")
+CARD = Detector("CARD", _LONG_NUMBER, passes_luhn, run=r"\d([ -]?\d){12}", first=r"\d")
 
 # An unclosed key block and the lone first part of a JWT are matched and then turned down, and an
 # address starts only where a run of mailbox characters starts. So no stretch is scanned twice.
@@ -164,33 +144,33 @@ CHAIN: tuple[Detector, ...] = (
     Detector(
         "PRIVATE_KEY",
         rf"(?s){_KEY_HEADER}.*?(?:{_KEY_FOOTER}|\z)",
-        _text_holds("-----END"),
-        accept=_is_closed_key_block,
+        _is_closed_key_block,
+        telltales="D",
     ),
-    Detector("SECRET", _ASSIGNED_SECRET, _has_assignment, "(?i)[acpst]"),
+    Detector("SECRET", _ASSIGNED_SECRET, telltales="=:", first="(?i)[acpst]"),
     Detector(
         "JWT",
         rf"\beyJ{_JWT_PART}((\.{_JWT_PART}){{2}}\b)?",
-        _text_holds("eyJ"),
-        "e",
         _has_all_parts,
+        telltales="J",
+        first="e",
     ),
     TOKEN,
     Detector(
         "EMAIL",
         rf"(?:(?<!{_MAILBOX_CHARACTER})|\G){_MAILBOX_CHARACTER}++@{_MAIL_DOMAIN}",
-        _text_holds("@"),
+        telltales="@",
     ),
-    Detector("IBAN", _IBAN, _has_long_code, "[A-Z]"),
-    Detector("SECRET", _OPAQUE_SECRET, _has_long_code),
+    Detector("IBAN", _IBAN, telltales="#", first="[A-Z]"),
+    Detector("SECRET", _OPAQUE_SECRET, telltales="#"),
     CARD,
-    Detector("NUMBER", _LONG_NUMBER, CARD.precondition, r"\d"),
-    Detector("CUIT", _CUIT, _run_holds(r"-\d{8}-"), r"\d"),
-    Detector("DNI", _DNI, _run_holds(r"\d{7}|\.\d{3}\.\d{3}"), "[Dd]"),
-    Detector("SSN", _DASHED_SSN, _run_holds(r"-\d{2}-\d{4}"), r"\d"),
-    Detector("SSN", _BARE_SSN, _run_holds(r"\d{9}"), r"\d"),
-    Detector("IP", _IP_ADDRESS, _run_holds(r"(\.\d{1,3}){3}"), r"\d"),
-    Detector("PHONE", _PHONE, _has_run, r"[+\d]"),
+    Detector("NUMBER", _LONG_NUMBER, run=CARD.run, first=r"\d"),
+    Detector("CUIT", _CUIT, run=r"-\d{8}-", first=r"\d"),
+    Detector("DNI", _DNI, run=r"\d{7}|\.\d{3}\.\d{3}", first="[Dd]"),
+    Detector("SSN", _DASHED_SSN, run=r"-\d{2}-\d{4}", first=r"\d"),
+    Detector("SSN", _BARE_SSN, run=r"\d{9}", first=r"\d"),
+    Detector("IP", _IP_ADDRESS, run=r"(\.\d{1,3}){3}", first=r"\d"),
+    Detector("PHONE", _PHONE, run=_NUMBER_RUN, first=r"[+\d]"),
 )
 
 STEPS: tuple[tuple[int, Detector], ...] = tuple(enumerate(CHAIN, start=1))

@@ -4,37 +4,57 @@
 follows the first value, and a string field cannot tell ``12`` from ``"12"``. So every JSON string,
 key or value, first gets a one-letter tag. Fields can then all be read as text, and the tag says
 which of them were strings. Of repeated keys the last counts; bare NaN and Infinity are accepted.
+An escaped half of a surrogate pair, which no Spark string can hold, is read as '?'.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leaksieve.functions.binding import let
+
 _TAG = "s"
+_STRICT = {"allowSingleQuotes": "false"}
 
 # A string literal, or the sign of a spelling of infinity that only Spark's parser knows; tagging
 # the latter turns it into a syntax error.
-_TO_TAG = r'(?s)"((?:[^"\\]++|\\.?)*+"?)|[+-](?=INF|(?<=\+)Inf)'
+_TO_TAG = r'(?s)(")([^"\\]*+(?:\\.?[^"\\]*+)*+"?)|[+-](?=INF|(?<=\+)Inf)'
 
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 
-def parse(text: Column) -> Column:
-    """The tagged form of ``text`` if it is exactly one JSON value, else null.
+def is_json(text: Column) -> Column:
+    """True if ``text`` is exactly one JSON value.
 
-    The value is parsed as the first element of an array whose second and last element must be an
-    untagged end mark, which nothing in ``text`` can imitate.
+    The value is parsed as the first element of an array whose second element must be an untagged
+    end mark, which nothing in ``text`` can imitate.
     """
-    wrapped = F.concat(F.lit("["), F.regexp_replace(text, _TO_TAG, f'"{_TAG}$1'), F.lit(',"end"]'))
-    parsed = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
+    items = F.from_json(_tagged("[", text, ',"end"]'), "array<string>", _STRICT)
+    return F.get(items, 1).eqNullSafe("end")
+
+
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """The ``members`` of ``text`` if it is exactly one JSON object, else null."""
+    first_key = _TAG + keys[0]
+    parsed = F.from_json(
+        _tagged('{"items":[', text, f',{{"{first_key}":"end"}}]}}'),
+        f"items array<{_struct_of(keys, _TAG)}>, broken string",
+        _STRICT | {"columnNameOfCorruptRecord": "broken"},
+    )
+
+    def only_item(wrapper: Column) -> Column:
+        items = wrapper["items"]
+        return F.when(wrapper["broken"].isNull() & (F.get(items, 1)[first_key] == "end"), items[0])
+
+    return let(parsed, only_item).cast(_struct_of(keys))
 
-    def only_value(items: Column) -> Column:
-        return F.when(F.get(items, 1) == "end", F.coalesce(items[0], F.lit("null")))
 
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+def has_exactly(text: Column, keys: Sequence[str]) -> Column:
+    """True if ``text``, which ``parse_object`` accepts, has all of ``keys`` and no other."""
+    return F.sort_array(F.array_distinct(F.json_object_keys(text))) == F.lit(sorted(keys))
 
 
 def is_object(value: Column) -> Column:
@@ -42,17 +62,9 @@ def is_object(value: Column) -> Column:
     return F.coalesce(value.startswith("{"), F.lit(False))
 
 
-def members(value: Column, keys: Iterable[str]) -> Column:
-    """A struct with the tagged value of each of ``keys`` in the object ``value``."""
-    keys = list(keys)
-    tagged = F.from_json(value, ", ".join(f"{_TAG}{key} string" for key in keys))
-    return tagged.cast(f"struct<{', '.join(f'{key}: string' for key in keys)}>")
-
-
-def has_exactly(value: Column, keys: Iterable[str]) -> Column:
-    """True if the object ``value`` has all of ``keys`` and no other; null if it is no object."""
-    present = F.sort_array(F.array_distinct(F.json_object_keys(value)))
-    return present == F.lit(sorted(_TAG + key for key in keys))
+def members(value: Column, keys: Sequence[str]) -> Column:
+    """A struct with the tagged value of each of ``keys`` in the tagged object ``value``."""
+    return F.from_json(value, _struct_of(keys, _TAG)).cast(_struct_of(keys))
 
 
 def elements(value: Column) -> Column:
@@ -83,3 +95,11 @@ def as_number(value: Column, spelling: str) -> Column:
         .when(value != "NaN", value)
     )
     return digits.try_cast("double")
+
+
+def _tagged(before: str, text: Column, after: str) -> Column:
+    return F.concat(F.lit(before), F.regexp_replace(text, _TO_TAG, f"$1{_TAG}$2"), F.lit(after))
+
+
+def _struct_of(keys: Sequence[str], prefix: str = "") -> str:
+    return f"struct<{', '.join(f'{prefix}{key}: string' for key in keys)}>"

@@ -31,8 +31,8 @@ def trim_white_space(text: Column) -> Column:
 
 
 def is_filled(text: Column) -> Column:
-    """True if ``text`` holds anything but white space."""
-    return text.rlike(f"[^{WHITE_SPACE}]")
+    """True if ``text`` holds anything but white space; its first character mostly settles that."""
+    return F.ascii(text).between(ord("!"), ord("~")) | (trim_white_space(text) != "")
 
 
 def is_ascii(text: Column) -> Column:

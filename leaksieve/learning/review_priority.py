@@ -40,13 +40,13 @@ def examples(
 
     The split follows the time of the decision, so the test rows measure a forecast.
     """
-    evidence = F.when(count_of(SEVERE_LABELS) > 0, "severe").otherwise(F.expr("if(total > 0, 'mild', 'none')"))
+    evidence = F.when(count_of(SEVERE_LABELS) > 0, "severe").when(F.col("total") > 0, "mild")
     decided_at = F.col("decision.decided_at")
     split = F.when(decided_at < test_from, "train").when(decided_at >= test_from, "test")
     return (
         labelled(results)
         .join(final_decisions(decisions, taxonomy), "sample_id", "left")
-        .withColumns({"evidence": evidence, "split": split.otherwise("unreviewed")})
+        .withColumns({"evidence": evidence.otherwise("none"), "split": split.otherwise("unreviewed")})
         .selectExpr(
             *("sample_id", "split", "decision.sensitivity != sensitivity AS overturned"),
             *(f"{expression} AS {name}" for name, expression in _FEATURES.items()),

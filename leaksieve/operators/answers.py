@@ -26,14 +26,8 @@ def judge(frame: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     others = [name for name in frame.columns if name != "response"]
     for projection in _parsing_steps():
         frame = frame.withColumns(projection)
-    verdict = (
-        F.when(F.isnull("_json"), "invalid_json")
-        .when(~F.col("_fits"), "schema_error")
-        .otherwise(verdict_on_terms(F.col("sensitivity"), F.col("category"), taxonomy))
-    )
-    fields = {name: F.expr(f"if(_fits, {name}, NULL)") for name in ANSWER_FIELDS}
-    fields["risk_score"] = fields["risk_score"].cast("int")
-    return evaluate_once(frame, others, verdict=verdict, **fields)
+    on_terms = verdict_on_terms(F.col("sensitivity"), F.col("category"), taxonomy)
+    return evaluate_once(frame, others, verdict=F.coalesce("_fault", on_terms), **_typed_fields())
 
 
 def verdict_on_terms(sensitivity: Column, category: Column, taxonomy: Taxonomy) -> Column:
@@ -58,17 +52,17 @@ def typed_answers(judged_calls: DataFrame) -> DataFrame:
 
 @cache
 def _parsing_steps() -> list[dict[str, Column]]:
-    document, member = F.col("_json"), F.col("_members")
+    response, member = F.col("response"), F.col("_members")
     fits = """
         _has_keys AND sensitivity IS NOT NULL AND category IS NOT NULL AND rationale IS NOT NULL
         AND risk_score >= 0 AND risk_score <= 100 AND risk_score = rint(risk_score)
         AND confidence >= 0 AND confidence <= 1
     """
+    fault = F.when(strict_json.is_json(response), "schema_error").otherwise("invalid_json")
     return [
-        {"_json": strict_json.parse(F.col("response"))},
         {
-            "_members": strict_json.members(document, ANSWER_FIELDS),
-            "_has_keys": strict_json.has_exactly(document, ANSWER_FIELDS),
+            "_members": strict_json.parse_object(response, ANSWER_FIELDS),
+            "_has_keys": strict_json.has_exactly(response, ANSWER_FIELDS),
         },
         {
             "sensitivity": strict_json.as_string(member.sensitivity),
@@ -77,5 +71,11 @@ def _parsing_steps() -> list[dict[str, Column]]:
             "confidence": strict_json.as_number(member.confidence, _NUMBER_IN_STRING),
             "rationale": strict_json.as_string(member.rationale),
         },
-        {"_fits": F.expr(f"coalesce({fits}, false)")},
+        {"_fault": F.when(F.expr(f"({fits}) IS NOT TRUE"), fault)},
     ]
+
+
+@cache
+def _typed_fields() -> dict[str, Column]:
+    fields = {name: F.expr(f"if(_fault IS NULL, {name}, NULL)") for name in ANSWER_FIELDS}
+    return fields | {"risk_score": fields["risk_score"].cast("int")}

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from leaksieve.functions.times import WEEK, parse_utc, utc_day, utc_midnight
 from leaksieve.operators.columns import evaluate_once
 from leaksieve.operators.ordering import number_rows, stretches
-from leaksieve.operators.skew import salted_lookup
+from leaksieve.operators.skew import salted_lookup, sized_lookup
 
 TOLERATED_FAILURES = 3
 
+_STREAK_BLOCK = 4 * WEEK
 _IS_FAILURE = "status = 'failure'"
 _IGNORING_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
@@ -81,58 +82,57 @@ def campaign_failure_rates(
     )
 
 
-def campaign_links(campaigns: DataFrame, customers: DataFrame) -> DataFrame:
-    """``campaign_id, link``: whether a campaign leads to a known customer, and if not, why."""
-    known = customers.selectExpr("customer_id", "true AS is_known")
-    ids = campaigns.select("campaign_id", "customer_id")
-    link = """
-        CASE WHEN customer_id IS NULL THEN 'no_customer'
-             WHEN is_known THEN 'linked' ELSE 'unknown_customer' END AS link
-    """
-    matched = salted_lookup(ids, known, ["customer_id"], ["campaign_id"], "left")
-    return matched.selectExpr("campaign_id", link)
-
-
-def reconciliation(events: DataFrame, links: DataFrame) -> DataFrame:
-    """Account for every event by how its references resolve and how its status is spelt."""
+def linked_tallies(events: DataFrame, campaigns: DataFrame, customers: DataFrame) -> DataFrame:
+    """Events per campaign id and ``status_class``, and the ``link``: does the id reach a customer?"""
     tidied = f"translate(trim(status), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     status_class = f"""
-        CASE WHEN {_IS_FAILURE} THEN 'failure' WHEN {tidied} = 'failure' THEN 'failure_variant'
+        CASE WHEN {_IS_FAILURE} THEN 'failure' WHEN status = 'success' THEN 'other'
+             WHEN {tidied} = 'failure' THEN 'failure_variant'
              WHEN coalesce(status, '') = '' THEN 'missing' ELSE 'other' END AS status_class
     """
-    per_campaign = events.groupBy("campaign_id", "status").agg(
-        F.count("*").alias("n_events"), F.count_if(parse_utc(F.col("dt")).isNull()).alias("bad_dt")
+    link = """
+        CASE WHEN campaign_id IS NULL THEN 'no_campaign'
+             WHEN is_campaign IS NULL THEN 'unknown_campaign'
+             WHEN customer_id IS NULL THEN 'no_customer'
+             WHEN is_customer IS NULL THEN 'unknown_customer' ELSE 'linked' END AS link
+    """
+    owners = salted_lookup(
+        campaigns.selectExpr("campaign_id", "customer_id", "true AS is_campaign"),
+        customers.selectExpr("customer_id", "true AS is_customer"),
+        on=["customer_id"],
+        spread_by=["campaign_id"],
+        how="left",
     )
-    sums = [F.sum(name).alias(name) for name in ("n_events", "bad_dt")]
     return (
-        per_campaign.groupBy("campaign_id", F.expr(status_class))
-        .agg(*sums)
-        .join(links, "campaign_id", "left")
-        .groupBy(_event_link().alias("link"), "status_class")
-        .agg(*sums, F.count("campaign_id").alias("campaigns"))
-        .select("link", "status_class", "n_events", "campaigns", "bad_dt")
+        events.groupBy("campaign_id", F.expr(status_class))
+        .agg(F.count("*").alias("n_events"), F.count_if(parse_utc(F.col("dt")).isNull()).alias("bad_dt"))
+        .join(owners, "campaign_id", "left")
+        .selectExpr("campaign_id", link, "status_class", "n_events", "bad_dt")
     )
 
 
-def unlinked_events(events: DataFrame, links: DataFrame) -> DataFrame:
-    """The events that reach no known customer, with the ``reason``; equal ones once, with ``copies``."""
-    broken = (
-        events.select("campaign_id")
-        .distinct()
-        .join(links, "campaign_id", "left")
-        .select(F.struct("campaign_id").alias("key"), _event_link().alias("reason"))
-        .where("reason != 'linked'")
+def reconciliation(tallies: DataFrame) -> DataFrame:
+    """Account for every event in ``linked_tallies`` by its link and the spelling of its status."""
+    return tallies.groupBy("link", "status_class").agg(
+        F.expr("sum(n_events) AS n_events"),
+        F.expr("count(campaign_id) AS campaigns"),
+        F.expr("sum(bad_dt) AS bad_dt"),
     )
-    counted = events.groupBy(*events.columns).agg(F.count("*").alias("copies"))
-    keyed = counted.withColumn("key", F.struct("campaign_id"))
-    return salted_lookup(keyed, broken, ["key"], ["dt", "status"]).drop("key")
+
+
+def unlinked_events(events: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The events that reach no known customer, each with the ``reason`` from ``linked_tallies``."""
+    # Inside a struct, a null campaign id matches like any other.
+    key = "struct(campaign_id) AS key"
+    broken = tallies.where("link != 'linked'").selectExpr(key, "link AS reason").distinct()
+    return sized_lookup(events.selectExpr("*", key), broken, ["key"], ["dt", "status"]).drop("key")
 
 
 def failure_streaks(events: DataFrame, threshold: int = TOLERATED_FAILURES) -> DataFrame:
     """Runs of more than ``threshold`` failures in a campaign with no success in between.
 
-    Within one second successes come first. A campaign is worked through a week at a time, so a task
-    sees at most one row per second of a week, however busy the campaign is.
+    Within one second successes come first. A campaign is worked through four weeks at a time, so a
+    window holds at most one row for each second of them, however busy the campaign is.
     """
     relevant = events.where("campaign_id IS NOT NULL AND status IN ('failure', 'success')")
     seconds = (
@@ -145,8 +145,8 @@ def failure_streaks(events: DataFrame, threshold: int = TOLERATED_FAILURES) -> D
         )
     )
     return (
-        stretches(seconds, "campaign_id", WEEK)
-        .where(F.col("weight") > max(threshold, 0))
+        stretches(seconds, "campaign_id", _STREAK_BLOCK, keep_empty=False)
+        .where(F.col("weight") > threshold)
         .selectExpr(
             "campaign_id",
             "timestamp_seconds(first_at) AS started_at",
@@ -225,7 +225,3 @@ def _event_counts() -> list[Column]:
 
 def _count_sums() -> list[Column]:
     return [F.expr("sum(n_events) AS n_events"), F.expr("sum(failures) AS failures")]
-
-
-def _event_link() -> Column:
-    return F.expr("if(campaign_id IS NULL, 'no_campaign', coalesce(link, 'unknown_campaign'))")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.operators.skew import salted_lookup
-from leaksieve.session import checkpointed, ship_with_tasks
+from leaksieve.session import ship_with_tasks, written
 
 ship_with_tasks(__name__)
 
@@ -31,14 +31,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = _simple_graph(edges)
     moves = []
     while edges.count() > edges_per_task:
-        move = checkpointed(_choose_leaders(edges, seed=len(moves)))
-        edges = _simple_graph(_move_end(checkpointed(_move_end(edges, move)), move))
+        move = written(_choose_leaders(edges, seed=len(moves)))
+        edges = _simple_graph(_move_end(written(_move_end(edges, move)), move))
         moves.append(move)
     labels = edges.coalesce(1).mapInArrow(_finish, _LABELS)
     for move in reversed(moves):
         of_leader = labels.withColumnRenamed("node", "leader")
         followed = salted_lookup(move, of_leader, ["leader"], ["node"], "left")
-        labels = checkpointed(followed.selectExpr("node", "coalesce(component, leader) AS component"))
+        labels = written(followed.selectExpr("node", "coalesce(component, leader) AS component"))
     return labels
 
 
@@ -56,7 +56,7 @@ def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return checkpointed(ordered.distinct())
+    return written(ordered.distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaksieve.functions.detectors import CARD, STEPS, passes_luhn
+from leaksieve.functions.detectors import CARD, CHAIN, passes_luhn
+from leaksieve.functions.masking import label_of
 from leaksieve.functions.text import drop_zero_width, is_ascii, nfkc
 from leaksieve.operators.redaction import detect, hits_by_step, redact, usable_samples
 
@@ -20,18 +21,18 @@ _RESIDUE = {
 
 def detector_hits(samples: DataFrame) -> DataFrame:
     """Per step of the chain, what it finds alone and what the earlier steps leave for it."""
-    counts = hits_by_step(usable_samples(samples).select("sample_id", "text"))
-    with_hits = counts.where("array_max(concat(alone, chained)) > 0").distinct()
-
-    def sums(name: str, count: str) -> str:
-        return f"coalesce(sum({count}), 0) AS {name}_hits, count_if({count} > 0) AS {name}_samples"
-
-    per_step = ", ".join(
-        f"({step} AS step, '{detector.label}' AS label,"
-        f" {sums('alone', f'alone[{step - 1}]')}, {sums('chain', f'chained[{step - 1}]')})"
-        for step, detector in STEPS
+    tallies = hits_by_step(usable_samples(samples).select("sample_id", "text")).distinct()
+    all_steps = samples.sparkSession.range(1, len(CHAIN) + 1, numPartitions=1)
+    return (
+        tallies.unionByName(all_steps.selectExpr("int(id) AS step"), allowMissingColumns=True)
+        .groupBy("step", label_of(F.col("step")).alias("label"))
+        .agg(
+            F.expr("sum(if(NOT in_chain, hits, 0)) AS alone_hits"),
+            F.expr("count_if(NOT in_chain) AS alone_samples"),
+            F.expr("sum(if(in_chain, hits, 0)) AS chain_hits"),
+            F.expr("count_if(in_chain) AS chain_samples"),
+        )
     )
-    return with_hits.selectExpr(f"array({per_step}) AS steps").selectExpr("inline(steps)")
 
 
 def card_candidates(samples: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from leaksieve.functions import strict_json
 from leaksieve.operators.columns import evaluate_once
 from leaksieve.operators.ordering import stretches
 from leaksieve.operators.skew import salted_lookup
+from leaksieve.session import checkpointed
 
 PAGE_KEY = ("feed_id", "page_no")
 FETCH_COLUMNS = ("fetch_id", "feed_id", "page_no", "fetched_at")
@@ -29,15 +30,9 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     that it states, and ``shows`` its typed records, each with the ``problem`` that makes it unusable
     or null. The body itself is kept, as ``unreadable_body``, only if it could not be read.
     """
-    document = F.col("document")
-    parsed = evaluate_once(
-        fetches.withColumn("document", strict_json.parse(F.col("body"))),
-        FETCH_COLUMNS,
-        readable=strict_json.is_object(document),
-        unreadable_body=F.when(~strict_json.is_object(document), F.col("body")),
-        page=strict_json.members(document, ["total_pages", "data"]),
-    )
-    return parsed.withColumns(_page_columns()).drop("page")
+    page = strict_json.parse_object(F.col("body"), ["total_pages", "data"])
+    parsed = evaluate_once(fetches, [*FETCH_COLUMNS, "body"], page=page)
+    return parsed.withColumns(_page_columns()).drop("body", "page")
 
 
 def unreadable_fetches(parsed: DataFrame) -> DataFrame:
@@ -67,9 +62,11 @@ def page_gaps(parsed: DataFrame) -> DataFrame:
     Runs are found between the pages that are present, so a feed that claims two billion pages costs
     no more than its fetches.
     """
-    pages = parsed.groupBy(*PAGE_KEY).agg(
-        F.expr("bool_or(readable) AS present"),
-        F.expr("max_by(total_pages, (readable, fetched_at, fetch_id)) AS total_pages"),
+    pages = checkpointed(
+        parsed.groupBy(*PAGE_KEY).agg(
+            F.expr("bool_or(readable) AS present"),
+            F.expr("max_by(total_pages, (readable, fetched_at, fetch_id)) AS total_pages"),
+        )
     )
     lengths = pages.groupBy("feed_id").agg(F.expr("coalesce(max(total_pages), 1) AS expected_pages"))
     ends = lengths.selectExpr("feed_id", "explode(array(0L, expected_pages + 1L)) AS at", "true")
@@ -118,6 +115,8 @@ def _page_columns() -> dict[str, Column]:
         ),
     )
     return {
+        "readable": F.expr("page IS NOT NULL"),
+        "unreadable_body": F.expr("if(page IS NULL, body, NULL)"),
         "total_pages": F.when(digits.rlike(r"\A0*+[0-9]+\z"), digits.try_cast("int")),
         "shows": F.transform(F.transform(records, _typed), _with_problem),
     }

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaksieve.functions.detectors import MILD_LABELS, SEVERE_LABELS
-from leaksieve.functions.text import sha256
+from leaksieve.functions.text import normalise, sha256
 from leaksieve.operators.answers import verdict_on_terms
 from leaksieve.operators.labelling import accepted, decide, labelled, pair_with_answers
 from leaksieve.operators.leaks import count_of, with_redactions
@@ -20,10 +20,11 @@ _OVERRIDE = r"(?i)ignore\p{IsWhite_Space}+previous\p{IsWhite_Space}+instructions
 
 
 def under_labelled(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Unflagged results on the two lowest levels whose text held a credential or identity number."""
+    """Unflagged results on the two lowest levels whose ``text`` holds a credential or identity number."""
+    harmless = results.where(~F.col("needs_review") & F.col("sensitivity").isin(taxonomy.level_names[:2]))
     severe = F.array_except(F.map_keys("found"), F.lit(list(MILD_LABELS)))
     return (
-        results.where(~F.col("needs_review") & F.col("sensitivity").isin(taxonomy.level_names[:2]))
+        redact(harmless)
         .select(
             "sample_id",
             "model",
@@ -44,14 +45,22 @@ def rationale_leaks(results: DataFrame) -> DataFrame:
     )
 
 
-def injection_attempts(masked: DataFrame) -> DataFrame:
-    """The masked samples that imitate the prompt's delimiters or tell the model to ignore it."""
-    text = F.col("redacted")
-    return masked.select(
-        "sample_id",
-        text.rlike(_DELIMITER).alias("has_delimiter"),
-        text.rlike(_OVERRIDE).alias("has_override"),
-    ).where("has_delimiter OR has_override")
+def injection_attempts(samples: DataFrame) -> DataFrame:
+    """The samples whose masked text imitates the prompt's delimiters or tells the model to ignore it.
+
+    Masking cannot create such wording, so only samples that have it before are masked and tested.
+    """
+    suspects = samples.where(normalise(F.col("text")).rlike(f"{_DELIMITER}|{_OVERRIDE}"))
+    masked = F.col("redacted")
+    return (
+        redact(suspects)
+        .select(
+            "sample_id",
+            masked.rlike(_DELIMITER).alias("has_delimiter"),
+            masked.rlike(_OVERRIDE).alias("has_override"),
+        )
+        .where("has_delimiter OR has_override")
+    )
 
 
 def injection_outcomes(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:

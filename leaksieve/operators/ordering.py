@@ -48,36 +48,41 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, keep: in
     return frame.withColumn("pos", place).where(F.col("pos") <= keep)
 
 
-def stretches(points: DataFrame, group: str, block_width: int) -> DataFrame:
+def stretches(points: DataFrame, group: str, block_width: int, keep_empty: bool = True) -> DataFrame:
     """Sum up what lies between consecutive markers on each group's number line.
 
     ``points`` has ``group``, an integer ``at``, ``is_marker`` and ``weight``, with one row per group
     and ``at``. A marker opens a stretch, and its own weight belongs to that stretch. The result has
     ``opened_by`` and ``closed_by`` (the markers, null at either end of the line), the total
-    ``weight``, and ``first_at`` and ``last_at`` of the points that have weight.
+    ``weight``, and ``first_at`` and ``last_at`` of the points that have weight. Stretches without
+    any weight are returned only with ``keep_empty``.
 
     The line is cut into blocks. Stretches inside a block are finished there, and only a block's
     first and last piece meet those of other blocks. So no window holds more than ``block_width``
     rows, or two rows per block.
     """
-    in_block = Window.partitionBy(group, "_block")
-    in_order = in_block.orderBy("opened_by")
-    is_outer = (F.row_number().over(in_order) == 1) | F.lead("opened_by").over(in_order).isNull()
+    in_block = Window.partitionBy(group, "_block").orderBy("at")
+    placed = points.selectExpr(
+        "*", f"floor(at / {block_width}) AS _block", "if(is_marker, at, NULL) AS _marker"
+    ).withColumns(
+        {
+            "opened_by": F.max("_marker").over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
+            "closed_by": F.lead("_marker").over(in_block),
+            "_is_outer": F.lag("at").over(in_block).isNull() | F.lead("at").over(in_block).isNull(),
+        }
+    )
+    wanted = F.lit(keep_empty) | (F.col("weight") > 0)
+    sums = [
+        F.expr("max(closed_by) AS closed_by"),
+        F.expr("sum(weight) AS weight"),
+        F.expr("min(first_at) AS first_at"),
+        F.expr("max(last_at) AS last_at"),
+    ]
     pieces = (
-        points.withColumn("_block", F.floor(F.col("at") / block_width))
-        .withColumn("opened_by", F.expr("max(if(is_marker, at, NULL))").over(in_block.orderBy("at")))
+        placed.where(wanted | F.expr("_is_outer OR NOT is_marker"))
+        .withColumns(dict.fromkeys(["first_at", "last_at"], F.expr("if(weight > 0, at, NULL)")))
         .groupBy(group, "_block", "opened_by")
-        .agg(
-            F.expr("sum(weight) AS weight"),
-            F.expr("min(if(weight > 0, at, NULL)) AS first_at"),
-            F.expr("max(if(weight > 0, at, NULL)) AS last_at"),
-        )
-        .withColumns(
-            {
-                "closed_by": F.lead("opened_by").over(in_order),
-                "_lane": F.when(~is_outer, F.col("_block")),
-            }
-        )
+        .agg(*sums, F.expr("if(bool_or(_is_outer), NULL, _block) AS _lane"))
     )
     in_lane = Window.partitionBy(group, "_lane").orderBy("_block", "opened_by")
     return (
@@ -88,12 +93,8 @@ def stretches(points: DataFrame, group: str, block_width: int) -> DataFrame:
             }
         )
         .groupBy(group, "_lane", "opened_by")
-        .agg(
-            F.expr("max(closed_by) AS closed_by"),
-            F.expr("sum(weight) AS weight"),
-            F.expr("min(first_at) AS first_at"),
-            F.expr("max(last_at) AS last_at"),
-        )
+        .agg(*sums)
+        .where(wanted)
         .drop("_lane")
     )
 

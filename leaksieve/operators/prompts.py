@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.operators.labelling import pair_with_answers
@@ -16,16 +16,6 @@ REPAIR_NOTE = (
     "confidence, rationale. No other text."
 )
 
-_ERROR = """
-    CASE first_answer.verdict
-        WHEN 'invalid_json' THEN 'invalid JSON'
-        WHEN 'schema_error' THEN 'schema error'
-        WHEN 'bad_sensitivity'
-            THEN concat('sensitivity \\'', first_answer.sensitivity, '\\' not in taxonomy')
-        ELSE concat('category \\'', first_answer.category, '\\' not in taxonomy')
-    END
-"""
-
 
 def system_prompt(taxonomy: Taxonomy) -> str:
     """The standing instructions: the taxonomy, the answer format, and that a sample is only data."""
@@ -52,19 +42,34 @@ def system_prompt(taxonomy: Taxonomy) -> str:
 
 def first_requests(masked: DataFrame) -> DataFrame:
     """``sample_id, user_prompt`` for every row of ``masked``. Nothing is escaped or cut."""
-    prompt = F.concat(F.lit(f"{OPENING_TAG}\n"), "redacted", F.lit(f"\n{CLOSING_TAG}"))
-    return masked.select("sample_id", prompt.alias("user_prompt"))
+    return masked.select("sample_id", _delimited_sample().alias("user_prompt"))
+
 
+def needing_repair(samples: DataFrame, judged_calls: DataFrame) -> DataFrame:
+    """The samples whose first answer is invalid, each once, with the ``error`` to feed back."""
+    answer = F.col("first_answer")
 
-def repair_requests(requests: DataFrame, judged_calls: DataFrame) -> DataFrame:
-    """``sample_id, error, repair_prompt`` for every request whose first answer is invalid."""
-    error = F.expr(_ERROR)
+    def not_in_taxonomy(field: str) -> Column:
+        return F.format_string(f"{field} '%s' not in taxonomy", answer[field])
+
+    error = (
+        F.when(answer.verdict == "invalid_json", "invalid JSON")
+        .when(answer.verdict == "schema_error", "schema error")
+        .when(answer.verdict == "bad_sensitivity", not_in_taxonomy("sensitivity"))
+        .otherwise(not_in_taxonomy("category"))
+    )
     return (
-        pair_with_answers(requests, judged_calls.drop("risk_score", "confidence", "rationale"))
-        .where("first_answer.verdict != 'valid'")
-        .select(
-            "sample_id",
-            error.alias("error"),
-            F.concat("user_prompt", F.format_string(REPAIR_NOTE, error)).alias("repair_prompt"),
-        )
+        pair_with_answers(samples, judged_calls.drop("risk_score", "confidence", "rationale"))
+        .where(answer.verdict != "valid")
+        .select(*samples.columns, error.alias("error"))
     )
+
+
+def repair_requests(masked: DataFrame) -> DataFrame:
+    """``sample_id, error, repair_prompt`` for masked samples from ``needing_repair``."""
+    prompt = F.concat(_delimited_sample(), F.format_string(REPAIR_NOTE, "error"))
+    return masked.select("sample_id", "error", prompt.alias("repair_prompt"))
+
+
+def _delimited_sample() -> Column:
+    return F.concat(F.lit(f"{OPENING_TAG}\n"), "redacted", F.lit(f"\n{CLOSING_TAG}"))

@@ -1,27 +1,25 @@
-"""Masking text with the detector chain.
+"""Masking the text column of a table with the detector chain.
 
-All of it is a row of projections over built-in expressions: there is no shuffle and no Python
-worker, and it runs unchanged on streams. Raw text ends in the task that read it.
+It is all built-in expressions: there is no shuffle and no Python worker, and it runs unchanged on
+streams. Every operator here replaces the text column, so raw text goes no further.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import cache, partial
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaksieve.functions.detectors import CHAIN, LABELS, STEPS, Clues, Detector, gather_clues
+from leaksieve.functions import masking
+from leaksieve.functions.detectors import LABELS, STEPS, Detector
 from leaksieve.functions.text import ZERO_WIDTH, is_filled, normalise, sha256, trim_white_space
 from leaksieve.operators.columns import evaluate_once, quoted
 
 DEFAULT_SALT = "audit:"
 
 _TEXT = "_text"
-_CANDIDATES = "_candidates"
-_CLUE_COLUMNS = (_TEXT, "_number_runs", "_has_long_code")
-_STEP_LABELS = "array({})".format(", ".join(f"'{detector.label}'" for detector in CHAIN))
 
 # Normalised text holds no zero-width character, so these two can mark places in it. To the
 # detectors they look like a placeholder's brackets: neither word, nor space, nor quote.
@@ -46,9 +44,9 @@ def redact(frame: DataFrame, column: str = "text", *, normalised: bool = True) -
     ``redacted`` is the masked text, ``found`` maps each label to its number of replacements, with
     sorted keys and no zeros, and ``total`` is their sum. Null text gives null, an empty map and 0.
     """
-    return evaluate_once(
-        _run_chain(_with_clues(frame, column, normalised)), _others(frame, column), **_outcome()
-    )
+    others = _others(frame, column)
+    masked = _prepared(frame, column, normalised).select(*others, _chain())
+    return masked.select(*others, "redacted", _found(), F.expr("size(_hits) AS total"))
 
 
 def mask_samples(samples: DataFrame) -> DataFrame:
@@ -59,60 +57,57 @@ def mask_samples(samples: DataFrame) -> DataFrame:
 def findings(
     frame: DataFrame, column: str = "text", salt: str = DEFAULT_SALT, labels: Sequence[str] = LABELS
 ) -> DataFrame:
-    """One row per replacement with one of ``labels``: ``step, hit_no, label, value_length, fingerprint``.
+    """One row per replacement: ``step, hit_no, label, value_length, fingerprint``.
 
-    The fingerprint is a salted hash of the matched value, which itself is not returned. Catalyst
-    prunes the steps that come after the last one asked for.
+    The fingerprint is a salted hash of the matched value, which itself is not returned. The chain
+    stops after the last step that has one of ``labels``.
     """
-    others = [quoted(name) for name in _others(frame, column)]
-    per_step = ", ".join(
-        f"({step} AS step, '{detector.label}' AS label, {_hits(step)} AS _values)"
-        for step, detector in STEPS
-        if detector.label in labels
-    )
+    others = _others(frame, column)
+    last_step = max(step for step, detector in STEPS if detector.label in labels)
     return (
-        _run_chain(_with_clues(frame, column))
-        .selectExpr(*others, f"inline(array({per_step}))")
-        .selectExpr("*", "posexplode(_values) AS (_place, _value)")
-        .withColumn("fingerprint", sha256(F.col("_value"), salt))
-        .selectExpr(
-            *others,
-            "step",
-            "_place + 1 AS hit_no",
-            "label",
-            "length(_value) AS value_length",
-            "fingerprint",
+        _prepared(frame, column)
+        .select(*others, _chain(last_step))
+        .selectExpr(*others, "inline(_hits)")
+        .select(
+            *(*others, "step", "hit_no", _label()),
+            F.expr("length(value) AS value_length"),
+            sha256(F.col("value"), salt).alias("fingerprint"),
         )
+        .where(F.col("label").isin(*labels))
     )
 
 
 def detect(frame: DataFrame, detector: Detector, column: str = "text") -> DataFrame:
     """One row per candidate of one detector in the normalised, unmasked text: ``hit_no, value``."""
-    others = [quoted(name) for name in _others(frame, column)]
-    matches = F.posexplode(detector.candidates(_clues())).alias("_place", "value")
+    others = _others(frame, column)
+    candidates = F.regexp_extract_all(_TEXT, F.lit(detector.regex), 0)
     return (
-        _with_clues(frame, column)
-        .select(*others, matches)
+        _prepared(frame, column)
+        .select(*others, F.posexplode(candidates).alias("_place", "value"))
         .selectExpr(*others, "_place + 1 AS hit_no", "value")
     )
 
 
 def detections(frame: DataFrame, column: str = "text") -> DataFrame:
     """One row per text and detector that finds something when it works alone: ``step, label, hits``."""
-    others = [quoted(name) for name in _others(frame, column)]
-    return (
-        _with_clues(frame, column)
-        .select(*others, F.posexplode(_hits_alone()).alias("_place", "hits"))
-        .where("hits > 0")
-        .selectExpr(*others, "_place + 1 AS step", f"{_STEP_LABELS}[_place] AS label", "hits")
-    )
+    others = _others(frame, column)
+    tallies = _prepared(frame, column).select(*others, F.inline(_each_alone()))
+    return tallies.select(*others, "step", _label(), "hits")
 
 
 def hits_by_step(frame: DataFrame, column: str = "text") -> DataFrame:
-    """Replace ``column`` by two arrays of counts per step, ``alone`` and ``chained``; null means 0."""
-    chained = F.array(*(F.array_size(_hits(step)) for step, _ in STEPS))
-    counted = _run_chain(_with_clues(frame, column).withColumn("_alone", _hits_alone()))
-    return evaluate_once(counted, _others(frame, column), alone=F.col("_alone"), chained=chained)
+    """Like ``detections``, once for the steps working alone and once ``in_chain``."""
+    others = _others(frame, column)
+    chained = """
+        transform(array_distinct(_hits.step), step ->
+            (step AS step, size(filter(_hits, hit -> hit.step = step)) AS hits))
+    """
+    return (
+        _prepared(frame, column)
+        .select(*others, _each_alone().alias("_alone"), _chain())
+        .selectExpr(*others, f"explode(map(false, _alone, true, {chained})) AS (in_chain, _tallies)")
+        .selectExpr(*others, "in_chain", "inline(_tallies)")
+    )
 
 
 def spans(frame: DataFrame, key: str, column: str = "text") -> DataFrame:
@@ -121,99 +116,69 @@ def spans(frame: DataFrame, key: str, column: str = "text") -> DataFrame:
     The chain runs with masks that are as long as what they hide, so offsets never shift, and a
     match that swallows an earlier one simply paints over it. Rows of equal ``key`` count once.
     """
-    pieces = F.transform(
-        F.split(_TEXT, _SPAN_MARK),
-        lambda piece: F.struct(
-            F.length(piece).alias("length"),
-            (F.ascii(piece) - _FIRST_STEP_MARK).alias("step"),
-            (F.length(F.regexp_extract(piece, rf"\A.{_SPAN_FILL}*", 0)) + 1).alias("width"),
-        ),
-    )
-    painted = _run_chain(_with_clues(frame, column), _same_length_mask)
     before = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     start = (F.sum("piece.length").over(before) + F.col("place") - 1).cast("int")
     return (
-        evaluate_once(painted, [key], pieces=pieces)
+        evaluate_once(_prepared(frame, column), [key], pieces=_painted_pieces())
         .where("size(pieces) > 1")
         .dropDuplicates([key])
         .selectExpr(key, "posexplode(pieces) AS (place, piece)")
-        .withColumn("span_start", start)
+        .select(key, "place", start.alias("span_start"), "piece.*")
         .where("place > 0")
-        .selectExpr(
-            key,
-            "span_start",
-            "span_start + piece.width AS span_end",
-            f"element_at({_STEP_LABELS}, piece.step) AS label",
-        )
+        .select(key, "span_start", F.expr("span_start + width AS span_end"), _label())
     )
 
 
-def _same_length_mask(step: int, value: Column) -> Column:
-    head = _SPAN_MARK + chr(_FIRST_STEP_MARK + step)
-    return F.concat(F.lit(head), F.repeat(F.lit(_SPAN_FILL), F.length(value) - len(head)))
-
-
 def _others(frame: DataFrame, column: str) -> list[str]:
-    return [name for name in frame.columns if name != column]
+    return [quoted(name) for name in frame.columns if name != column]
 
 
-def _hits(step: int) -> str:
-    return f"_hits_{step}"
+def _prepared(frame: DataFrame, column: str, normalised: bool = True) -> DataFrame:
+    prepare = normalise if normalised else masking.unnormalised
+    return frame.withColumn(_TEXT, prepare(F.col(quoted(column))))
 
 
-def _clues() -> Clues:
-    return Clues(*map(F.col, _CLUE_COLUMNS))
+# The expressions below are large, so each is built once.
 
 
-def _with_clues(frame: DataFrame, column: str, normalised: bool = True) -> DataFrame:
-    text = F.col(quoted(column))
-    prepared = frame.withColumn(_TEXT, normalise(text) if normalised else text)
-    return prepared.withColumns(dict(zip(_CLUE_COLUMNS, gather_clues(F.col(_TEXT)))))
+@cache
+def _chain(last_step: int = len(STEPS)) -> Column:
+    """The columns ``redacted`` and ``_hits``, from a generator as in ``evaluate_once``."""
+    outcome = masking.run_chain(F.col(_TEXT), STEPS[:last_step])
+    return F.inline(F.array(outcome)).alias("redacted", "_hits")
 
 
-def _run_chain(frame: DataFrame, mask: Callable[[int, Column], Column] | None = None) -> DataFrame:
-    """Mask the working text step by step, and add each step's matches as a column."""
-    for projection in _chain_projections(mask):
-        frame = frame.withColumns(projection)
-    return frame
+@cache
+def _found() -> Column:
+    hits = F.col("_hits")
+    return F.when(F.size(hits) > 0, masking.counts_by_label(hits)).otherwise(F.create_map()).alias("found")
 
 
 @cache
-def _chain_projections(mask: Callable[[int, Column], Column] | None) -> list[dict[str, Column]]:
-    clues = _clues()
-    projections = []
-    for step, detector in STEPS:
-        candidates = detector.candidates(clues)
-        if mask or detector.accept:
-            # Spark shares repeated expressions within a projection, but not with lambda functions.
-            projections.append({_CANDIDATES: candidates})
-            candidates = F.col(_CANDIDATES)
-        projections.append(
-            {
-                _hits(step): detector.accepted(candidates),
-                _TEXT: detector.replace(clues.text, candidates, mask and partial(mask, step)),
-            }
-        )
-    return projections
+def _label() -> Column:
+    return masking.label_of(F.col("step")).alias("label")
 
 
 @cache
-def _hits_alone() -> Column:
-    clues = _clues()
-    found = (detector.accepted(detector.candidates(clues)) for detector in CHAIN)
-    return F.array(*map(F.array_size, found))
+def _each_alone() -> Column:
+    return masking.run_each_alone(F.col(_TEXT))
 
 
 @cache
-def _outcome() -> dict[str, Column]:
-    def count(*labels: str) -> str:
-        steps = (step for step, detector in STEPS if detector.label in labels)
-        return " + ".join(f"coalesce(array_size({_hits(step)}), 0)" for step in steps)
-
-    entries = ", ".join(f"'{label}', {count(label)}" for label in LABELS)
-    total = count(*LABELS)
-    return {
-        "redacted": F.col(_TEXT),
-        "found": F.expr(f"if({total} = 0, map(), map_filter(map({entries}), (label, n) -> n > 0))"),
-        "total": F.expr(total),
-    }
+def _painted_pieces() -> Column:
+    """The painted text cut before every mask: each piece's length, and its mask's step and width."""
+
+    def paint(step: Column, value: Column) -> Column:
+        heads = [_SPAN_MARK + chr(_FIRST_STEP_MARK + number) for number, _ in STEPS]
+        fill = F.repeat(F.lit(_SPAN_FILL), F.length(value) - len(heads[0]))
+        return F.concat(F.element_at(F.lit(heads), step), fill)
+
+    def describe(piece: Column) -> Column:
+        return F.struct(
+            F.length(piece).alias("length"),
+            (F.ascii(piece) - _FIRST_STEP_MARK).alias("step"),
+            (F.length(F.regexp_extract(piece, rf"\A.{_SPAN_FILL}*", 0)) + 1).alias("width"),
+        )
+
+    painted = masking.run_chain(F.col(_TEXT), mask=paint)["text"]
+    return F.transform(F.split(painted, _SPAN_MARK), describe)

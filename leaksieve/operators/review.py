@@ -12,7 +12,9 @@ from leaksieve.functions.times import HOUR, micros_between, utc_day
 from leaksieve.operators.columns import latest
 from leaksieve.operators.labelling import labelled
 from leaksieve.operators.ordering import number_rows
+from leaksieve.operators.redaction import redact
 from leaksieve.operators.skew import salted_lookup
+from leaksieve.session import checkpointed
 from leaksieve.taxonomy import Taxonomy
 
 
@@ -28,13 +30,13 @@ def route(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 
 
 def review_queue(results: DataFrame) -> DataFrame:
-    """The flagged results, numbered by risk and then by age."""
-    items = results.where("needs_review").selectExpr(
+    """The flagged results, with their ``text`` masked, numbered by risk and then by age."""
+    items = redact(results.where("needs_review")).selectExpr(
         "sample_id",
         "if(outcome = 'closed', 'fail_closed', 'low_confidence') AS reason",
         *("sensitivity", "risk_score", "confidence", "rationale", "redacted", "sent_at"),
     )
-    queue = number_rows(items, [F.desc("risk_score"), "sent_at", "sample_id"])
+    queue = number_rows(checkpointed(items), [F.desc("risk_score"), "sent_at", "sample_id"])
     return queue.selectExpr("sample_id", "pos", "* EXCEPT (sample_id, pos, sent_at)")
 
 
@@ -138,14 +140,13 @@ def human_agreement(results: DataFrame, decisions: DataFrame, taxonomy: Taxonomy
 
 
 def golden_candidates(results: DataFrame, decisions: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Flagged samples that a person has decided, as masked lines for the golden set."""
-    return (
-        results.where("needs_review")
-        .join(final_decisions(decisions, taxonomy), "sample_id")
-        .selectExpr(
-            "'review' AS origin",
-            "sample_id AS source_id",
-            "concat('review-', string(sample_id)) AS golden_id",
-            *("redacted", "decision.sensitivity", "decision.category"),
-        )
+    """Flagged samples that a person has decided, their ``text`` masked, as lines for the golden set."""
+    decided = results.where("needs_review").join(final_decisions(decisions, taxonomy), "sample_id")
+    return redact(decided).selectExpr(
+        "'review' AS origin",
+        "sample_id AS source_id",
+        "concat('review-', string(sample_id)) AS golden_id",
+        "redacted",
+        "decision.sensitivity",
+        "decision.category",
     )

@@ -1,4 +1,4 @@
-"""A lookup join for keys that may hold a large share of all rows."""
+"""Lookup joins for keys that may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leaksieve.session import checkpointed, shuffle_partitions
+
+MAX_BROADCAST_ROWS = 500_000
+
 _SALTS_PER_PARTITION = 4
 
 
@@ -19,7 +23,24 @@ def salted_lookup(
     copied only to the salts that its key really uses, so ordinary keys cost nothing extra. ``rows``
     is read twice: pass something cheap or checkpointed.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def sized_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """An inner join with a ``lookup`` of narrow rows, which is computed and counted first.
+
+    If it is small it is broadcast and ``rows`` never moves; otherwise this is ``salted_lookup``.
+    """
+    lookup = checkpointed(lookup)
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(on))
+    return salted_lookup(rows, lookup, on, spread_by)

@@ -1,5 +1,6 @@
 """Jobs: operators wired to a folder of tables.
 
-Every job is called as ``job(spark, data_dir, ...)`` and returns its main result. Jobs that write
-take an ``out_dir``, and use a new folder under ``spark.checkpoint.dir`` without one.
+Every job is called as ``job(spark, data_dir, ...)`` and returns its main result. A job that takes
+an ``out_dir`` publishes that result and its side outputs there, or in a new folder under
+``spark.checkpoint.dir`` if none is named. The others leave the writing to the caller.
 """

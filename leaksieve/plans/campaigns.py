@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaksieve.operators import campaigns
 from leaksieve.operators.campaigns import TOLERATED_FAILURES
+from leaksieve.session import checkpointed
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import Tables
 from leaksieve.stores.campaign_days import CampaignDayStore
@@ -45,7 +46,7 @@ def failure_streaks(
     spark: SparkSession, data_dir: str, *, threshold: int = TOLERATED_FAILURES
 ) -> DataFrame:
     """Detect campaign outages: more failures than the threshold with no success between them."""
-    return campaigns.failure_streaks(Tables(spark, data_dir).read_spread("ad_events"), threshold)
+    return campaigns.failure_streaks(Tables(spark, data_dir).read("ad_events"), threshold)
 
 
 def ad_event_reconciliation(
@@ -53,10 +54,10 @@ def ad_event_reconciliation(
 ) -> DataFrame:
     """Account for the events that the failure report loses, and quarantine the unlinked ones."""
     events, all_campaigns, customers = _ad_tables(spark, data_dir)
-    links = campaigns.campaign_links(all_campaigns, customers)
+    tallies = checkpointed(campaigns.linked_tallies(events, all_campaigns, customers))
     published = Output(spark, out_dir).publish_together(
-        reconciliation=campaigns.reconciliation(events, links),
-        unlinked_events=campaigns.unlinked_events(events, links),
+        reconciliation=campaigns.reconciliation(tallies),
+        unlinked_events=campaigns.unlinked_events(events, tallies),
     )
     return published["reconciliation"]
 

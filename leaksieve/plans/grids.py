@@ -32,8 +32,10 @@ def grid_neighbour_counts(
 ) -> DataFrame:
     """Solve grids of any size or sparseness cell by cell, and quarantine rows with other values."""
     cells = Tables(spark, data_dir).read("grid_cells")
-    Output(spark, out_dir).write("bad_cells", grids.bad_cells(cells))
-    return grids.neighbour_counts(cells)
+    published = Output(spark, out_dir).publish_together(
+        neighbour_counts=grids.neighbour_counts(cells), bad_cells=grids.bad_cells(cells)
+    )
+    return published["neighbour_counts"]
 
 
 def grid_violations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

@@ -8,39 +8,39 @@ from pyspark.sql import functions as F
 from leaksieve.functions.times import utc_week
 from leaksieve.operators import call_reports, label_audits
 from leaksieve.plans.labelling import LabellingInputs
-from leaksieve.sources.tables import Tables
+from leaksieve.sources.tables import Tables, spread
 from leaksieve.taxonomy import Taxonomy
 
 
 def under_labelled_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch samples confidently rated harmless although they held credentials or identity numbers."""
     inputs = LabellingInputs(spark, data_dir)
-    return label_audits.under_labelled(inputs.masked_results(), inputs.taxonomy)
+    return label_audits.under_labelled(inputs.raw_results(), inputs.taxonomy)
 
 
 def rationale_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find and mask the explanations in which a model quotes sensitive values."""
     inputs = LabellingInputs(spark, data_dir)
-    return label_audits.rationale_leaks(inputs.results_of(inputs.bare_samples(), explained=True))
+    return label_audits.rationale_leaks(inputs.results_of(inputs.raw_samples(), explained=True))
 
 
 def injection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the samples that try to steer the model or break out of the prompt, with their labels."""
     inputs = LabellingInputs(spark, data_dir)
-    attempts = label_audits.injection_attempts(inputs.masked_samples())
+    attempts = label_audits.injection_attempts(spread(inputs.raw_samples()))
     return label_audits.injection_outcomes(inputs.results_of(attempts), inputs.taxonomy)
 
 
 def sensitivity_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much data of each sensitivity level flows through each channel."""
     inputs = LabellingInputs(spark, data_dir)
-    return label_audits.sensitivity_by_channel(inputs.bare_results(), inputs.taxonomy)
+    return label_audits.sensitivity_by_channel(inputs.raw_results(), inputs.taxonomy)
 
 
 def risk_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report accepted labels whose risk score lies outside the taxonomy's band for their level."""
     inputs = LabellingInputs(spark, data_dir)
-    return label_audits.risk_band_violations(inputs.bare_results(), inputs.taxonomy)
+    return label_audits.risk_band_violations(inputs.raw_results(), inputs.taxonomy)
 
 
 def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each model's mix of levels, confidence and review rate from week to week."""
     inputs = LabellingInputs(spark, data_dir)
-    results = inputs.bare_results().withColumn("week_start", utc_week(F.col("sent_at")))
+    results = inputs.raw_results().withColumn("week_start", utc_week(F.col("sent_at")))
     return label_audits.label_drift(results, inputs.taxonomy)
 
 
@@ -61,7 +61,7 @@ def audit_sample(
     spark: SparkSession, data_dir: str, *, per_stratum: int = 20, seed: str = "spot:"
 ) -> DataFrame:
     """Draw a repeatable spot check of unflagged labels from every level and category."""
-    results = LabellingInputs(spark, data_dir).bare_results()
+    results = LabellingInputs(spark, data_dir).raw_results()
     return label_audits.audit_sample(results, per_stratum, seed)
 
 
@@ -69,7 +69,7 @@ def taxonomy_change_impact(spark: SparkSession, data_dir: str, *, edited: Taxono
     """Show which labels change, and which samples need a new call, under an edited taxonomy."""
     inputs = LabellingInputs(spark, data_dir)
     judged = inputs.judged_calls().drop("rationale")
-    return label_audits.label_changes(inputs.bare_samples(), judged, inputs.taxonomy, edited)
+    return label_audits.label_changes(inputs.raw_samples(), judged, inputs.taxonomy, edited)
 
 
 def response_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def off_taxonomy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what the single repair attempt achieves and costs, by model and first error."""
     inputs = LabellingInputs(spark, data_dir)
-    return call_reports.repair_outcomes(inputs.bare_samples(), inputs.judged_calls())
+    return call_reports.repair_outcomes(inputs.raw_samples(), inputs.judged_calls())
 
 
 def call_retry_outcomes(spark: SparkSession, data_dir: str, *, max_tries: int = 4) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leaksieve.operators import answers, batches, labelling, prompts, review
 from leaksieve.operators.labelling import REVIEW_THRESHOLD
-from leaksieve.operators.redaction import mask_samples, usable_samples
+from leaksieve.operators.redaction import mask_samples, redact, usable_samples
 from leaksieve.sources import json_lines
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import Tables, spread
@@ -29,9 +29,9 @@ class LabellingInputs:
     def masked_samples(self) -> DataFrame:
         return mask_samples(self.tables.samples())
 
-    def bare_samples(self) -> DataFrame:
-        """The samples that are not blank, without their text and so without the cost of masking."""
-        return usable_samples(self.tables.read("text_samples")).drop("text")
+    def raw_samples(self) -> DataFrame:
+        """The samples that are not blank, for jobs that need no text or mask only a few afterwards."""
+        return usable_samples(self.tables.read("text_samples"))
 
     def judged_calls(self) -> DataFrame:
         return answers.judge_calls(self.tables.read_spread("model_calls"), self.taxonomy)
@@ -47,8 +47,8 @@ class LabellingInputs:
     def masked_results(self) -> DataFrame:
         return self.results_of(self.masked_samples())
 
-    def bare_results(self) -> DataFrame:
-        return self.results_of(self.bare_samples())
+    def raw_results(self) -> DataFrame:
+        return self.results_of(self.raw_samples())
 
 
 def require_samples(samples: DataFrame) -> None:
@@ -133,8 +133,8 @@ def build_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def build_repair_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the single repair request for every sample whose first answer was invalid."""
     inputs = LabellingInputs(spark, data_dir)
-    requests = prompts.first_requests(inputs.masked_samples())
-    return prompts.repair_requests(requests, inputs.judged_calls())
+    rejected = prompts.needing_repair(inputs.raw_samples(), inputs.judged_calls())
+    return prompts.repair_requests(redact(rejected))
 
 
 def batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

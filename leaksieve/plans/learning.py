@@ -29,7 +29,7 @@ def learn_local_labeller(
     LocalLabeller.train(inputs.tables.read_spread("golden_set"), inputs.taxonomy).save(output)
     texts = inputs.masked_samples().select("sample_id", "redacted")
     labels = LocalLabeller.load(output).predict(texts, inputs.taxonomy).drop("redacted")
-    return (
+    compared = (
         once_per_sample(labels)
         .join(final_decisions(inputs.decisions(), inputs.taxonomy), "sample_id", "left")
         .selectExpr(
@@ -38,6 +38,7 @@ def learn_local_labeller(
             "decision.category AS reviewed_category",
         )
     )
+    return output.publish("local_labels", compared)
 
 
 def learn_confidence_calibration(
@@ -65,6 +66,6 @@ def learn_review_priority(
         with output.new_version("review_priority_model") as folder:
             model.save(folder)
         model = PipelineModel.load(folder)
-    scored = review_priority.score(rows, model)
+    scored = output.publish("review_priority", review_priority.score(rows, model))
     output.write("review_priority_quality", review_priority.held_out_quality(scored), "json")
     return scored

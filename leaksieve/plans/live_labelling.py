@@ -63,7 +63,7 @@ class LiveLabeller:
         masked = checkpointed(once_per_sample(mask_samples(spread(samples))))
         requests = prompts.first_requests(masked)
         self._send(requests.withColumnRenamed("user_prompt", "prompt"), FIRST_ATTEMPT)
-        repairs = prompts.repair_requests(requests, self._judged_calls())
+        repairs = prompts.repair_requests(prompts.needing_repair(masked, self._judged_calls()))
         self._send(repairs.withColumnRenamed("repair_prompt", "prompt"), REPAIR_ATTEMPT)
         return labelling.classify(masked, self._judged_calls(), self._taxonomy, threshold)
 
@@ -83,7 +83,7 @@ class LiveLabeller:
             answered = self.calls().where(f"http_status = 200 AND attempt = {attempt}")
             pending = pending.join(answered, "sample_id", "left_anti")
         system_prompt = prompts.system_prompt(self._taxonomy)
-        first_id = len(self._output.versions(CALL_LOG)) << _PART_BITS
+        first_id = self._output.last_number(CALL_LOG) << _PART_BITS
         tries = ask(pending, system_prompt, self._client, self._limits, self._strict).withColumns(
             {
                 "call_id": F.monotonically_increasing_id() + first_id,

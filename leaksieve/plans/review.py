@@ -14,20 +14,20 @@ from leaksieve.stores.verdicts import VerdictStore
 def review_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the flagged samples, riskiest first, with reason, explanation and masked text."""
     inputs = LabellingInputs(spark, data_dir)
-    queue = review.review_queue(inputs.results_of(inputs.masked_samples(), explained=True))
+    queue = review.review_queue(inputs.results_of(inputs.raw_samples(), explained=True))
     return Output(spark, out_dir).publish("review_queue", queue)
 
 
 def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the review queue day by day: opened, decided, still open, and the time to decide."""
     inputs = LabellingInputs(spark, data_dir)
-    return review.review_backlog(inputs.bare_results(), inputs.decisions(), inputs.taxonomy)
+    return review.review_backlog(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
 
 
 def human_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure live accuracy against human decisions, for flagged and unflagged labels apart."""
     inputs = LabellingInputs(spark, data_dir)
-    return review.human_agreement(inputs.bare_results(), inputs.decisions(), inputs.taxonomy)
+    return review.human_agreement(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
 
 
 def merge_review_decisions(
@@ -35,7 +35,7 @@ def merge_review_decisions(
 ) -> DataFrame:
     """Merge human decisions into the stored labels: the latest usable one overrides the model."""
     inputs, store = LabellingInputs(spark, data_dir), VerdictStore(Output(spark, out_dir))
-    store.add_results(inputs.bare_results())
+    store.add_results(inputs.raw_results())
     store.add_decisions(inputs.decisions(), inputs.taxonomy)
     return store.read()
 
@@ -43,6 +43,6 @@ def merge_review_decisions(
 def extend_golden_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the flagged samples that people have decided to a stored, masked copy of the golden set."""
     inputs, store = LabellingInputs(spark, data_dir), GoldenStore(Output(spark, out_dir))
-    decided = review.golden_candidates(inputs.masked_results(), inputs.decisions(), inputs.taxonomy)
+    decided = review.golden_candidates(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
     store.extend(inputs.tables.read("golden_set"), decided)
     return store.read()

@@ -14,11 +14,12 @@ from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import Tables, spread
 from leaksieve.stores.show_catalog import ShowCatalog
 
+DEFAULT_GENRES = ("Action",)
 MAIN_GENRES = ("Action", "Comedy", "Drama", "Western")
 
 
 def best_shows(
-    fetches: DataFrame, output: Output, genres: Sequence[str] = ("Action",), strict: bool = False
+    fetches: DataFrame, output: Output, genres: Sequence[str] = DEFAULT_GENRES, strict: bool = False
 ) -> DataFrame:
     """Publish the best show per feed and genre, from a table or from ``sources.page_files``.
 

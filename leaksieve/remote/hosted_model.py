@@ -34,6 +34,8 @@ class HostedModel:
     transport: Transport = send_over_http
 
     def __post_init__(self) -> None:
+        if not self.model:
+            raise ValueError("name the model to ask")
         if not self.temperature >= 0:
             raise ValueError(f"temperature must not be negative, got {self.temperature}")
         if not self.timeout > 0:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from leaksieve.functions import strict_json
 from leaksieve.operators.columns import evaluate_once
-from leaksieve.sources.lines import number_lines, samples_from_lines
+from leaksieve.session import shuffle_partitions
+from leaksieve.sources.lines import number_lines, samples_from_lines, text_files
 from leaksieve.sources.outputs import Output
 
 UNNAMED_MODEL = "recorded"
@@ -49,12 +50,15 @@ def read_recorded_responses(spark: SparkSession, path: str) -> DataFrame:
 def write_result_lines(results: DataFrame, output: Output, name: str) -> str:
     """Publish labelled results in one folder per batch, in input order, and return their parent.
 
-    A large batch is cut into consecutive part files that are written in parallel.
+    A large batch is cut into consecutive part files that are written in parallel. The number of
+    tasks is fixed because the cost lies in creating files, which merging by size would not see.
     """
+    order = ("batch_id", "line_no", "sample_id")
     line = F.to_json(F.struct(*RESULT_FIELDS), {"ignoreNullFields": "false"})
     lines = (
         results.withColumnRenamed("found", "redactions")
-        .orderBy("batch_id", "line_no", "sample_id")
+        .repartitionByRange(shuffle_partitions(output.spark), *order)
+        .sortWithinPartitions(*order)
         .select("batch_id", line.alias("value"))
     )
     return output.write(name, lines, "text", partition_by=["batch_id"])
@@ -62,7 +66,7 @@ def write_result_lines(results: DataFrame, output: Output, name: str) -> str:
 
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``batch_id, pos, json_line`` and the typed fields of what ``write_result_lines`` wrote."""
-    files = spark.read.schema("value string, batch_id bigint").text(folder)
+    files = text_files(spark, folder, "batch_id bigint")
     schema = ", ".join(f"{name} {kind}" for name, kind in RESULT_FIELDS.items())
     return (
         number_lines(files, "batch_id")
@@ -79,7 +83,7 @@ def _read_objects(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     text = F.col("text")
     complaint = F.format_string("record %d of %s is not a JSON object", "line_no", "file")
-    record = F.when(strict_json.is_object(strict_json.parse(text)), F.from_json(text, schema))
+    record = F.when(text.startswith("{") & strict_json.is_json(text), F.from_json(text, schema))
     checked = evaluate_once(
         samples_from_lines(spark, path), ["sample_id"], record=record.otherwise(F.raise_error(complaint))
     )

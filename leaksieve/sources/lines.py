@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leaksieve.functions.text import is_filled, sha256, trim_white_space
 from leaksieve.operators.ordering import number_rows
+from leaksieve.operators.skew import sized_lookup
 
 # A sample from a file is numbered by the file above this many bits and by its line below.
 _LINE_BITS = 36
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_lines(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
     """``file, pos, text`` for every line under ``path`` that is not blank, trimmed.
@@ -19,8 +23,21 @@ def read_lines(spark: SparkSession, path: str, folder_columns: str | None = None
     numbers the remaining lines of a file from 1. ``folder_columns``, such as 'day date', declares
     columns that are spelt in folder names as ``day=2025-03-03``.
     """
-    schema = ", ".join(filter(None, ["value string", folder_columns]))
-    return number_lines(spark.read.schema(schema).text(path), "file")
+    return number_lines(text_files(spark, path, folder_columns), "file")
+
+
+def text_files(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
+    """``spark.read.text``, with folders listed by a few tasks per core instead of one task each."""
+    usual = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(usual), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        files = spark.read.text(path)
+    finally:
+        spark.conf.set(_LISTING_TASKS, usual)
+    for field in StructType.fromDDL(folder_columns) if folder_columns else ():
+        value = F.col(field.name) if field.name in files.columns else F.lit(None)
+        files = files.withColumn(field.name, value.cast(field.dataType))
+    return files
 
 
 def line_inventory(lines: DataFrame) -> DataFrame:
@@ -30,7 +47,7 @@ def line_inventory(lines: DataFrame) -> DataFrame:
 
 
 def number_lines(files: DataFrame, unit: str) -> DataFrame:
-    """Number the filled lines of a fresh ``spark.read.text`` within each ``unit``.
+    """Number the filled lines of ``text_files`` within each ``unit``.
 
     ``unit`` is 'file' or a partition column, whose part files then count in the order of their
     numbers. Lines are numbered within the block that one task reads and then shifted by the sizes of
@@ -60,13 +77,12 @@ def samples_from_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = read_lines(spark, path)
     files = lines.select("file").distinct()
     batches = number_rows(files, ["file"]).withColumnRenamed("pos", "batch_id")
-    return (
-        lines.select("file", "pos", "text")
-        .join(batches, "file")
-        .selectExpr(
-            f"shiftleft(batch_id - 1, {_LINE_BITS}) + pos AS sample_id",
-            *("batch_id", "pos AS line_no", "file", "text"),
-        )
+    return sized_lookup(lines.select("file", "pos", "text"), batches, ["file"], ["pos"]).selectExpr(
+        f"shiftleft(batch_id - 1, {_LINE_BITS}) + pos AS sample_id",
+        "batch_id",
+        "pos AS line_no",
+        "file",
+        "text",
     )
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from leaksieve.sources.outputs import Output, Version
+from leaksieve.sources.outputs import Output
 
 _LOAD = "load"
 _SNAPSHOT = "snapshot"
@@ -35,20 +35,18 @@ class MergedTable:
 
         Leave the id out where merging the same rows again changes nothing.
         """
-        versions = self.output.versions(self.name)
-        if load_id is not None and str(load_id) in map(_load_id, versions):
+        suffix = "" if load_id is None else f".{load_id}"
+        if suffix and any(self.output.versions(self.name, _LOAD + suffix, _SNAPSHOT + suffix)):
             return False
-        live = _since_snapshot(versions)
-        kind = _LOAD
+        live, kind = self._live_folders(), _LOAD
         if len(live) >= self.loads_per_snapshot:
             rows, kind = self.combine(self._load(live).unionByName(rows)), _SNAPSHOT
-        tag = kind if load_id is None else f"{kind}.{load_id}"
-        self.output.write(self.name, rows, self.file_format, tag=tag)
+        self.output.write(self.name, rows, self.file_format, tag=kind + suffix)
         return True
 
-    def load_ids(self) -> list[str]:
-        """The ids of the loads merged so far."""
-        return list(filter(None, map(_load_id, self.output.versions(self.name))))
+    def loads(self) -> int:
+        """The number of loads merged so far."""
+        return self.output.last_number(self.name)
 
     def read(self) -> DataFrame:
         """The table as of the last finished load."""
@@ -56,20 +54,19 @@ class MergedTable:
 
     def uncombined(self) -> DataFrame:
         """The stored rows before the merge rule, for lookups that superseded rows do not disturb."""
-        return self._load(_since_snapshot(self.output.versions(self.name)))
-
-    def _load(self, versions: list[Version]) -> DataFrame:
+        return self._load(self._live_folders())
+
+    def _live_folders(self) -> list[str]:
+        """The last snapshot and the loads after it."""
+        folders = []
+        for version in self.output.versions(self.name):
+            folders.append(version.path)
+            if version.tag.startswith(_SNAPSHOT):
+                break
+        return folders
+
+    def _load(self, folders: list[str]) -> DataFrame:
         spark = self.output.spark
-        if not versions:
+        if not folders:
             return spark.createDataFrame([], self.schema).limit(0)
-        reader = spark.read.schema(self.schema).format(self.file_format)
-        return reader.load([version.path for version in versions])
-
-
-def _load_id(version: Version) -> str:
-    return version.tag.partition(".")[2]
-
-
-def _since_snapshot(versions: list[Version]) -> list[Version]:
-    snapshots = [i for i, version in enumerate(versions) if version.tag.startswith(_SNAPSHOT)]
-    return versions[max(snapshots, default=0) :]
+        return spark.read.schema(self.schema).format(self.file_format).load(folders)

@@ -45,28 +45,31 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def versions(self, name: str) -> list[Version]:
-        """The finished versions of ``name``, oldest first."""
+    def versions(self, name: str, *tags: str) -> Iterator[Version]:
+        """The finished versions of ``name``, newest first; only those with one of ``tags`` if given."""
         folder = self.path(name)
-        matches = map(_VERSION_FOLDER.fullmatch, filesystem.children(self.spark, folder))
-        return sorted(
-            Version(int(match[1]), match[2], f"{folder}/{match[0]}")
-            for match in matches
-            if match and filesystem.exists(self.spark, f"{folder}/{match[0]}/{_FINISHED}")
-        )
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, filesystem.children(self.spark, folder)))
+        begun = (Version(int(match[1]), match[2], f"{folder}/{match[0]}") for match in matches)
+        for version in sorted(begun, reverse=True):
+            if not tags or version.tag in tags:
+                if filesystem.exists(self.spark, f"{version.path}/{_FINISHED}"):
+                    yield version
+
+    def last_number(self, name: str) -> int:
+        """The number of the current version of ``name``; 0 if there is none."""
+        return next((version.number for version in self.versions(name)), 0)
 
     def current(self, name: str) -> str:
         """The folder that holds the current content of ``name``."""
-        versions = self.versions(name)
-        if not versions:
+        newest = next(self.versions(name), None)
+        if newest is None:
             raise FileNotFoundError(f"nothing is published under {self.path(name)}")
-        return versions[-1].path
+        return newest.path
 
     @contextmanager
     def new_version(self, name: str, tag: str = "run") -> Iterator[str]:
         """A folder to fill, which becomes the current version of ``name`` if the block succeeds."""
-        number = max((version.number for version in self.versions(name)), default=0) + 1
-        version = f"{number:06d}-{tag}-{uuid.uuid4().hex[:8]}"
+        version = f"{self.last_number(name) + 1:06d}-{tag}-{uuid.uuid4().hex[:8]}"
         if not _VERSION_FOLDER.fullmatch(version):
             raise ValueError(f"{tag!r} may hold only letters, digits, '_', '.' and '-'")
         folder = f"{self.path(name)}/{version}"

@@ -39,9 +39,25 @@ SCHEMAS = {
     "grid_cells": "grid_id bigint, r int, c int, v int",
 }
 
+FILES_PER_INCREMENT = 1_000
+
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet data at ``path``, with the declared schema of the table ``name`` if it has one."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(path)
+
+
+def read_stream(
+    spark: SparkSession, folder: str, name: str, files_per_increment: int = FILES_PER_INCREMENT
+) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream with the schema of the table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.option("maxFilesPerTrigger", files_per_increment).parquet(folder)
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores.
 
@@ -64,9 +80,10 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """The table ``name``, with its declared schema if it has one."""
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return read_table(self.spark, f"{self.folder}/{name}.parquet", name)
+
+    def stream(self, name: str) -> DataFrame:
+        return read_stream(self.spark, f"{self.folder}/{name}.parquet", name)
 
     def read_spread(self, name: str) -> DataFrame:
         """The table ``name``, ``spread`` for work that costs far more than reading it."""

@@ -52,7 +52,8 @@ class ResultStore:
         return self._table.merge(with_redactions(results).select("sample_id", *_RESULT, *stamps), run)
 
     def next_run(self) -> int:
-        return max(map(int, self._table.load_ids()), default=0) + 1
+        """The number for a new run, if runs are numbered from 1."""
+        return self._table.loads() + 1
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,25 +1,14 @@
-"""What the streaming jobs share: the file source, and how a job is started and read."""
+"""What the streaming jobs share: how a job is started, stored and read."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
-from leaksieve.sources.tables import SCHEMAS
-
-FILES_PER_INCREMENT = 1_000
-
-
-def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_increment: int = FILES_PER_INCREMENT
-) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_increment).parquet(folder)
 
 
 def upsert_stateful(table: MergedTable, rows: DataFrame, increment: int) -> None:
@@ -54,7 +43,7 @@ class StreamJob(ABC):
         checkpoint = self.output.path(f"checkpoints/{self.name}")
         return self.writer().option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
-        """Process all input that has arrived and return the result."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """``start`` the query, wait until it ends, and return the result."""
+        self.start(every).awaitTermination()
         return self.read()

@@ -210,7 +210,7 @@ def stream_leak_windows(data):
         last = moment.replace(hour=moment.hour // 6 * 6, minute=0, second=0, microsecond=0)
         return [last - timedelta(hours=6 * n) for n in range(4)]
 
-    placed = (((start, f.channel, f.label), f.sample_id) for f in findings(data) for start in starts(f.sent_at))
+    placed = (((at, f.channel, f.label), f.sample_id) for f in findings(data) for at in starts(f.sent_at))
     for key, found in grouped(placed, lambda pair: pair[0]).items():
         yield *key, len(found), len(set(found))
 

@@ -16,6 +16,11 @@ def page_of(body):
     return page if isinstance(page, dict) else None
 
 
+def text_of(value):
+    """UTF-8 cannot hold half a surrogate pair; it becomes '?'."""
+    return value.encode(errors="replace").decode() if isinstance(value, str) else None
+
+
 def rating_of(value):
     if isinstance(value, str):
         decimal = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", value.strip(SPACE), re.ASCII)
@@ -25,7 +30,7 @@ def rating_of(value):
 
 def typed(element):
     record = element if isinstance(element, dict) else {}
-    name, genre = (v if isinstance(v, str) else None for v in (record.get("name"), record.get("genre")))
+    name, genre = text_of(record.get("name")), text_of(record.get("genre"))
     rating, show_id = rating_of(record.get("imdb_rating")), record.get("id")
     faults = [("bad_genre", genre), ("bad_rating", rating), ("bad_name", name)]
     problem = next((fault for fault, value in faults if value is None), None)

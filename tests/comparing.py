@@ -1,7 +1,10 @@
 """Comparing result rows."""
 
 import math
+from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -23,3 +26,24 @@ def _equal(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     return type(a) is type(b) and a == b
+
+
+def assert_matches_sql(frame, sql, folder):
+    """``frame`` has the columns and rows that DuckDB gets for ``sql`` over the tables in ``folder``."""
+    with duckdb.connect() as connection:
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        expected = connection.sql(sql)
+        assert frame.columns == expected.columns
+        assert_same_rows(frame, expected.fetchall())
+
+
+def stored_text(folder):
+    """All that is stored under ``folder`` as one string, with Parquet files decoded."""
+    return "\n".join(
+        str(pq.read_table(file, partitioning=None).to_pylist())
+        if file.suffix == ".parquet"
+        else file.read_bytes().decode(errors="replace")
+        for file in Path(folder).rglob("*")
+        if file.is_file()
+    )

@@ -259,3 +259,17 @@ def write_tables(folder, **tables):
     for table, rows in tables.items():
         write_rows(f"{folder}/{table}.parquet", table, rows)
     return str(folder)
+
+
+def sample(sample_id, body, minutes=0, sender=1, batch=1, line=None):
+    """A row of ``text_samples``."""
+    return sample_id, batch, line or sample_id, sender, "chat", START + timedelta(minutes=minutes), body
+
+
+def call(call_id, sample_id, body, attempt=1, minutes=0, status=200):
+    """A row of ``model_calls``."""
+    return call_id, sample_id, attempt, START + timedelta(minutes=minutes), "small", status, body, 10
+
+
+def frame(spark, table, rows):
+    return spark.createDataFrame(rows, SCHEMAS[table])
