@@ -54,7 +54,10 @@ def parse_object(text: Column, keys: Sequence[str]) -> Column:
 
 def has_exactly(text: Column, keys: Sequence[str]) -> Column:
     """True if ``text``, which ``parse_object`` accepts, has all of ``keys`` and no other."""
-    return F.sort_array(F.array_distinct(F.json_object_keys(text))) == F.lit(sorted(keys))
+    # json_object_keys gives up at a bare NaN or Infinity.
+    finite = F.regexp_replace(text, "NaN|Infinity", "0")
+    present = F.coalesce(F.json_object_keys(text), F.json_object_keys(finite))
+    return F.sort_array(F.array_distinct(present)) == F.lit(sorted(keys))
 
 
 def is_object(value: Column) -> Column:

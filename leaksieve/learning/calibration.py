@@ -21,7 +21,8 @@ def calibrate(weighted: DataFrame) -> DataFrame:
 
     Neighbours that violate the order can be pooled in any sequence with the same end. So every task
     first pools within its own range of confidences, and only the resulting blocks of a model meet in
-    one task. Those are few even if no two confidences are equal, as their rates strictly rise.
+    one task. Even if no two confidences are equal, a range of thousands leaves only a handful of
+    blocks, because their rates of right answers must strictly rise.
     """
     points = (
         weighted.where("NOT failed_closed")

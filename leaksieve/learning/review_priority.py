@@ -16,6 +16,7 @@ from leaksieve.functions.detectors import SEVERE_LABELS
 from leaksieve.operators.labelling import labelled
 from leaksieve.operators.leaks import count_of
 from leaksieve.operators.review import final_decisions
+from leaksieve.session import checkpointed
 from leaksieve.taxonomy import Taxonomy
 
 # A label is doubtful if the model says so, or if it sits oddly with the rest of what is known.
@@ -48,19 +49,25 @@ def examples(
         .join(final_decisions(decisions, taxonomy), "sample_id", "left")
         .withColumns({"evidence": evidence.otherwise("none"), "split": split.otherwise("unreviewed")})
         .selectExpr(
-            *("sample_id", "split", "decision.sensitivity != sensitivity AS overturned"),
+            "sample_id", "split", "decision.sensitivity != sensitivity AS overturned",
             *(f"{expression} AS {name}" for name, expression in _FEATURES.items()),
         )
     )
 
 
 def train(rows: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression on the train ``examples``; None unless both outcomes occur there."""
-    known = rows.where("split = 'train'").withColumn("label", F.col("overturned").cast("double"))
+    """Fit a logistic regression on the train ``examples``; None unless both outcomes occur there.
+
+    Equal examples become one weighted row, so the iterations run over a small table.
+    """
+    label = F.expr("double(overturned) AS label")
+    known = checkpointed(rows.where("split = 'train'").groupBy(label, *_FEATURES).count())
     if not known.agg(F.min("label") < F.max("label")).first()[0]:
         return None
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_BUCKETS)
-    regression = LogisticRegression(regParam=0.003, standardization=False, maxIter=25, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="count", regParam=0.003, standardization=False, maxIter=25, tol=1e-4
+    )
     return Pipeline(stages=[hasher, regression]).fit(known)
 
 

@@ -53,17 +53,15 @@ def typed_answers(judged_calls: DataFrame) -> DataFrame:
 @cache
 def _parsing_steps() -> list[dict[str, Column]]:
     response, member = F.col("response"), F.col("_members")
-    fits = """
-        _has_keys AND sensitivity IS NOT NULL AND category IS NOT NULL AND rationale IS NOT NULL
+    has_values = """
+        sensitivity IS NOT NULL AND category IS NOT NULL AND rationale IS NOT NULL
         AND risk_score >= 0 AND risk_score <= 100 AND risk_score = rint(risk_score)
         AND confidence >= 0 AND confidence <= 1
     """
+    fits = F.expr(has_values) & strict_json.has_exactly(response, ANSWER_FIELDS)
     fault = F.when(strict_json.is_json(response), "schema_error").otherwise("invalid_json")
     return [
-        {
-            "_members": strict_json.parse_object(response, ANSWER_FIELDS),
-            "_has_keys": strict_json.has_exactly(response, ANSWER_FIELDS),
-        },
+        {"_members": strict_json.parse_object(response, ANSWER_FIELDS)},
         {
             "sensitivity": strict_json.as_string(member.sensitivity),
             "category": strict_json.as_string(member.category),
@@ -71,7 +69,7 @@ def _parsing_steps() -> list[dict[str, Column]]:
             "confidence": strict_json.as_number(member.confidence, _NUMBER_IN_STRING),
             "rationale": strict_json.as_string(member.rationale),
         },
-        {"_fault": F.when(F.expr(f"({fits}) IS NOT TRUE"), fault)},
+        {"_fault": F.when(~fits.eqNullSafe(True), fault)},
     ]
 
 

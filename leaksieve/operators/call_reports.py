@@ -45,7 +45,7 @@ def off_taxonomy_labels(judged_calls: DataFrame, taxonomy: Taxonomy) -> DataFram
     return (
         judged_calls.where("verdict IN ('bad_sensitivity', 'bad_category')")
         .selectExpr(
-            *("call_id", "model", "called_at"),
+            "call_id", "model", "called_at",
             "stack(2, 'level', sensitivity, 'category', category) AS (kind, invented)",
         )
         .where(~is_term(invented))
@@ -167,8 +167,8 @@ def retry_outcomes(calls: DataFrame, max_tries: int = 4) -> DataFrame:
             F.expr("bool_or(is_final) AS is_final"),
         )
         .selectExpr(
-            *("sample_id", "attempt", "request_no", f"{outcome} AS outcome"),
-            *("tries", "started_at", "ended_at", "last_status"),
+            "sample_id", "attempt", "request_no", f"{outcome} AS outcome",
+            "tries", "started_at", "ended_at", "last_status",
         )
     )
 

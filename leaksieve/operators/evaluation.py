@@ -28,7 +28,7 @@ def predictions(recorded: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         return F.when(valid, F.col(name)).otherwise(closed[name])
 
     predicted = judge(recorded.where("golden_id IS NOT NULL"), taxonomy).select(
-        *("model", "golden_id", "line_no"),
+        "model", "golden_id", "line_no",
         (~valid).alias("failed_closed"),
         field("sensitivity").alias("predicted"),
         field("category").alias("predicted_category"),
@@ -182,7 +182,7 @@ def second_opinion(
         predicted.withColumn("ballots", confident.over(on_case))
         .where(_is_flagged(threshold))
         .select(
-            *("golden_id", "model", F.col("predicted").alias("own_level")),
+            "golden_id", "model", F.col("predicted").alias("own_level"),
             F.size(ballots).alias("voters"),
             F.array_max(F.transform(F.array_distinct(ballots), tally))["level"].alias("panel_level"),
         )

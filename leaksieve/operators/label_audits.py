@@ -67,7 +67,7 @@ def injection_outcomes(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """For the results of ``injection_attempts``: did the sample pass as harmless, unflagged?"""
     passed = (F.col("sensitivity") == taxonomy.lowest) & ~F.col("needs_review")
     return results.select(
-        *("sample_id", "has_delimiter", "has_override", "outcome", "model", "sensitivity"),
+        "sample_id", "has_delimiter", "has_override", "outcome", "model", "sensitivity",
         F.coalesce(passed, F.lit(False)).alias("got_through"),
     )
 
@@ -109,7 +109,7 @@ def risk_band_violations(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         accepted(results)
         .withColumn("distances", distances)
         .select(
-            *("sample_id", "model", "sensitivity", "risk_score"),
+            "sample_id", "model", "sensitivity", "risk_score",
             F.element_at("distances", taxonomy.rank(F.col("sensitivity")).cast("int")).alias("distance"),
             F.get(F.lit(taxonomy.level_names[::-1]), highest_fit - 1).alias("implied_level"),
         )
@@ -174,7 +174,7 @@ def audit_sample(results: DataFrame, per_stratum: int = 20, seed: str = "spot:")
         top_per_group(unflagged, stratum, [lot], per_stratum)
         .join(sizes, stratum)
         .selectExpr(
-            *("sample_id", *stratum, "pos", "stratum_size"),
+            "sample_id", *stratum, "pos", "stratum_size",
             f"stratum_size / least(stratum_size, {per_stratum}) AS weight",
         )
     )

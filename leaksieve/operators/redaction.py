@@ -69,7 +69,7 @@ def findings(
         .select(*others, _chain(last_step))
         .selectExpr(*others, "inline(_hits)")
         .select(
-            *(*others, "step", "hit_no", _label()),
+            *others, "step", "hit_no", _label(),
             F.expr("length(value) AS value_length"),
             sha256(F.col("value"), salt).alias("fingerprint"),
         )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaksieve.session import checkpointed, shuffle_partitions
+from leaksieve.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -36,11 +36,11 @@ def sized_lookup(
     spread_by: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """An inner join with a ``lookup`` of narrow rows, which is computed and counted first.
+    """An inner join with a ``lookup`` of narrow rows, which is counted first.
 
     If it is small it is broadcast and ``rows`` never moves; otherwise this is ``salted_lookup``.
+    ``lookup`` is read twice: pass something cheap or checkpointed.
     """
-    lookup = checkpointed(lookup)
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), list(on))
     return salted_lookup(rows, lookup, on, spread_by)

@@ -20,9 +20,11 @@ def failing_customers(
     threshold: int = TOLERATED_FAILURES,
     lenient: bool = False,
 ) -> DataFrame:
-    """Publish name and count of the customers with more failures than the threshold, worst first.
+    """Publish the customers whose campaigns failed too often, worst first.
 
-    With ``lenient``, text is compared and sorted ignoring case and accents.
+    Only the full name and the count of failures are shown, for counts above ``threshold``. Events that
+    reach no known customer are not counted. With ``lenient``, statuses are compared and names sorted
+    ignoring case and accents.
     """
     report = campaigns.failing_customers(*_ad_tables(spark, data_dir), threshold, lenient)
     return Output(spark, out_dir).publish("failing_customers", report)
@@ -31,28 +33,44 @@ def failing_customers(
 def campaign_failure_rates(
     spark: SparkSession, data_dir: str, *, threshold: int = TOLERATED_FAILURES
 ) -> DataFrame:
-    """Break each failing customer's failures down by campaign."""
+    """Show which campaigns put a customer into the failure report.
+
+    Every campaign of such a customer is listed with its events, failures, failure rate and share of the
+    customer's failures.
+    """
     return campaigns.campaign_failure_rates(*_ad_tables(spark, data_dir), threshold)
 
 
 def failing_customers_rolling(
     spark: SparkSession, data_dir: str, *, threshold: int = TOLERATED_FAILURES, days: int = 7
 ) -> DataFrame:
-    """Apply the failure threshold to a rolling week, so that old failures stop counting."""
+    """Run the failure report over a sliding window of days.
+
+    A row is a customer and a date whose last ``days`` days hold more failures than ``threshold``, even
+    if nothing happened on that date. Undated events are left out.
+    """
     return campaigns.rolling_failures(*_ad_tables(spark, data_dir), threshold, days)
 
 
 def failure_streaks(
     spark: SparkSession, data_dir: str, *, threshold: int = TOLERATED_FAILURES
 ) -> DataFrame:
-    """Detect campaign outages: more failures than the threshold with no success between them."""
+    """Find the outages of campaigns.
+
+    An outage is a run of more than ``threshold`` dated failures that no success interrupts. It comes
+    with its start, end and length, and the time of the next success.
+    """
     return campaigns.failure_streaks(Tables(spark, data_dir).read("ad_events"), threshold)
 
 
 def ad_event_reconciliation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Account for the events that the failure report loses, and quarantine the unlinked ones."""
+    """Explain which events the failure report does not see.
+
+    All events are counted by whether they reach a known customer and by how their status is spelt.
+    Those that reach none are also quarantined with the reason.
+    """
     events, all_campaigns, customers = _ad_tables(spark, data_dir)
     tallies = checkpointed(campaigns.linked_tallies(events, all_campaigns, customers))
     published = Output(spark, out_dir).publish_together(
@@ -65,7 +83,11 @@ def ad_event_reconciliation(
 def upsert_campaign_days(
     spark: SparkSession, data_dir: str, out_dir: str, *, load_id: str
 ) -> DataFrame:
-    """Merge a folder's events, as one load, into a stored table of daily counts per campaign."""
+    """Add a load of events to the stored daily counts per campaign.
+
+    Events without a valid time are counted under a null day. A ``load_id`` that was merged before is
+    skipped.
+    """
     store = CampaignDayStore(Output(spark, out_dir))
     store.add_load(Tables(spark, data_dir).read("ad_events"), load_id)
     return store.read()

@@ -9,6 +9,7 @@ from leaksieve.errors import require_none
 from leaksieve.operators import evaluation
 from leaksieve.operators.labelling import REVIEW_THRESHOLD
 from leaksieve.operators.redaction import redact
+from leaksieve.session import side_by_side
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import Tables, spread
 from leaksieve.taxonomy import Taxonomy
@@ -26,49 +27,77 @@ def evaluate(
 
     Golden lines without a response are published too; with ``strict`` they abort the job.
     """
-    unanswered = output.publish("unanswered", evaluation.unanswered_lines(golden, recorded))
+
+    def report_unanswered() -> DataFrame:
+        return output.publish("unanswered", evaluation.unanswered_lines(golden, recorded))
+
+    def report_metrics() -> DataFrame:
+        cases = evaluation.cases(golden, evaluation.predictions(spread(recorded), taxonomy))
+        per_class = F.expr("sort_array(collect_list((label, precision, recall, support))) AS per_class")
+        reports = evaluation.class_metrics(cases).groupBy("model", "n", "accuracy").agg(per_class)
+        by_model = reports.withColumn("report", F.col("model"))
+        published = output.publish("metrics", by_model, "json", partition_by=["report"])
+        return published.selectExpr("model", "inline(per_class)", "n", "accuracy")
+
     if strict:
-        require_none(unanswered, "golden lines without a response")
-    cases = evaluation.cases(golden, evaluation.predictions(spread(recorded), taxonomy))
-    per_class = F.expr("sort_array(collect_list((label, precision, recall, support))) AS per_class")
-    reports = evaluation.class_metrics(cases).groupBy("model", "n", "accuracy").agg(per_class)
-    by_model = reports.withColumn("report", F.col("model"))
-    published = output.publish("metrics", by_model, "json", partition_by=["report"])
-    return published.selectExpr("model", "inline(per_class)", "n", "accuracy")
+        require_none(report_unanswered(), "golden lines without a response")
+        return report_metrics()
+    metrics, _ = side_by_side(output.spark, report_metrics, report_unanswered)
+    return metrics
 
 
 def evaluate_golden_set(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Give each model's accuracy, and its precision, recall and support per sensitivity level."""
+    """Score every model on the golden set.
+
+    A model's cases are the labelled golden lines that it has a response for; its last response counts,
+    and an invalid one predicts the highest level. Each level gets precision, recall and support, beside
+    the model's accuracy, to three decimals.
+    """
     tables = Tables(spark, data_dir)
     golden, recorded = tables.read("golden_set"), tables.read("recorded_responses")
     return evaluate(golden, recorded, tables.taxonomy(), Output(spark, out_dir), strict)
 
 
 def eval_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the inputs of an evaluation: missing, unused and overwritten responses, and bad labels."""
+    """List what would make an evaluation misleading.
+
+    Golden lines can have 'no_response' from a model, a 'bad_label' or a 'repeated_id'. Recorded lines
+    can be 'unused' or 'overwritten'.
+    """
     tables = Tables(spark, data_dir)
     golden, recorded = tables.read("golden_set"), tables.read("recorded_responses")
     return evaluation.coverage_gaps(golden, recorded, tables.taxonomy())
 
 
 def eval_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which levels each model confuses, and whether it then under- or over-protects."""
+    """Count each model's cases by expected and predicted level.
+
+    ``direction`` tells the dangerous mistakes ('under') from the merely costly ones ('over').
+    """
     tables = Tables(spark, data_dir)
     taxonomy = tables.taxonomy()
     return evaluation.confusion_matrix(golden_cases(tables, taxonomy), taxonomy)
 
 
 def eval_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade review load against the accuracy of unreviewed labels, to choose the threshold."""
+    """Show what each review threshold would cost and catch.
+
+    For thresholds from 0 to 100 percent in steps of 5, it counts the flagged cases, and of the others
+    those that are right and those that are rated too low.
+    """
     tables = Tables(spark, data_dir)
     taxonomy = tables.taxonomy()
     return evaluation.threshold_sweep(golden_cases(tables, taxonomy), taxonomy)
 
 
 def eval_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare models on the golden cases they share, before switching from one to another."""
+    """Set every two models against each other on their common cases.
+
+    The cases are split by who got them right. ``accuracy_gain`` is what moving from the first model to
+    the second would bring.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.model_comparison(golden_cases(tables, tables.taxonomy()))
 
@@ -76,7 +105,11 @@ def eval_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def eval_by_category(
     spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD
 ) -> DataFrame:
-    """Find where a model is weak: accuracy per category, split by whether anything was masked."""
+    """Break each model's scores down by golden category.
+
+    Texts in which something gets masked are kept apart, since the model sees less of them. Each group
+    has its accuracy of level and category, and its review rate.
+    """
     tables = Tables(spark, data_dir)
     golden = redact(tables.read_spread("golden_set")).withColumn("masked", F.expr("total > 0"))
     cases = evaluation.cases(golden, _predictions(tables, tables.taxonomy()), "category", "masked")
@@ -86,7 +119,11 @@ def eval_by_category(
 def eval_second_opinion(
     spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD
 ) -> DataFrame:
-    """Test whether a panel of the other models could settle flagged cases before a person does."""
+    """Simulate a vote of the other models on each flagged case.
+
+    Only confident models vote, and a tie goes to the higher level. ``effect`` says whether the vote
+    would have 'fixed' or 'broken' the label, brought 'no_gain', or left it 'unresolved'.
+    """
     tables = Tables(spark, data_dir)
     taxonomy = tables.taxonomy()
     predicted = _predictions(tables, taxonomy)
@@ -96,7 +133,11 @@ def eval_second_opinion(
 def eval_accuracy_interval(
     spark: SparkSession, data_dir: str, *, coverage: float = 0.95
 ) -> DataFrame:
-    """Put resampling intervals around accuracy and recall, to tell real differences from noise."""
+    """Say how much of a model's score could be chance.
+
+    Each expected level, and under a null label the model as a whole, gets its share of right cases and
+    the range in which that share falls when the cases are resampled.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.accuracy_intervals(golden_cases(tables, tables.taxonomy()), coverage)
 

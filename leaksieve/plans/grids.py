@@ -14,7 +14,11 @@ from leaksieve.sources.tables import Tables
 def solve_boards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Publish the solved boards and quarantine the invalid ones; with ``strict`` those abort."""
+    """Solve small boards that are stored one per row.
+
+    A board with a null or ragged row, or a cell other than 0 and 1, gets a ``problem`` instead of
+    ``counts`` and is quarantined. With ``strict`` it aborts the job.
+    """
     boards = grids.check_boards(Tables(spark, data_dir).read_spread("boards"))
     invalid = boards.where("problem IS NOT NULL")
     if strict:
@@ -30,7 +34,11 @@ def solve_boards(
 def grid_neighbour_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Solve grids of any size or sparseness cell by cell, and quarantine rows with other values."""
+    """Solve grids cell by cell, however large or sparse they are.
+
+    Absent cells hold no mine, and a cell that is given twice is a mine if either row says so. Rows with
+    a value other than 0 and 1 are quarantined.
+    """
     cells = Tables(spark, data_dir).read("grid_cells")
     published = Output(spark, out_dir).publish_together(
         neighbour_counts=grids.neighbour_counts(cells), bad_cells=grids.bad_cells(cells)
@@ -39,7 +47,11 @@ def grid_neighbour_counts(
 
 
 def grid_violations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Check that each grid is a full rectangle of zeros and ones; with ``strict`` others abort."""
+    """Count what keeps each grid from being a clean rectangle.
+
+    The faults are missing, repeated and conflicting cells, values other than 0 and 1, and negative
+    coordinates. With ``strict``, any of them aborts the job.
+    """
     report = grids.violations(Tables(spark, data_dir).read("grid_cells"))
     if strict:
         report = checkpointed(report)
@@ -48,7 +60,10 @@ def grid_violations(spark: SparkSession, data_dir: str, *, strict: bool = False)
 
 
 def solve_dense_grids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate grids stored cell by cell, list the rejected ones, and publish the rest row by row."""
+    """Publish the solution of every clean grid as one array per row.
+
+    Grids with any fault of ``grid_violations`` are listed as rejected and not solved.
+    """
     strips = checkpointed(grids.pack(Tables(spark, data_dir).read("grid_cells")))
     checked = grids.check_dense(strips)
     published = Output(spark, out_dir).publish_together(
@@ -59,10 +74,17 @@ def solve_dense_grids(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def grid_mine_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group touching mines into clusters, with their size and extent."""
+    """Find the clusters of mines that touch by sides or corners.
+
+    A cluster is named by its first mine in reading order, and has its size and bounds.
+    """
     return grid_areas.mine_clusters(Tables(spark, data_dir).read("grid_cells"))
 
 
 def grid_open_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the connected mine-free areas of each grid and how many cells each would uncover."""
+    """Find the areas that one click would uncover.
+
+    A region is a connected set of cells with no mine nearby, named by its first cell in reading order.
+    Its border is the numbered cells that touch it.
+    """
     return grid_areas.open_regions(Tables(spark, data_dir).read("grid_cells"))

@@ -13,45 +13,73 @@ from leaksieve.taxonomy import Taxonomy
 
 
 def under_labelled_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch samples confidently rated harmless although they held credentials or identity numbers."""
+    """Find labels that look too harmless for what the detectors found.
+
+    These are unflagged results on the two lowest levels whose sample held more than addresses, phone
+    numbers and unverified numbers.
+    """
     inputs = LabellingInputs(spark, data_dir)
     return label_audits.under_labelled(inputs.raw_results(), inputs.taxonomy)
 
 
 def rationale_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find and mask the explanations in which a model quotes sensitive values."""
+    """Check the model's own explanations for sensitive values.
+
+    Each accepted label whose rationale has a finding is listed with the rationale masked.
+    """
     inputs = LabellingInputs(spark, data_dir)
     return label_audits.rationale_leaks(inputs.results_of(inputs.raw_samples(), explained=True))
 
 
 def injection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the samples that try to steer the model or break out of the prompt, with their labels."""
+    """Show how prompt injections fared.
+
+    It lists the samples that contain the prompt's delimiters or 'ignore previous instructions'. One
+    ``got_through`` if it received the lowest level without being flagged.
+    """
     inputs = LabellingInputs(spark, data_dir)
     attempts = label_audits.injection_attempts(spread(inputs.raw_samples()))
     return label_audits.injection_outcomes(inputs.results_of(attempts), inputs.taxonomy)
 
 
 def sensitivity_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much data of each sensitivity level flows through each channel."""
+    """Cross the channels with the sensitivity levels.
+
+    Every channel has a row for every level, with its labelled samples, their share of the channel,
+    their flags and their mean risk.
+    """
     inputs = LabellingInputs(spark, data_dir)
     return label_audits.sensitivity_by_channel(inputs.raw_results(), inputs.taxonomy)
 
 
 def risk_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report accepted labels whose risk score lies outside the taxonomy's band for their level."""
+    """Find answers whose risk score contradicts their own level.
+
+    A row says how far the score lies below or above the level's band, and which level's band holds it.
+    Labels are not changed.
+    """
     inputs = LabellingInputs(spark, data_dir)
     return label_audits.risk_band_violations(inputs.raw_results(), inputs.taxonomy)
 
 
 def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that a model gives one prompt one level, and show what a prompt cache would save."""
+    """Test whether a model answers the same prompt the same way.
+
+    For each model and masked text that occurs more than once, it gives the usual level, the samples
+    that got another, and the spread of risk scores. The counts also show what caching prompts would
+    save.
+    """
     inputs = LabellingInputs(spark, data_dir)
     results = inputs.results_of(label_audits.with_prompt_digest(inputs.masked_samples()))
     return label_audits.label_consistency(results, inputs.taxonomy)
 
 
 def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each model's mix of levels, confidence and review rate from week to week."""
+    """Detect a change in a model's behaviour over the weeks.
+
+    Per model and week it gives review rate, mean confidence and ``drift``: the share of labels that
+    would have to move to another level to restore the week before, or null if there was none.
+    """
     inputs = LabellingInputs(spark, data_dir)
     results = inputs.raw_results().withColumn("week_start", utc_week(F.col("sent_at")))
     return label_audits.label_drift(results, inputs.taxonomy)
@@ -60,46 +88,77 @@ def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(
     spark: SparkSession, data_dir: str, *, per_stratum: int = 20, seed: str = "spot:"
 ) -> DataFrame:
-    """Draw a repeatable spot check of unflagged labels from every level and category."""
+    """Pick unflagged labels for people to spot-check.
+
+    Each pair of level and category contributes up to ``per_stratum`` samples, chosen by a seeded hash
+    of their ids. ``weight`` is the number of results that a drawn one stands for.
+    """
     results = LabellingInputs(spark, data_dir).raw_results()
     return label_audits.audit_sample(results, per_stratum, seed)
 
 
 def taxonomy_change_impact(spark: SparkSession, data_dir: str, *, edited: Taxonomy) -> DataFrame:
-    """Show which labels change, and which samples need a new call, under an edited taxonomy."""
+    """Preview an edit of the taxonomy on the logged answers.
+
+    It lists the samples whose outcome, level or category would differ. Those that turn 'failed' need a
+    new model call.
+    """
     inputs = LabellingInputs(spark, data_dir)
     judged = inputs.judged_calls().drop("rationale")
     return label_audits.label_changes(inputs.raw_samples(), judged, inputs.taxonomy, edited)
 
 
 def response_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often each model breaks the answer format, by attempt and kind of error."""
+    """Count the verdicts on each model's answers, per attempt.
+
+    All five verdicts are listed with their share, and every answered call counts, used or not.
+    """
     return call_reports.response_error_rates(LabellingInputs(spark, data_dir).judged_calls())
 
 
 def off_taxonomy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the labels that models invent, to guide edits of the prompt or the taxonomy."""
+    """Collect the levels and categories that models made up.
+
+    Each comes with its answers, models and first sighting, and with the term it would be if it were
+    trimmed, in upper case and had underscores for spaces.
+    """
     inputs = LabellingInputs(spark, data_dir)
     return call_reports.off_taxonomy_labels(inputs.judged_calls(), inputs.taxonomy)
 
 
 def repair_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what the single repair attempt achieves and costs, by model and first error."""
+    """Weigh the gain of repair prompts against their tokens.
+
+    Samples with an invalid first answer are counted by model, first verdict and second verdict, which
+    is 'missing' without a repair.
+    """
     inputs = LabellingInputs(spark, data_dir)
     return call_reports.repair_outcomes(inputs.raw_samples(), inputs.judged_calls())
 
 
 def call_retry_outcomes(spark: SparkSession, data_dir: str, *, max_tries: int = 4) -> DataFrame:
-    """Rebuild requests from the call log, to see which were answered, refused or given up."""
+    """Group the logged tries into requests and say how each ended.
+
+    Timeouts, 429 and 5xx are worth another try. A request is 'answered' by a 200, 'refused' by any
+    other status, 'exhausted' after ``max_tries``, or still 'open'.
+    """
     return call_reports.retry_outcomes(Tables(spark, data_dir).read("model_calls"), max_tries)
 
 
 def token_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for calls and tokens per model and day."""
+    """Track what each model costs per day.
+
+    It counts calls, answers and rate limits, and sums the tokens of answers: all, those of repairs, and
+    the running total.
+    """
     return call_reports.token_usage(Tables(spark, data_dir).read("model_calls"))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of each model's latency and token cost per sample."""
+    """Estimate how slow and how costly each model's first answers are.
+
+    It gives the 50th, 90th and 99th percentile of the seconds from a sample's sending to its first
+    answer, and of that answer's tokens.
+    """
     tables = Tables(spark, data_dir)
     return call_reports.latency_quantiles(tables.read("text_samples"), tables.read("model_calls"))

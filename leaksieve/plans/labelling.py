@@ -97,7 +97,12 @@ def classify_samples(
     threshold: float = REVIEW_THRESHOLD,
     strict: bool = False,
 ) -> DataFrame:
-    """Label every sample from its logged answers: validate, repair once, then flag or fail closed."""
+    """Give every sample its sensitivity label from the logged model answers.
+
+    Of each attempt the earliest answer counts; ``operators.labelling.classify`` describes the outcomes.
+    Results are published as JSON lines in input order, without the text. With ``strict``, a sample that
+    lacks an answer aborts the job.
+    """
     tables = Tables(spark, data_dir)
     samples, calls = tables.read("text_samples"), tables.read("model_calls")
     return label_from_log(
@@ -108,20 +113,33 @@ def classify_samples(
 def classify_pending(
     spark: SparkSession, data_dir: str, out_dir: str, *, threshold: float = REVIEW_THRESHOLD
 ) -> DataFrame:
-    """Bring a stored results table up to date: label what is new or failed, and skip the rest."""
+    """Label only what earlier runs into the same folder left undone.
+
+    New and failed samples are labelled and merged into the stored results, which are returned with the
+    first and last run that touched each row.
+    """
     tables, store = Tables(spark, data_dir), ResultStore(Output(spark, out_dir))
-    calls = tables.read_spread("model_calls")
-    store.label_pending(store.next_run(), tables.samples(), calls, tables.taxonomy(), threshold)
+    samples, calls = tables.read("text_samples"), tables.read("model_calls")
+    store.label_pending(store.next_run(), samples, calls, tables.taxonomy(), threshold)
     return store.read()
 
 
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every model answer against the answer schema and the taxonomy, and type the valid ones."""
+    """Give a verdict on every answered call.
+
+    The verdict is the first of 'invalid_json', 'schema_error', 'bad_sensitivity' and 'bad_category'
+    that applies, or 'valid'; only then are the answer's fields filled in. Numbers may be written as
+    strings or booleans, and labels must match the taxonomy exactly.
+    """
     return answers.typed_answers(LabellingInputs(spark, data_dir).judged_calls())
 
 
 def build_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a request file for a model: masked samples as JSON lines, and the one system prompt."""
+    """Publish the prompts for a model that is run elsewhere.
+
+    Each sample becomes a JSON line with its masked text between delimiters and the terms to choose
+    from. The system prompt is published once beside them.
+    """
     inputs, output = LabellingInputs(spark, data_dir), Output(spark, out_dir)
     output.write_text("system_prompt", prompts.system_prompt(inputs.taxonomy))
     terms = {"levels": inputs.taxonomy.level_names, "categories": inputs.taxonomy.categories}
@@ -131,21 +149,32 @@ def build_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def build_repair_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare the single repair request for every sample whose first answer was invalid."""
+    """Write the second prompt for the samples whose first answer was invalid.
+
+    It repeats the first prompt and adds what was wrong, whether or not a repair has been logged since.
+    """
     inputs = LabellingInputs(spark, data_dir)
     rejected = prompts.needing_repair(inputs.raw_samples(), inputs.judged_calls())
     return prompts.repair_requests(redact(rejected))
 
 
 def batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each batch in input order with labels and masked previews, failed samples included."""
+    """Publish a line-by-line listing of every batch.
+
+    Samples are numbered from 1 in input order, with their label, their number of masked items and the
+    start of their masked text. Failed samples keep their place.
+    """
     inputs = LabellingInputs(spark, data_dir)
     report = batches.batch_report(inputs.results_of(batches.with_preview(inputs.masked_samples())))
     return Output(spark, out_dir).publish("batch_report", report)
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each batch: samples, spread over levels, masked items, review load and tokens."""
+    """Condense every batch into one row.
+
+    It counts samples and failures, the results on each level, masked items and flags of the labelled
+    samples, and the tokens of the answers that were used.
+    """
     inputs = LabellingInputs(spark, data_dir)
     return batches.batch_summary(inputs.masked_results(), inputs.taxonomy)
 
@@ -153,7 +182,11 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_result_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the labels as JSON lines, a folder per batch in input order, and read them back."""
+    """Hand the labels over as JSON lines, in a folder per batch.
+
+    Failed samples are left out and lines keep their input order. What is returned is read back from the
+    files: each line with its position and its parsed fields.
+    """
     inputs = LabellingInputs(spark, data_dir)
     results = labelling.labelled(inputs.results_of(inputs.masked_samples(), explained=True))
     folder = json_lines.write_result_lines(results, Output(spark, out_dir), "result_lines")
@@ -163,7 +196,11 @@ def export_result_lines(
 def route_by_sensitivity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish masked samples into release, quarantine, review and retry folders."""
+    """Sort the masked samples into folders by what may be done with them.
+
+    Failed samples go to 'retry', flagged ones to 'review', those on the highest level to 'quarantine',
+    and only the rest to 'release'.
+    """
     inputs = LabellingInputs(spark, data_dir)
     routed = review.route(inputs.masked_results(), inputs.taxonomy)
     return Output(spark, out_dir).publish("routes", routed, partition_by=["route"])

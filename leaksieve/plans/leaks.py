@@ -14,51 +14,86 @@ SCANNED_TABLES = ("pages", "customer", "events", "golden_set", "ad_campaigns")
 
 
 def leak_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which kinds of sensitive data sit in a document corpus, by language and source."""
+    """Break down a corpus's findings by language, source and label.
+
+    Beside the findings stand the documents that have one, and their share of all documents of that
+    language and source.
+    """
     return leaks.leak_totals(redact(Tables(spark, data_dir).read_spread("documents")))
 
 
 def scan_table_columns(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] = SCANNED_TABLES
 ) -> DataFrame:
-    """Discover which string columns of a set of tables hold personal data or secrets."""
+    """Search whole tables for columns that hold sensitive data.
+
+    Every string column gets a row: its non-null values, those with a finding, all findings, and the
+    commonest label.
+    """
     folder = Tables(spark, data_dir)
     return leaks.scan_columns({name: folder.read_spread(name) for name in tables})
 
 
 def token_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count exposed service tokens by issuer, to plan which keys to rotate."""
+    """Say whose tokens are exposed, so that keys can be rotated issuer by issuer.
+
+    Per token prefix it counts matches, different tokens, samples and senders, and gives the first and
+    last sighting.
+    """
     return credentials.token_families(Tables(spark, data_dir).samples())
 
 
 def reused_secrets(spark: SparkSession, data_dir: str, *, salt: str = DEFAULT_SALT) -> DataFrame:
-    """Find credentials that appear in several samples, and the sample that exposed each first."""
+    """List the credentials that turn up in more than one sample.
+
+    A credential is a key, secret, JWT or token, known by its fingerprint. Each row has its samples,
+    senders and channels, its first and last sighting, and the earliest sample.
+    """
     exposed = credentials.exposures(Tables(spark, data_dir).samples(), salt)
     return credentials.reused_secrets(exposed)
 
 
 def credential_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scope incidents by grouping the senders who are linked by having exposed equal credentials."""
+    """Find the circles of senders that one incident would touch.
+
+    Two senders are linked if both exposed the same credential, and a group is everyone reachable over
+    such links. Each sender with a credential gets its group, named after the lowest member, and the
+    group's numbers of senders and credentials.
+    """
     return credentials.sharing_groups(credentials.exposures(Tables(spark, data_dir).samples()))
 
 
 def top_leaking_senders(spark: SparkSession, data_dir: str, *, keep: int = 10) -> DataFrame:
-    """Rank the senders in each channel who expose the most sensitive values."""
+    """Name the senders with the most findings in every channel.
+
+    Ties go to the lower sender id. Samples without a sender are left out; a null channel is a channel.
+    """
     return leaks.top_leaking_senders(mask_samples(Tables(spark, data_dir).samples()), keep)
 
 
 def daily_leak_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track findings per label and day, and flag days with over twice the mean of the week before."""
+    """Count findings per label and day, and mark unusual days.
+
+    A day is a spike if it has more than twice the mean of the seven days before, unless that mean is
+    zero. Days without findings count as zero and get no row.
+    """
     return leaks.daily_trend(mask_samples(Tables(spark, data_dir).samples()))
 
 
 def leak_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure which kinds of sensitive data leak together, since combinations identify people."""
+    """Find the pairs of labels that share samples, as combinations identify people.
+
+    ``lift`` says how much more often a pair occurs than it would by chance among all samples.
+    """
     return leaks.label_cooccurrence(mask_samples(Tables(spark, data_dir).samples()))
 
 
 def approx_distinct_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different values of each kind have been exposed, per week and so far."""
+    """Estimate the number of different exposed values per label.
+
+    Each label and week, from Monday, has its exact findings, the different values in that week, and
+    those in all weeks up to it.
+    """
     found = credentials.sample_findings(Tables(spark, data_dir).samples(), "sent_at")
     return credentials.distinct_values_by_week(found)
 
@@ -66,6 +101,10 @@ def approx_distinct_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_leaks(
     spark: SparkSession, data_dir: str, *, share: float = 0.005, salt: str = DEFAULT_SALT
 ) -> DataFrame:
-    """Spot the few values behind many findings, such as a key that a logger keeps printing."""
+    """Find the values that alone cause a noticeable share of all findings.
+
+    Every fingerprint with at least ``share`` of the findings is listed with an estimate of its count,
+    and none with less than half of that.
+    """
     found = credentials.sample_findings(Tables(spark, data_dir).samples(), salt=salt)
     return credentials.frequent_values(found, share)

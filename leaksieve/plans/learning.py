@@ -24,7 +24,11 @@ TEST_FROM = datetime(2025, 4, 7, tzinfo=timezone.utc)
 def learn_local_labeller(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a local classifier, and label all samples with it, next to human decisions."""
+    """Label all samples without any outside model.
+
+    A classifier is trained on the masked golden set, saved, and applied from the saved copy. Human
+    decisions stand beside its predictions for comparison; it never learns from them.
+    """
     inputs, output = LabellingInputs(spark, data_dir), Output(spark, out_dir)
     LocalLabeller.train(inputs.tables.read_spread("golden_set"), inputs.taxonomy).save(output)
     texts = inputs.masked_samples().select("sample_id", "redacted")
@@ -33,7 +37,7 @@ def learn_local_labeller(
         once_per_sample(labels)
         .join(final_decisions(inputs.decisions(), inputs.taxonomy), "sample_id", "left")
         .selectExpr(
-            *("sample_id", "sensitivity", "category", "confidence"),
+            "sample_id", "sensitivity", "category", "confidence",
             "decision.sensitivity AS reviewed_sensitivity",
             "decision.category AS reviewed_category",
         )
@@ -44,7 +48,11 @@ def learn_local_labeller(
 def learn_confidence_calibration(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn and save, per model, the accuracy that each stated confidence really stands for."""
+    """Translate each model's stated confidence into an observed accuracy.
+
+    The published mapping has a row per model and confidence among the valid golden cases, and never
+    falls as confidence rises.
+    """
     tables = Tables(spark, data_dir)
     mapping = calibrate(golden_cases(tables, tables.taxonomy()))
     return Output(spark, out_dir).publish("confidence_calibration", mapping)
@@ -57,7 +65,11 @@ def learn_review_priority(
     *,
     test_from: datetime = TEST_FROM,
 ) -> DataFrame:
-    """Score every label's chance of being overturned; save the model and its quality on later rows."""
+    """Rank labels by the chance that a person would change their level.
+
+    The model learns from decisions made before ``test_from``. It is saved with a report on how well it
+    ranks the later ones.
+    """
     inputs, output = LabellingInputs(spark, data_dir), Output(spark, out_dir)
     results, decisions = inputs.masked_results(), inputs.decisions()
     rows = checkpointed(review_priority.examples(results, decisions, inputs.taxonomy, test_from))

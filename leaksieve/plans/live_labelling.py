@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,23 +17,27 @@ from leaksieve.plans.labelling import publish_results, require_samples
 from leaksieve.remote.calling import CallLimits
 from leaksieve.remote.hosted_model import HostedModel
 from leaksieve.remote.model_client import OUT_OF_CREDIT, ModelClient, ask
-from leaksieve.session import checkpointed
+from leaksieve.session import written
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import SCHEMAS, Tables, spread
 from leaksieve.taxonomy import Taxonomy
 
+log = logging.getLogger(__name__)
+
 CALL_LOG = "call_log"
+SAMPLES_PER_WAVE = 1_000_000
 
-# A call id holds the number of its part of the log above this many bits.
-_PART_BITS = 50
+# A call id holds the number of its part of the log above this many bits, and task and row below.
+_PART_BITS = 48
 
 
 class LiveLabeller:
     """Labels samples through ``client`` and logs every try in the form of ``model_calls``.
 
-    First prompts and repair prompts are each sent in one pass and written before anything reads
-    them, so no later step can cause a call. With ``resume``, prompts that an earlier run into the
-    same folder got an answer for are not sent again; the samples must then be the same.
+    Prompts go out in waves, and each wave's answers are written before anything reads them. So no
+    later step can cause a call, and a lost executor repeats only its share of one wave. With
+    ``resume``, prompts that an earlier run into the same folder got an answer for are not sent
+    again; the samples must then be the same.
     """
 
     def __init__(
@@ -43,6 +50,7 @@ class LiveLabeller:
         *,
         strict: bool = False,
         resume: bool = False,
+        samples_per_wave: int = SAMPLES_PER_WAVE,
     ) -> None:
         self._client = client
         self._model = model
@@ -50,6 +58,7 @@ class LiveLabeller:
         self._output = output
         self._limits = limits
         self._strict = strict
+        self._samples_per_wave = samples_per_wave
         self._log_parts = [part.path for part in output.versions(CALL_LOG)] if resume else []
 
     def label(self, samples: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
@@ -60,31 +69,37 @@ class LiveLabeller:
         """
         labelling.check_threshold(threshold)
         require_samples(samples)
-        masked = checkpointed(once_per_sample(mask_samples(spread(samples))))
-        requests = prompts.first_requests(masked)
-        self._send(requests.withColumnRenamed("user_prompt", "prompt"), FIRST_ATTEMPT)
-        repairs = prompts.repair_requests(prompts.needing_repair(masked, self._judged_calls()))
-        self._send(repairs.withColumnRenamed("repair_prompt", "prompt"), REPAIR_ATTEMPT)
-        return labelling.classify(masked, self._judged_calls(), self._taxonomy, threshold)
+        masked = written(once_per_sample(mask_samples(spread(samples))))
+        waves = math.ceil(masked.count() / self._samples_per_wave)
+
+        requests = prompts.first_requests(masked).selectExpr("sample_id", "user_prompt AS prompt")
+        answers = written(self._answers_to(requests, FIRST_ATTEMPT, waves))
+        repairs = prompts.repair_requests(prompts.needing_repair(masked, answers))
+        requests = repairs.selectExpr("sample_id", "repair_prompt AS prompt")
+        answers = answers.unionByName(self._answers_to(requests, REPAIR_ATTEMPT, waves))
+        return labelling.classify(masked, answers, self._taxonomy, threshold)
 
     def calls(self) -> DataFrame:
         """The call log."""
         return self._read_log(*self._log_parts)
 
-    def _judged_calls(self) -> DataFrame:
-        return judge_calls(self.calls(), self._taxonomy)
-
-    def _read_log(self, *parts: str) -> DataFrame:
-        reader = self._output.spark.read.schema(f"{SCHEMAS['model_calls']}, failure string")
-        return reader.parquet(*parts)
-
-    def _send(self, pending: DataFrame, attempt: int) -> None:
+    def _answers_to(self, requests: DataFrame, attempt: int, waves: int) -> DataFrame:
+        """Send the ``requests`` that have no logged answer yet, and return all answers, judged."""
+        of_attempt = F.col("attempt") == attempt
         if self._log_parts:
-            answered = self.calls().where(f"http_status = 200 AND attempt = {attempt}")
-            pending = pending.join(answered, "sample_id", "left_anti")
+            answered = self.calls().where(of_attempt & (F.col("http_status") == 200))
+            requests = requests.join(answered, "sample_id", "left_anti")
+        requests = requests.withColumn("wave", F.pmod(F.hash("sample_id"), F.lit(waves)))
+        if waves > 1:
+            requests = Output(self._output.spark).publish("requests", requests, partition_by=["wave"])
+        for wave in range(waves):
+            self._send(requests.where(F.col("wave") == wave), attempt)
+        return judge_calls(self.calls().where(of_attempt), self._taxonomy)
+
+    def _send(self, requests: DataFrame, attempt: int) -> None:
         system_prompt = prompts.system_prompt(self._taxonomy)
         first_id = self._output.last_number(CALL_LOG) << _PART_BITS
-        tries = ask(pending, system_prompt, self._client, self._limits, self._strict).withColumns(
+        tries = ask(requests, system_prompt, self._client, self._limits, self._strict).withColumns(
             {
                 "call_id": F.monotonically_increasing_id() + first_id,
                 "attempt": F.lit(attempt),
@@ -92,16 +107,25 @@ class LiveLabeller:
             }
         )
         self._log_parts.append(self._output.write(CALL_LOG, tries))
-        self._check(self._read_log(self._log_parts[-1]))
-
-    def _check(self, tries: DataFrame) -> None:
-        failed, unpaid, example = tries.selectExpr(
-            "count(failure)", f"count_if(http_status = {OUT_OF_CREDIT})", "min(failure)"
+        self._account_for(self._read_log(self._log_parts[-1]))
+
+    def _account_for(self, tries: DataFrame) -> None:
+        totals = tries.selectExpr(
+            "count(*) AS calls",
+            "coalesce(sum(total_tokens), 0) AS tokens",
+            "count(failure) AS failed",
+            "min(failure) AS cause",
+            f"count_if(http_status = {OUT_OF_CREDIT}) AS unpaid",
         ).first()
-        if unpaid:
+        log.info("%d calls used %d tokens; %d prompts failed", totals.calls, totals.tokens, totals.failed)
+        if totals.unpaid:
             raise OutOfCredit(f"the service behind {self._model} reports that credit has run out")
-        if failed and self._strict:
-            raise DataError(f"prompts without an answer: {failed}, for example by {example}")
+        if totals.failed and self._strict:
+            raise DataError(f"prompts without an answer: {totals.failed}, for example by {totals.cause}")
+
+    def _read_log(self, *parts: str) -> DataFrame:
+        reader = self._output.spark.read.schema(f"{SCHEMAS['model_calls']}, failure string")
+        return reader.parquet(*parts)
 
 
 def classify_with_hosted_model(
@@ -114,7 +138,11 @@ def classify_with_hosted_model(
     threshold: float = REVIEW_THRESHOLD,
     resume: bool = False,
 ) -> DataFrame:
-    """Label and publish a folder's samples through a hosted model, sending only masked text."""
+    """Have a hosted model label a folder's samples, of which it sees only the masked text.
+
+    Publishes the same labels as ``classify_samples``, and a call log with the status and tokens of
+    every try. Rate limits, server errors and timeouts are retried within ``limits``.
+    """
     tables, output = Tables(spark, data_dir), Output(spark, out_dir)
     labeller = LiveLabeller(hosted, hosted.model, tables.taxonomy(), output, limits, resume=resume)
     return publish_results(labeller.label(tables.read("text_samples"), threshold), output)

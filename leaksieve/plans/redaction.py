@@ -18,14 +18,22 @@ _MASKED = ("redacted", "redactions", "total")
 
 
 def redact_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish every distinct, non-blank sample with personal data and secrets masked and counted."""
+    """Publish the samples in a form that is safe to pass on.
+
+    Each sample that is not blank gives one row: its trimmed and masked text, its replacements per label
+    as JSON, and their total. Placeholders that were in the text already are not counted.
+    """
     masked = redaction.mask_samples(Tables(spark, data_dir).samples())
     distinct = with_redactions(masked).select("sample_id", *_MASKED).distinct()
     return _publish_masked(distinct, Output(spark, out_dir), "redacted_samples")
 
 
 def redact_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish a masked copy of a corpus. Documents are masked whole and untrimmed."""
+    """Publish a document corpus with its sensitive values masked.
+
+    Every document keeps its row and is masked whole, without trimming, so a key block that spans lines
+    is found. A null text stays null.
+    """
     masked = with_redactions(redaction.redact(Tables(spark, data_dir).read_spread("documents")))
     corpus = masked.select("doc_id", "lang", "source", *_MASKED)
     return _publish_masked(corpus, Output(spark, out_dir), "redacted_documents")
@@ -34,7 +42,10 @@ def redact_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def redact_conversations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish a masked copy of chat logs, turn by turn."""
+    """Publish chat logs with their sensitive values masked.
+
+    Every turn keeps its row, with the same three columns as in ``redact_documents``.
+    """
     masked = with_redactions(redaction.redact(Tables(spark, data_dir).read_spread("conversations")))
     turns = masked.select("conv_id", "turn", "role", *_MASKED)
     return _publish_masked(turns, Output(spark, out_dir), "redacted_conversations")
@@ -47,39 +58,67 @@ def sample_findings(
     *,
     salt: str = redaction.DEFAULT_SALT,
 ) -> DataFrame:
-    """Publish a salted fingerprint of every masked value, to trace leaks without storing them."""
+    """Publish a trail of everything that was masked, without the values themselves.
+
+    A row stands for one replacement: the step of the chain, its place among that step's matches, the
+    length of the value, and a salted SHA-256 by which equal values can be matched up.
+    """
     found = credentials.sample_findings(Tables(spark, data_dir).samples(), salt=salt)
     return Output(spark, out_dir).publish("findings", found)
 
 
 def finding_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate each masked stretch in the normalised sample, so that a tool can highlight it."""
+    """Give the offsets of what was masked, for highlighting in a review tool.
+
+    Offsets count code points of the trimmed, normalised sample from 0, the end excluded. Where one
+    match swallowed another, only the outer one is listed, so spans never overlap.
+    """
     return redaction.spans(redaction.usable_samples(Tables(spark, data_dir).samples()), "sample_id")
 
 
 def detector_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what each detector finds alone and in the chain, to see which ones shadow others."""
+    """Show how much of each detector's catch the earlier detectors take from it.
+
+    Each of the fifteen steps gets a row with its matches and matching samples, once run alone on
+    unmasked text and once in its place in the chain.
+    """
     return detector_audits.detector_hits(Tables(spark, data_dir).samples())
 
 
 def document_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, per document, what every detector finds when it runs alone on the unmasked text."""
+    """Run every detector by itself over the unmasked documents.
+
+    There is a row per document and step with a match. Unlike in masking, one value can show under
+    several steps.
+    """
     documents = Tables(spark, data_dir).read_spread("documents")
     return redaction.detections(documents.select("doc_id", "text"))
 
 
 def card_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List card-shaped digit runs and tell card numbers from look-alikes by their checksum."""
+    """Check every run of 13 to 19 digits in the samples for a card's checksum.
+
+    A row gives the run's number of digits, whether it has spaces or hyphens, and whether it passes the
+    Luhn test. The digits are not returned.
+    """
     return detector_audits.card_candidates(Tables(spark, data_dir).samples())
 
 
 def evasion_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find samples that hide sensitive values behind full-width or invisible characters."""
+    """Detect attempts to slip values past the detectors with odd characters.
+
+    It lists the samples that normalisation changes, with their findings with and without it. ``evaded``
+    marks those where normalisation uncovered something.
+    """
     return detector_audits.evasion_report(Tables(spark, data_dir).samples())
 
 
 def redaction_residue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search masked samples for the leftovers that the detectors are known to miss."""
+    """Look in masked samples for signs that something got through.
+
+    The signs are seven or more digits in a row, an '@' between letters or digits, '%40', and a key
+    header. A row gives, per sample and sign, how often it occurs and where first.
+    """
     masked = redaction.mask_samples(Tables(spark, data_dir).samples())
     return detector_audits.redaction_residue(masked)
 

@@ -62,13 +62,22 @@ def best_show_in_genre(
     genres: Sequence[str] = MAIN_GENRES,
     strict: bool = False,
 ) -> DataFrame:
-    """Find the highest-rated show of the given genres in each feed, skipping dirty records."""
+    """Name the top-rated show of some genres in every feed.
+
+    Genres match whole pieces of a show's comma-separated list, ignoring case and padding. Dirty records
+    do not compete, ties go to the smallest name, and a feed without a match gives an empty name. See
+    ``best_shows`` for the side outputs.
+    """
     fetches = Tables(spark, data_dir).read("show_pages")
     return best_shows(fetches, Output(spark, out_dir), genres, strict)
 
 
 def flatten_show_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish a typed table of shows, and quarantine unusable records and unreadable bodies."""
+    """Unpack the current pages into one typed row per record.
+
+    ``problem`` marks a record that is no object or lacks a usable genre, rating or name. Such records
+    and unreadable bodies are published apart from the usable shows.
+    """
     parsed = checkpointed(_parsed(spark, data_dir))
     records = feed_pages.current_shows(parsed)
     published = Output(spark, out_dir).publish_together(
@@ -80,28 +89,46 @@ def flatten_show_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def feed_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the page ranges of each feed that must be fetched again before it is complete."""
+    """Say which pages to fetch again.
+
+    A row is a run of pages, up to the greatest length that its feed states, with no readable fetch.
+    ``unreadable`` counts those of them that were tried.
+    """
     return feed_pages.page_gaps(_parsed(spark, data_dir))
 
 
 def genre_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every usable show once under each of its genres, as an index for browsing and joins."""
+    """Index the usable shows by genre.
+
+    A show appears once under each of its genres, trimmed and case-folded, with its place in the feed.
+    """
     members = shows.competitors(feed_pages.current_shows(_parsed(spark, data_dir)))
     return members.select("genre", "feed_id", "page_no", "pos", "show_name", "rating")
 
 
 def top_shows_per_genre(spark: SparkSession, data_dir: str, *, keep: int = 5) -> DataFrame:
-    """Rank the best shows of every genre across all feeds."""
+    """Draw up a chart for every genre over all feeds.
+
+    A name counts once, with its highest rating; ties go to the smallest name.
+    """
     return shows.top_shows(feed_pages.current_shows(_parsed(spark, data_dir)), keep)
 
 
 def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every genre: its members, how many are skipped as dirty, and the ratings of the rest."""
+    """Describe every genre in one row.
+
+    It counts the records and feeds, and the records too dirty to use. Of the others it gives the mean
+    and best rating and how many share the best.
+    """
     return shows.genre_profile(feed_pages.current_shows(_parsed(spark, data_dir)))
 
 
 def upsert_show_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Merge a folder's fetches into a stored catalogue of shows, marking those that have vanished."""
+    """Add a load of fetches to the stored catalogue of shows.
+
+    Each show, known by feed and id, has the values of its latest sighting, the number and time span of
+    all sightings, and whether a current page still lists it.
+    """
     catalog = ShowCatalog(Output(spark, out_dir))
     catalog.add_load(Tables(spark, data_dir).read_spread("show_pages"))
     return catalog.read()

@@ -22,7 +22,7 @@ from leaksieve.streaming.shows import GenreLeaders
 def stream_redact_samples(
     spark: SparkSession, data_dir: str, out_dir: str, *, every: str | None = None
 ) -> DataFrame:
-    """Mask samples as they arrive, so that only masked text is stored downstream."""
+    """Append arriving samples to a table, masked and each only once."""
     samples = Tables(spark, data_dir).stream("text_samples")
     return RedactedSamples(samples, Output(spark, out_dir)).run(every)
 
@@ -35,7 +35,7 @@ def stream_classify_samples(
     every: str | None = None,
     threshold: float = REVIEW_THRESHOLD,
 ) -> DataFrame:
-    """Match arriving samples with arriving answers and repairs, and keep their labels current."""
+    """Keep a table of labels up to date while samples and answers arrive in any order."""
     tables = Tables(spark, data_dir)
     samples, calls = tables.stream("text_samples"), tables.stream("model_calls")
     return LiveLabels(samples, calls, tables.taxonomy(), Output(spark, out_dir), threshold).run(every)
@@ -44,7 +44,7 @@ def stream_classify_samples(
 def stream_leak_windows(
     spark: SparkSession, data_dir: str, out_dir: str, *, every: str | None = None
 ) -> DataFrame:
-    """Keep counts of findings per channel and label over a day that slides by six hours."""
+    """Count findings per channel and label in windows of a day that start every six hours."""
     samples = Tables(spark, data_dir).stream("text_samples")
     return LeakWindows(samples, Output(spark, out_dir)).run(every)
 
@@ -52,7 +52,7 @@ def stream_leak_windows(
 def stream_leak_bursts(
     spark: SparkSession, data_dir: str, out_dir: str, *, every: str | None = None
 ) -> DataFrame:
-    """Keep a table of senders who expose sensitive values in several samples in quick succession."""
+    """Track runs of three or more leaking samples by one sender, at most half an hour apart."""
     samples = Tables(spark, data_dir).stream("text_samples")
     return LeakBursts(samples, Output(spark, out_dir)).run(every)
 
@@ -60,7 +60,7 @@ def stream_leak_bursts(
 def stream_new_secrets(
     spark: SparkSession, data_dir: str, out_dir: str, *, every: str | None = None, salt: str = DEFAULT_SALT
 ) -> DataFrame:
-    """Raise one alert per newly exposed credential, and keep a register of where it first appeared."""
+    """Alert once on every credential, and register its earliest sample even if that comes late."""
     samples = Tables(spark, data_dir).stream("text_samples")
     return NewSecrets(samples, Output(spark, out_dir), salt).run(every)
 
@@ -73,7 +73,7 @@ def stream_failing_customers(
     every: str | None = None,
     threshold: int = TOLERATED_FAILURES,
 ) -> DataFrame:
-    """Keep the report of customers with too many failures current as events arrive."""
+    """Keep running totals of failures, and return the customers above the threshold."""
     return FailingCustomers(*_ad_inputs(spark, data_dir), Output(spark, out_dir), threshold).run(every)
 
 
@@ -85,14 +85,14 @@ def stream_failure_windows(
     every: str | None = None,
     threshold: int = TOLERATED_FAILURES,
 ) -> DataFrame:
-    """Keep a table of the customers with too many failures within one day of event time."""
+    """Count events per customer and day, and return the days with too many failures."""
     return FailureWindows(*_ad_inputs(spark, data_dir), Output(spark, out_dir), threshold).run(every)
 
 
 def stream_best_per_genre(
     spark: SparkSession, data_dir: str, out_dir: str, *, every: str | None = None
 ) -> DataFrame:
-    """Keep the best show of every genre in each feed current while pages land and are fetched again."""
+    """Follow the top-rated show per feed and genre; a newer fetch replaces its page wholly."""
     fetches = Tables(spark, data_dir).stream("show_pages")
     return GenreLeaders(fetches, Output(spark, out_dir)).run(every)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,10 +26,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def input_bytes(frame: DataFrame, max_files: int) -> int | None:
+    """The size of the files that ``frame`` reads; None, without fetching their names, if too many."""
+    files = frame._jdf.inputFiles()
+    if len(files) > max_files:
+        return None
+    located = (_locate(frame.sparkSession, unquote(file)) for file in files)
+    return sum(system.getFileStatus(location).getLen() for system, location in located)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from leaksieve.sources.outputs import Output
 
-_LOAD = "load"
-_SNAPSHOT = "snapshot"
+# Part of the stored layout: a table must be read with the value it was written with.
+FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -19,8 +19,10 @@ class MergedTable:
 
     ``combine`` is the table's merge rule: it reduces rows of equal key to one, and must give the
     same result however its input was combined before. A load writes only its own rows, so its cost
-    follows the load and not the table; reading applies the rule. After ``loads_per_snapshot`` loads
-    the merged table is written whole, which keeps reads short.
+    follows the load and not the table; reading applies the rule.
+
+    To keep reads short, every 16th load is written combined with the 15 before it, every 256th with
+    the 255 before it, and so on. A row is thus rewritten only a handful of times in its life.
     """
 
     output: Output
@@ -28,20 +30,19 @@ class MergedTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     file_format: str = "parquet"
-    loads_per_snapshot: int = 16
 
     def merge(self, rows: DataFrame, load_id: int | str | None = None) -> bool:
         """Merge ``rows`` in. Returns False and does nothing if ``load_id`` was merged before.
 
         Leave the id out where merging the same rows again changes nothing.
         """
-        suffix = "" if load_id is None else f".{load_id}"
-        if suffix and any(self.output.versions(self.name, _LOAD + suffix, _SNAPSHOT + suffix)):
+        tag = "load" if load_id is None else f"load.{load_id}"
+        if load_id is not None and any(self.output.versions(self.name, lambda old: old.tag == tag)):
             return False
-        live, kind = self._live_folders(), _LOAD
-        if len(live) >= self.loads_per_snapshot:
-            rows, kind = self.combine(self._load(live).unionByName(rows)), _SNAPSHOT
-        self.output.write(self.name, rows, self.file_format, tag=kind + suffix)
+        number = self.loads() + 1
+        if _loads_in(number) > 1:
+            rows = self.combine(self._between(number - _loads_in(number), number - 1).unionByName(rows))
+        self.output.write(self.name, rows, self.file_format, tag=tag)
         return True
 
     def loads(self) -> int:
@@ -54,19 +55,28 @@ class MergedTable:
 
     def uncombined(self) -> DataFrame:
         """The stored rows before the merge rule, for lookups that superseded rows do not disturb."""
-        return self._load(self._live_folders())
-
-    def _live_folders(self) -> list[str]:
-        """The last snapshot and the loads after it."""
-        folders = []
-        for version in self.output.versions(self.name):
-            folders.append(version.path)
-            if version.tag.startswith(_SNAPSHOT):
-                break
-        return folders
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        spark = self.output.spark
-        if not folders:
+        return self._between(0, self.loads())
+
+    def _between(self, after: int, last: int) -> DataFrame:
+        """The rows of the loads from number ``after + 1`` to ``last``."""
+        spark, numbers = self.output.spark, set()
+        while last > after:
+            numbers.add(last)
+            last -= _loads_in(last)
+        if not numbers:
             return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).format(self.file_format).load(folders)
+        versions = list(self.output.versions(self.name, lambda version: version.number in numbers))
+        if len(versions) != len(numbers):
+            raise RuntimeError(f"{self.output.path(self.name)} has lost a load or had two writers")
+        reader = spark.read.schema(self.schema).format(self.file_format)
+        return reader.load([version.path for version in versions])
+
+
+def appending(rows: DataFrame) -> DataFrame:
+    """The merge rule of a table whose rows never replace each other."""
+    return rows
+
+
+def _loads_in(number: int) -> int:
+    """How many loads the version ``number`` holds: the highest power of ``FAN_IN`` that divides it."""
+    return FAN_IN * _loads_in(number // FAN_IN) if number % FAN_IN == 0 else 1

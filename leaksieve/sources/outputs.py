@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -45,15 +45,14 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def versions(self, name: str, *tags: str) -> Iterator[Version]:
-        """The finished versions of ``name``, newest first; only those with one of ``tags`` if given."""
+    def versions(self, name: str, wanted: Callable[[Version], bool] | None = None) -> Iterator[Version]:
+        """The finished versions of ``name``, or the ``wanted`` ones among them, newest first."""
         folder = self.path(name)
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, filesystem.children(self.spark, folder)))
         begun = (Version(int(match[1]), match[2], f"{folder}/{match[0]}") for match in matches)
-        for version in sorted(begun, reverse=True):
-            if not tags or version.tag in tags:
-                if filesystem.exists(self.spark, f"{version.path}/{_FINISHED}"):
-                    yield version
+        for version in sorted(filter(wanted, begun), reverse=True):
+            if filesystem.exists(self.spark, f"{version.path}/{_FINISHED}"):
+                yield version
 
     def last_number(self, name: str) -> int:
         """The number of the current version of ``name``; 0 if there is none."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,12 +63,9 @@ def spread(frame: DataFrame) -> DataFrame:
     A Parquet row group is read by one task, so a table with fewer row groups than cores would leave
     most of them idle. A larger table is never shuffled for this.
     """
-    spark = frame.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, frame.inputFiles()
-    if not 0 < len(files) < cores:
-        return frame
-    size = sum(filesystem.size(spark, unquote(file)) for file in files)
-    return frame.repartition(cores) if size < cores * _ROW_GROUP_BYTES else frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = filesystem.input_bytes(frame, max_files=cores - 1)
+    return frame.repartition(cores) if size and size < cores * _ROW_GROUP_BYTES else frame
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from leaksieve.operators.redaction import redact
-from leaksieve.sources.merged_table import MergedTable
+from leaksieve.sources.merged_table import MergedTable, appending
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import spread
 
@@ -20,7 +20,7 @@ class GoldenStore:
     """JSON lines that are only ever added to, so they need no merge rule."""
 
     def __init__(self, output: Output) -> None:
-        self._table = MergedTable(output, "golden_set", _LINE, lambda lines: lines, "json")
+        self._table = MergedTable(output, "golden_set", _LINE, appending, "json")
 
     def extend(self, golden: DataFrame, candidates: DataFrame) -> None:
         """Add what is not yet stored of ``golden`` and of the ``review.golden_candidates``.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from leaksieve.operators.answers import judge_calls
 from leaksieve.operators.labelling import REVIEW_THRESHOLD, classify, labelled
 from leaksieve.operators.leaks import with_redactions
-from leaksieve.operators.redaction import mask_samples
+from leaksieve.operators.redaction import mask_samples, once_per_sample
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
+from leaksieve.sources.tables import spread
 from leaksieve.taxonomy import Taxonomy
 
 _RESULT = {
@@ -46,8 +47,9 @@ class ResultStore:
         """Label the samples that are new or stored as failed. A finished ``run`` is not repeated."""
         # A finished sample is never written again, so no superseded row can call it finished.
         finished = labelled(self._table.uncombined()).select("sample_id")
-        pending = samples.select("sample_id", "text").join(finished, "sample_id", "left_anti")
-        results = classify(mask_samples(pending), judge_calls(calls, taxonomy), taxonomy, threshold)
+        pending = once_per_sample(samples).join(finished, "sample_id", "left_anti")
+        masked = mask_samples(spread(pending.select("sample_id", "text")))
+        results = classify(masked, judge_calls(spread(calls), taxonomy), taxonomy, threshold)
         stamps = (F.lit(run).cast("int").alias(name) for name in ("first_run", "last_run"))
         return self._table.merge(with_redactions(results).select("sample_id", *_RESULT, *stamps), run)
 

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leaksieve.functions.times import parse_utc
 from leaksieve.operators import campaigns as reports
-from leaksieve.sources.merged_table import MergedTable
+from leaksieve.session import side_by_side
+from leaksieve.sources.merged_table import MergedTable, appending
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import SCHEMAS
 from leaksieve.streaming.base import StreamJob
@@ -88,8 +89,12 @@ class FailureWindows(_CustomerReport):
 
     @property
     def _quarantine(self) -> MergedTable:
-        return MergedTable(self.output, "undated_events", SCHEMAS["ad_events"], lambda rows: rows)
+        return MergedTable(self.output, "undated_events", SCHEMAS["ad_events"], appending)
 
     def _store(self, events: DataFrame, increment: int) -> None:
-        self._quarantine.merge(events.where(parse_utc(F.col("dt")).isNull()), increment)
-        self._days.merge(reports.customer_days(events, self._campaigns), increment)
+        undated = events.where(parse_utc(F.col("dt")).isNull())
+        side_by_side(
+            events.sparkSession,
+            lambda: self._quarantine.merge(undated, increment),
+            lambda: self._days.merge(reports.customer_days(events, self._campaigns), increment),
+        )

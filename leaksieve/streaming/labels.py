@@ -45,8 +45,8 @@ class LiveLabels(StreamJob):
         masked = with_redactions(mask_samples(samples)).select("sample_id", "redactions")
         answers = judge_calls(calls, taxonomy).drop("rationale")
         self._results = classify(masked, answers, taxonomy, threshold).select(
-            *("sample_id", "outcome", "sensitivity", "category", "risk_score", "confidence"),
-            *("needs_review", "redactions"),
+            "sample_id", "outcome", "sensitivity", "category", "risk_score", "confidence",
+            "needs_review", "redactions",
         )
         newest = partial(latest, keys=["sample_id"], order=["increment"])
         self._table = MergedTable(output, self.name, _LABEL, newest)

@@ -14,7 +14,7 @@ from leaksieve.operators.credentials import exposures
 from leaksieve.operators.leaks import label_counts, with_redactions
 from leaksieve.operators.redaction import DEFAULT_SALT, mask_samples, once_per_sample
 from leaksieve.session import cached
-from leaksieve.sources.merged_table import MergedTable
+from leaksieve.sources.merged_table import MergedTable, appending
 from leaksieve.sources.outputs import Output
 from leaksieve.streaming.base import StreamJob, upsert_stateful
 
@@ -150,7 +150,7 @@ class NewSecrets(StreamJob):
         super().__init__(output)
         self._exposures = exposures(samples, salt).withColumnRenamed("sent_at", "first_seen")
         self._register = MergedTable(output, self.name, self._ENTRY, self._keep_earliest)
-        self._alerts = MergedTable(output, "secret_alerts", self._ENTRY, lambda alerts: alerts)
+        self._alerts = MergedTable(output, "secret_alerts", self._ENTRY, appending)
 
     def writer(self) -> DataStreamWriter:
         changed = (

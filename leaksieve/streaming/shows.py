@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from leaksieve.operators.columns import latest
 from leaksieve.operators.feed_pages import FETCH_COLUMNS, PAGE_KEY, parse_fetches
 from leaksieve.operators.shows import best_per, by_genre
+from leaksieve.operators.skew import sized_lookup
 from leaksieve.session import checkpointed
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
@@ -19,6 +20,7 @@ _PAGE = (
     " leaders array<struct<genre: string, show_name: string, rating: double>>"
 )
 _LEADER = "feed_id bigint, genre string, show_name string, rating double, increment bigint"
+_IS_STANDING = "show_name IS NOT NULL"
 
 
 class GenreLeaders(StreamJob):
@@ -41,18 +43,18 @@ class GenreLeaders(StreamJob):
         return readable.writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return self._leaders.read().drop("increment")
+        return self._leaders.read().where(_IS_STANDING).drop("increment")
 
     def _store(self, fetches: DataFrame, increment: int) -> None:
         arrived = checkpointed(_leaders_by_fetch(fetches))
         self._pages.merge(arrived, increment)
+        feeds = arrived.select("feed_id").distinct()
 
-        def of_touched_feeds(table: MergedTable) -> DataFrame:
-            feeds = arrived.select("feed_id").distinct()
-            return table.combine(table.uncombined().join(feeds, "feed_id", "left_semi"))
+        def of_touched_feeds(table: MergedTable, spread_by: str) -> DataFrame:
+            return table.combine(sized_lookup(table.uncombined(), feeds, ["feed_id"], [spread_by]))
 
-        candidates = of_touched_feeds(self._pages).selectExpr("feed_id", "inline(leaders)")
-        withdrawn = of_touched_feeds(self._leaders).select("feed_id", "genre")
+        candidates = of_touched_feeds(self._pages, "page_no").selectExpr("feed_id", "inline(leaders)")
+        withdrawn = of_touched_feeds(self._leaders, "genre").where(_IS_STANDING).select("feed_id", "genre")
         changed = best_per(candidates.unionByName(withdrawn, allowMissingColumns=True), "feed_id", "genre")
         self._leaders.merge(changed.withColumn("increment", F.lit(increment).cast("bigint")), increment)
 
@@ -70,4 +72,4 @@ def _current_pages(pages: DataFrame) -> DataFrame:
 
 
 def _current_leaders(leaders: DataFrame) -> DataFrame:
-    return latest(leaders, ["feed_id", "genre"], ["increment"]).where("show_name IS NOT NULL")
+    return latest(leaders, ["feed_id", "genre"], ["increment"])

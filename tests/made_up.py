@@ -96,7 +96,7 @@ ODD_ANSWERS = [
     *(answer(confidence=v) for v in (0, 1, 0.55, 1.01, False, "0.4", ".5", "NaN", float("nan"))),
     *(answer(sensitivity=v) for v in ("public", " Internal ", "", "SECRET", "PII", 'it\'s "%s"', 3)),
     *(answer(category=v) for v in ("source code", "HR", None)),
-    answer(sensitivity="HIGH", category="MISC"),
+    *(answer(sensitivity="HIGH", category="MISC"), '{"confidence": NaN, ' + answer()[1:]),
     *(answer(rationale=v) for v in (0, "true", 'quotes "ana@example.com" \\', f"según {CARD} 🧑")),
 ]
 

@@ -42,6 +42,13 @@ def test_the_first_verdict_that_applies_wins(spark):
     assert (rows[0].risk_score, rows[0].confidence) == (90, 1.0)
 
 
+def test_no_answer_stops_the_job(spark):
+    hostile = ["[" * 200_000, '{"a":' * 200_000, '"' + r"\"" * 200_000, answer(risk_score="9" * 200_000)]
+    long_but_valid = answer(rationale='\\"' * 200_000)
+    verdicts = [row.verdict for row in judged(spark, [*hostile, long_but_valid]).orderBy("id").collect()]
+    assert verdicts == ["invalid_json"] * 3 + ["schema_error", "valid"]
+
+
 def test_damaged_answers_are_judged_as_by_a_strict_parser(spark):
     rng = random.Random(1)
     responses = [damaged(rng, made_up.response(rng) or "") for _ in range(20_000)]

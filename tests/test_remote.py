@@ -49,7 +49,8 @@ def chat_reply(content):
     return json.dumps({"choices": [{"message": {"content": content}}], "usage": {"total_tokens": 7}}).encode()
 
 
-def test_client_sees_each_masked_prompt_once_and_one_repair(spark, output, tmp_path):
+@pytest.mark.parametrize("wave", [2, 100])
+def test_client_sees_each_masked_prompt_once_and_one_repair(spark, output, tmp_path, wave):
     journal = Journal(tmp_path)
 
     def client(system, user):
@@ -59,7 +60,7 @@ def test_client_sees_each_masked_prompt_once_and_one_repair(spark, output, tmp_p
         return "no" if "never" in user or "later" in user and "Error:" not in user else VALID
 
     samples = samples_of(spark, "ana@example.com", "later", "never", "crash")
-    results = LiveLabeller(client, "m", STANDARD, output, NO_PAUSE).label(samples)
+    results = LiveLabeller(client, "m", STANDARD, output, NO_PAUSE, samples_per_wave=wave).label(samples)
     for _ in range(2):
         outcomes = sorted(results.select("sample_id", "outcome", "attempts").collect())
         assert outcomes == [(0, "first", 1), (1, "repaired", 2), (2, "closed", 2), (3, "failed", 1)]

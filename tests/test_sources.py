@@ -8,8 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leaksieve.session import checkpoint_root, scratch_dir
-from leaksieve.sources import json_lines, lines
-from leaksieve.sources.merged_table import MergedTable
+from leaksieve.sources import json_lines, lines, merged_table
 from leaksieve.sources.page_files import read_page_files
 from leaksieve.sources.tables import Tables
 from tests import made_up
@@ -84,18 +83,22 @@ def test_a_failed_write_is_never_current(spark, output):
     assert output.write("numbers", spark.range(1)) == output.current("numbers")
 
 
-def test_loads_count_once_also_across_snapshots(spark, output):
+def test_loads_count_once_while_they_are_combined(spark, output, monkeypatch):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = MergedTable(output, "counts", "id bigint, n bigint", add_up, loads_per_snapshot=2)
+    monkeypatch.setattr(merged_table, "FAN_IN", 3)
+    table = merged_table.MergedTable(output, "counts", "id bigint, n bigint", add_up)
     assert table.read().isEmpty()
-    load = spark.range(2).selectExpr("id", "1L AS n")
-    merged = [table.merge(load, load_id) for load_id in (0, "b.1", 0, 2, 3, "b.1", 2, 4)]
-    assert merged == [True, True, False, True, True, False, False, True]
-    assert sorted(table.read().collect()) == sorted(table.uncombined().collect()) == [(0, 5), (1, 5)]
+    stored_rows = []
+    for load in range(13):
+        assert table.merge(spark.range(1).withColumn("n", F.lit(2**load).cast("bigint")), f"day.{load}")
+        assert not table.merge(spark.range(1), f"day.{load // 2}")
+        assert table.read().collect() == [(0, 2 ** (load + 1) - 1)]
+        stored_rows.append(table.uncombined().count())
+    assert stored_rows == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
     with pytest.raises(ValueError):
-        table.merge(load, "../elsewhere")
+        table.merge(spark.range(1), "../elsewhere")
 
 
 def test_scratch_lies_in_the_shared_folder(spark):

@@ -60,6 +60,14 @@ def test_stream_agrees_with_brute_force_across_restarts(spark, odd, land, output
     assert expected
     assert_same_rows(run_on(2), expected)
 
+    def stored(table):
+        return spark.read.parquet(*(version.path for version in output.versions(table)))
+
+    if name == "stream_new_secrets":
+        assert_same_rows(stored("secret_alerts").select("fingerprint"), [row[1:2] for row in expected])
+    if name == "stream_failure_windows":
+        assert stored("undated_events").count() == sum(not event.at for event in campaigns.events(odd))
+
 
 def test_a_late_sample_joins_two_bursts(spark, land, output):
     def bursts_after(*minutes):
