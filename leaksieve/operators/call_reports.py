@@ -146,6 +146,8 @@ def retry_outcomes(calls: DataFrame, max_tries: int = 4) -> DataFrame:
                 "is_final": F.expr("coalesce(http_status != 429 AND http_status < 500, false)"),
             }
         )
+        # The join below implies this filter for one side; with it on both, they share their shuffles.
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in hour_key))
         .withColumn("place", F.row_number().over(in_hour))
         .withColumn("after_final", F.expr("max(if(is_final, place, NULL))").over(before))
     )

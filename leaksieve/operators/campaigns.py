@@ -15,6 +15,7 @@ from leaksieve.functions.times import WEEK, parse_utc, utc_day, utc_midnight
 from leaksieve.operators.columns import evaluate_once
 from leaksieve.operators.ordering import number_rows, stretches
 from leaksieve.operators.skew import salted_lookup, sized_lookup
+from leaksieve.session import checkpointed
 
 TOLERATED_FAILURES = 3
 
@@ -30,14 +31,14 @@ def with_event_time(events: DataFrame) -> DataFrame:
 
 def failures_by_customer(events: DataFrame, campaigns: DataFrame, lenient: bool = False) -> DataFrame:
     """``customer_id, failures`` for every owner of a campaign with a failure."""
-    return (
-        events.where(_collated(F.col("status"), lenient) == "failure")
-        .groupBy("campaign_id")
-        .count()
-        .join(_owners(campaigns), "campaign_id")
-        .groupBy("customer_id")
-        .agg(F.sum("count").alias("failures"))
-    )
+    failures = events.where(_collated(F.col("status"), lenient) == "failure")
+    per_campaign = failures.groupBy("campaign_id").agg(F.count("*").alias("failures"))
+    return add_up_failures(per_campaign.join(_owners(campaigns), "campaign_id"))
+
+
+def add_up_failures(partial: DataFrame) -> DataFrame:
+    """Combine counts of ``failures`` per ``customer_id``, such as those of several loads."""
+    return partial.groupBy("customer_id").agg(F.sum("failures").alias("failures"))
 
 
 def over_threshold(
@@ -72,8 +73,10 @@ def campaign_failure_rates(
 ) -> DataFrame:
     """Every campaign of a failing customer, with its failure rate and its share of the failures."""
     counts = events.groupBy("campaign_id").agg(*_event_counts())
-    rated = _owned(campaigns).join(counts, "campaign_id", "left").fillna(0, ["n_events", "failures"])
-    failing = over_threshold(failures_by_customer(events, campaigns), customers, threshold)
+    rated = checkpointed(
+        _owned(campaigns).join(counts, "campaign_id", "left").fillna(0, ["n_events", "failures"])
+    )
+    failing = over_threshold(add_up_failures(rated), customers, threshold)
     totals = failing.selectExpr("customer_id", "failures AS of_customer")
     return salted_lookup(rated, totals, ["customer_id"], ["campaign_id"]).selectExpr(
         "campaign_id", "customer_id", "campaign_name", "n_events", "failures",

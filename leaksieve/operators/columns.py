@@ -12,8 +12,8 @@ def evaluate_once(frame: DataFrame, keep: Sequence[str], **columns: Column) -> D
     """Select ``keep`` and the new ``columns`` so that later filters do not compute them again.
 
     Catalyst pushes a filter below a projection by copying the projection's expressions into it.
-    That would parse a document twice, and grow exponentially along the detector chain. It does not
-    do so with the output of a generator, so the columns pass through one that yields a single row.
+    That would parse a document or mask a text once more for every mention. It does not do so with
+    the output of a generator, so the columns pass through one that yields a single row.
     """
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
     return frame.select(*map(quoted, keep), F.inline(F.array(row)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.operators.answers import ANSWER_FIELDS
+from leaksieve.operators.columns import evaluate_once
 from leaksieve.taxonomy import Taxonomy
 
 REVIEW_THRESHOLD = 0.55
@@ -105,17 +106,17 @@ def decide(paired: DataFrame, taxonomy: Taxonomy, threshold: float = REVIEW_THRE
         coalesce(first_answer.total_tokens, 0L)
         + coalesce(if({first_is_invalid}, repair_answer.total_tokens, NULL), 0L)
     """
-    return decided.withColumns(
-        {
-            "outcome": F.expr(outcome),
-            **label,
-            "needs_review": answered_or(F.expr("last_answer.confidence") < threshold, True),
-            "model": F.expr("last_answer.model"),
-            "error": F.expr("nullif(last_answer.verdict, 'valid')"),
-            "attempts": F.expr(f"if({first_is_invalid}, {REPAIR_ATTEMPT}, {FIRST_ATTEMPT})"),
-            "tokens": F.expr(tokens),
-        }
-    ).drop("first_answer", "repair_answer", "last_answer")
+    added = {
+        "outcome": F.expr(outcome),
+        **label,
+        "needs_review": answered_or(F.expr("last_answer.confidence") < threshold, True),
+        "model": F.expr("last_answer.model"),
+        "error": F.expr("nullif(last_answer.verdict, 'valid')"),
+        "attempts": F.expr(f"if({first_is_invalid}, {REPAIR_ATTEMPT}, {FIRST_ATTEMPT})"),
+        "tokens": F.expr(tokens),
+    }
+    kept = [name for name in paired.columns if name not in (*added, "first_answer", "repair_answer")]
+    return evaluate_once(decided, kept, **added)
 
 
 def labelled(results: DataFrame) -> DataFrame:

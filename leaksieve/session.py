@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -34,9 +35,20 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def temporarily(spark: SparkSession, setting: str, value: int | str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions a shuffle cuts its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from leaksieve.functions.text import is_filled, sha256, trim_white_space
 from leaksieve.operators.ordering import number_rows
 from leaksieve.operators.skew import sized_lookup
+from leaksieve.session import temporarily
 
 # A sample from a file is numbered by the file above this many bits and by its line below.
 _LINE_BITS = 36
@@ -28,12 +29,8 @@ def read_lines(spark: SparkSession, path: str, folder_columns: str | None = None
 
 def text_files(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
     """``spark.read.text``, with folders listed by a few tasks per core instead of one task each."""
-    usual = spark.conf.get(_LISTING_TASKS)
-    spark.conf.set(_LISTING_TASKS, min(int(usual), 2 * spark.sparkContext.defaultParallelism))
-    try:
+    with temporarily(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
         files = spark.read.text(path)
-    finally:
-        spark.conf.set(_LISTING_TASKS, usual)
     for field in StructType.fromDDL(folder_columns) if folder_columns else ():
         value = F.col(field.name) if field.name in files.columns else F.lit(None)
         files = files.withColumn(field.name, value.cast(field.dataType))

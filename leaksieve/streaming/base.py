@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leaksieve.session import PARTITIONS_SETTING, shuffle_partitions, temporarily
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
 
@@ -37,13 +38,19 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished increment; safe to call while the query runs."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for input at an interval such as '1 minute'; without one, stop when it is used up."""
+    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Look for input at an interval such as '1 minute'; without one, stop when it is used up.
+
+        The state is split into ``partitions``, by default as many as a shuffle has. Each is saved in
+        every increment, and their number is fixed by the first start.
+        """
+        spark = self.output.spark
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = self.output.path(f"checkpoints/{self.name}")
-        return self.writer().option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        writer = self.writer().option("checkpointLocation", self.output.path(f"checkpoints/{self.name}"))
+        with temporarily(spark, PARTITIONS_SETTING, partitions or shuffle_partitions(spark)):
+            return writer.trigger(**trigger).start()
 
-    def run(self, every: str | None = None) -> DataFrame:
+    def run(self, every: str | None = None, partitions: int | None = None) -> DataFrame:
         """``start`` the query, wait until it ends, and return the result."""
-        self.start(every).awaitTermination()
+        self.start(every, partitions).awaitTermination()
         return self.read()

@@ -49,12 +49,8 @@ class FailingCustomers(_CustomerReport):
 
     @property
     def _totals(self) -> MergedTable:
-        return MergedTable(
-            self.output,
-            self.name,
-            "customer_id bigint, failures bigint",
-            lambda rows: rows.groupBy("customer_id").agg(F.sum("failures").alias("failures")),
-        )
+        schema = "customer_id bigint, failures bigint"
+        return MergedTable(self.output, self.name, schema, reports.add_up_failures)
 
     def _store(self, events: DataFrame, increment: int) -> None:
         self._totals.merge(reports.failures_by_customer(events, self._campaigns), increment)
