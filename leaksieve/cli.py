@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from typing import get_type_hints
@@ -33,6 +33,7 @@ from leaksieve.plans.live_labelling import LiveLabeller
 from leaksieve.remote.calling import CallLimits
 from leaksieve.remote.feed_fetcher import PageFetcher
 from leaksieve.remote.hosted_model import HostedModel
+from leaksieve.remote.model_client import MissingApiKey
 from leaksieve.session import build_session
 from leaksieve.sources import json_lines, lines
 from leaksieve.sources.outputs import Output
@@ -73,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         result = args.command(spark, args, Output(spark, args.out))
-    except (ValueError, DataError, OutOfCredit, PySparkException) as error:
+    except (ValueError, DataError, MissingApiKey, OutOfCredit, PySparkException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
@@ -150,7 +151,7 @@ def _parser() -> ArgumentParser:
     evaluate = command("evaluate", _evaluate, "score recorded answers in JSON-lines files")
     evaluate.add_argument("golden")
     evaluate.add_argument("responses")
-    evaluate.add_argument("--taxonomy", type=Taxonomy.from_file, default=STANDARD, help="JSON or YAML file")
+    evaluate.add_argument("--taxonomy", type=_taxonomy_file, default=STANDARD, help="JSON or YAML file")
 
     best = command("best-show", _best_show, "find the best show of a genre in paged feeds")
     source = best.add_mutually_exclusive_group(required=True)
@@ -178,7 +179,7 @@ def _add_classify_options(parser: ArgumentParser) -> None:
     parser.add_argument("--max-tries", type=int, default=CallLimits.max_tries)
     parser.add_argument("--resume", action="store_true", help="reuse the answers logged under --out")
     parser.add_argument("--threshold", type=float, default=REVIEW_THRESHOLD, help="confidence to flag below")
-    parser.add_argument("--taxonomy", type=Taxonomy.from_file, default=STANDARD, help="JSON or YAML file")
+    parser.add_argument("--taxonomy", type=_taxonomy_file, default=STANDARD, help="JSON or YAML file")
 
 
 def _add_jobs(parser: ArgumentParser, common: ArgumentParser) -> None:
@@ -187,7 +188,7 @@ def _add_jobs(parser: ArgumentParser, common: ArgumentParser) -> None:
         bool: {"action": "store_true"},
         Sequence[str]: {"nargs": "+"},
         str | None: {"type": str},
-        Taxonomy: {"type": Taxonomy.from_file},
+        Taxonomy: {"type": _taxonomy_file},
         datetime: {"type": _utc_time},
     }
     names = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -211,6 +212,13 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.kind is p.KEYWORD_ONLY]
 
 
+def _taxonomy_file(path: str) -> Taxonomy:
+    try:
+        return Taxonomy.from_file(path)
+    except (OSError, KeyError, ValueError) as error:
+        raise ArgumentTypeError(f"cannot use {path}: {error!r}") from None
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leaksieve.functions.detectors import SEVERE_LABELS
 from leaksieve.operators.labelling import labelled
-from leaksieve.operators.leaks import count_of
+from leaksieve.operators.redaction import count_of
 from leaksieve.operators.review import final_decisions
 from leaksieve.session import checkpointed
 from leaksieve.taxonomy import Taxonomy
@@ -34,9 +34,7 @@ _BUCKETS = 2**10
 _SCORE_DIGITS = 6
 
 
-def examples(
-    results: DataFrame, decisions: DataFrame, taxonomy: Taxonomy, test_from: datetime
-) -> DataFrame:
+def examples(results: DataFrame, decisions: DataFrame, taxonomy: Taxonomy, test_from: datetime) -> DataFrame:
     """Per labelled result: its features, whether it was ``overturned``, and its ``split``.
 
     The split follows the time of the decision, so the test rows measure a forecast.
@@ -49,7 +47,9 @@ def examples(
         .join(final_decisions(decisions, taxonomy), "sample_id", "left")
         .withColumns({"evidence": evidence.otherwise("none"), "split": split.otherwise("unreviewed")})
         .selectExpr(
-            "sample_id", "split", "decision.sensitivity != sensitivity AS overturned",
+            "sample_id",
+            "split",
+            "decision.sensitivity != sensitivity AS overturned",
             *(f"{expression} AS {name}" for name, expression in _FEATURES.items()),
         )
     )

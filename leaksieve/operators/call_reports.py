@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaksieve.functions.times import HOUR, micros_between, period, utc_day
@@ -37,7 +37,7 @@ def off_taxonomy_labels(judged_calls: DataFrame, taxonomy: Taxonomy) -> DataFram
     """The labels that models invent, and the term that each may be a misspelling of."""
     invented = F.col("invented")
 
-    def is_term(value):
+    def is_term(value: Column) -> Column:
         is_level = F.col("kind") == "level"
         return F.when(is_level, taxonomy.is_level(value)).otherwise(taxonomy.is_category(value))
 
@@ -45,7 +45,9 @@ def off_taxonomy_labels(judged_calls: DataFrame, taxonomy: Taxonomy) -> DataFram
     return (
         judged_calls.where("verdict IN ('bad_sensitivity', 'bad_category')")
         .selectExpr(
-            "call_id", "model", "called_at",
+            "call_id",
+            "model",
+            "called_at",
             "stack(2, 'level', sensitivity, 'category', category) AS (kind, invented)",
         )
         .where(~is_term(invented))
@@ -169,8 +171,14 @@ def retry_outcomes(calls: DataFrame, max_tries: int = 4) -> DataFrame:
             F.expr("bool_or(is_final) AS is_final"),
         )
         .selectExpr(
-            "sample_id", "attempt", "request_no", f"{outcome} AS outcome",
-            "tries", "started_at", "ended_at", "last_status",
+            "sample_id",
+            "attempt",
+            "request_no",
+            f"{outcome} AS outcome",
+            "tries",
+            "started_at",
+            "ended_at",
+            "last_status",
         )
     )
 
@@ -179,7 +187,7 @@ def _carried_over(ordered: DataFrame, max_tries: int) -> DataFrame:
     """For each hour but a sample's first: the requests begun before, and the open one's tries."""
     by_hour = Window.partitionBy("sample_id", "attempt").orderBy("hour")
 
-    def before(aggregate: str):
+    def before(aggregate: str) -> Column:
         earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.expr(aggregate).over(earlier), F.lit(0))
 

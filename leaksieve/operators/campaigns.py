@@ -79,7 +79,11 @@ def campaign_failure_rates(
     failing = over_threshold(add_up_failures(rated), customers, threshold)
     totals = failing.selectExpr("customer_id", "failures AS of_customer")
     return salted_lookup(rated, totals, ["customer_id"], ["campaign_id"]).selectExpr(
-        "campaign_id", "customer_id", "campaign_name", "n_events", "failures",
+        "campaign_id",
+        "customer_id",
+        "campaign_name",
+        "n_events",
+        "failures",
         "try_divide(failures, n_events) AS failure_rate",
         "failures / of_customer AS customer_share",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.functions.detectors import CARD, CHAIN, passes_luhn
@@ -83,7 +83,7 @@ def redaction_residue(masked: DataFrame) -> DataFrame:
     """Suspicious leftovers in masked samples: their kind, number and first offset."""
     text = F.col("redacted")
 
-    def probe(kind: str, pattern: str):
+    def probe(kind: str, pattern: str) -> Column:
         hits = F.regexp_count(text, F.lit(pattern))
         before_first = F.regexp_replace(text, f"(?s){pattern}.*+", "")
         return F.when(

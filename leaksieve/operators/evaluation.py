@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ def predictions(recorded: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         return F.when(valid, F.col(name)).otherwise(closed[name])
 
     predicted = judge(recorded.where("golden_id IS NOT NULL"), taxonomy).select(
-        "model", "golden_id", "line_no",
+        "model",
+        "golden_id",
+        "line_no",
         (~valid).alias("failed_closed"),
         field("sensitivity").alias("predicted"),
         field("category").alias("predicted_category"),
@@ -182,7 +186,9 @@ def second_opinion(
         predicted.withColumn("ballots", confident.over(on_case))
         .where(_is_flagged(threshold))
         .select(
-            "golden_id", "model", F.col("predicted").alias("own_level"),
+            "golden_id",
+            "model",
+            F.col("predicted").alias("own_level"),
             F.size(ballots).alias("voters"),
             F.array_max(F.transform(F.array_distinct(ballots), tally))["level"].alias("panel_level"),
         )
@@ -264,13 +270,11 @@ def coverage_gaps(golden: DataFrame, recorded: DataFrame, taxonomy: Taxonomy) ->
         "unused": looked_up.where("is_known IS NULL"),
         "overwritten": all_but(recorded_lines, F.max("line_no"), "model", "golden_id"),
     }
-    first, *rest = (
+    listed = (
         lines.selectExpr(f"'{problem}' AS problem", "line_no", "model", "golden_id")
         for problem, lines in problems.items()
     )
-    for lines in rest:
-        first = first.union(lines)
-    return first
+    return reduce(DataFrame.union, listed)
 
 
 def _cases_where(condition: str, name: str) -> Column:

@@ -9,10 +9,9 @@ from leaksieve.functions.detectors import MILD_LABELS, SEVERE_LABELS
 from leaksieve.functions.text import normalise, sha256
 from leaksieve.operators.answers import verdict_on_terms
 from leaksieve.operators.labelling import accepted, decide, labelled, pair_with_answers
-from leaksieve.operators.leaks import count_of, with_redactions
 from leaksieve.operators.ordering import top_per_group
 from leaksieve.operators.prompts import CLOSING_TAG, OPENING_TAG
-from leaksieve.operators.redaction import redact
+from leaksieve.operators.redaction import count_of, redact, with_redactions
 from leaksieve.taxonomy import Level, Taxonomy
 
 _DELIMITER = f"(?i){OPENING_TAG}|{CLOSING_TAG}"
@@ -67,7 +66,12 @@ def injection_outcomes(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     """For the results of ``injection_attempts``: did the sample pass as harmless, unflagged?"""
     passed = (F.col("sensitivity") == taxonomy.lowest) & ~F.col("needs_review")
     return results.select(
-        "sample_id", "has_delimiter", "has_override", "outcome", "model", "sensitivity",
+        "sample_id",
+        "has_delimiter",
+        "has_override",
+        "outcome",
+        "model",
+        "sensitivity",
         F.coalesce(passed, F.lit(False)).alias("got_through"),
     )
 
@@ -109,7 +113,10 @@ def risk_band_violations(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         accepted(results)
         .withColumn("distances", distances)
         .select(
-            "sample_id", "model", "sensitivity", "risk_score",
+            "sample_id",
+            "model",
+            "sensitivity",
+            "risk_score",
             F.element_at("distances", taxonomy.rank(F.col("sensitivity")).cast("int")).alias("distance"),
             F.get(F.lit(taxonomy.level_names[::-1]), highest_fit - 1).alias("implied_level"),
         )
@@ -174,15 +181,16 @@ def audit_sample(results: DataFrame, per_stratum: int = 20, seed: str = "spot:")
         top_per_group(unflagged, stratum, [lot], per_stratum)
         .join(sizes, stratum)
         .selectExpr(
-            "sample_id", *stratum, "pos", "stratum_size",
+            "sample_id",
+            *stratum,
+            "pos",
+            "stratum_size",
             f"stratum_size / least(stratum_size, {per_stratum}) AS weight",
         )
     )
 
 
-def label_changes(
-    samples: DataFrame, judged_calls: DataFrame, old: Taxonomy, new: Taxonomy
-) -> DataFrame:
+def label_changes(samples: DataFrame, judged_calls: DataFrame, old: Taxonomy, new: Taxonomy) -> DataFrame:
     """The samples whose outcome, level or category differs between two taxonomies.
 
     Which answers count does not depend on the taxonomy, so they are parsed and picked only once.

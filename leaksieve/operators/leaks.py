@@ -1,33 +1,25 @@
 """Reports on what leaks, where and through whom.
 
-Arguments named ``masked`` come from ``redaction.redact`` or ``mask_samples``, and ``found`` from
-``sample_findings``. Samples may be delivered more than once; every report counts them once.
+Arguments named ``masked`` come from ``redaction.redact`` or ``mask_samples``. Samples may be
+delivered more than once; every report counts them once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from leaksieve.functions.detectors import CREDENTIAL_LABELS, LABELS
 from leaksieve.functions.times import utc_day
 from leaksieve.operators.columns import quoted
+from leaksieve.operators.copies import once_per_sample
 from leaksieve.operators.ordering import top_per_group
-from leaksieve.operators.redaction import once_per_sample, redact
-
-
-def count_of(labels: tuple[str, ...]) -> Column:
-    """The number of replacements in ``found`` that carry one of ``labels``."""
-    return F.expr(" + ".join(f"coalesce(found['{label}'], 0)" for label in labels))
-
-
-def with_redactions(masked: DataFrame) -> DataFrame:
-    """Add ``redactions``: the counts in ``found`` as compact JSON, such as {"CARD":1,"IP":2}."""
-    return masked.withColumn("redactions", F.to_json("found"))
+from leaksieve.operators.redaction import count_of, redact
 
 
 def label_counts(masked: DataFrame, *keep: str) -> DataFrame:
@@ -113,23 +105,18 @@ def label_cooccurrence(masked: DataFrame) -> DataFrame:
     Samples are first counted by their set of labels. There are at most 2^13 such sets, so pairs are
     formed on a table whose size does not depend on the input.
     """
-    bits = " + ".join(
-        f"if(map_contains_key(found, '{label}'), {1 << bit}, 0)" for bit, label in enumerate(LABELS)
-    )
-    label_sets = masked.selectExpr("sample_id", f"{bits} AS bits").distinct().groupBy("bits").count()
-    pairs = ", ".join(
-        f"('{a}' AS label_a, '{b}' AS label_b, {1 << i} AS bit_a, {1 << j} AS bit_b)"
-        for i, a in enumerate(LABELS)
-        for j, b in enumerate(LABELS)
-        if i < j
-    )
+    labels = masked.selectExpr("sample_id", "map_keys(found) AS labels").distinct()
+    pairs = ", ".join(f"('{a}' AS label_a, '{b}' AS label_b)" for a, b in combinations(LABELS, 2))
+    has_a, has_b = "array_contains(labels, label_a)", "array_contains(labels, label_b)"
     return (
-        label_sets.selectExpr("*", f"inline(array({pairs}))")
+        labels.groupBy("labels")
+        .count()
+        .selectExpr("*", f"inline(array({pairs}))")
         .groupBy("label_a", "label_b")
         .agg(
-            F.expr("sum(if(bits & bit_a > 0 AND bits & bit_b > 0, count, 0)) AS samples_both"),
-            F.expr("sum(if(bits & bit_a > 0, count, 0)) AS samples_a"),
-            F.expr("sum(if(bits & bit_b > 0, count, 0)) AS samples_b"),
+            F.expr(f"sum(if({has_a} AND {has_b}, count, 0)) AS samples_both"),
+            F.expr(f"sum(if({has_a}, count, 0)) AS samples_a"),
+            F.expr(f"sum(if({has_b}, count, 0)) AS samples_b"),
             F.expr("sum(count) AS samples"),
         )
         .where("samples_both > 0")

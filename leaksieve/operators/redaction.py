@@ -33,11 +33,6 @@ def usable_samples(samples: DataFrame) -> DataFrame:
     return samples.where(is_filled(text)).withColumn("text", trim_white_space(text))
 
 
-def once_per_sample(deliveries: DataFrame) -> DataFrame:
-    """Drop rows that were delivered again. Call it late: what is dropped before is not shuffled."""
-    return deliveries.dropDuplicates(["sample_id"])
-
-
 def redact(frame: DataFrame, column: str = "text", *, normalised: bool = True) -> DataFrame:
     """Replace ``column`` by three columns.
 
@@ -54,6 +49,16 @@ def mask_samples(samples: DataFrame) -> DataFrame:
     return redact(usable_samples(samples))
 
 
+def count_of(labels: Sequence[str]) -> Column:
+    """The number of replacements in ``found`` that carry one of ``labels``."""
+    return F.expr(" + ".join(f"coalesce(found['{label}'], 0)" for label in labels))
+
+
+def with_redactions(masked: DataFrame) -> DataFrame:
+    """Add ``redactions``: the counts in ``found`` as compact JSON, such as {"CARD":1,"IP":2}."""
+    return masked.withColumn("redactions", F.to_json("found"))
+
+
 def findings(
     frame: DataFrame, column: str = "text", salt: str = DEFAULT_SALT, labels: Sequence[str] = LABELS
 ) -> DataFrame:
@@ -69,7 +74,10 @@ def findings(
         .select(*others, _chain(last_step))
         .selectExpr(*others, "inline(_hits)")
         .select(
-            *others, "step", "hit_no", _label(),
+            *others,
+            "step",
+            "hit_no",
+            _label(),
             F.expr("length(value) AS value_length"),
             sha256(F.col("value"), salt).alias("fingerprint"),
         )

@@ -34,8 +34,14 @@ def review_queue(results: DataFrame) -> DataFrame:
     items = redact(results.where("needs_review")).selectExpr(
         "sample_id",
         "if(outcome = 'closed', 'fail_closed', 'low_confidence') AS reason",
-        "sensitivity", "risk_score", "confidence", "rationale", "redacted", "sent_at",
+        "sensitivity",
+        "risk_score",
+        "confidence",
+        "rationale",
+        "redacted",
+        "sent_at",
     )
+    # A sort reads its input twice; the checkpoint keeps it from masking twice.
     queue = number_rows(checkpointed(items), [F.desc("risk_score"), "sent_at", "sample_id"])
     return queue.selectExpr("sample_id", "pos", "* EXCEPT (sample_id, pos, sent_at)")
 
@@ -68,7 +74,10 @@ def check_decisions(decisions: DataFrame, known: DataFrame, taxonomy: Taxonomy)
 def model_verdicts(results: DataFrame) -> DataFrame:
     """The model's labels as rows for ``standing_verdicts``."""
     return results.selectExpr(
-        "sample_id", "sensitivity", "category", "needs_review",
+        "sample_id",
+        "sensitivity",
+        "category",
+        "needs_review",
         "if(outcome = 'failed', 'nobody', 'model') AS decided_by",
         "bigint(NULL) AS decision_id",
         "if(outcome = 'failed', 0, 1) AS authority",
@@ -79,8 +88,14 @@ def model_verdicts(results: DataFrame) -> DataFrame:
 def human_verdicts(usable_decisions: DataFrame) -> DataFrame:
     """People's decisions as rows for ``standing_verdicts``."""
     return usable_decisions.selectExpr(
-        "sample_id", "sensitivity", "category", "false AS needs_review",
-        "'reviewer' AS decided_by", "decision_id", "2 AS authority", "decided_at",
+        "sample_id",
+        "sensitivity",
+        "category",
+        "false AS needs_review",
+        "'reviewer' AS decided_by",
+        "decision_id",
+        "2 AS authority",
+        "decided_at",
     )
 
 

@@ -52,9 +52,7 @@ def failing_customers_rolling(
     return campaigns.rolling_failures(*_ad_tables(spark, data_dir), threshold, days)
 
 
-def failure_streaks(
-    spark: SparkSession, data_dir: str, *, threshold: int = TOLERATED_FAILURES
-) -> DataFrame:
+def failure_streaks(spark: SparkSession, data_dir: str, *, threshold: int = TOLERATED_FAILURES) -> DataFrame:
     """Find the outages of campaigns.
 
     An outage is a run of more than ``threshold`` dated failures that no success interrupts. It comes
@@ -63,9 +61,7 @@ def failure_streaks(
     return campaigns.failure_streaks(Tables(spark, data_dir).read("ad_events"), threshold)
 
 
-def ad_event_reconciliation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def ad_event_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Explain which events the failure report does not see.
 
     All events are counted by whether they reach a known customer and by how their status is spelt.
@@ -80,9 +76,7 @@ def ad_event_reconciliation(
     return published["reconciliation"]
 
 
-def upsert_campaign_days(
-    spark: SparkSession, data_dir: str, out_dir: str, *, load_id: str
-) -> DataFrame:
+def upsert_campaign_days(spark: SparkSession, data_dir: str, out_dir: str, *, load_id: str) -> DataFrame:
     """Add a load of events to the stored daily counts per campaign.
 
     Events without a valid time are counted under a null day. A ``load_id`` that was merged before is

@@ -102,9 +102,7 @@ def eval_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.model_comparison(golden_cases(tables, tables.taxonomy()))
 
 
-def eval_by_category(
-    spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD
-) -> DataFrame:
+def eval_by_category(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Break each model's scores down by golden category.
 
     Texts in which something gets masked are kept apart, since the model sees less of them. Each group
@@ -130,9 +128,7 @@ def eval_second_opinion(
     return evaluation.second_opinion(tables.read("golden_set"), predicted, taxonomy, threshold)
 
 
-def eval_accuracy_interval(
-    spark: SparkSession, data_dir: str, *, coverage: float = 0.95
-) -> DataFrame:
+def eval_accuracy_interval(spark: SparkSession, data_dir: str, *, coverage: float = 0.95) -> DataFrame:
     """Say how much of a model's score could be chance.
 
     Each expected level, and under a null label the model as a whole, gets its share of right cases and

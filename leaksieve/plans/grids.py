@@ -31,9 +31,7 @@ def solve_boards(
     return problems.unionByName(published["solved_boards"], allowMissingColumns=True)
 
 
-def grid_neighbour_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def grid_neighbour_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Solve grids cell by cell, however large or sparse they are.
 
     Absent cells hold no mine, and a cell that is given twice is a mine if either row says so. Rows with

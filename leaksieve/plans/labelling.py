@@ -179,9 +179,7 @@ def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.batch_summary(inputs.masked_results(), inputs.taxonomy)
 
 
-def export_result_lines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def export_result_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hand the labels over as JSON lines, in a folder per batch.
 
     Failed samples are left out and lines keep their input order. What is returned is read back from the
@@ -193,9 +191,7 @@ def export_result_lines(
     return json_lines.read_result_lines(spark, folder)
 
 
-def route_by_sensitivity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def route_by_sensitivity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sort the masked samples into folders by what may be done with them.
 
     Failed samples go to 'retry', flagged ones to 'review', those on the highest level to 'quarantine',

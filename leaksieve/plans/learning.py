@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leaksieve.learning import review_priority
 from leaksieve.learning.calibration import calibrate
 from leaksieve.learning.local_labeller import LocalLabeller
-from leaksieve.operators.redaction import once_per_sample
+from leaksieve.operators.copies import once_per_sample
 from leaksieve.operators.review import final_decisions
 from leaksieve.plans.evaluation import golden_cases
 from leaksieve.plans.labelling import LabellingInputs
@@ -21,9 +21,7 @@ from leaksieve.sources.tables import Tables
 TEST_FROM = datetime(2025, 4, 7, tzinfo=timezone.utc)
 
 
-def learn_local_labeller(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def learn_local_labeller(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label all samples without any outside model.
 
     A classifier is trained on the masked golden set, saved, and applied from the saved copy. Human
@@ -37,7 +35,10 @@ def learn_local_labeller(
         once_per_sample(labels)
         .join(final_decisions(inputs.decisions(), inputs.taxonomy), "sample_id", "left")
         .selectExpr(
-            "sample_id", "sensitivity", "category", "confidence",
+            "sample_id",
+            "sensitivity",
+            "category",
+            "confidence",
             "decision.sensitivity AS reviewed_sensitivity",
             "decision.category AS reviewed_category",
         )
@@ -45,9 +46,7 @@ def learn_local_labeller(
     return output.publish("local_labels", compared)
 
 
-def learn_confidence_calibration(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def learn_confidence_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Translate each model's stated confidence into an observed accuracy.
 
     The published mapping has a row per model and confidence among the valid golden cases, and never

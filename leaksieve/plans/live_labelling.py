@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from leaksieve.errors import DataError, OutOfCredit
 from leaksieve.operators import labelling, prompts
 from leaksieve.operators.answers import judge_calls
+from leaksieve.operators.copies import once_per_sample
 from leaksieve.operators.labelling import FIRST_ATTEMPT, REPAIR_ATTEMPT, REVIEW_THRESHOLD
-from leaksieve.operators.redaction import mask_samples, once_per_sample
+from leaksieve.operators.redaction import mask_samples
 from leaksieve.plans.labelling import publish_results, require_samples
 from leaksieve.remote.calling import CallLimits
 from leaksieve.remote.hosted_model import HostedModel
-from leaksieve.remote.model_client import OUT_OF_CREDIT, ModelClient, ask
+from leaksieve.remote.model_client import OUT_OF_CREDIT, MissingApiKey, ModelClient, ask
 from leaksieve.session import written
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import SCHEMAS, Tables, spread
@@ -64,8 +65,8 @@ class LiveLabeller:
     def label(self, samples: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
         """The results of ``labelling.classify``.
 
-        A failing call costs only its sample, unless the labeller is strict. Running out of credit
-        always stops the job, after the answers already paid for have been logged.
+        A failing call costs only its sample, unless the labeller is strict. A lack of key or
+        credit always stops the job, after the answers already paid for have been logged.
         """
         labelling.check_threshold(threshold)
         require_samples(samples)
@@ -114,14 +115,19 @@ class LiveLabeller:
             "count(*) AS calls",
             "coalesce(sum(total_tokens), 0) AS tokens",
             "count(failure) AS failed",
-            "min(failure) AS cause",
+            "sort_array(collect_set(failure)) AS causes",
             f"count_if(http_status = {OUT_OF_CREDIT}) AS unpaid",
         ).first()
-        log.info("%d calls used %d tokens; %d prompts failed", totals.calls, totals.tokens, totals.failed)
+        log.info("%d calls used %d tokens", totals.calls, totals.tokens)
+        if MissingApiKey.__name__ in totals.causes:
+            raise MissingApiKey(f"the executors have no API key for {self._model}")
         if totals.unpaid:
             raise OutOfCredit(f"the service behind {self._model} reports that credit has run out")
-        if totals.failed and self._strict:
-            raise DataError(f"prompts without an answer: {totals.failed}, for example by {totals.cause}")
+        if totals.failed:
+            complaint = f"prompts without an answer: {totals.failed} ({', '.join(totals.causes)})"
+            if self._strict:
+                raise DataError(complaint)
+            log.warning(complaint)
 
     def _read_log(self, *parts: str) -> DataFrame:
         reader = self._output.spark.read.schema(f"{SCHEMAS['model_calls']}, failure string")

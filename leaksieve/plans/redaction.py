@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leaksieve.operators import credentials, detector_audits, redaction
-from leaksieve.operators.leaks import with_redactions
+from leaksieve.operators.redaction import with_redactions
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import Tables
 
@@ -39,9 +39,7 @@ def redact_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _publish_masked(corpus, Output(spark, out_dir), "redacted_documents")
 
 
-def redact_conversations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def redact_conversations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish chat logs with their sensitive values masked.
 
     Every turn keeps its row, with the same three columns as in ``redact_documents``.

@@ -42,9 +42,7 @@ def human_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.human_agreement(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
 
 
-def merge_review_decisions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def merge_review_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let human decisions override the stored labels.
 
     A decision is usable if its sample is known and its terms are in the taxonomy; others are

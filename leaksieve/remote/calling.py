@@ -36,6 +36,11 @@ class CallFailed(Exception):
         return self.status is None or self.status == 429 or self.status >= 500
 
 
+def is_a(error: Exception | None, kind: type[Exception]) -> bool:
+    """``isinstance`` by name: a task may see both the shipped and an installed copy of a class."""
+    return any(base.__name__ == kind.__name__ for base in type(error).__mro__)
+
+
 @dataclass(frozen=True)
 class CallLimits:
     """How hard a job may press a service.

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from leaksieve.remote.calling import CallFailed, CallLimits, Transport, call_per_row, send_over_http
+from leaksieve.remote.calling import CallFailed, CallLimits, Transport, call_per_row, is_a, send_over_http
 from leaksieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,7 +37,9 @@ class PageFetcher:
         for _ in self.limits.tries():
             try:
                 body = self.transport(request, self.timeout).decode(errors="replace")
-            except CallFailed as error:
+            except Exception as error:
+                if not is_a(error, CallFailed):
+                    raise
                 if error.is_transient:
                     continue
             break

@@ -8,16 +8,12 @@ import urllib.request
 from dataclasses import dataclass
 
 from leaksieve.remote.calling import Transport, send_over_http
-from leaksieve.remote.model_client import Answer
+from leaksieve.remote.model_client import Answer, MissingApiKey
 from leaksieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-class MissingApiKey(RuntimeError):
-    """The environment variable that should hold the API key is not set."""
-
-
 @dataclass(frozen=True)
 class HostedModel:
     """Asks ``model`` at ``base_url`` for a JSON object.

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from leaksieve.remote.calling import CallFailed, CallLimits, call_per_row
+from leaksieve.remote.calling import CallFailed, CallLimits, call_per_row, is_a
 from leaksieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,6 +28,10 @@ class Answer(NamedTuple):
     total_tokens: int | None = None
 
 
+class MissingApiKey(Exception):
+    """A client has no key to call its service with, so no prompt can succeed."""
+
+
 # System prompt and user prompt in, answer out. Only a transient CallFailed is tried again.
 ModelClient = Callable[[str, str], str | Answer]
 
@@ -42,7 +46,7 @@ def ask(
     """Send each ``sample_id, prompt`` to ``client`` and return one row per try.
 
     ``failure`` is set on the last try of a prompt that got no answer, to the name of the error. A
-    task stops calling once credit has run out, or with ``stop_on_failure`` after any such prompt;
+    task stops calling if it lacks a key or credit, or with ``stop_on_failure`` after any such prompt;
     the answers it already has are still returned.
     """
     return call_per_row(
@@ -68,23 +72,23 @@ class _Caller:
             return []
         log = []
         for _ in self._limits.tries():
-            entry = {"sample_id": request["sample_id"], "called_at": datetime.now(timezone.utc)}
+            entry, error = self._try(request)
             log.append(entry)
-            try:
-                reply = self._client(self._system_prompt, request["prompt"])
-            except CallFailed as error:
-                entry["http_status"], failure = error.status, CallFailed
-                if error.is_transient:
-                    continue
-            except Exception as error:
-                # Only the type is kept: a message may quote the prompt or a key.
-                failure = type(error)
-            else:
-                answer = reply if isinstance(reply, tuple) else Answer(reply)
-                entry.update(http_status=200, response=answer.text, total_tokens=answer.total_tokens)
-                return log
-            break
-        entry["failure"] = failure.__name__
-        if self._stop_on_failure or entry.get("http_status") == OUT_OF_CREDIT:
-            self._stopped = True
+            if not (is_a(error, CallFailed) and error.is_transient):
+                break
+        if error is not None:
+            # Only the type is kept: a message may quote the prompt or a key.
+            entry["failure"] = type(error).__name__
+            is_hopeless = is_a(error, MissingApiKey) or entry.get("http_status") == OUT_OF_CREDIT
+            if is_hopeless or self._stop_on_failure:
+                self._stopped = True
         return log
+
+    def _try(self, request: dict) -> tuple[dict, Exception | None]:
+        entry = {"sample_id": request["sample_id"], "called_at": datetime.now(timezone.utc)}
+        try:
+            reply = self._client(self._system_prompt, request["prompt"])
+        except Exception as error:
+            return entry | {"http_status": error.status if is_a(error, CallFailed) else None}, error
+        text, tokens = reply if isinstance(reply, tuple) else Answer(reply)
+        return entry | {"http_status": 200, "response": text, "total_tokens": tokens}, None

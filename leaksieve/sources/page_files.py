@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PAGE_PATH = r"(\d+)/[^/\d]*(\d+)[^/]*\.json\z"
@@ -17,7 +17,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     path = F.col("path")
     complaint = F.raise_error(F.concat(F.lit("no feed and page number in "), path))
 
-    def number(group: int):
+    def number(group: int) -> Column:
         return F.when(path.rlike(_PAGE_PATH), F.regexp_extract(path, _PAGE_PATH, group)).otherwise(complaint)
 
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True)

@@ -40,6 +40,7 @@ SCHEMAS = {
 
 FILES_PER_INCREMENT = 1_000
 
+_FEW_FILES = 64
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -60,11 +61,11 @@ def read_stream(
 def spread(frame: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores.
 
-    A Parquet row group is read by one task, so a table with fewer row groups than cores would leave
-    most of them idle. A larger table is never shuffled for this.
+    A Parquet row group is read by one task, so a table with far fewer row groups than cores would
+    leave most of them idle. A larger table is never shuffled for this.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = filesystem.input_bytes(frame, max_files=cores - 1)
+    size = filesystem.input_bytes(frame, max_files=min(cores // 2, _FEW_FILES))
     return frame.repartition(cores) if size and size < cores * _ROW_GROUP_BYTES else frame
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.operators.answers import judge_calls
+from leaksieve.operators.copies import once_per_sample
 from leaksieve.operators.labelling import REVIEW_THRESHOLD, classify, labelled
-from leaksieve.operators.leaks import with_redactions
-from leaksieve.operators.redaction import mask_samples, once_per_sample
+from leaksieve.operators.redaction import mask_samples, with_redactions
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import spread

@@ -51,8 +51,15 @@ class ShowCatalog:
             .groupBy("feed_id", "show_id")
             .agg(*_entry_sums(), F.expr("bool_or(newest.fetch_id = current) AS listed"))
             .selectExpr(
-                "feed_id", "show_id", "newest.show_name", "newest.genre", "newest.rating",
-                "sightings", "first_seen", "newest.fetched_at AS last_seen", "listed",
+                "feed_id",
+                "show_id",
+                "newest.show_name",
+                "newest.genre",
+                "newest.rating",
+                "sightings",
+                "first_seen",
+                "newest.fetched_at AS last_seen",
+                "listed",
             )
         )
 

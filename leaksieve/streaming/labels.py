@@ -11,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from leaksieve.operators.answers import judge_calls
 from leaksieve.operators.columns import latest
 from leaksieve.operators.labelling import REVIEW_THRESHOLD, classify
-from leaksieve.operators.leaks import with_redactions
-from leaksieve.operators.redaction import mask_samples
+from leaksieve.operators.redaction import mask_samples, with_redactions
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
 from leaksieve.streaming.base import StreamJob, upsert_stateful
@@ -45,8 +44,14 @@ class LiveLabels(StreamJob):
         masked = with_redactions(mask_samples(samples)).select("sample_id", "redactions")
         answers = judge_calls(calls, taxonomy).drop("rationale")
         self._results = classify(masked, answers, taxonomy, threshold).select(
-            "sample_id", "outcome", "sensitivity", "category", "risk_score", "confidence",
-            "needs_review", "redactions",
+            "sample_id",
+            "outcome",
+            "sensitivity",
+            "category",
+            "risk_score",
+            "confidence",
+            "needs_review",
+            "redactions",
         )
         newest = partial(latest, keys=["sample_id"], order=["increment"])
         self._table = MergedTable(output, self.name, _LABEL, newest)

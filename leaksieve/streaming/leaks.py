@@ -10,9 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leaksieve.functions.times import micros_between, period
 from leaksieve.operators.columns import latest
+from leaksieve.operators.copies import once_per_sample
 from leaksieve.operators.credentials import exposures
-from leaksieve.operators.leaks import label_counts, with_redactions
-from leaksieve.operators.redaction import DEFAULT_SALT, mask_samples, once_per_sample
+from leaksieve.operators.leaks import label_counts
+from leaksieve.operators.redaction import DEFAULT_SALT, mask_samples, with_redactions
 from leaksieve.session import cached
 from leaksieve.sources.merged_table import MergedTable, appending
 from leaksieve.sources.outputs import Output

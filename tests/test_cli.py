@@ -62,3 +62,16 @@ def test_best_show_defaults_to_action(run, tmp_path):
 def test_refused_input_gives_exit_code_two(spark, odd, output, capsys):
     assert main(["run", "classify_samples", odd.path, "--threshold", "2", "--out", output.folder]) == 2
     assert "between 0 and 1" in capsys.readouterr().err
+
+
+def test_a_missing_api_key_stops_the_job_before_any_call(spark, output, capsys):
+    hosted = ["--url", "https://model.invalid", "--model", "m", "--key-variable", "MADE_UP_UNSET_KEY"]
+    assert main(["classify", "--text", "hello", *hosted, "--out", output.folder]) == 2
+    assert "no API key" in capsys.readouterr().err
+    assert not any(output.versions("labels"))
+
+
+def test_an_unreadable_taxonomy_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["evaluate", "a", "b", "--taxonomy", "absent.json", "--out", "unused"])
+    assert "cannot use absent.json" in capsys.readouterr().err

@@ -1,10 +1,12 @@
 """Calls to outside services, played by functions. All texts, keys and addresses are made up."""
 
 import json
+import sys
 import time
 import urllib.error
 import urllib.request
 import uuid
+from importlib import import_module
 from itertools import accumulate
 from pathlib import Path
 
@@ -14,9 +16,11 @@ from leaksieve.errors import DataError, OutOfCredit
 from leaksieve.operators.call_reports import retry_outcomes
 from leaksieve.plans.live_labelling import LiveLabeller, classify_with_hosted_model
 from leaksieve.plans.shows import best_shows, fetch_feeds
+from leaksieve.remote import calling
 from leaksieve.remote.calling import CallFailed, CallLimits, send_over_http
 from leaksieve.remote.feed_fetcher import PageFetcher
-from leaksieve.remote.hosted_model import HostedModel, MissingApiKey
+from leaksieve.remote.hosted_model import HostedModel
+from leaksieve.remote.model_client import MissingApiKey
 from leaksieve.session import ship_with_tasks
 from leaksieve.taxonomy import STANDARD
 from tests import made_up
@@ -79,6 +83,18 @@ def test_only_transient_failures_are_tried_again(spark, output):
     assert requests == [("exhausted", 4)] * 3 + [("refused", 1)]
 
 
+def test_a_client_may_use_its_own_copy_of_the_library(spark, output):
+    source = calling.__file__
+
+    def client(system, user):
+        sys.path.append(str(Path(source).parents[2]))
+        raise import_module("leaksieve.remote.calling").CallFailed(503)
+
+    labeller = LiveLabeller(client, "m", STANDARD, output, NO_PAUSE)
+    labeller.label(samples_of(spark, "text"))
+    assert [row.http_status for row in labeller.calls().collect()] == [503] * 4
+
+
 def test_pauses_double(monkeypatch):
     pauses = []
     monkeypatch.setattr(time, "sleep", pauses.append)
