@@ -24,6 +24,9 @@ from leaksieve.taxonomy import Taxonomy
 TARGETS = ("sensitivity", "category")
 BUCKETS = 2**15
 
+# Most buckets stay empty, so the usual smoothing of 1 would drown the counts of rare labels.
+_SMOOTHING = 0.1
+
 _NAME = "local_labeller"
 _CLASSES = ", ".join(f"{target} array<string>" for target in TARGETS)
 
@@ -42,10 +45,11 @@ class LocalLabeller:
         lines = checkpointed(_with_features(redact(usable), buckets).select(*TARGETS, "features"))
         seen = lines.agg(*(F.sort_array(F.collect_set(target)).alias(target) for target in TARGETS))
         classes = seen.first().asDict()
+        bayes = NaiveBayes(
+            smoothing=_SMOOTHING, rawPredictionCol="", predictionCol="", probabilityCol="_odds"
+        )
         models = {
-            target: NaiveBayes(rawPredictionCol="", predictionCol="", probabilityCol="_odds").fit(
-                lines.withColumn("label", F.array_position(F.lit(labels), F.col(target)) - 1)
-            )
+            target: bayes.fit(lines.withColumn("label", F.array_position(F.lit(labels), F.col(target)) - 1))
             for target, labels in classes.items()
             if labels
         }

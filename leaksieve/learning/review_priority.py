@@ -21,7 +21,7 @@ from leaksieve.taxonomy import Taxonomy
 
 # A label is doubtful if the model says so, or if it sits oddly with the rest of what is known.
 _FEATURES = {
-    "confidence": "confidence",
+    "confidence": "bround(confidence, 2)",
     "flagged": "double(needs_review)",
     "failed_closed": "double(outcome = 'closed')",
     "model": "model",
@@ -30,9 +30,6 @@ _FEATURES = {
 }
 _BUCKETS = 2**10
 
-# Sums over tasks differ in their last bits from run to run; scores are cut well above that.
-_SCORE_DIGITS = 6
-
 
 def examples(results: DataFrame, decisions: DataFrame, taxonomy: Taxonomy, test_from: datetime) -> DataFrame:
     """Per labelled result: its features, whether it was ``overturned``, and its ``split``.
@@ -58,10 +55,12 @@ def examples(results: DataFrame, decisions: DataFrame, taxonomy: Taxonomy, test_
 def train(rows: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression on the train ``examples``; None unless both outcomes occur there.
 
-    Equal examples become one weighted row, so the iterations run over a small table.
+    Equal examples become one weighted row. Every feature has few values, so that table stays small
+    however many decisions there are; summing over it in a fixed order makes reruns agree exactly.
     """
     label = F.expr("double(overturned) AS label")
-    known = checkpointed(rows.where("split = 'train'").groupBy(label, *_FEATURES).count())
+    weighted = rows.where("split = 'train'").groupBy(label, *_FEATURES).count()
+    known = checkpointed(weighted.repartition(1).sortWithinPartitions("label", *_FEATURES))
     if not known.agg(F.min("label") < F.max("label")).first()[0]:
         return None
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=_BUCKETS)
@@ -76,7 +75,7 @@ def score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     chance = F.lit(0.5)
     if model:
         rows = model.transform(rows)
-        chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
+        chance = vector_to_array(F.col("probability"))[1]
     return rows.select("sample_id", "split", "overturned", chance.alias("score"))
 
 

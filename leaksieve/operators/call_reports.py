@@ -11,14 +11,17 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaksieve.functions.times import HOUR, micros_between, period, utc_day
+from leaksieve.functions.times import micros_between, utc_day
 from leaksieve.operators.answers import ANSWER_FIELDS, VERDICTS
 from leaksieve.operators.labelling import FIRST_ATTEMPT, REPAIR_ATTEMPT, pair_with_answers
+from leaksieve.operators.ordering import sorted_slices
 from leaksieve.taxonomy import Taxonomy
 
 # A sketch of this accuracy misplaces a quantile by at most 0.05% of the ranks.
 _QUANTILE_ACCURACY = 2_000
 
+_SLICE_KEY = ["sample_id", "attempt", "_slice"]
+
 
 def response_error_rates(judged_calls: DataFrame) -> DataFrame:
     """Per model, attempt and verdict: the answers and their share, zeros included."""
@@ -133,34 +136,28 @@ def retry_outcomes(calls: DataFrame, max_tries: int = 4) -> DataFrame:
     """Cut the calls of each sample and attempt into requests, and say how each ended.
 
     A request ends at a call that is not worth retrying, or at its ``max_tries``-th call. Calls are
-    ordered within one hour at a time, so a sample that is retried for weeks is spread over many
-    tasks; all that an hour needs from the hours before is worked out by ``_carried_over``.
+    worked through in sorted slices, so a storm of retries for one sample is spread over many tasks;
+    all that a slice needs from the slices before it is worked out by ``_carried_over``.
     """
-    hour_key = ["sample_id", "attempt", "hour"]
-    in_hour = Window.partitionBy(*hour_key).orderBy("called_at", "call_id")
-    before = in_hour.rowsBetween(Window.unboundedPreceding, -1)
+    order = ["sample_id", "attempt", "called_at", "call_id"]
+    in_slice = Window.partitionBy(*_SLICE_KEY).orderBy("_row")
+    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     ordered = (
-        calls.select("sample_id", "attempt", "called_at", "call_id", "http_status")
-        .distinct()
-        .withColumns(
-            {
-                "hour": period(F.col("called_at"), HOUR),
-                "is_final": F.expr("coalesce(http_status != 429 AND http_status < 500, false)"),
-            }
-        )
-        # The join below implies this filter for one side; with it on both, they share their shuffles.
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in hour_key))
-        .withColumn("place", F.row_number().over(in_hour))
+        sorted_slices(calls.select(*order, "http_status").distinct(), order)
+        # The join below implies this filter for one side; with it on both, they share their shuffle.
+        .where("sample_id IS NOT NULL AND attempt IS NOT NULL")
+        .withColumn("is_final", F.expr("coalesce(http_status != 429 AND http_status < 500, false)"))
+        .withColumn("place", F.row_number().over(in_slice))
         .withColumn("after_final", F.expr("max(if(is_final, place, NULL))").over(before))
     )
     tries_before = "coalesce(place - after_final, place + coalesce(open_tries, 0)) - 1"
-    started = F.expr(f"count_if(({tries_before}) % {max_tries} = 0)").over(in_hour)
+    started = F.expr(f"count_if(({tries_before}) % {max_tries} = 0)").over(in_slice)
     outcome = f"""
         CASE WHEN last_status = 200 THEN 'answered' WHEN is_final THEN 'refused'
              WHEN tries = {max_tries} THEN 'exhausted' ELSE 'open' END
     """
     return (
-        ordered.join(_carried_over(ordered, max_tries), hour_key, "left")
+        ordered.join(_carried_over(ordered, max_tries), _SLICE_KEY, "left")
         .withColumn("request_no", (F.expr("coalesce(requests_before, 0)") + started).cast("int"))
         .groupBy("sample_id", "attempt", "request_no")
         .agg(
@@ -184,16 +181,16 @@ def retry_outcomes(calls: DataFrame, max_tries: int = 4) -> DataFrame:
 
 
 def _carried_over(ordered: DataFrame, max_tries: int) -> DataFrame:
-    """For each hour but a sample's first: the requests begun before, and the open one's tries."""
-    by_hour = Window.partitionBy("sample_id", "attempt").orderBy("hour")
+    """For each slice but a sample's first: the requests begun before, and the open one's tries."""
+    by_slice = Window.partitionBy("sample_id", "attempt").orderBy("_slice")
 
     def before(aggregate: str) -> Column:
-        earlier = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.expr(aggregate).over(earlier), F.lit(0))
 
     begun = f"ceil((open_tries + leading) / {max_tries}) - ceil(open_tries / {max_tries}) + inner_starts"
     return (
-        ordered.groupBy("sample_id", "attempt", "hour")
+        ordered.groupBy(*_SLICE_KEY)
         .agg(
             F.expr("count(*) AS calls"),
             F.expr("count_if(after_final IS NULL) AS leading"),
@@ -207,5 +204,5 @@ def _carried_over(ordered: DataFrame, max_tries: int) -> DataFrame:
         )
         .withColumn("requests_before", before(f"sum({begun})"))
         .where("calls_before > 0")
-        .select("sample_id", "attempt", "hour", "open_tries", "requests_before")
+        .select(*_SLICE_KEY, "open_tries", "requests_before")
     )

@@ -64,8 +64,8 @@ def failing_customers(
     With ``lenient``, statuses are compared and names sorted ignoring case and accents.
     """
     failing = over_threshold(failures_by_customer(events, campaigns, lenient), customers, threshold)
-    order = [F.desc("failures"), _collated(F.col("customer"), lenient), "customer"]
-    return number_rows(failing.drop("customer_id"), order).select("pos", "customer", "failures")
+    order = [F.desc("failures"), _collated(F.col("customer"), lenient), "customer", "customer_id"]
+    return number_rows(failing, order).select("pos", "customer", "failures")
 
 
 def campaign_failure_rates(

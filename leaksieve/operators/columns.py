@@ -25,7 +25,10 @@ def quoted(name: str) -> str:
 
 
 def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per value of ``keys`` the row that is last by ``order``, reduced before the shuffle."""
+    """Per value of ``keys`` the row that is last by ``order``, reduced before the shuffle.
+
+    Spark sorts by the keys for this, which is fastest if the most varied key comes first.
+    """
     rest = [name for name in frame.columns if name not in (*keys, *order)]
     last = F.expr(f"max(struct({', '.join(map(quoted, [*order, *rest]))})) AS _last")
     return frame.groupBy(*keys).agg(last).selectExpr(*map(quoted, keys), "_last.*")

@@ -58,7 +58,7 @@ def token_families(samples: DataFrame) -> DataFrame:
 def reused_secrets(exposed: DataFrame) -> DataFrame:
     """The credentials in ``exposures`` that appear in more than one sample, and their spread."""
     return (
-        exposed.groupBy("label", "fingerprint")
+        exposed.groupBy("fingerprint", "label")
         .agg(
             F.expr("count(DISTINCT sample_id) AS samples"),
             F.expr("count(DISTINCT sender_id) AS senders"),
@@ -68,6 +68,7 @@ def reused_secrets(exposed: DataFrame) -> DataFrame:
             F.expr("min((sent_at, sample_id)).sample_id AS first_sample_id"),
         )
         .where("samples > 1")
+        .selectExpr("label", "* EXCEPT (label)")
     )
 
 

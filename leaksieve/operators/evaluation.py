@@ -38,7 +38,7 @@ def predictions(recorded: DataFrame, taxonomy: Taxonomy) -> DataFrame:
         field("category").alias("predicted_category"),
         field("confidence").alias("confidence"),
     )
-    return latest(predicted, ["model", "golden_id"], ["line_no"]).drop("line_no")
+    return latest(predicted, ["golden_id", "model"], ["line_no"]).drop("line_no")
 
 
 def cases(golden: DataFrame, predicted: DataFrame, *keep: str) -> DataFrame:

@@ -140,7 +140,7 @@ def label_consistency(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
             F.expr("max(risk_score) AS high"),
         )
         .withColumn("level_rank", taxonomy.rank(F.col("sensitivity")))
-        .groupBy("model", "prompt_digest")
+        .groupBy("prompt_digest", "model")
         .agg(
             F.expr("sum(votes) AS samples"),
             F.expr("int(count(*)) AS n_levels"),
@@ -149,6 +149,7 @@ def label_consistency(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
             F.expr("max(high) - min(low) AS risk_spread"),
         )
         .where("samples > 1")
+        .selectExpr("model", "* EXCEPT (model)")
     )
 
 

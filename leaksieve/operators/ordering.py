@@ -16,9 +16,23 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
+def sorted_slices(frame: DataFrame, order: Order) -> DataFrame:
+    """``frame`` sorted and stored, each row with its partition ``_slice`` and its ``_row`` in it.
+
+    Range bounds are sampled, so only stored rows are sure to keep their place between two reads.
+    Rows that tie in ``order`` share a slice, so end it with a unique column.
+    """
+    placed = checkpointed(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    return placed.selectExpr(
+        "* EXCEPT (_id)",
+        f"int(shiftright(_id, {_ROW_BITS})) AS _slice",
+        f"_id & {2**_ROW_BITS - 1} AS _row",
+    )
+
+
 def number_rows(frame: DataFrame, order: Order) -> DataFrame:
     """Add ``pos``, numbering all rows from 1 by ``order``. The result is laid out in that order."""
-    sliced = _sorted_slices(frame, order)
+    sliced = sorted_slices(frame, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = f"array({', '.join(f'{value}L' for value in starts)})[_slice]"
@@ -30,7 +44,7 @@ def number_within(frame: DataFrame, group: str, order: Order) -> DataFrame:
 
     A large group spans many sorted slices. Only one count per group and slice meets in a window.
     """
-    sliced = _sorted_slices(frame, [group, *order])
+    sliced = sorted_slices(frame, [group, *order])
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
     shifts = (
@@ -97,16 +111,3 @@ def stretches(points: DataFrame, group: str, block_width: int, keep_empty: bool
         .where(wanted)
         .drop("_lane")
     )
-
-
-def _sorted_slices(frame: DataFrame, order: Order) -> DataFrame:
-    """``frame`` sorted and stored, each row with its partition ``_slice`` and its ``_row`` in it.
-
-    Range bounds are sampled, so only stored rows are sure to keep their place between two reads.
-    """
-    placed = checkpointed(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    return placed.selectExpr(
-        "* EXCEPT (_id)",
-        f"int(shiftright(_id, {_ROW_BITS})) AS _slice",
-        f"_id & {2**_ROW_BITS - 1} AS _row",
-    )

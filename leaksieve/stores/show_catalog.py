@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.operators.feed_pages import FETCH_COLUMNS, PAGE_KEY, parse_fetches
+from leaksieve.operators.skew import salted_lookup
 from leaksieve.session import checkpointed
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
@@ -44,10 +45,9 @@ class ShowCatalog:
     def read(self) -> DataFrame:
         """The latest version of every show; ``listed`` is false once no current page has it."""
         current = self._receipts().groupBy(*PAGE_KEY).agg(F.expr("max(newest).fetch_id AS current"))
+        entries = self._entries.uncombined().where("show_id IS NOT NULL")
         return (
-            self._entries.uncombined()
-            .where("show_id IS NOT NULL")
-            .join(current, list(PAGE_KEY))
+            salted_lookup(entries, current, PAGE_KEY, ["show_id"])
             .groupBy("feed_id", "show_id")
             .agg(*_entry_sums(), F.expr("bool_or(newest.fetch_id = current) AS listed"))
             .selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leaksieve.session import PARTITIONS_SETTING, shuffle_partitions, temporarily
+from leaksieve.sources import filesystem
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
 
@@ -44,11 +45,12 @@ class StreamJob(ABC):
         The state is split into ``partitions``, by default as many as a shuffle has. Each is saved in
         every increment, and their number is fixed by the first start.
         """
-        spark = self.output.spark
+        spark, checkpoint = self.output.spark, self.output.path(f"checkpoints/{self.name}")
+        if self.output.last_number(self.name) and not filesystem.exists(spark, checkpoint):
+            raise RuntimeError(f"{checkpoint} is gone, so there is no telling what the table holds")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer().option("checkpointLocation", self.output.path(f"checkpoints/{self.name}"))
         with temporarily(spark, PARTITIONS_SETTING, partitions or shuffle_partitions(spark)):
-            return writer.trigger(**trigger).start()
+            return self.writer().option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def run(self, every: str | None = None, partitions: int | None = None) -> DataFrame:
         """``start`` the query, wait until it ends, and return the result."""

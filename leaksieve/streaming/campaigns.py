@@ -37,7 +37,10 @@ class _CustomerReport(StreamJob):
 
 
 class FailingCustomers(_CustomerReport):
-    """The customers with more than ``threshold`` failures since the stream began."""
+    """The customers with more than ``threshold`` failures since the stream began.
+
+    Beside the running totals, every increment publishes the report itself as ``live_failing_customers``.
+    """
 
     name = "customer_failures"
 
@@ -54,6 +57,7 @@ class FailingCustomers(_CustomerReport):
 
     def _store(self, events: DataFrame, increment: int) -> None:
         self._totals.merge(reports.failures_by_customer(events, self._campaigns), increment)
+        self.output.write("live_failing_customers", self.read())
 
 
 class FailureWindows(_CustomerReport):

@@ -156,7 +156,7 @@ class NewSecrets(StreamJob):
     def writer(self) -> DataStreamWriter:
         changed = (
             self._exposures.withColumn("arrived", F.current_timestamp())
-            .groupBy("label", "fingerprint")
+            .groupBy("fingerprint", "label")
             .agg(F.expr(self._EARLIEST), F.expr("min(arrived) = max(arrived) AS is_new"))
             .select("label", "fingerprint", "earliest.*", "is_new")
         )
@@ -174,5 +174,5 @@ class NewSecrets(StreamJob):
             upsert_stateful(self._register, changed.drop("is_new"), increment)
 
     def _keep_earliest(self, entries: DataFrame) -> DataFrame:
-        earliest = entries.groupBy("label", "fingerprint").agg(F.expr(self._EARLIEST))
+        earliest = entries.groupBy("fingerprint", "label").agg(F.expr(self._EARLIEST))
         return earliest.select("label", "fingerprint", "earliest.*")

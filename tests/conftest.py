@@ -4,6 +4,7 @@ import time
 import pytest
 
 from leaksieve.session import build_session
+from leaksieve.sources import merged_table
 from leaksieve.sources.outputs import Output
 from tests import made_up
 from tests.brute_force.folder import Folder
@@ -46,3 +47,9 @@ def delivered():
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def eager_combining(monkeypatch):
+    """Makes stored tables combine every second load, so that a few loads try out their merge rules."""
+    monkeypatch.setattr(merged_table, "FAN_IN", 2)

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from leaksieve.operators import campaigns, credentials, grid_areas, ordering, skew
 from leaksieve.operators.components import connected_components
 from leaksieve.operators.redaction import mask_samples
+from leaksieve.plans.label_quality import call_retry_outcomes
 from leaksieve.plans.labelling import LabellingInputs
 from leaksieve.sources import tables
 from leaksieve.sources.tables import Tables
-from tests.brute_force import grids, leaks
-from tests.brute_force.folder import grouped
+from tests import made_up
+from tests.brute_force import grids, labels, leaks
+from tests.brute_force.folder import Folder, grouped
 from tests.comparing import assert_same_rows
 
 
@@ -69,6 +71,16 @@ def test_stretches_do_not_depend_on_the_block_width(spark, block_width, keep_emp
     assert_same_rows(ordering.stretches(frame, "g", block_width, keep_empty), expected)
 
 
+@pytest.mark.parametrize("final_share", [0, 0.02, 0.4])
+def test_a_retry_storm_is_cut_into_requests_across_slices(no_broadcast, tmp_path, final_share):
+    rng = random.Random(8)
+    no_broadcast.conf.set("spark.sql.shuffle.partitions", 23)
+    statuses = [rng.choice([200, 400] if rng.random() < final_share else [429, None]) for _ in range(403)]
+    calls = [made_up.call(n, 1, None, status=status) for n, status in enumerate(statuses)]
+    data = Folder(made_up.write_tables(tmp_path, model_calls=calls))
+    assert_same_rows(call_retry_outcomes(no_broadcast, data.path), labels.call_retry_outcomes(data))
+
+
 def test_a_hot_key_is_joined_by_all_tasks(no_broadcast):
     rows = no_broadcast.range(8000).selectExpr("id", "if(id % 100 = 0, nullif(id, 0), 7) AS key")
     lookup = no_broadcast.range(1000).selectExpr("id AS key", "-id AS value")

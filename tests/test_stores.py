@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from leaksieve.plans.campaigns import upsert_campaign_days
@@ -18,6 +19,8 @@ from tests.brute_force import campaigns, labels, shows
 from tests.comparing import assert_same_rows
 from tests.made_up import answer, call, frame, sample
 
+pytestmark = pytest.mark.usefixtures("eager_combining")
+
 
 def test_a_run_retries_failed_samples_and_leaves_finished_ones(spark, output):
     def run(number, sample_ids, calls):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from leaksieve.cli import jobs
 from leaksieve.plans import streams
-from leaksieve.sources.merged_table import MergedTable
+from leaksieve.sources.merged_table import MergedTable, appending
 from leaksieve.sources.tables import Tables
 from leaksieve.streaming.leaks import NewSecrets
 from tests import made_up
@@ -16,6 +16,8 @@ from tests.brute_force import campaigns, labels, leaks, shows
 from tests.comparing import assert_same_rows, stored_text
 from tests.made_up import START, answer, call, sample
 
+pytestmark = pytest.mark.usefixtures("eager_combining")
+
 STREAM_JOBS = [name for name in jobs() if name.startswith("stream_")]
 STREAMED = ("text_samples", "model_calls", "ad_events", "show_pages")
 
@@ -60,13 +62,22 @@ def test_stream_agrees_with_brute_force_across_restarts(spark, odd, land, output
     assert expected
     assert_same_rows(run_on(2), expected)
 
-    def stored(table):
-        return spark.read.parquet(*(version.path for version in output.versions(table)))
+    def stored(table, schema):
+        return MergedTable(output, table, schema, appending).read()
 
     if name == "stream_new_secrets":
-        assert_same_rows(stored("secret_alerts").select("fingerprint"), [row[1:2] for row in expected])
+        assert_same_rows(stored("secret_alerts", "fingerprint string"), [row[1:2] for row in expected])
     if name == "stream_failure_windows":
-        assert stored("undated_events").count() == sum(not event.at for event in campaigns.events(odd))
+        undated = [(event.dt,) for event in campaigns.events(odd) if not event.at]
+        assert_same_rows(stored("undated_events", "dt string"), undated)
+    if name == "stream_failing_customers":
+        assert_same_rows(spark.read.parquet(output.current("live_failing_customers")), expected)
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, land, output):
+    output.write("leak_bursts", spark.range(1))
+    with pytest.raises(RuntimeError, match="is gone"):
+        streams.stream_leak_bursts(spark, land(text_samples=[]), output.folder)
 
 
 def test_a_late_sample_joins_two_bursts(spark, land, output):
