@@ -34,7 +34,7 @@ def batch_report(results: DataFrame) -> DataFrame:
         "if(outcome = 'failed', NULL, total) AS pii_items",
         "preview",
     ).withColumn("preview", F.when(failed, shorten(preview, _FAILED_PREVIEW_WIDTH)).otherwise(preview))
-    numbered = number_within(lines, "batch_id", INPUT_ORDER).orderBy("batch_id", "pos")
+    numbered = number_within(lines, "batch_id", INPUT_ORDER)
     return numbered.selectExpr("batch_id", "pos", "* EXCEPT (batch_id, pos, line_no)")
 
 

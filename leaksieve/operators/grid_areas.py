@@ -7,6 +7,9 @@ nodes of a graph, joined where two tiles saw the same cell.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +27,7 @@ _PIECES = (
     "grid_id bigint, cells bigint, first_cell bigint, max_r int, min_c int, max_c int,"
     " border_cells bigint, seam array<bigint>, shared_border array<bigint>"
 )
-_AROUND = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1) if (dr, dc) != (0, 0)]
+_TILE_KEY = ("grid_id", "top", "left")
 
 # A cell is known across tiles by one number that sorts by row, then column.
 _COLUMN_BITS = 32
@@ -58,8 +61,9 @@ def _areas(strips: DataFrame, tile: int, edges_per_task: int) -> DataFrame:
         raise ValueError(f"tile must be a positive multiple of {STRIP}, got {tile}")
     pieces = checkpointed(
         _deal_to_tiles(strips, tile)
-        .groupBy("grid_id", "top", "left")
-        .applyInArrow(lambda table: _pieces_of_tile(table, tile), _PIECES)
+        .repartition(*_TILE_KEY)
+        .sortWithinPartitions(*_TILE_KEY, "r", "strip")
+        .mapInArrow(lambda batches: (_Tiles(rows, tile).pieces() for rows in _whole_tiles(batches)), _PIECES)
         .withColumn("node", F.monotonically_increasing_id())
     )
     whole = pieces.where("size(seam) = 0").drop("node", "seam", "shared_border")
@@ -114,69 +118,105 @@ def _join_pieces(pieces: DataFrame, edges_per_task: int) -> DataFrame:
     )
 
 
-def _pieces_of_tile(strips: pa.Table, tile: int) -> pa.Table:
-    """Label one tile and its ring, and describe each piece.
+def _tile_numbers(strips: pa.Table) -> np.ndarray:
+    """For strips sorted by tile, the number of each one's tile, from 0."""
+    changes = np.any([np.diff(strips[name].to_numpy()) != 0 for name in _TILE_KEY], axis=0)
+    return np.concatenate([[0], np.cumsum(changes)])
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut sorted strips anew, so that no tile is split between two batches."""
+    held = []
+    for batch in batches:
+        strips = pa.Table.from_batches([*held, batch])
+        numbers = _tile_numbers(strips)
+        last_tile_start = np.searchsorted(numbers, numbers[-1])
+        if last_tile_start:
+            yield strips[:last_tile_start]
+        held = strips[last_tile_start:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
 
-    ``cells`` and ``border_cells`` count only the tile's own cells. ``seam`` lists the piece's cells
-    that other tiles see too. A fringe cell between pieces that may yet turn out to be one area is
-    listed in ``shared_border`` instead of being counted.
+class _Tiles:
+    """A batch of tiles, stacked into one tall board with margins, so that small ones cost little.
+
+    A cell's spot is its number on that board in reading order.
     """
-    top, left = strips["top"][0].as_py(), strips["left"][0].as_py()
-    r, c = _unpack(strips, "members", top, left, -1, tile + 1)
-    index = np.full((r.max(initial=0) + 5, c.max(initial=0) + 5), -1)
-    index[r + 2, c + 2] = np.arange(len(r))
-
-    def members_around(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        around = np.stack([index[rows + 2 + dr, columns + 2 + dc] for dr, dc in _AROUND], axis=1)
-        return np.nonzero(around >= 0)[0], around[around >= 0]
-
-    roots, piece = np.unique(lowest_connected(len(r), *members_around(r, c)), return_inverse=True)
-    count = len(roots)
-    depth = np.minimum(np.minimum(r, tile - 1 - r), np.minimum(c, tile - 1 - c))
-    on_seam = depth <= 0
-    reaches_edge = np.bincount(piece[on_seam], minlength=count) > 0
-
-    fringe_r, fringe_c = _unpack(strips, "fringe", top, left, 0, tile)
-    near = (fringe_r <= r.max(initial=0) + 1) & (fringe_c <= c.max(initial=0) + 1)
-    fringe_r, fringe_c = fringe_r[near], fringe_c[near]
-    fringe, member = members_around(fringe_r, fringe_c)
-    fringe, touched = np.divmod(np.unique(fringe * count + piece[member]), max(count, 1))
-    unsettled = np.bincount(fringe, reaches_edge[touched], minlength=len(fringe_r))
-    shared = reaches_edge[touched] & (unsettled[fringe] > 1)
-
-    def cell_ids(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        return ((rows + top) << _COLUMN_BITS) + (columns + left + _COLUMN_BIAS)
-
-    def extreme(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
-        result = values[roots]
-        pick.at(result, piece, values)
-        return result.astype(np.int32)
-
-    return pa.table(
-        {
-            "grid_id": np.full(count, strips["grid_id"][0].as_py(), np.int64),
-            "cells": np.bincount(piece[depth >= 0], minlength=count),
-            "first_cell": cell_ids(r[roots], c[roots]),
-            "max_r": extreme(np.maximum, r + top),
-            "min_c": extreme(np.minimum, c + left),
-            "max_c": extreme(np.maximum, c + left),
-            "border_cells": np.bincount(touched[~shared], minlength=count),
-            "seam": _lists(piece[on_seam], cell_ids(r, c)[on_seam], count),
-            "shared_border": _lists(touched[shared], cell_ids(fringe_r, fringe_c)[fringe[shared]], count),
-        }
-    )
 
+    def __init__(self, strips: pa.Table, tile: int) -> None:
+        self._strips = {name: strips[name].to_numpy() for name in strips.column_names}
+        self._numbers = _tile_numbers(strips)
+        self._tile = tile
+        self._side = tile + 3
+
+    def pieces(self) -> pa.RecordBatch:
+        """Label the members of every tile and its ring, and describe each piece.
+
+        ``cells`` and ``border_cells`` count only a tile's own cells. ``seam`` lists the piece's cells
+        that other tiles see too. A fringe cell between pieces that may yet turn out to be one area
+        is listed in ``shared_border`` instead of being counted.
+        """
+        members, fringe = self._cells("members", min_depth=-1), self._cells("fringe", min_depth=0)
+        edges = self._touching(members.spot, members.spot, forward_only=True)
+        firsts, piece = np.unique(lowest_connected(len(members.spot), *edges), return_inverse=True)
+        count, on_seam = len(firsts), members.depth <= 0
+
+        border, member = self._touching(fringe.spot, members.spot)
+        border, touched = np.divmod(np.unique(border * count + piece[member]), max(count, 1))
+        may_merge = np.isin(touched, piece[on_seam])
+        shared = may_merge & (np.bincount(border, may_merge)[border] > 1)
+
+        def extreme(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+            result = values[firsts]
+            pick.at(result, piece, values)
+            return result.astype(np.int32)
+
+        return pa.record_batch(
+            {
+                "grid_id": members.grid_id[firsts],
+                "cells": np.bincount(piece[members.depth >= 0], minlength=count),
+                "first_cell": members.ids(firsts),
+                "max_r": extreme(np.maximum, members.r),
+                "min_c": extreme(np.minimum, members.c),
+                "max_c": extreme(np.maximum, members.c),
+                "border_cells": np.bincount(touched[~shared], minlength=count),
+                "seam": _lists(piece[on_seam], members.ids(on_seam), count),
+                "shared_border": _lists(touched[shared], fringe.ids(border[shared]), count),
+            }
+        )
 
-def _unpack(
-    strips: pa.Table, bits: str, top: int, left: int, low: int, high: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column within the tile of the set ``bits`` from ``low`` to before ``high``, sorted."""
-    strip, bit = np.nonzero((strips[bits].to_numpy()[:, None] >> np.arange(STRIP)) & 1)
-    r = strips["r"].to_numpy()[strip] - top
-    c = strips["strip"].to_numpy()[strip] * STRIP + bit - left
-    inside = (r >= low) & (r < high) & (c >= low) & (c < high)
-    order = np.lexsort((c[inside], r[inside]))
-    return r[inside][order], c[inside][order]
+    def _cells(self, bits: str, min_depth: int) -> _Cells:
+        strip, bit = np.nonzero((self._strips[bits][:, None] >> np.arange(STRIP)) & 1)
+        grid_id, top, left, r = (self._strips[name][strip] for name in (*_TILE_KEY, "r"))
+        c = self._strips["strip"][strip] * STRIP + bit
+        down, across = r - top, c - left
+        depth = np.minimum(np.minimum(down, across), self._tile - 1 - np.maximum(down, across))
+        spot = (self._numbers[strip] * self._side + down) * self._side + across
+        return _Cells(*(values[depth >= min_depth] for values in (grid_id, r, c, depth, spot)))
+
+    def _touching(
+        self, spots: np.ndarray, others: np.ndarray, forward_only: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The index pairs of ``spots`` and of sorted ``others`` that are neighbours."""
+        forward = np.array([1, self._side - 1, self._side, self._side + 1])
+        wanted = spots + (forward if forward_only else np.concatenate([forward, -forward]))[:, None]
+        places = np.searchsorted(others, wanted)
+        found = np.append(others, np.iinfo(np.int64).max)[places] == wanted
+        return np.nonzero(found)[1], places[found]
+
+
+class _Cells(NamedTuple):
+    """Cells in the order of their spots. ``depth`` is 0 on a tile's edge and -1 on the ring outside."""
+
+    grid_id: np.ndarray
+    r: np.ndarray
+    c: np.ndarray
+    depth: np.ndarray
+    spot: np.ndarray
+
+    def ids(self, chosen: np.ndarray) -> np.ndarray:
+        return (self.r[chosen] << _COLUMN_BITS) + (self.c[chosen] + _COLUMN_BIAS)
 
 
 def _lists(owner: np.ndarray, values: np.ndarray, count: int) -> pa.ListArray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -33,27 +34,32 @@ def sorted_slices(frame: DataFrame, order: Order) -> DataFrame:
 def number_rows(frame: DataFrame, order: Order) -> DataFrame:
     """Add ``pos``, numbering all rows from 1 by ``order``. The result is laid out in that order."""
     sliced = sorted_slices(frame, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = f"array({', '.join(f'{value}L' for value in starts)})[_slice]"
-    return sliced.withColumn("pos", F.expr(f"{start} + _row")).drop("_slice", "_row")
+    sizes = dict(sorted(sliced.groupBy("_slice").count().collect()))
+    rows_before = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    return sliced.selectExpr("* EXCEPT (_slice, _row)", f"{_per_slice(rows_before)} + _row + 1 AS pos")
 
 
 def number_within(frame: DataFrame, group: str, order: Order) -> DataFrame:
-    """Add ``pos``, numbering the rows of each non-null ``group`` from 1 by ``order``.
+    """Add ``pos``, numbering the rows of each ``group`` from 1. The result is laid out in that order.
 
-    A large group spans many sorted slices. Only one count per group and slice meets in a window.
+    Rows are numbered within sorted slices. A large group spans many of them, but only the first
+    group of a slice can have begun earlier, so one count per slice corrects all numbers.
     """
     sliced = sorted_slices(frame, [group, *order])
-    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first") + 1
-    shifts = (
-        sliced.groupBy(group, "_slice")
-        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-        .select(group, "_slice", shift.alias("_shift"))
+    ends = sliced.groupBy("_slice").agg(
+        F.min_by(group, "_row"), F.max(F.struct(group, -F.col("_row"))), F.count("*")
+    )
+    rows_before, seen = {}, Counter()
+    for index, first_group, (last_group, minus_its_start), size in sorted(ends.collect()):
+        rows_before[index] = seen[first_group]
+        seen[last_group] += size + minus_its_start
+    place = F.row_number().over(Window.partitionBy("_slice", group).orderBy("_row"))
+    pos = f"_place + if(_place = _row + 1, {_per_slice(rows_before)}, 0L) AS pos"
+    return (
+        sliced.repartitionById(max(rows_before, default=0) + 1, "_slice")
+        .withColumn("_place", place)
+        .selectExpr("* EXCEPT (_slice, _row, _place)", pos)
     )
-    numbered = sliced.join(shifts, [group, "_slice"]).withColumn("pos", F.expr("_row + _shift"))
-    return numbered.drop("_slice", "_row", "_shift")
 
 
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, keep: int) -> DataFrame:
@@ -111,3 +117,9 @@ def stretches(points: DataFrame, group: str, block_width: int, keep_empty: bool
         .where(wanted)
         .drop("_lane")
     )
+
+
+def _per_slice(values: dict[int, int]) -> str:
+    """An expression for the entry of ``values`` that belongs to a row's slice."""
+    listed = (f"{values.get(index, 0)}L" for index in range(max(values, default=0) + 1))
+    return f"array({', '.join(listed)})[_slice]"

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaksieve.errors import require_none
-from leaksieve.operators import evaluation
+from leaksieve.operators import evaluation, golden_audits
 from leaksieve.operators.labelling import REVIEW_THRESHOLD
-from leaksieve.operators.redaction import redact
+from leaksieve.operators.redaction import DEFAULT_SALT, redact
 from leaksieve.session import side_by_side
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import Tables, spread
@@ -71,6 +71,26 @@ def eval_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.coverage_gaps(golden, recorded, tables.taxonomy())
 
 
+def golden_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find golden lines that look the same to a model but expect different levels.
+
+    A row is one masked text, with its first line and its usual level, the higher among ties. Its
+    ``dissenting`` lines are either mislabelled or errors that no model can avoid.
+    """
+    tables = Tables(spark, data_dir)
+    return golden_audits.label_conflicts(tables.read_spread("golden_set"), tables.taxonomy())
+
+
+def golden_live_values(spark: SparkSession, data_dir: str, *, salt: str = DEFAULT_SALT) -> DataFrame:
+    """Find real data in the golden set, which keeps raw text and tends to be passed around.
+
+    A row is a golden line and the fingerprint of a value in it that also occurs in live samples,
+    with the number of those samples and the time of the latest.
+    """
+    tables = Tables(spark, data_dir)
+    return golden_audits.live_values(tables.read_spread("golden_set"), tables.samples(), salt)
+
+
 def eval_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each model's cases by expected and predicted level.
 

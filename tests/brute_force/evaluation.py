@@ -6,8 +6,9 @@ from fractions import Fraction
 from functools import cache
 from itertools import accumulate, combinations
 
-from tests.brute_force.folder import extended, grouped, mean
+from tests.brute_force.folder import SPACE, extended, grouped, mean
 from tests.brute_force.labels import commonest_level, judged
+from tests.brute_force.leaks import digest, findings
 from tests.brute_force.masking import mask
 
 
@@ -84,6 +85,25 @@ def eval_coverage_gaps(data):
             yield "overwritten", r.line_no, r.model, r.golden_id
 
 
+def golden_label_conflicts(data):
+    filled = (g for g in data.rows("golden_set") if (g.text or "").strip(SPACE))
+    lines = (g for g in filled if g.sensitivity in data.levels)
+    for text, own in grouped(lines, lambda g: mask(g.text.strip(SPACE)).redacted).items():
+        levels = [g.sensitivity for g in own]
+        if len(set(levels)) > 1:
+            usual = commonest_level(data, levels)
+            yield digest(text), min(g.line_no for g in own), len(own), usual, len(own) - levels.count(usual)
+
+
+def golden_live_values(data):
+    live = grouped(findings(data), lambda f: f.value)
+    for g in data.rows("golden_set"):
+        for label, value in {finding[2:] for finding in mask(g.text).findings}:
+            if seen := live[value]:
+                samples = {f.sample_id: f.sent_at for f in seen}
+                yield g.line_no, label, seen[0].fingerprint, len(samples), max(samples.values())
+
+
 def eval_confusion_matrix(data):
     for key, rows in grouped(cases(data), lambda c: (c.model, c.sensitivity)).items():
         for predicted, own in grouped(rows, lambda c: c.predicted).items():

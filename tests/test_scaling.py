@@ -35,16 +35,19 @@ def plan_of(capsys):
     return explain
 
 
-def test_numbering_spans_partitions_without_gaps(no_broadcast):
+@pytest.mark.parametrize("partitions", [1, 4, 31])
+def test_numbering_spans_partitions_without_gaps(no_broadcast, partitions):
+    no_broadcast.conf.set("spark.sql.shuffle.partitions", partitions)
     rng = random.Random(4)
     rows = [(rng.choice([5, 5, rng.randrange(40)]), rng.randrange(9), n) for n in range(3000)]
     frame = no_broadcast.createDataFrame(rows, "g int, k int, id int")
     overall = [(*row, pos) for pos, row in enumerate(sorted(rows), 1)]
-    assert_same_rows(ordering.number_rows(frame, ["g", "k", "id"]), overall)
+    assert ordering.number_rows(frame, ["g", "k", "id"]).collect() == overall
     groups = grouped(sorted(rows), lambda row: row[0]).values()
     within = [(*row, pos) for group in groups for pos, row in enumerate(group, 1)]
-    assert_same_rows(ordering.number_within(frame, "g", ["k", "id"]), within)
+    assert ordering.number_within(frame, "g", ["k", "id"]).collect() == within
     assert ordering.number_rows(frame.limit(0), ["id"]).isEmpty()
+    assert ordering.number_within(frame.limit(0), "g", ["id"]).isEmpty()
 
 
 @pytest.mark.parametrize("keep_empty", [True, False])
@@ -110,7 +113,9 @@ def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_task):
 
 @pytest.mark.parametrize("tile, edges_per_task", [(32, 150), (64, 10_000)])
 def test_areas_are_joined_across_tiles(spark, odd, tile, edges_per_task):
-    cells = Tables(spark, odd.path).read("grid_cells")
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    cells = Tables(session, odd.path).read("grid_cells")
     assert_same_rows(grid_areas.mine_clusters(cells, tile, edges_per_task), grids.grid_mine_clusters(odd))
     assert_same_rows(grid_areas.open_regions(cells, tile, edges_per_task), grids.grid_open_regions(odd))
 
