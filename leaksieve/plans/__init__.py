@@ -3,4 +3,6 @@
 Every job is called as ``job(spark, data_dir, ...)`` and returns its main result. A job that takes
 an ``out_dir`` publishes that result and its side outputs there, or in a new folder under
 ``spark.checkpoint.dir`` if none is named. The others leave the writing to the caller.
+
+In jobs on labels, ``threshold`` is the confidence below which a label is flagged for review.
 """

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from leaksieve.functions.times import utc_week
 from leaksieve.operators import call_reports, label_audits
+from leaksieve.operators.labelling import REVIEW_THRESHOLD
 from leaksieve.plans.labelling import LabellingInputs
 from leaksieve.sources.tables import Tables, spread
 from leaksieve.taxonomy import Taxonomy
 
 
-def under_labelled_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def under_labelled_leaks(
+    spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Find labels that look too harmless for what the detectors found.
 
     These are unflagged results on the two lowest levels whose sample held more than addresses, phone
     numbers and unverified numbers.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     return label_audits.under_labelled(inputs.raw_results(), inputs.taxonomy)
 
 
@@ -31,24 +34,26 @@ def rationale_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_audits.rationale_leaks(inputs.results_of(inputs.raw_samples(), explained=True))
 
 
-def injection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def injection_audit(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Show how prompt injections fared.
 
     It lists the samples that contain the prompt's delimiters or 'ignore previous instructions'. One
     ``got_through`` if it received the lowest level without being flagged.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     attempts = label_audits.injection_attempts(spread(inputs.raw_samples()))
     return label_audits.injection_outcomes(inputs.results_of(attempts), inputs.taxonomy)
 
 
-def sensitivity_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensitivity_by_channel(
+    spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Cross the channels with the sensitivity levels.
 
     Every channel has a row for every level, with its labelled samples, their share of the channel,
     their flags and their mean risk.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     return label_audits.sensitivity_by_channel(inputs.raw_results(), inputs.taxonomy)
 
 
@@ -74,26 +79,31 @@ def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_audits.label_consistency(results, inputs.taxonomy)
 
 
-def label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_drift(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Detect a change in a model's behaviour over the weeks.
 
     Per model and week it gives review rate, mean confidence and ``drift``: the share of labels that
     would have to move to another level to restore the week before, or null if there was none.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     results = inputs.raw_results().withColumn("week_start", utc_week(F.col("sent_at")))
     return label_audits.label_drift(results, inputs.taxonomy)
 
 
 def audit_sample(
-    spark: SparkSession, data_dir: str, *, per_stratum: int = 20, seed: str = "spot:"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    per_stratum: int = 20,
+    seed: str = "spot:",
+    threshold: float = REVIEW_THRESHOLD,
 ) -> DataFrame:
     """Pick unflagged labels for people to spot-check.
 
     Each pair of level and category contributes up to ``per_stratum`` samples, chosen by a seeded hash
     of their ids. ``weight`` is the number of results that a drawn one stands for.
     """
-    results = LabellingInputs(spark, data_dir).raw_results()
+    results = LabellingInputs(spark, data_dir, threshold).raw_results()
     return label_audits.audit_sample(results, per_stratum, seed)
 
 

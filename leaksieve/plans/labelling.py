@@ -21,7 +21,7 @@ class LabellingInputs:
     Catalyst drops the columns that a job does not use before they are shuffled.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, threshold: float = REVIEW_THRESHOLD):
+    def __init__(self, spark: SparkSession, data_dir: str, threshold: float = REVIEW_THRESHOLD) -> None:
         self.tables = Tables(spark, data_dir)
         self.taxonomy = self.tables.taxonomy()
         self.threshold = threshold
@@ -60,17 +60,20 @@ def require_samples(samples: DataFrame) -> None:
 def publish_results(results: DataFrame, output: Output, strict: bool = False) -> DataFrame:
     """Write the results of masked samples as JSON lines in input order, and return them from there.
 
-    With ``strict``, a failed sample aborts the write and nothing is published.
+    Each line also says where its sample came from. With ``strict``, a failed sample aborts the write
+    and nothing is published.
     """
     if strict:
         abort = F.raise_error(F.format_string("sample %d has no answer", "sample_id"))
         results = results.where(F.when(F.col("outcome") == "failed", abort).otherwise(True))
+    origin = [name for name in ("batch_id", "line_no", "file") if name in results.columns]
     lines = (
         results.withColumnRenamed("found", "redactions")
         .orderBy("batch_id", *batches.INPUT_ORDER)
-        .select("sample_id", "outcome", *json_lines.RESULT_FIELDS)
+        .select("sample_id", *origin, "outcome", *json_lines.RESULT_FIELDS)
     )
-    return output.publish("labels", lines, "json").withColumn("redactions", F.to_json("redactions"))
+    published = output.publish("labels", lines, "json")
+    return published.drop(*origin).withColumn("redactions", F.to_json("redactions"))
 
 
 def label_from_log(
@@ -105,9 +108,7 @@ def classify_samples(
     """
     tables = Tables(spark, data_dir)
     samples, calls = tables.read("text_samples"), tables.read("model_calls")
-    return label_from_log(
-        samples, calls, tables.taxonomy(), Output(spark, out_dir), threshold, strict
-    )
+    return label_from_log(samples, calls, tables.taxonomy(), Output(spark, out_dir), threshold, strict)
 
 
 def classify_pending(
@@ -158,45 +159,51 @@ def build_repair_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.repair_requests(redact(rejected))
 
 
-def batch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def batch_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Publish a line-by-line listing of every batch.
 
     Samples are numbered from 1 in input order, with their label, their number of masked items and the
     start of their masked text. Failed samples keep their place.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     report = batches.batch_report(inputs.results_of(batches.with_preview(inputs.masked_samples())))
     return Output(spark, out_dir).publish("batch_report", report)
 
 
-def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_summary(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Condense every batch into one row.
 
     It counts samples and failures, the results on each level, masked items and flags of the labelled
     samples, and the tokens of the answers that were used.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     return batches.batch_summary(inputs.masked_results(), inputs.taxonomy)
 
 
-def export_result_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_result_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Hand the labels over as JSON lines, in a folder per batch.
 
     Failed samples are left out and lines keep their input order. What is returned is read back from the
     files: each line with its position and its parsed fields.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     results = labelling.labelled(inputs.results_of(inputs.masked_samples(), explained=True))
     folder = json_lines.write_result_lines(results, Output(spark, out_dir), "result_lines")
     return json_lines.read_result_lines(spark, folder)
 
 
-def route_by_sensitivity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_by_sensitivity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Sort the masked samples into folders by what may be done with them.
 
     Failed samples go to 'retry', flagged ones to 'review', those on the highest level to 'quarantine',
     and only the rest to 'release'.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     routed = review.route(inputs.masked_results(), inputs.taxonomy)
     return Output(spark, out_dir).publish("routes", routed, partition_by=["route"])

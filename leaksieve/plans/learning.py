@@ -11,6 +11,7 @@ from leaksieve.learning import review_priority
 from leaksieve.learning.calibration import calibrate
 from leaksieve.learning.local_labeller import LocalLabeller
 from leaksieve.operators.copies import once_per_sample
+from leaksieve.operators.labelling import REVIEW_THRESHOLD
 from leaksieve.operators.review import final_decisions
 from leaksieve.plans.evaluation import golden_cases
 from leaksieve.plans.labelling import LabellingInputs
@@ -63,13 +64,14 @@ def learn_review_priority(
     out_dir: str | None = None,
     *,
     test_from: datetime = TEST_FROM,
+    threshold: float = REVIEW_THRESHOLD,
 ) -> DataFrame:
     """Rank labels by the chance that a person would change their level.
 
     The model learns from decisions made before ``test_from``. It is saved with a report on how well it
     ranks the later ones.
     """
-    inputs, output = LabellingInputs(spark, data_dir), Output(spark, out_dir)
+    inputs, output = LabellingInputs(spark, data_dir, threshold), Output(spark, out_dir)
     results, decisions = inputs.masked_results(), inputs.decisions()
     rows = checkpointed(review_priority.examples(results, decisions, inputs.taxonomy, test_from))
     model = review_priority.train(rows)

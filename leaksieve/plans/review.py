@@ -5,63 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leaksieve.operators import review
+from leaksieve.operators.labelling import REVIEW_THRESHOLD
 from leaksieve.plans.labelling import LabellingInputs
 from leaksieve.sources.outputs import Output
 from leaksieve.stores.golden import GoldenStore
 from leaksieve.stores.verdicts import VerdictStore
 
 
-def review_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def review_queue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Publish the work list for human review.
 
     Flagged samples are numbered by falling risk and then by age, with the reason for the flag, the
     model's explanation and the masked text.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     queue = review.review_queue(inputs.results_of(inputs.raw_samples(), explained=True))
     return Output(spark, out_dir).publish("review_queue", queue)
 
 
-def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_backlog(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Show whether human review keeps up.
 
     A flagged sample opens when it is sent and closes with its first usable decision. Each day on which
     either happens has both counts, the backlog at its end, and the mean wait of what was closed.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     return review.review_backlog(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
 
 
-def human_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def human_agreement(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Compare each model's labels with what people decided.
 
     Flagged and unflagged labels are counted apart: how many were decided, and how many of those were
     right, too low or too high.
     """
-    inputs = LabellingInputs(spark, data_dir)
+    inputs = LabellingInputs(spark, data_dir, threshold)
     return review.human_agreement(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
 
 
-def merge_review_decisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_review_decisions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Let human decisions override the stored labels.
 
     A decision is usable if its sample is known and its terms are in the taxonomy; others are
     quarantined. The latest usable one stands, even for a failed or unflagged sample, and ``decided_by``
     says whose label a row shows.
     """
-    inputs, store = LabellingInputs(spark, data_dir), VerdictStore(Output(spark, out_dir))
+    inputs, store = LabellingInputs(spark, data_dir, threshold), VerdictStore(Output(spark, out_dir))
     store.add_results(inputs.raw_results())
     store.add_decisions(inputs.decisions(), inputs.taxonomy)
     return store.read()
 
 
-def extend_golden_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def extend_golden_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = REVIEW_THRESHOLD
+) -> DataFrame:
     """Grow the golden set from the review queue.
 
     The stored copy holds every golden line, masked, and one more for each flagged sample with a usable
     decision, under the id 'review-<sample id>'.
     """
-    inputs, store = LabellingInputs(spark, data_dir), GoldenStore(Output(spark, out_dir))
+    inputs, store = LabellingInputs(spark, data_dir, threshold), GoldenStore(Output(spark, out_dir))
     decided = review.golden_candidates(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
     store.extend(inputs.tables.read("golden_set"), decided)
     return store.read()

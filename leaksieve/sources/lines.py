@@ -59,14 +59,13 @@ def number_lines(files: DataFrame, unit: str) -> DataFrame:
         trim_white_space(F.col("value")).alias("text"),
     )
     so_far = Window.partitionBy(unit).orderBy(F.length("file"), "file", "_block")
-    shifts = (
-        lines.groupBy(*block)
-        .count()
-        .select(*block, (F.sum("count").over(so_far) - F.col("count")).alias("_shift"))
-    )
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("_size"))
+    blocks = sizes.withColumn("_before", F.sum("_size").over(so_far) - F.col("_size"))
     place = F.row_number().over(Window.partitionBy(*block).orderBy("_order"))
-    numbered = lines.join(shifts, block).withColumn("pos", place + F.col("_shift"))
-    return numbered.drop("_block", "_order", "_shift")
+    # The files are read twice. Should the two reads ever differ, fail rather than lose lines.
+    pos = "if(_place <= _size, _before + _place, raise_error('files changed while being read')) AS pos"
+    numbered = lines.join(blocks, block, "left").withColumn("_place", place)
+    return numbered.selectExpr("* EXCEPT (_block, _order, _size, _before, _place)", pos)
 
 
 def samples_from_lines(spark: SparkSession, path: str) -> DataFrame:

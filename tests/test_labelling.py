@@ -49,7 +49,7 @@ def test_accept_flag_repair_and_fail_closed(spark, output):
         (6, "failed", None, None, None),
     ]
     written = lines_in(output.current("labels"))
-    assert [line["sample_id"] for line in written] == [6, 5, 4, 3, 2, 1]
+    assert [(line["sample_id"], line["line_no"]) for line in written] == [(10 - n, n) for n in range(4, 10)]
     assert written[-1]["redactions"] == {"EMAIL": 1} and written[-1]["error"] is None
     assert "note" not in stored_text(output.folder)
 
@@ -109,3 +109,9 @@ def test_rerun_takes_back_a_release(spark, tmp_path, output):
         data = made_up.write_tables(tmp_path, text_samples=SAMPLES[:1], model_calls=calls, taxonomy=taxonomy)
         assert labelling.route_by_sensitivity(spark, data, output.folder).count() == 1
         assert [folder.name for folder in Path(output.current("routes")).glob("route=*")] == [route]
+
+
+def test_a_stricter_threshold_releases_less(spark, odd):
+    routed = labelling.route_by_sensitivity(spark, odd.path, threshold=0.9).where("route = 'release'")
+    sure = (r for r in labels.accepted(odd) if r.confidence >= 0.9 and r.sensitivity != odd.levels[-1])
+    assert {row.sample_id for row in routed.collect()} == {r.sample_id for r in sure}
