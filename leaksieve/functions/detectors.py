@@ -62,10 +62,12 @@ NO_CLUES = "||"
 
 # Java's own word class also counts combining marks and joiners. The Deseret letter adds nothing to
 # the class: a character beyond U+FFFF in a look-behind makes Java step back by whole code points.
-# Ranges are spelt out because Java then tests a class with one table lookup.
+# The four ASCII separator controls end a value as a space does. Ranges are spelt out because Java
+# then tests a class with one table lookup.
 _FOR_JAVA = {
     r"\b": r"(?:(?<!\w)(?=\w)|(?!\w)(?<=\w))",
     r"\w": "[\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}]",
+    r"\s": r"[\s\x1c-\x1f]",
     "A-Z": string.ascii_uppercase,
     "a-z": string.ascii_lowercase,
     "0-9": string.digits,

@@ -41,17 +41,16 @@ def check_boards(boards: DataFrame) -> DataFrame:
 
 def count_mines(boards: DataFrame) -> DataFrame:
     """Replace the ``cells`` of valid boards by their ``counts``: three sums of three cells each."""
-    across = """
-        transform(cells, row -> transform(row, (v, c) ->
-            coalesce(get(row, c - 1), 0) + v + coalesce(get(row, c + 1), 0)))
+    above, below = (f"coalesce(get(cells, {r}), array_repeat(0, size(row)))" for r in ("r - 1", "r + 1"))
+    column_sums = f"""
+        transform(cells, (row, r) ->
+            zip_with(zip_with({above}, row, (a, b) -> a + b), {below}, (a, b) -> a + b))
     """
     counts = f"""
-        transform(cells, (row, r) -> transform(row, (v, c) -> if(v = 1, {MINE},
-            coalesce(get(across, r - 1)[c], 0) + across[r][c] + coalesce(get(across, r + 1)[c], 0))))
+        zip_with(cells, {column_sums}, (row, sums) -> transform(row, (v, c) ->
+            if(v = 1, {MINE}, coalesce(get(sums, c - 1), 0) + sums[c] + coalesce(get(sums, c + 1), 0))))
     """
-    return boards.selectExpr("*", f"{across} AS across").selectExpr(
-        "* EXCEPT (cells, across)", f"{counts} AS counts"
-    )
+    return boards.selectExpr("* EXCEPT (cells)", f"{counts} AS counts")
 
 
 def bad_cells(cells: DataFrame) -> DataFrame:

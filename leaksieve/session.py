@@ -21,6 +21,7 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -69,6 +69,9 @@ def learn_local_labeller(data, rows):
         for g in data.rows("golden_set")
         if g.text is not None and g.sensitivity in data.levels and g.category in data.categories
     ]
+    if not lines:
+        assert {row[1:4] for row in rows} <= {(data.levels[-1], "OTHER", 0)}
+        return None
     gains = {}
     for target in ("sensitivity", "category"):
         seen = Counter(getattr(g, target) for g in lines)

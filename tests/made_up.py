@@ -244,6 +244,21 @@ def odd_tables(seed=7):
     return sample_tables(rng) | golden_tables(rng) | ad_tables(rng) | grid_tables(rng) | pages
 
 
+def extreme(table, rows):
+    """``rows`` with ids near the ends of their range, and with times before 1970 and far after it."""
+    shifts = [datetime(*day) - START for day in ((2025, 3, 24), (1969, 12, 31), (1500, 3, 1), (9000, 1, 1))]
+
+    def moved(kind, value):
+        if kind == "timestamp":
+            return value + shifts[value.day % 4] - timedelta(microseconds=1)
+        if kind == "bigint" and value is not None and value >= 0:
+            return (value, 2**63 - 1 - value, value - 2**63)[value % 3]
+        return value
+
+    kinds = [column.split()[-1] for column in SCHEMAS[table].split(",")]
+    return [tuple(map(moved, kinds, row)) for row in rows]
+
+
 def write_rows(path, table, rows):
     """Write rows of ``table`` as one Parquet file, with times that carry no zone."""
     scanned = {

@@ -8,7 +8,9 @@ from leaksieve import plans
 from leaksieve.cli import jobs
 from leaksieve.plans import label_quality
 from leaksieve.taxonomy import Level, Taxonomy
+from tests import made_up
 from tests.brute_force import campaigns, evaluation, grids, labels, leaks, shows, tolerances
+from tests.brute_force.folder import Folder
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 NEED_MORE_ARGUMENTS = {
@@ -21,17 +23,31 @@ BATCH_JOBS = [name for name in jobs() if name not in NEED_MORE_ARGUMENTS and not
 SQL_FILES = sorted(Path(plans.__file__).parent.glob("*.sql"))
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_agrees_with_brute_force(spark, odd, name):
-    result = jobs()[name](spark, odd.path)
-    rows = result.collect()
+def assert_agrees_with_brute_force(spark, data, name):
+    rows = jobs()[name](spark, data.path).collect()
     assert rows
     if hasattr(tolerances, name):
-        getattr(tolerances, name)(odd, rows)
+        getattr(tolerances, name)(data, rows)
     else:
         modules = (leaks, labels, evaluation, campaigns, shows, grids)
         (brute_force,) = (getattr(module, name) for module in modules if hasattr(module, name))
-        assert_same_rows(rows, brute_force(odd))
+        assert_same_rows(rows, brute_force(data))
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_job_agrees_with_brute_force(spark, odd, name):
+    assert_agrees_with_brute_force(spark, odd, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["credential_sharing_groups", "daily_leak_trend", "export_result_lines", "label_drift", "review_backlog"],
+)
+def test_job_copes_with_extreme_ids_and_times(spark, tmp_path, name):
+    tables = made_up.odd_tables()
+    used = ("text_samples", "model_calls", "review_decisions", "taxonomy")
+    folder = made_up.write_tables(tmp_path, **{t: made_up.extreme(t, tables[t]) for t in used})
+    assert_agrees_with_brute_force(spark, Folder(folder), name)
 
 
 @pytest.mark.parametrize("file", SQL_FILES, ids=lambda file: file.stem)
