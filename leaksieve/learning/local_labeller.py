@@ -57,12 +57,14 @@ class LocalLabeller:
 
     @classmethod
     def load(cls, output: Output) -> LocalLabeller:
+        """The labeller that was saved last."""
         folder = output.current(_NAME)
         classes = output.spark.read.schema(_CLASSES).json(f"{folder}/classes").first().asDict()
         models = {name: NaiveBayesModel.load(f"{folder}/{name}") for name in TARGETS if classes[name]}
         return cls(classes, models)
 
     def save(self, output: Output) -> None:
+        """Publish the labels and both models as one version."""
         labels = (F.lit(self.classes[name]).cast("array<string>").alias(name) for name in TARGETS)
         with output.new_version(_NAME) as folder:
             output.spark.range(1, numPartitions=1).select(*labels).write.json(f"{folder}/classes")

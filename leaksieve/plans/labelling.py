@@ -45,9 +45,11 @@ class LabellingInputs:
         return labelling.classify(samples, judged, self.taxonomy, self.threshold)
 
     def masked_results(self) -> DataFrame:
+        """The results together with the masked text and its counts."""
         return self.results_of(self.masked_samples())
 
     def raw_results(self) -> DataFrame:
+        """The results together with the raw ``text``, which a job must mask or leave behind."""
         return self.results_of(self.raw_samples())
 
 

@@ -59,10 +59,7 @@ class MergedTable:
 
     def _between(self, after: int, last: int) -> DataFrame:
         """The rows of the loads from number ``after + 1`` to ``last``."""
-        spark, numbers = self.output.spark, set()
-        while last > after:
-            numbers.add(last)
-            last -= _loads_in(last)
+        spark, numbers = self.output.spark, _covering(after, last)
         if not numbers:
             return spark.createDataFrame([], self.schema).limit(0)
         versions = list(self.output.versions(self.name, lambda version: version.number in numbers))
@@ -77,6 +74,22 @@ def appending(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def superseded_folders(output: Output, name: str) -> list[str]:
+    """The folders of a merged table whose data files no read or merge will need again."""
+    last = output.last_number(name)
+    needed = _covering(0, last)
+    return [old.path for old in output.versions(name) if old.number < last and old.number not in needed]
+
+
+def _covering(after: int, last: int) -> set[int]:
+    """The versions that together hold the loads from number ``after + 1`` to ``last``."""
+    numbers = set()
+    while last > after:
+        numbers.add(last)
+        last -= _loads_in(last)
+    return numbers
+
+
 def _loads_in(number: int) -> int:
     """How many loads the version ``number`` holds: the highest power of ``FAN_IN`` that divides it."""
     return FAN_IN * _loads_in(number // FAN_IN) if number % FAN_IN == 0 else 1

@@ -36,6 +36,7 @@ class ShowCatalog:
         self._rejects = MergedTable(output, "show_rejects", _REJECT, lambda rows: rows.distinct())
 
     def add_load(self, fetches: DataFrame) -> None:
+        """Count in the fetches that are new, and quarantine unreadable bodies and shows without an id."""
         counted = self._receipts().selectExpr("receipt AS fetch_id")
         parsed = parse_fetches(fetches).dropDuplicates(["fetch_id"])
         fresh = checkpointed(parsed.join(counted, "fetch_id", "left_anti"))

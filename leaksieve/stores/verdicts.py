@@ -30,6 +30,7 @@ class VerdictStore:
         )
 
     def add_results(self, results: DataFrame) -> None:
+        """Merge the model's results. They replace earlier results, but never a person's decision."""
         self._verdicts.merge(review.model_verdicts(results))
 
     def add_decisions(self, decisions: DataFrame, taxonomy: Taxonomy) -> None:
@@ -45,4 +46,5 @@ class VerdictStore:
         )
 
     def unusable_decisions(self) -> DataFrame:
+        """The quarantined decisions, with their ``problem``."""
         return self._quarantine.read()

@@ -166,6 +166,7 @@ class NewSecrets(StreamJob):
         return self._register.read()
 
     def alerts(self) -> DataFrame:
+        """One row per credential, as it was known in the increment that first brought it."""
         return self._alerts.read()
 
     def _store(self, changed: DataFrame, increment: int) -> None:

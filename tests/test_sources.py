@@ -97,6 +97,8 @@ def test_loads_count_once_while_they_are_combined(spark, output, monkeypatch):
         assert table.read().collect() == [(0, 2 ** (load + 1) - 1)]
         stored_rows.append(table.uncombined().count())
     assert stored_rows == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    superseded = merged_table.superseded_folders(output, "counts")
+    assert [old.number for old in output.versions("counts") if old.path not in superseded] == [13, 12, 9]
     with pytest.raises(ValueError):
         table.merge(spark.range(1), "../elsewhere")
 
