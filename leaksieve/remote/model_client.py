@@ -87,8 +87,16 @@ class _Caller:
     def _try(self, request: dict) -> tuple[dict, Exception | None]:
         entry = {"sample_id": request["sample_id"], "called_at": datetime.now(timezone.utc)}
         try:
-            reply = self._client(self._system_prompt, request["prompt"])
+            return entry | _log_fields(self._client(self._system_prompt, request["prompt"])), None
         except Exception as error:
             return entry | {"http_status": error.status if is_a(error, CallFailed) else None}, error
-        text, tokens = reply if isinstance(reply, tuple) else Answer(reply)
-        return entry | {"http_status": 200, "response": text, "total_tokens": tokens}, None
+
+
+def _log_fields(reply: str | Answer) -> dict:
+    """``reply`` as the log can hold it. A reply of the wrong type fails here, and not its whole task."""
+    text, tokens = reply if isinstance(reply, tuple) else Answer(reply)
+    return {
+        "http_status": 200,
+        "response": None if text is None else text.encode(errors="replace").decode(),
+        "total_tokens": None if tokens is None else int(tokens),
+    }

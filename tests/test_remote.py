@@ -95,6 +95,14 @@ def test_a_client_may_use_its_own_copy_of_the_library(spark, output):
     assert [row.http_status for row in labeller.calls().collect()] == [503] * 4
 
 
+def test_a_malformed_reply_costs_only_its_sample(spark, output):
+    half_a_pair = VALID.replace('""', f'"{chr(0xD800)}"')
+    replies = {"surrogate": half_a_pair, "object": {"a": 1}, "tokens": (VALID, "many"), "nothing": None}
+    labeller = LiveLabeller(lambda system, user: replies[user.split()[1]], "m", STANDARD, output, NO_PAUSE)
+    results = labeller.label(samples_of(spark, *replies)).orderBy("sample_id").collect()
+    assert [row.outcome for row in results] == ["first", "failed", "failed", "closed"]
+
+
 def test_pauses_double(monkeypatch):
     pauses = []
     monkeypatch.setattr(time, "sleep", pauses.append)

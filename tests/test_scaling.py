@@ -125,6 +125,17 @@ def test_sharing_groups_by_contraction_alone(spark, odd):
     assert_same_rows(credentials.sharing_groups(exposed, 0), leaks.credential_sharing_groups(odd))
 
 
+def test_results_survive_the_loss_of_everything_on_the_executors(spark, odd):
+    regions = grid_areas.open_regions(Tables(spark, odd.path).read("grid_cells"), tile=32)
+    requests = call_retry_outcomes(spark, odd.path)
+    before = [sorted(frame.collect()) for frame in (regions, requests)]
+    cluster = spark._jvm.org.apache.spark.SparkEnv.get()
+    cluster.mapOutputTracker().removeOutputsOnExecutor(cluster.executorId())
+    for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
+        stored.unpersist(True)
+    assert [sorted(frame.collect()) for frame in (regions, requests)] == before
+
+
 def test_masking_stays_in_the_scan_task_and_is_not_copied_into_filters(spark, odd, plan_of):
     masked = mask_samples(Tables(spark, odd.path).read("text_samples"))
     plan = plan_of(masked.where("total > 0").select("sample_id", "found"))
