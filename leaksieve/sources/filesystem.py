@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +52,15 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name in ``parent`` for the length of a block, and then remove it."""
+    folder = f"{parent}/passing-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
