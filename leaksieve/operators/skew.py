@@ -35,12 +35,13 @@ def sized_lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner join with a ``lookup`` of narrow rows, which is counted first.
+    """An 'inner' or 'left' join with a ``lookup`` of narrow rows, which is counted first.
 
     If it is small it is broadcast and ``rows`` never moves; otherwise this is ``salted_lookup``.
     ``lookup`` is read twice: pass something cheap or checkpointed.
     """
     if lookup.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(lookup), list(on))
-    return salted_lookup(rows, lookup, on, spread_by)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_lookup(rows, lookup, on, spread_by, how)
