@@ -2,30 +2,96 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaksieve.llm import decontamination, line_dedup, mixing, near_duplicates
+from leaksieve.llm.decontamination import find_contamination
+from leaksieve.llm.frames import stored
+from leaksieve.llm.html_text import Extractor
+from leaksieve.llm.language import LanguageModel
+from leaksieve.llm.line_dedup import remove_repeated_lines
+from leaksieve.llm.mixing import plan_mix
+from leaksieve.llm.near_duplicates import group_near_duplicates
+from leaksieve.llm.personal_data import RECOGNISERS, find_personal_data, span_list
+from leaksieve.llm.quality_ranking import QualityRanker, with_features
+from leaksieve.llm.quality_rules import QualityRules
+from leaksieve.llm.url_filter import Rule, filter_urls
 from leaksieve.operators.ordering import number_rows
 from leaksieve.sources.tables import Tables
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model learned from the two thirds that are not held out."""
+    docs = _documents(spark, data_dir).withColumn("held_out", _held_out(folds=3, fold=1))
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` or else by the trust and distrust of its host."""
+    judged = filter_urls(Tables(spark, data_dir).read("pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as plain text, with weights learned from the pages that mark theirs up."""
+    pages = Tables(spark, data_dir).read_spread("pages")
+    return Extractor.fit(pages).extract(pages).selectExpr("page_id", "url", "text", "bigint(length(text)) n_chars")
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is long and varied enough, and made up like the others of its language."""
+    docs, rules = _documents(spark, data_dir), QualityRules()
+    return rules.judge(docs, rules.learn_profiles(docs)).drop("text", "lang", "source")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of those that are not held out."""
+    featured = stored(with_features(_documents(spark, data_dir)).select("doc_id", "features"))
+    scored = QualityRanker.from_labels(featured, quality_labels(spark, data_dir)).score(featured)
+    return scored.select("doc_id", _held_out(folds=4, fold=2).alias("held_out"), "score", "predicted")
+
+
+def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the kinds that are certain."""
+    kinds = [recogniser.kind for recogniser in RECOGNISERS if recogniser.certain]
+
+    def spans_of(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(span_list(spans_of(*kinds)), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that have 80% of their words in common with an earlier line."""
-    cleaned = line_dedup.remove_repeated_lines(_documents(spark, data_dir))
-    return cleaned.selectExpr("doc_id", "text", "n_lines", "bigint(size(removed_lines)) n_removed", "removed_lines")
+    """Every document without the lines whose words have a Jaccard similarity of 0.8 with an earlier line."""
+    return remove_repeated_lines(_documents(spark, data_dir)).selectExpr(
+        "doc_id", "text", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines"
+    )
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of exact and near copies, and whether it is the one to keep."""
-    grouped = near_duplicates.group_near_duplicates(_documents(spark, data_dir))
+    grouped = group_near_duplicates(_documents(spark, data_dir))
     return grouped.selectExpr("doc_id", "group_id AS class_id", "group_size AS class_size", "kept")
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word quotes of the benchmark, and of how many items."""
     items = Tables(spark, data_dir).read("benchmark")
-    return decontamination.find_contamination(_documents(spark, data_dir), items).selectExpr(
+    return find_contamination(_documents(spark, data_dir), items).selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
@@ -38,8 +104,14 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, in at most three epochs."""
     docs = _documents(spark, data_dir)
-    planned = mixing.plan_mix(docs, source_weights(docs))
-    return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    return plan_mix(docs, source_weights(docs)).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
+    )
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels that may be learned from; a quarter of the documents is held out."""
+    return Tables(spark, data_dir).read("labels").where(~_held_out(folds=4, fold=2))
 
 
 def source_weights(docs: DataFrame) -> DataFrame:
@@ -50,3 +122,8 @@ def source_weights(docs: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read_spread("documents")
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a checksum of ``doc_id`` puts a document in ``fold``; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -21,6 +21,8 @@ ship_with_tasks(__name__)
 
 # The text that a kernel gets at once, which bounds its memory. A longer document is never cut.
 BATCH_BYTES = 2 * 2**20
+# Models hold a table per language and go to every task, so the number of languages is bounded.
+MAX_LANGUAGES = 256
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
@@ -104,6 +106,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return per_batch.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
+def language_sizes(docs: DataFrame) -> dict[str, int]:
+    """The number of rows of each non-null ``lang``, in sorted order. Raises beyond ``MAX_LANGUAGES``."""
+    counted = docs.where("lang IS NOT NULL").groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(counted) > MAX_LANGUAGES:
+        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
+    return dict(sorted(counted))
+
+
 def _readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
