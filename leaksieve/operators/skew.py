@@ -12,6 +12,7 @@ from leaksieve.session import shuffle_partitions
 MAX_BROADCAST_ROWS = 500_000
 
 _SALTS_PER_PARTITION = 4
+_SIEVE_SLOTS = 2**22
 
 
 def salted_lookup(
@@ -45,3 +46,14 @@ def sized_lookup(
     if lookup.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_lookup(rows, lookup, on, spread_by, how)
+
+
+def sieved(frame: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """All rows of ``frame`` whose integer ``column`` occurs in ``wanted``, and some others, without a shuffle.
+
+    Use it before an exact join, so that most rows without a partner never move. What is broadcast is
+    a set of at most 2^22 hash slots, however large ``wanted`` is.
+    """
+    slot = F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(_SIEVE_SLOTS))
+    taken = wanted.select(slot.alias("_taken")).distinct()
+    return frame.join(F.broadcast(taken), slot == F.col("_taken"), "left_semi")

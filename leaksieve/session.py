@@ -43,12 +43,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 @contextmanager
 def temporarily(spark: SparkSession, setting: str, value: int | str) -> Iterator[None]:
     """Change a setting of the session for the length of a block."""
-    usual = spark.conf.get(setting)
+    usual = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        if usual is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, usual)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -59,13 +62,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in a single process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
     if current and urlparse(shared or "").path in current:
         return current
-    if not shared and not context.master.startswith("local"):
+    if not shared and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="leaksieve-"))
     return context.getCheckpointDir()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_USUAL_GROUP_BYTES = 128 * 2**20
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -29,13 +32,24 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def input_bytes(frame: DataFrame, max_files: int) -> int | None:
-    """The size of the files that ``frame`` reads; None, without fetching their names, if too many."""
-    files = frame._jdf.inputFiles()
-    if len(files) > max_files:
+def row_groups(frame: DataFrame, at_most: int) -> int | None:
+    """The number of Parquet row groups that ``frame`` reads; None, without a long search, beyond ``at_most``.
+
+    A file of another format counts once for each 128 MB.
+    """
+    spark, files = frame.sparkSession, frame._jdf.inputFiles()
+    if len(files) > at_most:
         return None
-    located = (_locate(frame.sparkSession, unquote(file)) for file in files)
-    return sum(system.getFileStatus(location).getLen() for system, location in located)
+    parquet, groups = spark._jvm.org.apache.parquet.hadoop, 0
+    for file in files:
+        system, location = _locate(spark, unquote(file))
+        if file.endswith(".parquet"):
+            source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+            with closing(parquet.ParquetFileReader.open(source)) as reader:
+                groups += reader.getRowGroups().size()
+        else:
+            groups += math.ceil(system.getFileStatus(location).getLen() / _USUAL_GROUP_BYTES)
+    return groups if groups <= at_most else None
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -44,14 +58,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def write_new(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file that must not exist yet."""
+def write_new(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
+    """Write a file that must not exist yet, holding one chunk in memory at a time."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+    with closing(system.create(location, False)) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
 
 
 @contextmanager

@@ -1,16 +1,18 @@
 """Publishing results so that a reader sees a whole run or none of it.
 
-Every write goes to a new numbered folder, ``<output>/<name>/000001-...``, which counts once it
-holds ``_SUCCESS``. The highest finished number is the current content: a rerun replaces it in one
-step and a stopped run leaves it untouched. Nothing is ever deleted here; old versions are left to
-the retention rules of the storage.
+Every write goes to a new numbered folder, ``<output>/<name>/000001-...``, which counts once an empty
+file in ``<name>/_commits/000001/`` bears its name. The highest committed number is the current content:
+a rerun replaces it in one step and a stopped run leaves it untouched. Numbers have no gaps, so the last
+one is found by bisection and no step lists the versions. Nothing is ever deleted here; old versions are
+left to the retention rules of the storage.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from leaksieve.session import scratch_dir, side_by_side
 from leaksieve.sources import filesystem
 
-_FINISHED = "_SUCCESS"
 _VERSION_FOLDER = re.compile(r"(\d+)-([\w.-]+)-[0-9a-f]{8}")
 
 
@@ -45,18 +46,27 @@ class Output:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def versions(self, name: str, wanted: Callable[[Version], bool] | None = None) -> Iterator[Version]:
-        """The finished versions of ``name``, or the ``wanted`` ones among them, newest first."""
-        folder = self.path(name)
-        matches = filter(None, map(_VERSION_FOLDER.fullmatch, filesystem.children(self.spark, folder)))
-        begun = (Version(int(match[1]), match[2], f"{folder}/{match[0]}") for match in matches)
-        for version in sorted(filter(wanted, begun), reverse=True):
-            if filesystem.exists(self.spark, f"{version.path}/{_FINISHED}"):
-                yield version
+    def version(self, name: str, number: int) -> Version | None:
+        """The finished version ``number`` of ``name``, if there is one."""
+        committed = self._marked(name, f"_commits/{number:06d}")
+        if len(committed) > 1:
+            raise RuntimeError(f"{self.path(name)} had two writers at once")
+        return committed[0] if committed else None
+
+    def versions(self, name: str) -> Iterator[Version]:
+        """The finished versions of ``name``, newest first."""
+        return (self.version(name, number) for number in range(self.last_number(name), 0, -1))
 
     def last_number(self, name: str) -> int:
         """The number of the current version of ``name``; 0 if there is none."""
-        return next((version.number for version in self.versions(name)), 0)
+        beyond = 1
+        while self.version(name, beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self.version(name, n)) - 1
+
+    def has_tag(self, name: str, tag: str) -> bool:
+        """True if a write of ``name`` under ``tag`` has finished."""
+        return any(begun == self.version(name, begun.number) for begun in self._marked(name, f"_tags/{tag}"))
 
     def current(self, name: str) -> str:
         """The folder that holds the current content of ``name``."""
@@ -66,14 +76,16 @@ class Output:
         return newest.path
 
     @contextmanager
-    def new_version(self, name: str, tag: str = "run") -> Iterator[str]:
+    def new_version(self, name: str, tag: str | None = None) -> Iterator[str]:
         """A folder to fill, which becomes the current version of ``name`` if the block succeeds."""
-        version = f"{self.last_number(name) + 1:06d}-{tag}-{uuid.uuid4().hex[:8]}"
+        number = f"{self.last_number(name) + 1:06d}"
+        version = f"{number}-{tag or 'run'}-{uuid.uuid4().hex[:8]}"
         if not _VERSION_FOLDER.fullmatch(version):
             raise ValueError(f"{tag!r} may hold only letters, digits, '_', '.' and '-'")
-        folder = f"{self.path(name)}/{version}"
-        yield folder
-        filesystem.touch(self.spark, f"{folder}/{_FINISHED}")
+        yield f"{self.path(name)}/{version}"
+        if tag:
+            filesystem.touch(self.spark, f"{self.path(name)}/_tags/{tag}/{version}")
+        filesystem.touch(self.spark, f"{self.path(name)}/_commits/{number}/{version}")
 
     def write(
         self,
@@ -81,7 +93,7 @@ class Output:
         frame: DataFrame,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
-        tag: str = "run",
+        tag: str | None = None,
     ) -> str:
         """Write ``frame`` as the next version of ``name`` and return its folder."""
         writer = frame.write.format(file_format).option("ignoreNullFields", "false")
@@ -109,5 +121,11 @@ class Output:
     def write_text(self, name: str, text: str) -> str:
         """Write a short text as the next version of ``name`` and return the path of its file."""
         with self.new_version(name) as folder:
-            filesystem.write_new(self.spark, f"{folder}/{name}.txt", text.encode())
+            filesystem.write_new(self.spark, f"{folder}/{name}.txt", [text.encode()])
         return f"{folder}/{name}.txt"
+
+    def _marked(self, name: str, marks: str) -> list[Version]:
+        """The versions of ``name`` after which the files in its subfolder ``marks`` are named."""
+        folder = self.path(name)
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, filesystem.children(self.spark, f"{folder}/{marks}")))
+        return [Version(int(match[1]), match[2], f"{folder}/{match[0]}") for match in matches]

@@ -34,14 +34,14 @@ SCHEMAS = {
     "ad_campaigns": "campaign_id bigint, customer_id bigint, campaign_name string",
     "ad_events": "dt string, campaign_id bigint, status string",
     "show_pages": "fetch_id bigint, feed_id bigint, page_no int, fetched_at timestamp, body string",
+    "feed_replies": "reply_id bigint, feed_id bigint, page_no int, try_no int, http_status int, body string",
     "boards": "board_id bigint, cells array<array<int>>",
     "grid_cells": "grid_id bigint, r int, c int, v int",
 }
 
 FILES_PER_INCREMENT = 1_000
 
-_FEW_FILES = 64
-_ROW_GROUP_BYTES = 128 * 2**20
+_FEW_ROW_GROUPS = 16
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -59,14 +59,13 @@ def read_stream(
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores.
+    """Deal the rows of a few row groups out to all cores.
 
     A Parquet row group is read by one task, so a table with far fewer row groups than cores would
-    leave most of them idle. A larger table is never shuffled for this.
+    leave most of them idle. A table of more than 16 is never shuffled for this, on any cluster.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = filesystem.input_bytes(frame, max_files=min(cores // 2, _FEW_FILES))
-    return frame.repartition(cores) if size and size < cores * _ROW_GROUP_BYTES else frame
+    return frame.repartition(cores) if filesystem.row_groups(frame, min(cores // 2, _FEW_ROW_GROUPS)) else frame
 
 
 @dataclass(frozen=True)

@@ -41,6 +41,8 @@ def odd(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def delivered():
     """Tables of realistic shape, large enough to learn from."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Folder(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
 
 
