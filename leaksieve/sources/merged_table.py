@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from leaksieve.operators.skew import sized_lookup
+from leaksieve.sources import filesystem
 from leaksieve.sources.outputs import Output
 
-# Part of the stored layout: a table must be read with the value it was written with.
+# Part of the stored layout: a table must be read with the values it was written with.
 FAN_IN = 16
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -23,6 +27,8 @@ class MergedTable:
 
     To keep reads short, every 16th load is written combined with the 15 before it, every 256th with
     the 255 before it, and so on. A row is thus rewritten only a handful of times in its life.
+
+    With ``bucket_by``, each load is laid out by a hash of that column, for the sake of ``lookup``.
     """
 
     output: Output
@@ -30,19 +36,23 @@ class MergedTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     file_format: str = "parquet"
+    bucket_by: str | None = None
+    buckets: int = BUCKETS
 
     def merge(self, rows: DataFrame, load_id: int | str | None = None) -> bool:
         """Merge ``rows`` in. Returns False and does nothing if ``load_id`` was merged before.
 
         Leave the id out where merging the same rows again changes nothing.
         """
-        tag = "load" if load_id is None else f"load.{load_id}"
-        if load_id is not None and any(self.output.versions(self.name, lambda old: old.tag == tag)):
+        tag = None if load_id is None else f"load.{load_id}"
+        if tag and self.output.has_tag(self.name, tag):
             return False
         number = self.loads() + 1
         if _loads_in(number) > 1:
             rows = self.combine(self._between(number - _loads_in(number), number - 1).unionByName(rows))
-        self.output.write(self.name, rows, self.file_format, tag=tag)
+        if self.bucket_by:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        self.output.write(self.name, rows, self.file_format, ["bucket"] if self.bucket_by else [], tag)
         return True
 
     def loads(self) -> int:
@@ -57,16 +67,33 @@ class MergedTable:
         """The stored rows before the merge rule, for lookups that superseded rows do not disturb."""
         return self._between(0, self.loads())
 
-    def _between(self, after: int, last: int) -> DataFrame:
-        """The rows of the loads from number ``after + 1`` to ``last``."""
-        spark, numbers = self.output.spark, _covering(after, last)
-        if not numbers:
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of ``read`` whose ``bucket_by`` occurs in ``keys``; other buckets are not opened.
+
+        ``keys`` is read several times: pass something cheap or checkpointed.
+        """
+        wanted = keys.select(self.bucket_by).distinct()
+        touched = {f"bucket={bucket}" for (bucket,) in wanted.select(self._bucket()).distinct().collect()}
+        rows = self._between(0, self.loads(), touched)
+        return self.combine(sized_lookup(rows, wanted, [self.bucket_by], rows.columns))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(self.buckets))
+
+    def _between(self, after: int, last: int, buckets: Collection[str] | None = None) -> DataFrame:
+        """The rows of the loads from number ``after + 1`` to ``last``, in all buckets or the named ones."""
+        spark = self.output.spark
+        versions = [self.output.version(self.name, number) for number in _covering(after, last)]
+        if not all(versions):
+            raise RuntimeError(f"{self.output.path(self.name)} has lost a load")
+        folders = [version.path for version in versions]
+        if self.bucket_by:
+            names = {f"bucket={bucket}" for bucket in range(self.buckets)} if buckets is None else buckets
+            inside = ((folder, name) for folder in folders for name in filesystem.children(spark, folder))
+            folders = [f"{folder}/{name}" for folder, name in inside if name in names]
+        if not folders:
             return spark.createDataFrame([], self.schema).limit(0)
-        versions = list(self.output.versions(self.name, lambda version: version.number in numbers))
-        if len(versions) != len(numbers):
-            raise RuntimeError(f"{self.output.path(self.name)} has lost a load or had two writers")
-        reader = spark.read.schema(self.schema).format(self.file_format)
-        return reader.load([version.path for version in versions])
+        return spark.read.schema(self.schema).format(self.file_format).load(folders)
 
 
 def appending(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,6 +13,14 @@ from leaksieve.sources import filesystem
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
 
+# No key ever expires, so state is kept on disk and only its changes are saved in each increment.
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
+}
+
 
 def upsert_stateful(table: MergedTable, rows: DataFrame, increment: int) -> None:
     """Merge an increment that comes out of a stateful step.
@@ -43,13 +52,17 @@ class StreamJob(ABC):
         """Look for input at an interval such as '1 minute'; without one, stop when it is used up.
 
         The state is split into ``partitions``, by default as many as a shuffle has. Each is saved in
-        every increment, and their number is fixed by the first start.
+        every increment, and their number is fixed by the first start. State lives in RocksDB, unless
+        the session names another store.
         """
         spark, checkpoint = self.output.spark, self.output.path(f"checkpoints/{self.name}")
         if self.output.last_number(self.name) and not filesystem.exists(spark, checkpoint):
             raise RuntimeError(f"{checkpoint} is gone, so there is no telling what the table holds")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with temporarily(spark, PARTITIONS_SETTING, partitions or shuffle_partitions(spark)):
+        with ExitStack() as settings:
+            settings.enter_context(temporarily(spark, PARTITIONS_SETTING, partitions or shuffle_partitions(spark)))
+            for setting, default in _STATE_DEFAULTS.items():
+                settings.enter_context(temporarily(spark, setting, spark.conf.get(setting, default)))
             return self.writer().option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def run(self, every: str | None = None, partitions: int | None = None) -> DataFrame:

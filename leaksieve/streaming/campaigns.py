@@ -7,13 +7,17 @@ campaign to one task.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leaksieve.functions.times import parse_utc
 from leaksieve.operators import campaigns as reports
-from leaksieve.session import side_by_side
+from leaksieve.operators.columns import latest
+from leaksieve.operators.skew import sieved
+from leaksieve.session import checkpointed, side_by_side
 from leaksieve.sources.merged_table import MergedTable, appending
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import SCHEMAS
@@ -39,7 +43,8 @@ class _CustomerReport(StreamJob):
 class FailingCustomers(_CustomerReport):
     """The customers with more than ``threshold`` failures since the stream began.
 
-    Beside the running totals, every increment publishes the report itself as ``live_failing_customers``.
+    An increment adds to the running totals, and upserts only the customers that it touched into the
+    stored report ``live_failing_customers``.
     """
 
     name = "customer_failures"
@@ -48,16 +53,25 @@ class FailingCustomers(_CustomerReport):
         return self._events.where("status = 'failure'").writeStream.foreachBatch(self._store)
 
     def read(self) -> DataFrame:
-        return reports.over_threshold(self._totals.read(), self._customers, self._threshold)
+        return self._report.read().select("customer_id", "customer", "failures")
 
     @property
     def _totals(self) -> MergedTable:
         schema = "customer_id bigint, failures bigint"
-        return MergedTable(self.output, self.name, schema, reports.add_up_failures)
+        return MergedTable(self.output, self.name, schema, reports.add_up_failures, bucket_by="customer_id")
+
+    @property
+    def _report(self) -> MergedTable:
+        # Counts only grow, so of two versions of a row the greater is the newer.
+        newest = partial(latest, keys=["customer_id"], order=["failures"])
+        schema = "customer_id bigint, customer string, failures bigint"
+        return MergedTable(self.output, "live_failing_customers", schema, newest)
 
     def _store(self, events: DataFrame, increment: int) -> None:
-        self._totals.merge(reports.failures_by_customer(events, self._campaigns), increment)
-        self.output.write("live_failing_customers", self.read())
+        counted = checkpointed(reports.failures_by_customer(events, self._campaigns))
+        self._totals.merge(counted, increment)
+        customers = sieved(self._customers, counted, "customer_id")
+        self._report.merge(reports.over_threshold(self._totals.lookup(counted), customers, self._threshold), increment)
 
 
 class FailureWindows(_CustomerReport):

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from leaksieve.operators.columns import latest
 from leaksieve.operators.feed_pages import FETCH_COLUMNS, PAGE_KEY, parse_fetches
 from leaksieve.operators.shows import best_per, by_genre
-from leaksieve.operators.skew import sized_lookup
 from leaksieve.session import checkpointed
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
@@ -27,7 +26,8 @@ class GenreLeaders(StreamJob):
     """A running maximum would be wrong here, because a page that is fetched again can lose a show.
 
     So the leaders of every current page are stored, and each increment ranks again only the feeds
-    that it touched. A genre that has vanished from a feed is overwritten by a row without a name.
+    that it touched, from their buckets alone. A genre that has vanished from a feed is overwritten by a
+    row without a name.
     """
 
     name = "genre_leaders"
@@ -35,8 +35,8 @@ class GenreLeaders(StreamJob):
     def __init__(self, fetches: DataFrame, output: Output) -> None:
         super().__init__(output)
         self._fetches = fetches
-        self._pages = MergedTable(output, "page_leaders", _PAGE, _current_pages)
-        self._leaders = MergedTable(output, self.name, _LEADER, _current_leaders)
+        self._pages = MergedTable(output, "page_leaders", _PAGE, _current_pages, bucket_by="feed_id")
+        self._leaders = MergedTable(output, self.name, _LEADER, _current_leaders, bucket_by="feed_id")
 
     def writer(self) -> DataStreamWriter:
         readable = parse_fetches(self._fetches).where("readable").select(*FETCH_COLUMNS, "shows")
@@ -48,13 +48,8 @@ class GenreLeaders(StreamJob):
     def _store(self, fetches: DataFrame, increment: int) -> None:
         arrived = checkpointed(_leaders_by_fetch(fetches))
         self._pages.merge(arrived, increment)
-        feeds = arrived.select("feed_id").distinct()
-
-        def of_touched_feeds(table: MergedTable, spread_by: str) -> DataFrame:
-            return table.combine(sized_lookup(table.uncombined(), feeds, ["feed_id"], [spread_by]))
-
-        candidates = of_touched_feeds(self._pages, "page_no").selectExpr("feed_id", "inline(leaders)")
-        withdrawn = of_touched_feeds(self._leaders, "genre").where(_IS_STANDING).select("feed_id", "genre")
+        candidates = self._pages.lookup(arrived).selectExpr("feed_id", "inline(leaders)")
+        withdrawn = self._leaders.lookup(arrived).where(_IS_STANDING).select("feed_id", "genre")
         changed = best_per(candidates.unionByName(withdrawn, allowMissingColumns=True), "feed_id", "genre")
         self._leaders.merge(changed.withColumn("increment", F.lit(increment).cast("bigint")), increment)
 

@@ -2,14 +2,18 @@
 
 import json
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from leaksieve.cli import jobs
+from leaksieve.operators.copies import once_per_sample
 from leaksieve.plans import streams
 from leaksieve.sources.merged_table import MergedTable, appending
 from leaksieve.sources.tables import Tables
+from leaksieve.streaming import leaks as leak_streams
 from leaksieve.streaming.leaks import NewSecrets
 from tests import made_up
 from tests.brute_force import campaigns, labels, leaks, shows
@@ -49,14 +53,17 @@ def test_stream_agrees_with_brute_force_across_restarts(spark, odd, land, output
         merge(*args)
         raise OSError("stopped by the test")
 
+    def die_in_the_last_writer(deliveries):
+        total = F.when(F.spark_partition_id() == 3, F.raise_error("stopped by the test")).otherwise(F.col("total"))
+        return once_per_sample(deliveries).withColumn("total", total)
+
     run_on(0)
     with monkeypatch.context() as patch:
         patch.setattr(MergedTable, "merge", merge_and_die)
         if name == "stream_redact_samples":
+            patch.setattr(leak_streams, "once_per_sample", die_in_the_last_writer)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
             run_on(1)
-        else:
-            with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                run_on(1)
     (brute_force,) = (getattr(m, name) for m in (leaks, labels, campaigns, shows) if hasattr(m, name))
     expected = list(brute_force(odd))
     assert expected
@@ -71,7 +78,17 @@ def test_stream_agrees_with_brute_force_across_restarts(spark, odd, land, output
         undated = [(event.dt,) for event in campaigns.events(odd) if not event.at]
         assert_same_rows(stored("undated_events", "dt string"), undated)
     if name == "stream_failing_customers":
-        assert_same_rows(spark.read.parquet(output.current("live_failing_customers")), expected)
+        report = stored("live_failing_customers", "customer_id bigint, customer string, failures bigint")
+        assert_same_rows(report.groupBy("customer_id", "customer").max("failures"), expected)
+
+
+def test_an_increment_stores_only_the_customers_that_it_touched(spark, land, output):
+    land(ad_customers=[(1, "A", "A"), (2, "B", "B")], ad_campaigns=[(1, 1, None), (2, 2, None)])
+    for failed_campaigns in ([1], [1, 2] * 4, [2]):
+        data = land(ad_events=[(None, campaign, "failure") for campaign in failed_campaigns])
+        report = streams.stream_failing_customers(spark, data, output.folder)
+    assert sorted(report.collect()) == [(1, "A A", 5), (2, "B B", 5)]
+    assert spark.read.parquet(output.current("live_failing_customers")).collect() == [(2, "B B", 5)]
 
 
 def test_a_table_without_its_checkpoint_is_not_continued(spark, land, output):
@@ -120,3 +137,4 @@ def test_state_and_sinks_hold_no_raw_value(spark, land, output, name):
     )
     assert jobs()[name](spark, data, output.folder).count() == 1
     assert secret not in stored_text(output.folder)
+    assert any(Path(output.folder).rglob("*.changelog")), "the state should be in RocksDB"
