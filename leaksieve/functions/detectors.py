@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leaksieve.functions.binding import let
-from leaksieve.functions.text import ascii_digits
+from leaksieve.functions.text import ascii_digits, supplementary_digits
 
 # What each kind of sensitive value looks like.
 _KEY_HEADER = r"-----BEGIN[ A-Z0-9]*PRIVATE KEY-----"
@@ -60,13 +60,14 @@ _NUMBER_RUN = r"\d[\d .\-]{6,}+"
 _DIGIT_IN_LONG_CODE = r"\d(?:(?=[A-Za-z0-9]{11})|(?<=[A-Za-z0-9]{13}))"
 NO_CLUES = "||"
 
-# Java's own word class also counts combining marks and joiners. The Deseret letter adds nothing to
-# the class: a character beyond U+FFFF in a look-behind makes Java step back by whole code points.
+# Java's own word class also counts combining marks and joiners. The digits beyond U+FFFF serve twice:
+# such a character in a look-behind also makes Java step back by whole code points.
 # The four ASCII separator controls end a value as a space does. Ranges are spelt out because Java
 # then tests a class with one table lookup.
 _FOR_JAVA = {
     r"\b": r"(?:(?<!\w)(?=\w)|(?!\w)(?<=\w))",
-    r"\w": "[\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}]",
+    r"\w": rf"[\p{{L}}\p{{N}}_{supplementary_digits()}]",
+    r"\d": rf"[\d{supplementary_digits()}]",
     r"\s": r"[\s\x1c-\x1f]",
     "A-Z": string.ascii_uppercase,
     "a-z": string.ascii_lowercase,

@@ -18,6 +18,9 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(
     map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
+# Samples are also trimmed of the four ASCII separator controls.
+SAMPLE_PADDING = WHITE_SPACE + "\x1c\x1d\x1e\x1f"
+
 # Invisible characters that can be spliced into a value to hide it from a pattern.
 ZERO_WIDTH = "".join(map(chr, (0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)))
 
@@ -25,14 +28,14 @@ ZERO_WIDTH = "".join(map(chr, (0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF)))
 _END_OF_DIGITS = 0x20000
 
 
-def trim_white_space(text: Column) -> Column:
-    """``text`` without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def trim_white_space(text: Column, padding: str = WHITE_SPACE) -> Column:
+    """``text`` without the characters of ``padding`` at its ends."""
+    return F.btrim(text, F.lit(padding))
 
 
-def is_filled(text: Column) -> Column:
-    """True if ``text`` holds anything but white space; its first character mostly settles that."""
-    return F.ascii(text).between(ord("!"), ord("~")) | (trim_white_space(text) != "")
+def is_filled(text: Column, padding: str = WHITE_SPACE) -> Column:
+    """True if ``text`` holds anything but ``padding``; its first character mostly settles that."""
+    return F.ascii(text).between(ord("!"), ord("~")) | (trim_white_space(text, padding) != "")
 
 
 def is_ascii(text: Column) -> Column:
@@ -63,7 +66,7 @@ def fold_case(text: Column) -> Column:
     folded = F.java_method(
         F.lit("com.ibm.icu.lang.UCharacter"), F.lit("foldCase"), text, F.lit(True)
     )
-    return F.when(text.isNotNull(), folded)
+    return F.when(is_ascii(text), F.lower(text)).when(text.isNotNull(), folded)
 
 
 def ascii_digits(text: Column) -> Column:
@@ -72,6 +75,14 @@ def ascii_digits(text: Column) -> Column:
     return F.when(is_ascii(digits), digits).otherwise(F.translate(digits, *_foreign_digits()))
 
 
+def supplementary_digits() -> str:
+    """A regex class of the decimal digits beyond U+FFFF, some of which are newer than Java's tables."""
+    zeros = (digit for digit, value in zip(*_foreign_digits()) if value == "0" and ord(digit) > 0xFFFF)
+    ranges = "".join(f"{zero}-{chr(ord(zero) + 9)}" for zero in zeros)
+    # The first range turns down all ordinary characters with one test.
+    return rf"[\x{{10000}}-\x{{{_END_OF_DIGITS:X}}}&&[{ranges}]]"
+
+
 def shorten(text: Column, width: int) -> Column:
     """``text`` if it has at most ``width`` code points, else its start and '...' in that width."""
     return F.when(F.length(text) <= width, text).otherwise(

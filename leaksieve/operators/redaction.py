@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leaksieve.functions import masking
 from leaksieve.functions.detectors import LABELS, STEPS, Detector
-from leaksieve.functions.text import ZERO_WIDTH, is_filled, normalise, sha256, trim_white_space
+from leaksieve.functions.text import SAMPLE_PADDING, ZERO_WIDTH, is_filled, normalise, sha256, trim_white_space
 from leaksieve.operators.columns import evaluate_once, quoted
 
 DEFAULT_SALT = "audit:"
@@ -30,7 +30,7 @@ _FIRST_STEP_MARK = 0xE000
 def usable_samples(samples: DataFrame) -> DataFrame:
     """The samples whose ``text`` is not blank, with the text trimmed."""
     text = F.col("text")
-    return samples.where(is_filled(text)).withColumn("text", trim_white_space(text))
+    return samples.where(is_filled(text, SAMPLE_PADDING)).withColumn("text", trim_white_space(text, SAMPLE_PADDING))
 
 
 def redact(frame: DataFrame, column: str = "text", *, normalised: bool = True) -> DataFrame:
@@ -38,6 +38,9 @@ def redact(frame: DataFrame, column: str = "text", *, normalised: bool = True) -
 
     ``redacted`` is the masked text, ``found`` maps each label to its number of replacements, with
     sorted keys and no zeros, and ``total`` is their sum. Null text gives null, an empty map and 0.
+
+    Filter ``frame`` before this call. Spark takes the normalisation for non-deterministic, so it does not
+    push a later filter down to the scan.
     """
     others = _others(frame, column)
     masked = _prepared(frame, column, normalised).select(*others, _chain())

@@ -16,7 +16,7 @@ def by_genre(shows: DataFrame) -> DataFrame:
 
     An empty piece stays, and a repeated one counts once.
     """
-    pieces = F.array_distinct(F.transform(F.split("genre", ","), trim_white_space))
+    pieces = F.array_distinct(F.transform(F.split("genre", ","), lambda piece: trim_white_space(piece)))
     return shows.withColumn("genre", fold_case(F.col("genre"))).withColumn("genre", F.explode(pieces))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from leaksieve.operators import credentials, detector_audits, redaction
+from leaksieve.operators.copies import once_per_sample
 from leaksieve.operators.redaction import with_redactions
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import Tables
@@ -24,7 +25,7 @@ def redact_samples(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     as JSON, and their total. Placeholders that were in the text already are not counted.
     """
     masked = redaction.mask_samples(Tables(spark, data_dir).samples())
-    distinct = with_redactions(masked).select("sample_id", *_MASKED).distinct()
+    distinct = once_per_sample(with_redactions(masked).select("sample_id", *_MASKED))
     return _publish_masked(distinct, Output(spark, out_dir), "redacted_samples")
 
 

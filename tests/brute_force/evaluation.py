@@ -6,7 +6,7 @@ from fractions import Fraction
 from functools import cache
 from itertools import accumulate, combinations
 
-from tests.brute_force.folder import SPACE, extended, grouped, mean
+from tests.brute_force.folder import extended, grouped, mean
 from tests.brute_force.labels import commonest_level, judged
 from tests.brute_force.leaks import digest, findings
 from tests.brute_force.masking import mask
@@ -86,9 +86,9 @@ def eval_coverage_gaps(data):
 
 
 def golden_label_conflicts(data):
-    filled = (g for g in data.rows("golden_set") if (g.text or "").strip(SPACE))
+    filled = (g for g in data.rows("golden_set") if (g.text or "").strip())
     lines = (g for g in filled if g.sensitivity in data.levels)
-    for text, own in grouped(lines, lambda g: mask(g.text.strip(SPACE)).redacted).items():
+    for text, own in grouped(lines, lambda g: mask(g.text.strip()).redacted).items():
         levels = [g.sensitivity for g in own]
         if len(set(levels)) > 1:
             usual = commonest_level(data, levels)

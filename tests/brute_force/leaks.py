@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pyarrow as pa
 
-from tests.brute_force.folder import SPACE, count_distinct, extended, flood, grouped
+from tests.brute_force.folder import count_distinct, extended, flood, grouped
 from tests.brute_force.masking import INVISIBLE, STEPS, luhn, mask, matches, normalised
 
 CREDENTIALS = {"PRIVATE_KEY", "SECRET", "JWT", "TOKEN"}
@@ -23,7 +23,7 @@ def digest(text):
 @cache
 def samples(data):
     trimmed = [
-        extended(row, text=(row.text or "").strip(SPACE))
+        extended(row, text=(row.text or "").strip())
         for row in data.distinct("text_samples", "sample_id")
     ]
     return [extended(row, **vars(mask(row.text))) for row in trimmed if row.text]
