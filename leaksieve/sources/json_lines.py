@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaksieve.functions import strict_json
 from leaksieve.operators.columns import evaluate_once
-from leaksieve.session import shuffle_partitions
-from leaksieve.sources.lines import number_lines, samples_from_lines, text_files
+from leaksieve.operators.ordering import sorted_slices
+from leaksieve.session import checkpointed
+from leaksieve.sources.lines import read_lines, samples_from_lines
 from leaksieve.sources.outputs import Output
 
 UNNAMED_MODEL = "recorded"
@@ -26,6 +27,7 @@ RESULT_FIELDS = {
     "error": "string",
 }
 
+_INDEX = "batch_id bigint, part int, first_line bigint, first_pos bigint, lines bigint"
 _GOLDEN_LINE = "id string, golden_id string, text string, sensitivity string, category string"
 _RECORDED_LINE = "id string, golden_id string, model string, response string"
 
@@ -48,28 +50,44 @@ def read_recorded_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_result_lines(results: DataFrame, output: Output, name: str) -> str:
-    """Publish labelled results in one folder per batch, in input order, and return their parent.
+    """Publish labelled results by batch and in input order, and return their folder.
 
-    A large batch is cut into consecutive part files that are written in parallel. The number of
-    tasks is fixed because the cost lies in creating files, which merging by size would not see.
+    The files in its ``lines`` are cut by size, so one may hold many batches and a batch may span many.
+    Its table ``index`` has a row per batch and ``part`` file: the line at which the batch begins there,
+    that line's position in the batch, both from 1, and the number of ``lines``.
     """
-    order = ("batch_id", "line_no", "sample_id")
+    order = ["batch_id", "line_no", "sample_id"]
     line = F.to_json(F.struct(*RESULT_FIELDS), {"ignoreNullFields": "false"})
-    lines = (
-        results.withColumnRenamed("found", "redactions")
-        .repartitionByRange(shuffle_partitions(output.spark), *order)
-        .sortWithinPartitions(*order)
-        .select("batch_id", line.alias("value"))
+    lines = results.withColumnRenamed("found", "redactions").select(*order, line.alias("value"))
+    # A sort reads its input twice; the checkpoint keeps it from labelling twice.
+    placed = sorted_slices(checkpointed(lines), order)
+    so_far = F.sum("lines").over(Window.partitionBy("batch_id").orderBy("part"))
+    index = (
+        placed.groupBy("batch_id", F.col("_slice").alias("part"))
+        .agg(F.expr("min(_row) + 1 AS first_line"), F.expr("count(*) AS lines"))
+        .withColumn("first_pos", so_far - F.col("lines") + 1)
     )
-    return output.write(name, lines, "text", partition_by=["batch_id"])
+    with output.new_version(name) as folder:
+        placed.select("value").write.option("maxRecordsPerFile", 0).text(f"{folder}/lines")
+        index.write.parquet(f"{folder}/index")
+    return folder
 
 
 def read_result_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``batch_id, pos, json_line`` and the typed fields of what ``write_result_lines`` wrote."""
-    files = text_files(spark, folder, "batch_id bigint")
+    lines = read_lines(spark, f"{folder}/lines", keep_mark=False).selectExpr(
+        "int(regexp_extract(file, 'part-([0-9]+)[^/]*$')) AS part", "pos AS line", "text"
+    )
+    places = (
+        spark.read.schema(_INDEX)
+        .parquet(f"{folder}/index")
+        .repartition("part")
+        .selectExpr("*", "explode(sequence(0, lines - 1)) AS step")
+        .selectExpr("batch_id", "part", "first_line + step AS line", "first_pos + step AS pos")
+    )
     schema = ", ".join(f"{name} {kind}" for name, kind in RESULT_FIELDS.items())
     return (
-        number_lines(files, "batch_id")
+        lines.join(places.hint("merge"), ["part", "line"])
         .withColumn("result", F.from_json("text", schema, {"mode": "FAILFAST"}))
         .selectExpr("batch_id", "pos", "text AS json_line", "result.*")
         .withColumn("redactions", F.to_json("redactions"))
@@ -84,7 +102,6 @@ def _read_objects(spark: SparkSession, path: str, schema: str) -> DataFrame:
     text = F.col("text")
     complaint = F.format_string("record %d of %s is not a JSON object", "line_no", "file")
     record = F.when(text.startswith("{") & strict_json.is_json(text), F.from_json(text, schema))
-    checked = evaluate_once(
-        samples_from_lines(spark, path), ["sample_id"], record=record.otherwise(F.raise_error(complaint))
-    )
+    lines = samples_from_lines(spark, path, keep_mark=False)
+    checked = evaluate_once(lines, ["sample_id"], record=record.otherwise(F.raise_error(complaint)))
     return checked.selectExpr("sample_id AS line_no", "record.*")

@@ -14,27 +14,54 @@ from leaksieve.session import temporarily
 # A sample from a file is numbered by the file above this many bits and by its line below.
 _LINE_BITS = 36
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def read_lines(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, folder_columns: str | None = None, unit: str = "file", keep_mark: bool = True
+) -> DataFrame:
     """``file, pos, text`` for every line under ``path`` that is not blank, trimmed.
 
-    Lines end at LF, CR or CRLF, and a byte order mark at the start of a file is not text. ``pos``
-    numbers the remaining lines of a file from 1. ``folder_columns``, such as 'day date', declares
-    columns that are spelt in folder names as ``day=2025-03-03``.
-    """
-    return number_lines(text_files(spark, path, folder_columns), "file")
+    Lines end at LF, CR or CRLF. ``folder_columns``, such as 'day date', declares columns that are spelt
+    in folder names as ``day=2025-03-03``. ``pos`` numbers the remaining lines of each ``unit`` from 1:
+    of a file, or of a folder column, whose part files then count in the order of their numbers.
 
+    U+FEFF is text, also at the start of a file. Without ``keep_mark`` it is there taken for a byte order
+    mark and dropped, which saves a read.
 
-def text_files(spark: SparkSession, path: str, folder_columns: str | None = None) -> DataFrame:
-    """``spark.read.text``, with folders listed by a few tasks per core instead of one task each."""
-    with temporarily(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
-        files = spark.read.text(path)
-    for field in StructType.fromDDL(folder_columns) if folder_columns else ():
-        value = F.col(field.name) if field.name in files.columns else F.lit(None)
-        files = files.withColumn(field.name, value.cast(field.dataType))
-    return files
+    Lines are numbered within the block that one task reads and then shifted by the sizes of the blocks
+    before, so a huge file is never sorted in one place.
+    """
+    block = [*dict.fromkeys([unit, "file"]), "_block"]
+    lines = _text_files(spark, path, folder_columns).selectExpr(
+        "*",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _order",
+    )
+    filled = is_filled(F.col("value"))
+    sizes = lines.groupBy(*block).agg(F.count_if(filled).alias("_size"), F.min_by(filled, "_order").alias("_opens"))
+    if keep_mark:
+        sizes = sizes.join(_marked_files(spark, path), ["file", "_block"], "left")
+    else:
+        sizes = sizes.withColumn("_marked", F.lit(False))
+    so_far = Window.partitionBy(unit).orderBy(F.length("file"), "file", "_block")
+    blocks = sizes.withColumn("_size", F.expr("if(_marked AND NOT _opens, _size + 1, _size)")).withColumn(
+        "_before", F.sum("_size").over(so_far) - F.col("_size")
+    )
+    in_block = Window.partitionBy(*block).orderBy("_order")
+    lost_mark = F.when(F.col("_marked") & (F.row_number().over(in_block) == 1), _BYTE_ORDER_MARK)
+    # The files are read twice. Should the two reads ever differ, fail rather than lose lines.
+    pos = "if(_place <= _size, _before + _place, raise_error('files changed while being read')) AS pos"
+    return (
+        lines.join(blocks, block, "left")
+        .withColumn("value", F.concat_ws("", lost_mark, "value"))
+        .withColumn("_place", F.count_if(filled).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(filled)
+        .withColumn("text", trim_white_space(F.col("value")))
+        .selectExpr("* EXCEPT (value, _block, _order, _size, _opens, _marked, _before, _place)", pos)
+    )
 
 
 def line_inventory(lines: DataFrame) -> DataFrame:
@@ -43,39 +70,23 @@ def line_inventory(lines: DataFrame) -> DataFrame:
     return lines.withColumns(described).drop("text")
 
 
-def number_lines(files: DataFrame, unit: str) -> DataFrame:
-    """Number the filled lines of ``text_files`` within each ``unit``.
+def samples_from_lines(
+    spark: SparkSession, path: str, batch_folders: bool = False, keep_mark: bool = True
+) -> DataFrame:
+    """The lines under ``path`` as samples to label.
 
-    ``unit`` is 'file' or a partition column, whose part files then count in the order of their
-    numbers. Lines are numbered within the block that one task reads and then shifted by the sizes of
-    the blocks before, so a huge file is never sorted in one place.
+    Each file is a batch, numbered in the order of the names. With ``batch_folders``, each folder named
+    like ``batch_id=7`` is one.
     """
-    block = [*dict.fromkeys([unit, "file"]), "_block"]
-    lines = files.where(is_filled(F.col("value"))).select(
-        *(name for name in files.columns if name != "value"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_order"),
-        trim_white_space(F.col("value")).alias("text"),
-    )
-    so_far = Window.partitionBy(unit).orderBy(F.length("file"), "file", "_block")
-    sizes = lines.groupBy(*block).agg(F.count("*").alias("_size"))
-    blocks = sizes.withColumn("_before", F.sum("_size").over(so_far) - F.col("_size"))
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("_order"))
-    # The files are read twice. Should the two reads ever differ, fail rather than lose lines.
-    pos = "if(_place <= _size, _before + _place, raise_error('files changed while being read')) AS pos"
-    numbered = lines.join(blocks, block, "left").withColumn("_place", place)
-    return numbered.selectExpr("* EXCEPT (_block, _order, _size, _before, _place)", pos)
-
-
-def samples_from_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines under ``path`` as samples to label: each file is a batch, in the order of the names."""
-    lines = read_lines(spark, path)
-    files = lines.select("file").distinct()
-    batches = number_rows(files, ["file"]).withColumnRenamed("pos", "batch_id")
-    return sized_lookup(lines.select("file", "pos", "text"), batches, ["file"], ["pos"]).selectExpr(
-        f"shiftleft(batch_id - 1, {_LINE_BITS}) + pos AS sample_id",
-        "batch_id",
+    unit = "batch_id" if batch_folders else "file"
+    folder_columns = "batch_id bigint" if batch_folders else None
+    lines = read_lines(spark, path, folder_columns, unit, keep_mark)
+    lines = lines.select(*dict.fromkeys([unit, "file"]), "pos", "text")
+    units = _text_files(spark, path, folder_columns).withColumn("file", F.col("_metadata.file_path")).select(unit)
+    ranks = number_rows(units.distinct(), [unit]).withColumnRenamed("pos", "rank")
+    return sized_lookup(lines, ranks, [unit], ["pos"]).selectExpr(
+        f"shiftleft(rank - 1, {_LINE_BITS}) + pos AS sample_id",
+        "batch_id" if batch_folders else "rank AS batch_id",
         "pos AS line_no",
         "file",
         "text",
@@ -86,3 +97,25 @@ def samples_from_texts(spark: SparkSession, texts: list[str]) -> DataFrame:
     """A few texts at hand as one batch of samples to label."""
     rows = [(number, 1, number, text) for number, text in enumerate(texts, start=1)]
     return spark.createDataFrame(rows, "sample_id bigint, batch_id bigint, line_no bigint, text string")
+
+
+def _text_files(
+    spark: SparkSession, path: str, folder_columns: str | None = None, separator: str | None = None
+) -> DataFrame:
+    """``spark.read.text``, with folders listed by a few tasks per core instead of one task each."""
+    with temporarily(spark, _LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism):
+        files = spark.read.text(path, lineSep=separator)
+    for field in StructType.fromDDL(folder_columns) if folder_columns else ():
+        value = F.col(field.name) if field.name in files.columns else F.lit(None)
+        files = files.withColumn(field.name, value.cast(field.dataType))
+    return files
+
+
+def _marked_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that begin with U+FEFF. Spark drops it unasked, so their lines lack three of their bytes."""
+    records = _text_files(spark, path, separator="\n").selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_size AS size", "octet_length(value) + 1L AS bytes"
+    )
+    # The last line may lack its line feed.
+    short = records.groupBy("file", "size").agg(F.sum("bytes").alias("bytes")).where("size - bytes IN (2, 3)")
+    return short.selectExpr("file", "0L AS _block", "true AS _marked")

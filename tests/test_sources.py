@@ -3,14 +3,16 @@
 import json
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leaksieve.session import checkpoint_root, scratch_dir
-from leaksieve.sources import json_lines, lines, merged_table
+from leaksieve.sources import filesystem, json_lines, lines, merged_table
 from leaksieve.sources.page_files import read_page_files
-from leaksieve.sources.tables import Tables
+from leaksieve.sources.tables import Tables, spread
 from tests import made_up
 from tests.brute_force.leaks import digest
 from tests.made_up import LINE_SEPARATOR, WIDE_SPACE, ZERO_WIDTH
@@ -27,6 +29,16 @@ def test_lines_end_at_line_feed_or_carriage_return_only(spark, tmp_path):
     assert sorted(inventory.select("day", "pos", "n_chars", "digest").collect()) == expected
 
 
+def test_a_zero_width_no_break_space_is_text_even_at_the_start_of_a_file(spark, tmp_path):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    contents = [f"{mark} a\r\nb\r\n", f"{mark}\nc", "d\r\n\r\n\r\n", f"\n{mark}e"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.txt").write_bytes(content.encode())
+    read = lines.read_lines(spark, str(tmp_path)).orderBy("file", "pos").select("pos", "text").collect()
+    assert read == [(1, f"{mark} a"), (2, "b"), (1, mark), (2, "c"), (1, "d"), (1, f"{mark}e")]
+    assert lines.read_lines(spark, str(tmp_path / "1.txt"), keep_mark=False).first().text == "c"
+
+
 def test_a_file_read_by_many_tasks_keeps_its_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
@@ -72,6 +84,37 @@ def test_a_small_table_is_spread_even_from_an_awkward_path(spark, tmp_path):
     assert Tables(spark, str(folder)).samples().rdd.getNumPartitions() == 4
 
 
+def test_a_table_with_enough_row_groups_is_not_spread(spark, tmp_path):
+    pq.write_table(pa.table({"n": range(8)}), tmp_path / "t.parquet", row_group_size=2)
+    table = spark.read.parquet(str(tmp_path / "t.parquet"))
+    assert spread(table) is table
+
+
+def test_a_merge_lists_no_old_versions(spark, output, monkeypatch):
+    for number in range(1, 41):
+        with output.new_version("rows", f"load.{number}"):
+            assert output.last_number("rows") == number - 1
+    listed, children = [], filesystem.children
+
+    def note_and_list(*place):
+        listed.extend(names := children(*place))
+        return names
+
+    monkeypatch.setattr(filesystem, "children", note_and_list)
+    table = merged_table.MergedTable(output, "rows", "id bigint", merged_table.appending)
+    assert not table.merge(spark.range(1), 7) and table.merge(spark.range(1), 41)
+    assert len(listed) < 20
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, output):
+    table = merged_table.MergedTable(output, "rows", "id bigint", merged_table.appending, bucket_by="id")
+    for load in (spark.range(200), spark.range(0), spark.range(5, 200)):
+        table.merge(load)
+    found = table.lookup(spark.range(7, 8))
+    assert found.collect() == [(7,), (7,)]
+    assert len(found.inputFiles()) * merged_table.BUCKETS == len(table.read().inputFiles())
+
+
 def test_a_failed_write_is_never_current(spark, output):
     with pytest.raises(FileNotFoundError):
         output.current("numbers")
