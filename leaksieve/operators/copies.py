@@ -1,4 +1,4 @@
-"""Dropping samples that were delivered more than once."""
+"""Picking samples, each once, from deliveries that may repeat them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from leaksieve.session import ship_with_tasks
+from leaksieve.operators.skew import sized_lookup
+from leaksieve.session import ship_with_tasks, written
 
 ship_with_tasks(__name__)
 
@@ -24,6 +25,17 @@ def once_per_sample(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["sample_id"])
 
 
+def of_samples(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``sample_id`` is among the distinct ones in ``chosen``, which should be stored."""
+    return sized_lookup(rows, chosen.select("sample_id"), ["sample_id"], ["sample_id"])
+
+
+def with_text(chosen: DataFrame, samples: DataFrame) -> DataFrame:
+    """Add the ``text`` of the ``chosen`` samples. The texts of all others are dropped at the join."""
+    chosen = written(chosen)
+    return chosen.join(once_per_sample(of_samples(samples.select("sample_id", "text"), chosen)), "sample_id")
+
+
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         _, first_places = np.unique(batch["sample_id"].to_numpy(), return_index=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leaksieve.functions.detectors import MILD_LABELS, SEVERE_LABELS
 from leaksieve.functions.text import normalise, sha256
 from leaksieve.operators.answers import verdict_on_terms
+from leaksieve.operators.copies import with_text
 from leaksieve.operators.labelling import accepted, decide, labelled, pair_with_answers
 from leaksieve.operators.ordering import top_per_group
 from leaksieve.operators.prompts import CLOSING_TAG, OPENING_TAG
@@ -18,12 +19,12 @@ _DELIMITER = f"(?i){OPENING_TAG}|{CLOSING_TAG}"
 _OVERRIDE = r"(?i)ignore\p{IsWhite_Space}+previous\p{IsWhite_Space}+instructions"
 
 
-def under_labelled(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Unflagged results on the two lowest levels whose ``text`` holds a credential or identity number."""
+def under_labelled(results: DataFrame, samples: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Unflagged results on the two lowest levels whose ``samples`` hold a credential or identity number."""
     harmless = results.where(~F.col("needs_review") & F.col("sensitivity").isin(taxonomy.level_names[:2]))
     severe = F.array_except(F.map_keys("found"), F.lit(list(MILD_LABELS)))
     return (
-        redact(harmless)
+        redact(with_text(harmless.select("sample_id", "model", "sensitivity", "confidence"), samples))
         .select(
             "sample_id",
             "model",

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaksieve.session import checkpointed
+from leaksieve.session import checkpointed, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 Order = Sequence[Column | str]
 
@@ -42,8 +46,8 @@ def number_rows(frame: DataFrame, order: Order) -> DataFrame:
 def number_within(frame: DataFrame, group: str, order: Order) -> DataFrame:
     """Add ``pos``, numbering the rows of each ``group`` from 1. The result is laid out in that order.
 
-    Rows are numbered within sorted slices. A large group spans many of them, but only the first
-    group of a slice can have begun earlier, so one count per slice corrects all numbers.
+    Rows are numbered where they lie in their sorted slices. A large group spans many of them, but only
+    the first group of a slice can have begun earlier, so one count per slice corrects all numbers.
     """
     sliced = sorted_slices(frame, [group, *order])
     ends = sliced.groupBy("_slice").agg(
@@ -53,13 +57,21 @@ def number_within(frame: DataFrame, group: str, order: Order) -> DataFrame:
     for index, first_group, (last_group, minus_its_start), size in sorted(ends.collect()):
         rows_before[index] = seen[first_group]
         seen[last_group] += size + minus_its_start
-    place = F.row_number().over(Window.partitionBy("_slice", group).orderBy("_row"))
+    # A window would shuffle the slices again. Marking the function keeps later filters from passing it.
+    place = F.arrow_udf(_places_in_runs, "bigint").asNondeterministic()(group)
     pos = f"_place + if(_place = _row + 1, {_per_slice(rows_before)}, 0L) AS pos"
-    return (
-        sliced.repartitionById(max(rows_before, default=0) + 1, "_slice")
-        .withColumn("_place", place)
-        .selectExpr("* EXCEPT (_slice, _row, _place)", pos)
-    )
+    return sliced.withColumn("_place", place).selectExpr("* EXCEPT (_slice, _row, _place)", pos)
+
+
+def _places_in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Number the values of one partition from 1 within each run of equal ones."""
+    last_value, last_place = None, 0
+    for values in filter(len, batches):
+        codes, rows = values.dictionary_encode("encode").indices.to_numpy(), np.arange(len(values))
+        run_starts = np.maximum.accumulate(rows * (np.diff(codes, prepend=0) != 0))
+        places = rows - run_starts + 1 + (run_starts == 0) * (values[0].as_py() == last_value) * last_place
+        last_value, last_place = values[-1].as_py(), places[-1]
+        yield pa.array(places)
 
 
 def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, keep: int) -> DataFrame:

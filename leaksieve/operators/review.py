@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaksieve.functions.times import HOUR, micros_between, utc_day
-from leaksieve.operators.columns import latest
+from leaksieve.operators.copies import with_text
 from leaksieve.operators.labelling import labelled
 from leaksieve.operators.ordering import number_rows
 from leaksieve.operators.redaction import redact
-from leaksieve.operators.skew import salted_lookup
 from leaksieve.session import checkpointed
 from leaksieve.taxonomy import Taxonomy
 
@@ -29,9 +28,9 @@ def route(results: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return results.select("sample_id", destination.alias("route"), "sensitivity", "redacted")
 
 
-def review_queue(results: DataFrame) -> DataFrame:
-    """The flagged results, with their ``text`` masked, numbered by risk and then by age."""
-    items = redact(results.where("needs_review")).selectExpr(
+def review_queue(results: DataFrame, samples: DataFrame) -> DataFrame:
+    """The flagged results, with the masked text of their ``samples``, numbered by risk and then by age."""
+    items = redact(with_text(results.where("needs_review"), samples)).selectExpr(
         "sample_id",
         "if(outcome = 'closed', 'fail_closed', 'low_confidence') AS reason",
         "sensitivity",
@@ -59,16 +58,11 @@ def final_decisions(decisions: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     return in_taxonomy(decisions, taxonomy).groupBy("sample_id").agg(last)
 
 
-def check_decisions(decisions: DataFrame, known: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Add the ``problem`` that makes a decision unusable, or null. ``known`` has unique sample ids."""
-    problem = (
-        F.when(F.isnull("is_known"), "unknown_sample")
-        .when(~taxonomy.is_level(F.col("sensitivity")), "bad_sensitivity")
-        .when(~taxonomy.is_category(F.col("category")), "bad_category")
-    )
-    marked = known.selectExpr("sample_id", "true AS is_known")
-    matched = salted_lookup(decisions.distinct(), marked, ["sample_id"], ["decision_id"], "left")
-    return matched.withColumn("problem", problem).drop("is_known")
+def check_decisions(decisions: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Each decision once, with the ``problem`` that makes its terms unusable, or null."""
+    known_level, known_category = taxonomy.is_level(F.col("sensitivity")), taxonomy.is_category(F.col("category"))
+    problem = F.when(~known_level, "bad_sensitivity").when(~known_category, "bad_category")
+    return decisions.distinct().withColumn("problem", problem)
 
 
 def model_verdicts(results: DataFrame) -> DataFrame:
@@ -82,6 +76,7 @@ def model_verdicts(results: DataFrame) -> DataFrame:
         "bigint(NULL) AS decision_id",
         "if(outcome = 'failed', 0, 1) AS authority",
         "current_timestamp() AS decided_at",
+        "true AS has_result",
     )
 
 
@@ -96,12 +91,18 @@ def human_verdicts(usable_decisions: DataFrame) -> DataFrame:
         "decision_id",
         "2 AS authority",
         "decided_at",
+        "false AS has_result",
     )
 
 
 def standing_verdicts(verdicts: DataFrame) -> DataFrame:
     """Per sample the verdict that stands: a person's over the model's, then the latest."""
-    return latest(verdicts, ["sample_id"], ["authority", "decided_at", "decision_id"])
+    order = ["authority", "decided_at", "decision_id"]
+    rest = [name for name in verdicts.columns if name not in ("sample_id", "has_result", *order)]
+    merged = verdicts.groupBy("sample_id").agg(
+        F.max(F.struct(*order, *rest)).alias("standing"), F.bool_or("has_result").alias("has_result")
+    )
+    return merged.select("sample_id", "standing.*", "has_result")
 
 
 def review_backlog(results: DataFrame, decisions: DataFrame, taxonomy: Taxonomy) -> DataFrame:
@@ -154,10 +155,10 @@ def human_agreement(results: DataFrame, decisions: DataFrame, taxonomy: Taxonomy
     )
 
 
-def golden_candidates(results: DataFrame, decisions: DataFrame, taxonomy: Taxonomy) -> DataFrame:
-    """Flagged samples that a person has decided, their ``text`` masked, as lines for the golden set."""
+def golden_candidates(results: DataFrame, samples: DataFrame, decisions: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Flagged ``samples`` that a person has decided, their text masked, as lines for the golden set."""
     decided = results.where("needs_review").join(final_decisions(decisions, taxonomy), "sample_id")
-    return redact(decided).selectExpr(
+    return redact(with_text(decided.select("sample_id", "decision"), samples)).selectExpr(
         "'review' AS origin",
         "sample_id AS source_id",
         "concat('review-', string(sample_id)) AS golden_id",

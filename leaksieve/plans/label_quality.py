@@ -22,7 +22,7 @@ def under_labelled_leaks(
     numbers and unverified numbers.
     """
     inputs = LabellingInputs(spark, data_dir, threshold)
-    return label_audits.under_labelled(inputs.raw_results(), inputs.taxonomy)
+    return label_audits.under_labelled(inputs.bare_results(), inputs.raw_samples(), inputs.taxonomy)
 
 
 def rationale_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def rationale_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     Each accepted label whose rationale has a finding is listed with the rationale masked.
     """
     inputs = LabellingInputs(spark, data_dir)
-    return label_audits.rationale_leaks(inputs.results_of(inputs.raw_samples(), explained=True))
+    return label_audits.rationale_leaks(inputs.bare_results(explained=True))
 
 
 def injection_audit(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
@@ -54,7 +54,7 @@ def sensitivity_by_channel(
     their flags and their mean risk.
     """
     inputs = LabellingInputs(spark, data_dir, threshold)
-    return label_audits.sensitivity_by_channel(inputs.raw_results(), inputs.taxonomy)
+    return label_audits.sensitivity_by_channel(inputs.bare_results(), inputs.taxonomy)
 
 
 def risk_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def risk_band_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     Labels are not changed.
     """
     inputs = LabellingInputs(spark, data_dir)
-    return label_audits.risk_band_violations(inputs.raw_results(), inputs.taxonomy)
+    return label_audits.risk_band_violations(inputs.bare_results(), inputs.taxonomy)
 
 
 def label_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def label_drift(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW
     would have to move to another level to restore the week before, or null if there was none.
     """
     inputs = LabellingInputs(spark, data_dir, threshold)
-    results = inputs.raw_results().withColumn("week_start", utc_week(F.col("sent_at")))
+    results = inputs.bare_results().withColumn("week_start", utc_week(F.col("sent_at")))
     return label_audits.label_drift(results, inputs.taxonomy)
 
 
@@ -103,7 +103,7 @@ def audit_sample(
     Each pair of level and category contributes up to ``per_stratum`` samples, chosen by a seeded hash
     of their ids. ``weight`` is the number of results that a drawn one stands for.
     """
-    results = LabellingInputs(spark, data_dir, threshold).raw_results()
+    results = LabellingInputs(spark, data_dir, threshold).bare_results()
     return label_audits.audit_sample(results, per_stratum, seed)
 
 

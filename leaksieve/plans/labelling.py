@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaksieve.operators import answers, batches, labelling, prompts, review
+from leaksieve.operators.copies import once_per_sample, with_text
 from leaksieve.operators.labelling import REVIEW_THRESHOLD
 from leaksieve.operators.redaction import mask_samples, redact, usable_samples
-from leaksieve.sources import json_lines
+from leaksieve.sources import filesystem, json_lines
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import Tables, spread
 from leaksieve.stores.results import ResultStore
@@ -48,9 +49,9 @@ class LabellingInputs:
         """The results together with the masked text and its counts."""
         return self.results_of(self.masked_samples())
 
-    def raw_results(self) -> DataFrame:
-        """The results together with the raw ``text``, which a job must mask or leave behind."""
-        return self.results_of(self.raw_samples())
+    def bare_results(self, explained: bool = False) -> DataFrame:
+        """The results without any text, which spares both masking it and sorting it with the answers."""
+        return self.results_of(self.raw_samples().drop("text"), explained)
 
 
 def require_samples(samples: DataFrame) -> None:
@@ -146,7 +147,7 @@ def build_prompts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     inputs, output = LabellingInputs(spark, data_dir), Output(spark, out_dir)
     output.write_text("system_prompt", prompts.system_prompt(inputs.taxonomy))
     terms = {"levels": inputs.taxonomy.level_names, "categories": inputs.taxonomy.categories}
-    requests = prompts.first_requests(inputs.masked_samples()).distinct()
+    requests = once_per_sample(prompts.first_requests(inputs.masked_samples()))
     listed = requests.withColumns({name: F.lit(", ".join(names)) for name, names in terms.items()})
     return output.publish("requests", listed, "json")
 
@@ -157,8 +158,8 @@ def build_repair_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     It repeats the first prompt and adds what was wrong, whether or not a repair has been logged since.
     """
     inputs = LabellingInputs(spark, data_dir)
-    rejected = prompts.needing_repair(inputs.raw_samples(), inputs.judged_calls())
-    return prompts.repair_requests(redact(rejected))
+    rejected = prompts.needing_repair(inputs.raw_samples().select("sample_id"), inputs.judged_calls())
+    return prompts.repair_requests(redact(with_text(rejected, inputs.raw_samples())))
 
 
 def batch_report(
@@ -187,7 +188,7 @@ def batch_summary(spark: SparkSession, data_dir: str, *, threshold: float = REVI
 def export_result_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, threshold: float = REVIEW_THRESHOLD
 ) -> DataFrame:
-    """Hand the labels over as JSON lines, in a folder per batch.
+    """Hand the labels over as JSON lines, batch after batch, with an index of where each lies.
 
     Failed samples are left out and lines keep their input order. What is returned is read back from the
     files: each line with its position and its parsed fields.
@@ -205,7 +206,18 @@ def route_by_sensitivity(
 
     Failed samples go to 'retry', flagged ones to 'review', those on the highest level to 'quarantine',
     and only the rest to 'release'.
+
+    A release cannot be taken back from those who have read it. So a rerun also publishes
+    ``revoked_releases``: each sample that an earlier run released and this one does not, with its
+    ``route`` now and the earlier file, ``released_in``, from which it should be purged.
     """
-    inputs = LabellingInputs(spark, data_dir, threshold)
-    routed = review.route(inputs.masked_results(), inputs.taxonomy)
-    return Output(spark, out_dir).publish("routes", routed, partition_by=["route"])
+    inputs, output = LabellingInputs(spark, data_dir, threshold), Output(spark, out_dir)
+    earlier = [f"{version.path}/route=release" for version in output.versions("routes")]
+    routed = output.publish("routes", review.route(inputs.masked_results(), inputs.taxonomy), partition_by=["route"])
+    released = spark.createDataFrame([], "sample_id bigint, released_in string").limit(0)
+    if folders := [folder for folder in earlier if filesystem.exists(spark, folder)]:
+        stored = spark.read.schema("sample_id bigint").parquet(*folders)
+        released = stored.selectExpr("sample_id", "_metadata.file_path AS released_in")
+    now = released.join(routed.select("sample_id", "route"), "sample_id", "left")
+    output.write("revoked_releases", now.where("route IS DISTINCT FROM 'release'"))
+    return routed

@@ -21,7 +21,7 @@ def review_queue(
     model's explanation and the masked text.
     """
     inputs = LabellingInputs(spark, data_dir, threshold)
-    queue = review.review_queue(inputs.results_of(inputs.raw_samples(), explained=True))
+    queue = review.review_queue(inputs.bare_results(explained=True), inputs.raw_samples())
     return Output(spark, out_dir).publish("review_queue", queue)
 
 
@@ -32,7 +32,7 @@ def review_backlog(spark: SparkSession, data_dir: str, *, threshold: float = REV
     either happens has both counts, the backlog at its end, and the mean wait of what was closed.
     """
     inputs = LabellingInputs(spark, data_dir, threshold)
-    return review.review_backlog(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
+    return review.review_backlog(inputs.bare_results(), inputs.decisions(), inputs.taxonomy)
 
 
 def human_agreement(spark: SparkSession, data_dir: str, *, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
@@ -42,7 +42,7 @@ def human_agreement(spark: SparkSession, data_dir: str, *, threshold: float = RE
     right, too low or too high.
     """
     inputs = LabellingInputs(spark, data_dir, threshold)
-    return review.human_agreement(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
+    return review.human_agreement(inputs.bare_results(), inputs.decisions(), inputs.taxonomy)
 
 
 def merge_review_decisions(
@@ -55,7 +55,7 @@ def merge_review_decisions(
     says whose label a row shows.
     """
     inputs, store = LabellingInputs(spark, data_dir, threshold), VerdictStore(Output(spark, out_dir))
-    store.add_results(inputs.raw_results())
+    store.add_results(inputs.bare_results())
     store.add_decisions(inputs.decisions(), inputs.taxonomy)
     return store.read()
 
@@ -69,6 +69,6 @@ def extend_golden_set(
     decision, under the id 'review-<sample id>'.
     """
     inputs, store = LabellingInputs(spark, data_dir, threshold), GoldenStore(Output(spark, out_dir))
-    decided = review.golden_candidates(inputs.raw_results(), inputs.decisions(), inputs.taxonomy)
+    decided = review.golden_candidates(inputs.bare_results(), inputs.raw_samples(), inputs.decisions(), inputs.taxonomy)
     store.extend(inputs.tables.read("golden_set"), decided)
     return store.read()

@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from leaksieve.operators.columns import latest
 from leaksieve.operators.redaction import redact
-from leaksieve.sources.merged_table import MergedTable, appending
+from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import spread
 
 _KEY = ["origin", "source_id"]
 _LINE = (
     "origin string, source_id bigint, golden_id string, redacted string, sensitivity string,"
-    " category string"
+    " category string, revision bigint"
 )
 
 
 class GoldenStore:
-    """JSON lines that are only ever added to, so they need no merge rule."""
+    """JSON lines, of which the one with the highest ``revision`` counts for each origin and source."""
 
     def __init__(self, output: Output) -> None:
-        self._table = MergedTable(output, "golden_set", _LINE, appending, "json")
+        newest = partial(latest, keys=_KEY, order=["revision"])
+        self._table = MergedTable(output, "golden_set", _LINE, newest, "json")
 
     def extend(self, golden: DataFrame, candidates: DataFrame) -> None:
-        """Add what is not yet stored of ``golden`` and of the ``review.golden_candidates``.
+        """Store what is new or has changed of ``golden`` and of the ``review.golden_candidates``.
 
         A candidate is left out if ``golden`` already uses its id.
         """
@@ -31,7 +36,8 @@ class GoldenStore:
             "'golden' AS origin", "line_no AS source_id", "golden_id", "redacted", "sensitivity", "category"
         )
         additions = candidates.join(golden.select("golden_id").distinct(), "golden_id", "left_anti")
-        self._table.merge(originals.unionByName(additions).join(self.read(), _KEY, "left_anti"))
+        changed = originals.unionByName(additions).subtract(self.read())
+        self._table.merge(changed.withColumn("revision", F.lit(self._table.loads() + 1).cast("bigint")))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("revision")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.operators.answers import judge_calls
-from leaksieve.operators.copies import once_per_sample
+from leaksieve.operators.copies import of_samples, once_per_sample
 from leaksieve.operators.labelling import REVIEW_THRESHOLD, classify, labelled
 from leaksieve.operators.redaction import mask_samples, with_redactions
+from leaksieve.session import checkpointed
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import spread
@@ -44,12 +45,15 @@ class ResultStore:
         taxonomy: Taxonomy,
         threshold: float = REVIEW_THRESHOLD,
     ) -> bool:
-        """Label the samples that are new or stored as failed. A finished ``run`` is not repeated."""
+        """Label the samples that are new or stored as failed. A finished ``run`` is not repeated.
+
+        Their ids are found first, so that no text or answer of a finished sample is masked or parsed.
+        """
         # A finished sample is never written again, so no superseded row can call it finished.
         finished = labelled(self._table.uncombined()).select("sample_id")
-        pending = once_per_sample(samples).join(finished, "sample_id", "left_anti")
-        masked = mask_samples(spread(pending.select("sample_id", "text")))
-        results = classify(masked, judge_calls(spread(calls), taxonomy), taxonomy, threshold)
+        pending = checkpointed(samples.select("sample_id").distinct().join(finished, "sample_id", "left_anti"))
+        masked = mask_samples(spread(once_per_sample(of_samples(samples.select("sample_id", "text"), pending))))
+        results = classify(masked, judge_calls(spread(of_samples(calls, pending)), taxonomy), taxonomy, threshold)
         stamps = (F.lit(run).cast("int").alias(name) for name in ("first_run", "last_run"))
         return self._table.merge(with_redactions(results).select("sample_id", *_RESULT, *stamps), run)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leaksieve.operators import review
+from leaksieve.operators.skew import salted_lookup
 from leaksieve.session import checkpointed
 from leaksieve.sources.merged_table import MergedTable
 from leaksieve.sources.outputs import Output
@@ -13,12 +15,16 @@ from leaksieve.taxonomy import Taxonomy
 
 _VERDICT = (
     "sample_id bigint, sensitivity string, category string, needs_review boolean,"
-    " decided_by string, decision_id bigint, authority int, decided_at timestamp"
+    " decided_by string, decision_id bigint, authority int, decided_at timestamp, has_result boolean"
 )
 
 
 class VerdictStore:
-    """Model results overridden by human decisions, in whatever order and cut those arrive."""
+    """Model results overridden by human decisions, in whatever order and cut the two arrive.
+
+    A decision that comes before its sample's result is stored all the same, and stays in quarantine only
+    until the result is there.
+    """
 
     def __init__(self, output: Output) -> None:
         self._verdicts = MergedTable(output, "verdicts", _VERDICT, review.standing_verdicts)
@@ -35,16 +41,20 @@ class VerdictStore:
 
     def add_decisions(self, decisions: DataFrame, taxonomy: Taxonomy) -> None:
         """Merge a delivery. Decisions on unknown samples or with unknown terms are quarantined."""
-        known = self._verdicts.uncombined().select("sample_id").distinct()
-        checked = checkpointed(review.check_decisions(decisions, known, taxonomy))
-        self._quarantine.merge(checked.where("problem IS NOT NULL"))
+        checked = checkpointed(self._with_results(review.check_decisions(decisions, taxonomy)))
+        self._quarantine.merge(checked.where("problem IS NOT NULL OR has_result IS NULL").drop("has_result"))
         self._verdicts.merge(review.human_verdicts(checked.where("problem IS NULL")))
 
     def read(self) -> DataFrame:
-        return self._verdicts.read().select(
-            "sample_id", "sensitivity", "category", "needs_review", "decided_by", "decision_id"
-        )
+        standing = self._verdicts.read().where("has_result")
+        return standing.select("sample_id", "sensitivity", "category", "needs_review", "decided_by", "decision_id")
 
     def unusable_decisions(self) -> DataFrame:
-        """The quarantined decisions, with their ``problem``."""
-        return self._quarantine.read()
+        """The decisions that are in quarantine now, with their ``problem``."""
+        problem = F.expr("if(has_result, problem, 'unknown_sample')")
+        checked = self._with_results(self._quarantine.read()).withColumn("problem", problem)
+        return checked.where("problem IS NOT NULL").drop("has_result")
+
+    def _with_results(self, decisions: DataFrame) -> DataFrame:
+        known = self._verdicts.uncombined().where("has_result").select("sample_id", "has_result").distinct()
+        return salted_lookup(decisions, known, ["sample_id"], ["decision_id"], "left")

@@ -109,6 +109,14 @@ def test_rerun_takes_back_a_release(spark, tmp_path, output):
         data = made_up.write_tables(tmp_path, text_samples=SAMPLES[:1], model_calls=calls, taxonomy=taxonomy)
         assert labelling.route_by_sensitivity(spark, data, output.folder).count() == 1
         assert [folder.name for folder in Path(output.current("routes")).glob("route=*")] == [route]
+    (revoked,) = spark.read.parquet(output.current("revoked_releases")).collect()
+    assert (revoked.sample_id, revoked.route) == (1, "quarantine")
+    assert "/routes/000001-" in revoked.released_in and "/route=release/" in revoked.released_in
+
+
+def test_result_files_follow_size_and_not_batches(spark, odd, output):
+    batches = labelling.export_result_lines(spark, odd.path, output.folder).select("batch_id").distinct().count()
+    assert len(list(Path(output.current("result_lines"), "lines").glob("part-*"))) <= 4 < batches
 
 
 def test_a_stricter_threshold_releases_less(spark, odd):

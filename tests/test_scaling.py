@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from leaksieve.operators import campaigns, credentials, grid_areas, ordering, skew
 from leaksieve.operators.components import connected_components
+from leaksieve.operators.copies import with_text
 from leaksieve.operators.redaction import mask_samples
 from leaksieve.plans.label_quality import call_retry_outcomes
 from leaksieve.plans.labelling import LabellingInputs
@@ -84,6 +85,21 @@ def test_a_retry_storm_is_cut_into_requests_across_slices(no_broadcast, tmp_path
     assert_same_rows(call_retry_outcomes(no_broadcast, data.path), labels.call_retry_outcomes(data))
 
 
+def test_numbering_within_groups_shuffles_nothing_after_the_sort(no_broadcast, plan_of):
+    no_broadcast.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    numbered = ordering.number_within(no_broadcast.range(300).selectExpr("id div 70 AS g", "id"), "g", ["id"])
+    assert "Exchange" not in plan_of(numbered)
+    assert numbered.where("id % 2 = 0").collect() == [(n // 70, n, n % 70 + 1) for n in range(0, 300, 2)]
+
+
+def test_text_is_joined_only_after_the_labels_are_decided(spark, odd, plan_of):
+    inputs = LabellingInputs(spark, odd.path)
+    results = inputs.bare_results(explained=True)
+    assert "first(text" not in plan_of(results)
+    plan = plan_of(with_text(results.where("needs_review"), inputs.raw_samples()))
+    assert plan.index(") BroadcastHashJoin") < plan.index("partial_first(text")
+
+
 def test_a_hot_key_is_joined_by_all_tasks(no_broadcast):
     rows = no_broadcast.range(8000).selectExpr("id", "if(id % 100 = 0, nullif(id, 0), 7) AS key")
     lookup = no_broadcast.range(1000).selectExpr("id AS key", "-id AS value")

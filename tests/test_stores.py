@@ -10,7 +10,9 @@ from leaksieve.plans.labelling import LabellingInputs, classify_pending
 from leaksieve.plans.review import extend_golden_set
 from leaksieve.plans.shows import upsert_show_catalog
 from leaksieve.sources.tables import Tables
+from leaksieve.stores import results
 from leaksieve.stores.campaign_days import CampaignDayStore
+from leaksieve.stores.golden import GoldenStore
 from leaksieve.stores.results import ResultStore
 from leaksieve.stores.show_catalog import ShowCatalog
 from leaksieve.stores.verdicts import VerdictStore
@@ -44,10 +46,10 @@ def test_repeated_labelling_equals_labelling_once(spark, odd, output):
 
 def test_decisions_may_arrive_late_and_twice(spark, odd, output):
     inputs, store = LabellingInputs(spark, odd.path), VerdictStore(output)
-    store.add_results(inputs.raw_results())
+    store.add_results(inputs.bare_results())
     for delivery in ("decided_at >= '2025-03-30'", "decided_at < '2025-04-02'"):
         store.add_decisions(inputs.decisions().where(delivery), inputs.taxonomy)
-    store.add_results(inputs.raw_results())
+    store.add_results(inputs.bare_results())
     assert_same_rows(store.read(), labels.merge_review_decisions(odd))
     problems = Counter(row.problem for row in store.unusable_decisions().collect())
     usable = {d.decision_id for r in labels.results(odd) for d in labels.decisions(odd)[r.sample_id]}
@@ -55,6 +57,39 @@ def test_decisions_may_arrive_late_and_twice(spark, odd, output):
     assert problems.total() + len(usable) == len(odd.distinct("review_decisions", "decision_id"))
 
 
+def test_a_decision_may_arrive_before_its_result(spark, odd, output):
+    inputs, store = LabellingInputs(spark, odd.path), VerdictStore(output)
+    store.add_decisions(inputs.decisions(), inputs.taxonomy)
+    assert store.read().isEmpty()
+    assert {row.problem for row in store.unusable_decisions().collect()} == {"unknown_sample"}
+    store.add_results(inputs.bare_results())
+    assert_same_rows(store.read(), labels.merge_review_decisions(odd))
+    unknown = {row.sample_id for row in store.unusable_decisions().where("problem = 'unknown_sample'").collect()}
+    assert unknown.isdisjoint(result.sample_id for result in labels.results(odd))
+
+
+def test_a_resumed_run_leaves_the_answers_of_finished_samples_unread(spark, output, monkeypatch):
+    judged, judge_calls = [], results.judge_calls
+
+    def note_and_judge(calls, taxonomy):
+        judged.append(sorted(row.sample_id for row in calls.collect()))
+        return judge_calls(calls, taxonomy)
+
+    monkeypatch.setattr(results, "judge_calls", note_and_judge)
+    calls = frame(spark, "model_calls", [call(n, n, answer()) for n in range(4)])
+    for run, known in enumerate((2, 4), start=1):
+        samples = frame(spark, "text_samples", [sample(n, "text") for n in range(known)])
+        ResultStore(output).label_pending(run, samples, calls, STANDARD)
+    assert judged == [[0, 1], [2, 3]]
+
+
+def test_a_relabelled_golden_line_replaces_its_old_label(spark, output):
+    store = GoldenStore(output)
+    for level in ("PUBLIC", "RESTRICTED", "PUBLIC"):
+        store.extend(frame(spark, "golden_set", [(1, None, "text", level, "PII")]), store.read().limit(0))
+        assert [row.sensitivity for row in store.read().collect()] == [level]
+
+
 def test_extending_the_golden_set_again_adds_nothing(spark, odd, output):
     extend_golden_set(spark, odd.path, output.folder)
     assert_same_rows(extend_golden_set(spark, odd.path, output.folder), labels.extend_golden_set(odd))
