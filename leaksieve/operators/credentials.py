@@ -20,6 +20,7 @@ _ISSUER_PREFIXES = ("sk-ant-", "sk-proj-", "sk-", "github_pat_", "gh", "AKIA", "
 _DISTINCT_SKETCH_BITS = 14
 
 # With this many counters per item that may qualify, a count is off by far less than the share sought.
+_SKETCH_GROUPS = 1024
 _COUNTERS_PER_FREQUENT_ITEM = 20
 
 
@@ -131,14 +132,20 @@ def distinct_values_by_week(found: DataFrame) -> DataFrame:
 def frequent_values(found: DataFrame, share: float = 0.005) -> DataFrame:
     """Every value behind at least ``share`` of all findings, and none behind less than half of that.
 
-    Each task fills a frequent-items sketch of fixed size, and only the sketches are merged.
+    Each task fills a frequent-items sketch of fixed size. The sketches are merged in 1,024 groups first,
+    so that no task has to merge them all.
     """
     if not 0.0001 <= share <= 1:
         raise ValueError(f"share must be between 0.0001 and 1, got {share}")
     most = int(2 / share)
-    sketch = f"approx_top_k(concat(label, ' ', fingerprint), {most}, {most * _COUNTERS_PER_FREQUENT_ITEM})"
+    counters = most * _COUNTERS_PER_FREQUENT_ITEM
+    groups = found.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("group")
+    sketch = f"approx_top_k_accumulate(concat(label, ' ', fingerprint), {counters}) AS sketch"
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most}) AS frequent"
     return (
-        found.selectExpr("count(*) AS all_findings", f"{sketch} AS frequent")
+        groups.agg(F.expr("count(*) AS findings"), F.expr(sketch))
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(findings) AS all_findings"), F.expr(merged))
         .selectExpr("all_findings", "inline(frequent)")
         .where(F.col("count") >= F.col("all_findings") * (0.75 * share))
         .selectExpr(
