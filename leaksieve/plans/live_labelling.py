@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaksieve.errors import DataError, OutOfCredit
-from leaksieve.operators import labelling, prompts
+from leaksieve.functions.text import sha256
+from leaksieve.operators import batches, labelling, prompts
 from leaksieve.operators.answers import judge_calls
 from leaksieve.operators.copies import once_per_sample
 from leaksieve.operators.labelling import FIRST_ATTEMPT, REPAIR_ATTEMPT, REVIEW_THRESHOLD
 from leaksieve.operators.redaction import mask_samples
+from leaksieve.operators.skew import sized_lookup
 from leaksieve.plans.labelling import publish_results, require_samples
 from leaksieve.remote.calling import CallLimits
 from leaksieve.remote.hosted_model import HostedModel
 from leaksieve.remote.model_client import OUT_OF_CREDIT, MissingApiKey, ModelClient, ask
 from leaksieve.session import written
+from leaksieve.sources.lines import samples_from_lines
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.tables import SCHEMAS, Tables, spread
 from leaksieve.taxonomy import Taxonomy
@@ -30,6 +35,15 @@ SAMPLES_PER_WAVE = 1_000_000
 
 # A call id holds the number of its part of the log above this many bits, and task and row below.
 _PART_BITS = 48
+_REQUEST = ["sample_id", "request_digest"]
+
+
+class LiveRun(NamedTuple):
+    """What a live run has published."""
+
+    labels: DataFrame
+    batch_report: DataFrame
+    batch_summary: DataFrame
 
 
 class LiveLabeller:
@@ -37,8 +51,8 @@ class LiveLabeller:
 
     Prompts go out in waves, and each wave's answers are written before anything reads them. So no
     later step can cause a call, and a lost executor repeats only its share of one wave. With
-    ``resume``, prompts that an earlier run into the same folder got an answer for are not sent
-    again; the samples must then be the same.
+    ``resume``, an answer that an earlier run into the same folder got is used again, but only for the
+    same sample, model, system prompt and user prompt. If any of them has changed, the model is asked.
     """
 
     def __init__(
@@ -61,6 +75,7 @@ class LiveLabeller:
         self._strict = strict
         self._samples_per_wave = samples_per_wave
         self._log_parts = [part.path for part in output.versions(CALL_LOG)] if resume else []
+        self._is_resumed = bool(self._log_parts)
 
     def label(self, samples: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
         """The results of ``labelling.classify``.
@@ -80,6 +95,14 @@ class LiveLabeller:
         answers = answers.unionByName(self._answers_to(requests, REPAIR_ATTEMPT, waves))
         return labelling.classify(masked, answers, self._taxonomy, threshold)
 
+    def label_and_report(self, samples: DataFrame, threshold: float = REVIEW_THRESHOLD) -> LiveRun:
+        """``label`` the samples, and publish the labels, the table of each batch and its summary."""
+        results = written(batches.with_preview(self.label(samples, threshold)))
+        reports = self._output.publish_together(
+            batch_report=batches.batch_report(results), batch_summary=batches.batch_summary(results, self._taxonomy)
+        )
+        return LiveRun(publish_results(results, self._output), **reports)
+
     def calls(self) -> DataFrame:
         """The call log."""
         return self._read_log(*self._log_parts)
@@ -87,15 +110,18 @@ class LiveLabeller:
     def _answers_to(self, requests: DataFrame, attempt: int, waves: int) -> DataFrame:
         """Send the ``requests`` that have no logged answer yet, and return all answers, judged."""
         of_attempt = F.col("attempt") == attempt
-        if self._log_parts:
+        setting = hashlib.sha256(repr((self._model, prompts.system_prompt(self._taxonomy))).encode()).hexdigest()
+        asked = requests = requests.withColumn("request_digest", sha256(F.col("prompt"), salt=setting))
+        if self._is_resumed:
             answered = self.calls().where(of_attempt & (F.col("http_status") == 200))
-            requests = requests.join(answered, "sample_id", "left_anti")
+            requests = requests.join(answered, _REQUEST, "left_anti")
         requests = requests.withColumn("wave", F.pmod(F.hash("sample_id"), F.lit(waves)))
         if waves > 1:
             requests = Output(self._output.spark).publish("requests", requests, partition_by=["wave"])
         for wave in range(waves):
             self._send(requests.where(F.col("wave") == wave), attempt)
-        return judge_calls(self.calls().where(of_attempt), self._taxonomy)
+        calls = self.calls().where(of_attempt)
+        return judge_calls(calls.join(asked, _REQUEST, "left_semi") if self._is_resumed else calls, self._taxonomy)
 
     def _send(self, requests: DataFrame, attempt: int) -> None:
         system_prompt = prompts.system_prompt(self._taxonomy)
@@ -130,10 +156,32 @@ class LiveLabeller:
             log.warning(complaint)
 
     def _read_log(self, *parts: str) -> DataFrame:
-        reader = self._output.spark.read.schema(f"{SCHEMAS['model_calls']}, failure string")
+        reader = self._output.spark.read.schema(f"{SCHEMAS['model_calls']}, failure string, request_digest string")
         return reader.parquet(*parts)
 
 
+def classify_files(
+    path: str,
+    client: ModelClient,
+    model: str,
+    taxonomy: Taxonomy,
+    output: Output,
+    limits: CallLimits = CallLimits(),
+    *,
+    batch_folders: bool = False,
+    threshold: float = REVIEW_THRESHOLD,
+) -> DataFrame:
+    """Label every line of the text files under ``path`` through ``client``, carrying on past failed ones.
+
+    Batches are as in ``samples_from_lines``, and what is published as in ``label_and_report``. Returns the
+    batch table, with each batch's summary repeated on its rows.
+    """
+    samples = samples_from_lines(output.spark, path, batch_folders)
+    run = LiveLabeller(client, model, taxonomy, output, limits).label_and_report(samples, threshold)
+    prefixed = {name: f"batch_{name}" for name in run.batch_summary.columns if name != "batch_id"}
+    return sized_lookup(run.batch_report, run.batch_summary.withColumnsRenamed(prefixed), ["batch_id"], ["pos"])
+
+
 def classify_with_hosted_model(
     spark: SparkSession,
     data_dir: str,

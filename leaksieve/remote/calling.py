@@ -8,10 +8,12 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -65,6 +67,32 @@ class CallLimits:
             yield number
 
 
+class StopMark:
+    """A file by which one task tells all others to stop calling; they look for it once a second.
+
+    If tasks cannot reach ``path`` from Python, the mark stops only the task that sets it.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._uri = path.replace("s3a://", "s3://")
+        self._is_set, self._next_look = False, 0.0
+
+    def set(self) -> None:
+        self._is_set = True
+        with suppress(OSError, pa.ArrowException):
+            system, path = FileSystem.from_uri(self._uri)
+            system.open_output_stream(path).close()
+
+    def is_set(self) -> bool:
+        if not self._is_set and time.monotonic() >= self._next_look:
+            self._next_look = time.monotonic() + 1
+            with suppress(OSError, pa.ArrowException):
+                system, path = FileSystem.from_uri(self._uri)
+                if system.get_file_info(path).type == FileType.File:
+                    self._is_set = True
+        return self._is_set
+
+
 def send_over_http(request: urllib.request.Request, timeout: float) -> bytes:
     """The default transport: the body of the reply, or ``CallFailed``."""
     try:

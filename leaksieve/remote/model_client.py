@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from leaksieve.remote.calling import CallFailed, CallLimits, call_per_row, is_a
-from leaksieve.session import ship_with_tasks
+from leaksieve.remote.calling import CallFailed, CallLimits, StopMark, call_per_row, is_a
+from leaksieve.session import scratch_dir, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -17,7 +17,7 @@ OUT_OF_CREDIT = 402
 
 _TRY = (
     "sample_id bigint, called_at timestamp, http_status int, response string, total_tokens int,"
-    " failure string"
+    " failure string, request_digest string"
 )
 
 
@@ -43,15 +43,16 @@ def ask(
     limits: CallLimits,
     stop_on_failure: bool = False,
 ) -> DataFrame:
-    """Send each ``sample_id, prompt`` to ``client`` and return one row per try.
+    """Send each ``sample_id, prompt, request_digest`` to ``client`` and return one row per try.
 
-    ``failure`` is set on the last try of a prompt that got no answer, to the name of the error. A
-    task stops calling if it lacks a key or credit, or with ``stop_on_failure`` after any such prompt;
-    the answers it already has are still returned.
+    ``failure`` is set on the last try of a prompt that got no answer, to the name of the error. All
+    tasks stop calling once one lacks a key or credit, or with ``stop_on_failure`` after any such prompt;
+    the answers they already have are still returned.
     """
+    stop = StopMark(scratch_dir(prompts.sparkSession))
     return call_per_row(
-        prompts.select("sample_id", "prompt"),
-        lambda: _Caller(system_prompt, client, limits, stop_on_failure),
+        prompts.select("sample_id", "prompt", "request_digest"),
+        lambda: _Caller(system_prompt, client, limits, stop_on_failure, stop),
         _TRY,
         limits.concurrency,
     )
@@ -59,16 +60,16 @@ def ask(
 
 class _Caller:
     def __init__(
-        self, system_prompt: str, client: ModelClient, limits: CallLimits, stop_on_failure: bool
+        self, system_prompt: str, client: ModelClient, limits: CallLimits, stop_on_failure: bool, stop: StopMark
     ) -> None:
         self._system_prompt = system_prompt
         self._client = client
         self._limits = limits
         self._stop_on_failure = stop_on_failure
-        self._stopped = False
+        self._stop = stop
 
     def __call__(self, request: dict) -> list[dict]:
-        if self._stopped:
+        if self._stop.is_set():
             return []
         log = []
         for _ in self._limits.tries():
@@ -81,11 +82,12 @@ class _Caller:
             entry["failure"] = type(error).__name__
             is_hopeless = is_a(error, MissingApiKey) or entry.get("http_status") == OUT_OF_CREDIT
             if is_hopeless or self._stop_on_failure:
-                self._stopped = True
+                self._stop.set()
         return log
 
     def _try(self, request: dict) -> tuple[dict, Exception | None]:
-        entry = {"sample_id": request["sample_id"], "called_at": datetime.now(timezone.utc)}
+        entry = {name: request[name] for name in ("sample_id", "request_digest")}
+        entry["called_at"] = datetime.now(timezone.utc)
         try:
             return entry | _log_fields(self._client(self._system_prompt, request["prompt"])), None
         except Exception as error:
