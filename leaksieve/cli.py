@@ -34,13 +34,14 @@ from leaksieve.remote.calling import CallLimits
 from leaksieve.remote.feed_fetcher import PageFetcher
 from leaksieve.remote.hosted_model import HostedModel
 from leaksieve.remote.model_client import MissingApiKey
-from leaksieve.session import build_session
-from leaksieve.sources import json_lines, lines
+from leaksieve.session import build_session, checkpoint_root
+from leaksieve.sources import filesystem, json_lines, lines
 from leaksieve.sources.outputs import Output
 from leaksieve.sources.page_files import read_page_files
 from leaksieve.sources.tables import read_table
 from leaksieve.taxonomy import STANDARD, Taxonomy
 
+_STDIN_CHUNK = 2**20
 _JOB_MODULES = (
     redaction,
     leaks,
@@ -78,8 +79,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"error: {error}", file=sys.stderr)
         return 2
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    for (line,) in result.limit(args.show).select(as_json).collect():
+    rows = result.limit(args.show + 1).select(as_json).collect()
+    for (line,) in rows[: args.show]:
         print(line)
+    if len(rows) > args.show:
+        print(f"note: only the first {args.show} rows were printed; all are under {args.out}", file=sys.stderr)
     return 0
 
 
@@ -93,13 +97,20 @@ def _run(spark: SparkSession, args: Namespace, output: Output) -> DataFrame:
 
 def _classify(spark: SparkSession, args: Namespace, output: Output) -> DataFrame:
     if args.table:
-        samples = read_table(spark, args.table, "text_samples")
-    elif args.lines:
-        samples = lines.samples_from_lines(spark, args.lines)
-    else:
-        samples = lines.samples_from_texts(spark, args.text or [line for line in sys.stdin if line.strip()])
+        return _label(read_table(spark, args.table, "text_samples"), args, output)
+    if args.lines:
+        return _label(lines.samples_from_lines(spark, args.lines), args, output)
+    if args.text:
+        return _label(lines.samples_from_texts(spark, args.text), args, output)
+    with filesystem.passing_folder(spark, checkpoint_root(spark)) as folder:
+        chunks = iter(lambda: sys.stdin.read(_STDIN_CHUNK).encode(errors="replace"), b"")
+        filesystem.write_new(spark, f"{folder}/stdin.txt", chunks)
+        return _label(lines.samples_from_lines(spark, folder).drop("file"), args, output)
+
+
+def _label(samples: DataFrame, args: Namespace, output: Output) -> DataFrame:
     if args.calls:
-        calls = read_table(spark, args.calls, "model_calls")
+        calls = read_table(output.spark, args.calls, "model_calls")
         results = labelling.label_from_log(samples, calls, args.taxonomy, output, args.threshold, args.strict)
     else:
         hosted = HostedModel(args.url, args.model, args.key_variable, args.temperature, args.timeout)
@@ -107,7 +118,7 @@ def _classify(spark: SparkSession, args: Namespace, output: Output) -> DataFrame
         labeller = LiveLabeller(
             hosted, hosted.model, args.taxonomy, output, limits, strict=args.strict, resume=args.resume
         )
-        results = labelling.publish_results(labeller.label(samples, args.threshold), output)
+        results = labeller.label_and_report(samples, args.threshold).labels
     nested = F.from_json("redactions", json_lines.RESULT_FIELDS["redactions"])
     return results.withColumn("redactions", nested).orderBy("sample_id")
 
@@ -121,11 +132,8 @@ def _evaluate(spark: SparkSession, args: Namespace, output: Output) -> DataFrame
 def _best_show(spark: SparkSession, args: Namespace, output: Output) -> DataFrame:
     if args.url:
         feeds = spark.createDataFrame([(feed,) for feed in args.feeds], "feed_id bigint")
-        fetches = shows.fetch_feeds(feeds, PageFetcher(args.url), output)
-    elif args.pages:
-        fetches = read_page_files(spark, args.pages)
-    else:
-        fetches = read_table(spark, args.table, "show_pages")
+        return shows.fetch_best_shows(feeds, PageFetcher(args.url), output, args.genres, args.strict)
+    fetches = read_page_files(spark, args.pages) if args.pages else read_table(spark, args.table, "show_pages")
     return shows.best_shows(fetches, output, args.genres, args.strict)
 
 

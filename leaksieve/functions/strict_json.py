@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leaksieve.functions import extreme_json
 from leaksieve.functions.binding import let
+from leaksieve.operators.columns import evaluate_once
 
 _TAG = "s"
 _STRICT = {"allowSingleQuotes": "false"}
@@ -52,6 +54,19 @@ def parse_object(text: Column, keys: Sequence[str]) -> Column:
     return let(parsed, only_item).cast(_struct_of(keys))
 
 
+def with_members(frame: DataFrame, column: str, keys: Sequence[str], into: str) -> DataFrame:
+    """Add ``into``: ``parse_object`` of ``column``, also where that lies beyond the limits of Spark's parser.
+
+    Only long texts that Spark could not read are shown to Python. If one is JSON after all, ``column``
+    gets an equivalent that Spark can read.
+    """
+    text, tamed = F.col(column), F.col("_tamed")
+    parsed = evaluate_once(frame, frame.columns, **{into: parse_object(text, keys)})
+    doubtful = F.when(F.isnull(into) & (F.length(text) >= extreme_json.SHORTEST), F.make_valid_utf8(text))
+    mended = {column: F.coalesce(tamed, text), into: F.coalesce(into, parse_object(tamed, keys))}
+    return parsed.withColumn("_tamed", extreme_json.tamed(doubtful)).withColumns(mended).drop("_tamed")
+
+
 def has_exactly(text: Column, keys: Sequence[str]) -> Column:
     """True if ``text``, which ``parse_object`` accepts, has all of ``keys`` and no other."""
     # json_object_keys gives up at a bare NaN or Infinity.

@@ -24,6 +24,7 @@ def judge(frame: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     are merely not in the taxonomy, so that the offending value can be reported or fed back.
     """
     others = [name for name in frame.columns if name != "response"]
+    frame = strict_json.with_members(frame, "response", ANSWER_FIELDS, "_members")
     for projection in _parsing_steps():
         frame = frame.withColumns(projection)
     on_terms = verdict_on_terms(F.col("sensitivity"), F.col("category"), taxonomy)
@@ -47,7 +48,7 @@ def judge_calls(calls: DataFrame, taxonomy: Taxonomy) -> DataFrame:
 def typed_answers(judged_calls: DataFrame) -> DataFrame:
     """One row per call: its verdict, and the answer's fields if it is valid."""
     fields = (f"if(verdict = 'valid', {name}, NULL) AS {name}" for name in ANSWER_FIELDS)
-    return judged_calls.selectExpr("call_id", "verdict", *fields).distinct()
+    return judged_calls.selectExpr("call_id", "verdict", *fields).dropDuplicates(["call_id"])
 
 
 @cache
@@ -61,7 +62,6 @@ def _parsing_steps() -> list[dict[str, Column]]:
     fits = F.expr(has_values) & strict_json.has_exactly(response, ANSWER_FIELDS)
     fault = F.when(strict_json.is_json(response), "schema_error").otherwise("invalid_json")
     return [
-        {"_members": strict_json.parse_object(response, ANSWER_FIELDS)},
         {
             "sensitivity": strict_json.as_string(member.sensitivity),
             "category": strict_json.as_string(member.category),

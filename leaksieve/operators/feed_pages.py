@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.functions import strict_json
-from leaksieve.operators.columns import evaluate_once
 from leaksieve.operators.ordering import stretches
-from leaksieve.operators.skew import salted_lookup
+from leaksieve.operators.skew import salted_lookup, sieved
 from leaksieve.session import checkpointed
 
 PAGE_KEY = ("feed_id", "page_no")
@@ -30,8 +29,7 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     that it states, and ``shows`` its typed records, each with the ``problem`` that makes it unusable
     or null. The body itself is kept, as ``unreadable_body``, only if it could not be read.
     """
-    page = strict_json.parse_object(F.col("body"), ["total_pages", "data"])
-    parsed = evaluate_once(fetches, [*FETCH_COLUMNS, "body"], page=page)
+    parsed = strict_json.with_members(fetches.select(*FETCH_COLUMNS, "body"), "body", ["total_pages", "data"], "page")
     return parsed.withColumns(_page_columns()).drop("body", "page")
 
 
@@ -60,7 +58,7 @@ def page_gaps(parsed: DataFrame) -> DataFrame:
     """The runs of pages that each feed lacks, up to the greatest length that it states.
 
     Runs are found between the pages that are present, so a feed that claims two billion pages costs
-    no more than its fetches.
+    no more than its fetches. A count clears the complete feeds first.
     """
     pages = checkpointed(
         parsed.groupBy(*PAGE_KEY).agg(
@@ -68,10 +66,16 @@ def page_gaps(parsed: DataFrame) -> DataFrame:
             F.expr("max_by(total_pages, (readable, fetched_at, fetch_id)) AS total_pages"),
         )
     )
-    lengths = pages.groupBy("feed_id").agg(F.expr("coalesce(max(total_pages), 1) AS expected_pages"))
+    counts = pages.groupBy("feed_id").agg(
+        F.expr("coalesce(max(total_pages), 1) AS expected_pages"),
+        F.expr("count_if(present AND page_no > 0) AS held"),
+        F.expr("max(if(present, page_no, 0)) AS last_held"),
+    )
+    lengths = counts.where("held != expected_pages OR last_held != held").select("feed_id", "expected_pages")
     ends = lengths.selectExpr("feed_id", "explode(array(0L, expected_pages + 1L)) AS at", "true")
     points = (
-        pages.selectExpr("feed_id", "bigint(page_no) AS at", "present")
+        sieved(pages, lengths, "feed_id")
+        .selectExpr("feed_id", "bigint(page_no) AS at", "present")
         .union(ends)
         .groupBy("feed_id", "at")
         .agg(F.expr("bool_or(present) AS is_marker"))
@@ -93,16 +97,6 @@ def page_gaps(parsed: DataFrame) -> DataFrame:
     )
 
 
-def pages_in(gaps: DataFrame) -> DataFrame:
-    """``feed_id, page_no`` for every page in ``page_gaps``, unfolded a block at a time."""
-    last = f"least(start + {_PAGES_PER_BLOCK - 1}L, last_page)"
-    return (
-        gaps.selectExpr("*", f"explode(sequence(first_page, last_page, {_PAGES_PER_BLOCK})) AS start")
-        .repartition("feed_id", "start")
-        .selectExpr("feed_id", f"explode(sequence(start, int({last}))) AS page_no")
-    )
-
-
 @cache
 def _page_columns() -> dict[str, Column]:
     stated = F.col("page.total_pages")

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leaksieve.errors import require_none
+from leaksieve.errors import DataError, require_none
 from leaksieve.operators import feed_pages, shows
+from leaksieve.operators.skew import sized_lookup
 from leaksieve.remote.feed_fetcher import PageFetcher
 from leaksieve.session import checkpointed
 from leaksieve.sources.outputs import Output
@@ -37,21 +40,60 @@ def best_shows(
     return output.publish_together(**outputs)["best_shows"]
 
 
-def fetch_feeds(feeds: DataFrame, fetcher: PageFetcher, output: Output, passes: int = 3) -> DataFrame:
-    """Fetch the feeds with the given ``feed_id`` and return the fetches as rows of ``show_pages``.
+class FetchedFeeds(NamedTuple):
+    """What ``fetch_feeds`` has published."""
 
-    First pages tell how long the feeds are. Each further pass then fetches, in parallel, whatever is
-    still missing or came back unreadable, including pages by which a feed has grown meanwhile.
+    fetched_pages: DataFrame
+    missing_pages: DataFrame
+    fetch_log: DataFrame
+
+
+def fetch_feeds(feeds: DataFrame, fetcher: PageFetcher, output: Output, strict: bool = True) -> FetchedFeeds:
+    """Fetch every ``feed_id`` to its end, and publish the readable pages in the form of ``show_pages``.
+
+    The log has a row per page walked, with its tries, a digest of its body and whether its feed is
+    complete. Pages that stay missing are listed too; unless ``strict`` is off they then abort the job.
+    """
+    walked = fetcher.walk(feeds).withColumn("fetched", F.isnotnull("body"))
+    missing = walked.where("NOT fetched").select("feed_id", "page_no", "tries", "last_status")
+    log = sized_lookup(walked, _first_missing(missing), ["feed_id"], ["page_no"], how="left").selectExpr(
+        *"feed_id page_no fetched tries last_status total_pages".split(),
+        "sha2(body, 256) AS body_digest",
+        "first_missing_page IS NULL AS feed_complete",
+    )
+    pages = walked.where("fetched").selectExpr(
+        "xxhash64(feed_id, page_no, fetched_at) AS fetch_id", "feed_id", "page_no", "fetched_at", "body"
+    )
+    fetched = FetchedFeeds(**output.publish_together(fetched_pages=pages, missing_pages=missing, fetch_log=log))
+    if strict and (gap := fetched.missing_pages.orderBy("feed_id", "page_no").first()):
+        raise DataError(f"page {gap.page_no} of feed {gap.feed_id} could not be fetched in {gap.tries} tries")
+    return fetched
+
+
+def fetch_best_shows(
+    feeds: DataFrame,
+    fetcher: PageFetcher,
+    output: Output,
+    genres: Sequence[str] = DEFAULT_GENRES,
+    strict: bool = False,
+) -> DataFrame:
+    """Fetch the feeds and publish the best show of each in every one of ``genres``.
+
+    ``status`` is 'found', 'no_match' with an empty name, or 'failed' if the feed lacks a page. A failed
+    feed names no show, since the best one may be on that page; with ``strict`` it aborts the job.
     """
-    first_pages = feeds.selectExpr("feed_id", "1 AS page_no").distinct()
-    fetches = output.publish("fetched_pages", fetcher.fetch(first_pages))
-    for _ in range(passes):
-        gaps = checkpointed(feed_pages.page_gaps(feed_pages.parse_fetches(fetches)))
-        if gaps.isEmpty():
-            break
-        fetched = output.publish("fetched_pages", fetcher.fetch(feed_pages.pages_in(gaps)))
-        fetches = fetches.union(fetched)
-    return fetches
+    fetched = fetch_feeds(feeds, fetcher, output, strict)
+    records = feed_pages.current_shows(feed_pages.parse_fetches(spread(fetched.fetched_pages)))
+    best = shows.best_in_genres(records, feeds, genres).join(_first_missing(fetched.missing_pages), "feed_id", "left")
+    report = best.selectExpr(
+        "feed_id",
+        "genre",
+        "nvl2(first_missing_page, 'failed', nvl2(rating, 'found', 'no_match')) AS status",
+        "nvl2(first_missing_page, NULL, show_name) AS show_name",
+        "nvl2(first_missing_page, NULL, rating) AS rating",
+        "first_missing_page",
+    )
+    return output.publish("best_shows", report)
 
 
 def best_show_in_genre(
@@ -136,3 +178,7 @@ def upsert_show_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_pages.parse_fetches(Tables(spark, data_dir).read_spread("show_pages"))
+
+
+def _first_missing(missing: DataFrame) -> DataFrame:
+    return missing.groupBy("feed_id").agg(F.min("page_no").alias("first_missing_page"))

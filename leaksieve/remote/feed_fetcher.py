@@ -1,46 +1,133 @@
-"""Fetching paged JSON feeds on the executors."""
+"""Fetching paged JSON feeds on the executors.
+
+A feed is walked from page 1 while the page number is at most the total. The total starts at 1 and is
+replaced, even by a lower one, by every readable page that states ``total_pages``. A page that stays
+missing does not end the walk.
+"""
 
 from __future__ import annotations
 
 import urllib.request
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from leaksieve.functions.extreme_json import load
+from leaksieve.operators.skew import salted_lookup
 from leaksieve.remote.calling import CallFailed, CallLimits, Transport, call_per_row, is_a, send_over_http
-from leaksieve.session import ship_with_tasks
+from leaksieve.session import ship_with_tasks, written
 
 ship_with_tasks(__name__)
 
-_FETCH = "feed_id bigint, page_no int, fetched_at timestamp, body string"
+_PAGE = (
+    "feed_id bigint, first_page bigint, assumed_total int, page_no int, fetched_at timestamp, tries int,"
+    " last_status int, body string, stated_total int"
+)
+_MOST_STRETCHES_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
 class PageFetcher:
-    """Gets pages from ``url``, in which ``{feed_id}`` and ``{page_no}`` are filled in."""
+    """Gets pages from ``url``, in which ``{feed_id}`` and ``{page_no}`` are filled in.
+
+    A reply is readable if it is exactly one JSON object. A page gets the tries of ``limits``, and as
+    many again if it is still a gap after them.
+    """
 
     url: str
     limits: CallLimits = CallLimits(max_tries=3, first_pause=0.5)
     timeout: float = 10.0
     transport: Transport = send_over_http
+    stretch_pages: int = 64
+
+    def walk(self, feeds: DataFrame) -> DataFrame:
+        """Walk every ``feed_id`` to its end, however often its total grows.
+
+        Gives ``feed_id, page_no, fetched_at, tries, last_status, body, total_pages`` for each page
+        walked; ``body`` is null for a missing page, and ``total_pages`` is the total after the page.
+
+        A task walks one stretch of pages in order, which finishes most feeds at once. The further
+        stretches of a long feed are fetched side by side, on the assumption that its total holds. Where
+        it turns out to have shrunk, the pages beyond the true end are discarded.
+        """
+        unfinished = feeds.selectExpr("feed_id", "0L AS reached", "1 AS total").distinct()
+        walked = []
+        while not (walked and unfinished.isEmpty()):
+            stretches = self._stretches(unfinished)
+            pages = written(call_per_row(stretches, lambda: self._fetch, _PAGE, self.limits.concurrency))
+            walked.append(written(_on_the_walk(pages)))
+            ends = walked[-1].groupBy("feed_id").agg(F.expr("max(struct(page_no, total_pages)) AS last"))
+            unfinished = ends.selectExpr("feed_id", "bigint(last.page_no) AS reached", "last.total_pages AS total")
+            unfinished = unfinished.where("reached < total")
+        return reduce(DataFrame.union, walked)
+
+    def _stretches(self, unfinished: DataFrame) -> DataFrame:
+        """The next stretches of each feed, at most one per page walked so far, as totals may overstate."""
+        ahead = f"least(greatest(reached, 1), {_MOST_STRETCHES_AT_ONCE}) * {self.stretch_pages}"
+        starts = f"sequence(reached + 1, least(total, reached + {ahead}), {self.stretch_pages})"
+        return unfinished.selectExpr("feed_id", f"explode({starts}) AS first_page", "total AS assumed_total")
 
-    def fetch(self, pages: DataFrame) -> DataFrame:
-        """A row of ``show_pages`` for each ``feed_id, page_no``; its body is null if the call failed."""
-        wanted = pages.select("feed_id", "page_no")
-        fetched = call_per_row(wanted, lambda: self._get, _FETCH, self.limits.concurrency)
-        return fetched.selectExpr("xxhash64(feed_id, page_no, fetched_at) AS fetch_id", "*")
+    def _fetch(self, stretch: dict) -> list[dict]:
+        """Walk a stretch. ``stated_total`` is the last total that it has stated up to each page."""
+        rows, stated = [], None
+        for page_no in range(stretch["first_page"], stretch["first_page"] + self.stretch_pages):
+            outcome, content = self._get(self.url.format(feed_id=stretch["feed_id"], page_no=page_no))
+            stated = _stated_total(content, stated)
+            rows.append(stretch | outcome | {"page_no": page_no, "stated_total": stated})
+            if page_no >= (stretch["assumed_total"] if stated is None else stated):
+                break
+        return rows
 
-    def _get(self, page: dict) -> list[dict]:
-        request = urllib.request.Request(self.url.format(**page), headers={"Accept": "application/json"})
-        body = None
-        for _ in self.limits.tries():
+    def _get(self, url: str) -> tuple[dict, dict]:
+        """How the tries for one page went, and its content, which is empty if no reply was readable."""
+        request = urllib.request.Request(url, headers={"Accept": "application/json"})
+        for tries, _ in enumerate(chain(self.limits.tries(), self.limits.tries()), start=1):
+            outcome = {"fetched_at": datetime.now(timezone.utc), "tries": tries, "last_status": 200}
             try:
                 body = self.transport(request, self.timeout).decode(errors="replace")
             except Exception as error:
                 if not is_a(error, CallFailed):
                     raise
-                if error.is_transient:
-                    continue
-            break
-        return [page | {"fetched_at": datetime.now(timezone.utc), "body": body}]
+                outcome["last_status"] = error.status
+                continue
+            with suppress(ValueError):
+                if isinstance(content := load(body), dict):
+                    return outcome | {"body": body}, content
+        return outcome, {}
+
+
+def _stated_total(content: dict, otherwise: int | None) -> int | None:
+    """``total_pages`` if it is an integer or a string of digits from 0 to 2^31 - 1."""
+    digits = str(content.get("total_pages"))
+    total = int(digits.lstrip("0")[:11] or 0) if digits.isascii() and digits.isdigit() else 2**31
+    return total if total < 2**31 else otherwise
+
+
+def _on_the_walk(pages: DataFrame) -> DataFrame:
+    """Carry stated totals from stretch to stretch, and keep the pages up to where a walk in order stops.
+
+    It also stops for now where a stretch broke off under a total that has since proved too low.
+    """
+    stretch = ["feed_id", "first_page"]
+    in_order = Window.partitionBy("feed_id").orderBy("first_page")
+    carried = F.last("stated", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = F.lead("first_page").over(in_order).eqNullSafe(F.col("last_page") + 1)
+    summaries = (
+        pages.groupBy(*stretch)
+        .agg(F.expr("max_by(stated_total, page_no) AS stated"), F.expr("bigint(max(page_no)) AS last_page"))
+        .select(*stretch, carried.alias("carried_total"), F.when(~goes_on, F.col("last_page")).alias("breaks_at"))
+    )
+    total = F.coalesce("stated_total", "carried_total", "assumed_total")
+    totalled = pages.join(summaries, stretch).withColumn("total_pages", total)
+    stops = totalled.where("total_pages <= page_no OR page_no = breaks_at")
+    ends = stops.groupBy("feed_id").agg(F.min("page_no").alias("last_page"))
+    return (
+        salted_lookup(totalled, ends, ["feed_id"], ["first_page"])
+        .where("page_no <= last_page")
+        .select("feed_id", "page_no", "fetched_at", "tries", "last_status", "body", "total_pages")
+    )

@@ -1,5 +1,6 @@
 """Jobs over paged feeds of shows."""
 
+import hashlib
 import json
 import re
 from functools import cache
@@ -25,7 +26,7 @@ def rating_of(value):
     if isinstance(value, str):
         decimal = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", value.strip(SPACE), re.ASCII)
         return float(value) if decimal else None
-    return float(value) if isinstance(value, (int, float)) and value == value else None
+    return float(str(value + 0)) if isinstance(value, (int, float)) and value == value else None
 
 
 def typed(element):
@@ -125,3 +126,32 @@ def upsert_show_catalog(data):
     for key, seen in grouped(sightings, lambda s: (s.feed_id, s.show_id)).items():
         last, listed = seen[-1], any(s.fetch_id in current_fetches for s in seen)
         yield *key, last.name, last.genre, last.rating, len(seen), seen[0].fetched_at, last.fetched_at, listed
+
+
+def walk(script):
+    """``page_no, tries, status, total, body`` for one feed whose replies are ``script[page_no, try_no]``."""
+    page_no, total = 0, 1
+    while (page_no := page_no + 1) <= total:
+        for tries in range(1, 7):
+            status, body = script.get((page_no, tries), (None, None))
+            if (page := page_of(body) if status == 200 else None) is not None:
+                break
+        stated = (page or {}).get("total_pages")
+        if type(stated) in (int, str) and re.fullmatch("[0-9]+", str(stated)) and int(stated) < 2**31:
+            total = int(stated)
+        yield page_no, tries, status, total, None if page is None else body
+
+
+def fetch_log(feed, pages):
+    complete = all(body for *_, body in pages)
+    for page_no, *outcome, body in pages:
+        yield feed, page_no, bool(body), *outcome, body and hashlib.sha256(body.encode()).hexdigest(), complete
+
+
+def best_fetched(pages, genre):
+    if missing := [page_no for page_no, *_, body in pages if not body]:
+        return "failed", None, None, missing[0]
+    lists = (page_of(body).get("data") for *_, body in pages)
+    listed = (typed(element) for data in lists if isinstance(data, list) for element in data)
+    rivals = [(-s["rating"], s["name"]) for s in listed if not s["problem"] and genre.casefold() in s["genres"]]
+    return ("found", min(rivals)[1], -min(rivals)[0], None) if rivals else ("no_match", "", None, None)

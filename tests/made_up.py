@@ -241,7 +241,21 @@ def odd_tables(seed=7):
         for n in range(160)
     ]
     pages = {"show_pages": with_copies(rng, [*fetches, (900, 90, 1, START, None)])}
-    return sample_tables(rng) | golden_tables(rng) | ad_tables(rng) | grid_tables(rng) | pages
+    tables = sample_tables(rng) | golden_tables(rng) | ad_tables(rng) | grid_tables(rng) | pages
+    replies = [(feed, *asked, *reply) for feed in range(-2, 12) for asked, reply in feed_script(rng).items()]
+    return tables | {"feed_replies": [(reply_id, *reply) for reply_id, reply in enumerate(replies)]}
+
+
+def feed_script(rng):
+    """Status and body by page and try, for a flaky feed whose total grows, shrinks, overstates or is absent."""
+    script = {}
+    for page in range(1, 31):
+        totals = [page + 1, rng.randint(page, 30), str(rng.randint(0, 30)), -1, 2**31, 9.0, True, *[None] * page]
+        for attempt in rng.sample(range(1, 8), 6):
+            show = {"name": f"S{page}", "genre": rng.choice(["Action", "drama, War"]), "imdb_rating": attempt}
+            body = json.dumps({"total_pages": rng.choice(totals[: 3 if page == 1 else None]), "data": [show]})
+            script[page, attempt] = rng.choice([(200, body)] * 4 + [(200, body + "x"), (200, None), (404, body)])
+    return script
 
 
 def extreme(table, rows):

@@ -59,6 +59,12 @@ def test_best_show_defaults_to_action(run, tmp_path):
     assert rows == [{"feed_id": 1, "genre": "Action", "show_name": "Alpha", "rating": 8}]
 
 
+def test_rows_that_are_not_printed_are_pointed_to(spark, odd, output, capsys):
+    assert main(["run", "top_shows_per_genre", odd.path, "--show", "2", "--out", output.folder]) == 0
+    printed = capsys.readouterr()
+    assert len(printed.out.splitlines()) == 2 and f"all are under {output.folder}" in printed.err
+
+
 def test_refused_input_gives_exit_code_two(spark, odd, output, capsys):
     assert main(["run", "classify_samples", odd.path, "--threshold", "2", "--out", output.folder]) == 2
     assert "between 0 and 1" in capsys.readouterr().err

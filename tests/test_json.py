@@ -67,3 +67,30 @@ def test_damaged_pages_are_read_as_by_a_strict_parser(spark):
         records = map(shows.typed, page["data"]) if page and isinstance(page.get("data"), list) else []
         expected = [tuple(map(r.get, ("show_id", "name", "genre", "rating", "problem"))) for r in records]
         assert list(map(tuple, row.shows or [])) == expected, bodies[row.fetch_id]
+
+
+DEEP, LONG = "[" * 1100 + "]" * 1100, "1" * 1100
+
+
+def test_answers_beyond_the_limits_of_sparks_parser(spark):
+    examples = {
+        answer(confidence=0.25).replace("0.25", f"0.{LONG}"): "valid",
+        answer(risk_score=77).replace("77", LONG): "schema_error",
+        f'{{"rationale": {DEEP}, {answer()[1:]}': "valid",
+        f'{{"{"k" * 60_000}": 1}}': "schema_error",
+        "[" * 100_000 + "]" * 100_000: "schema_error",
+        DEEP.replace("[]", "[1 2]"): "invalid_json",
+        DEEP.replace("[]", '["]"}'): "invalid_json",
+        f"0{LONG}": "invalid_json",
+    }
+    rows = judged(spark, examples).orderBy("id").collect()
+    assert [row.verdict for row in rows] == list(examples.values())
+    assert rows[0].confidence == float(f"0.{LONG}")
+
+
+def test_an_extreme_element_costs_its_page_nothing(spark):
+    good = '{"name": "Ñ", "genre": "Drama", "imdb_rating": 7.5, "id": 3}'
+    body = f'{{"total_pages": 2, "data": [{DEEP}, {good}, {good.replace("3", LONG)}]}}'
+    page = parse_fetches(made_up.frame(spark, "show_pages", [(1, 1, 1, made_up.START, body)])).first()
+    assert page.total_pages == 2 and page.shows[0].problem == "not_object"
+    assert page.shows[1:] == [(3, "Ñ", "Drama", 7.5, None), (None, "Ñ", "Drama", 7.5, None)]

@@ -1,30 +1,34 @@
 """Calls to outside services, played by functions. All texts, keys and addresses are made up."""
 
 import json
+import random
 import sys
 import time
 import urllib.error
 import urllib.request
 import uuid
+from collections import Counter
 from importlib import import_module
 from itertools import accumulate
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from leaksieve.errors import DataError, OutOfCredit
 from leaksieve.operators.call_reports import retry_outcomes
-from leaksieve.plans.live_labelling import LiveLabeller, classify_with_hosted_model
-from leaksieve.plans.shows import best_shows, fetch_feeds
+from leaksieve.plans.live_labelling import LiveLabeller, classify_files, classify_with_hosted_model
+from leaksieve.plans.shows import fetch_best_shows, fetch_feeds
 from leaksieve.remote import calling
 from leaksieve.remote.calling import CallFailed, CallLimits, send_over_http
 from leaksieve.remote.feed_fetcher import PageFetcher
 from leaksieve.remote.hosted_model import HostedModel
 from leaksieve.remote.model_client import MissingApiKey
 from leaksieve.session import ship_with_tasks
-from leaksieve.taxonomy import STANDARD
+from leaksieve.taxonomy import STANDARD, Taxonomy
 from tests import made_up
-from tests.comparing import stored_text
+from tests.brute_force import shows
+from tests.comparing import assert_same_rows, stored_text
 
 ship_with_tasks(__name__)
 
@@ -138,6 +142,46 @@ def test_lack_of_credit_stops_fast_and_a_resumed_run_pays_nothing_twice(spark, o
     assert rich.calls().select("call_id").distinct().count() == 9
 
 
+@pytest.mark.parametrize("change", ["text", "model", "taxonomy"])
+def test_a_resumed_run_asks_again_if_the_question_has_changed(spark, output, change):
+    def label(level, text="lunch at noon", model="m", taxonomy=STANDARD):
+        reply = made_up.answer(sensitivity=level)
+        labeller = LiveLabeller(lambda system, user: reply, model, taxonomy, output, NO_PAUSE, resume=True)
+        return labeller.label(samples_of(spark, text)).first().sensitivity
+
+    changed = {"text": "pwd=madeup", "model": "n", "taxonomy": Taxonomy(STANDARD.levels, (*STANDARD.categories, "HR"))}
+    assert label("PUBLIC") == "PUBLIC"
+    assert label("RESTRICTED", **{change: changed[change]}) == "RESTRICTED"
+
+
+def test_a_strict_failure_stops_the_other_tasks_too(spark, output):
+    def client(system, user):
+        time.sleep(0.05)
+        return 1 / 0 if TaskContext.get().partitionId() == 0 else VALID
+
+    labeller = LiveLabeller(client, "m", STANDARD, output, CallLimits(concurrency=2), strict=True)
+    with pytest.raises(DataError):
+        labeller.label(samples_of(spark, *"x" * 1000))
+    assert labeller.calls().count() < 300
+
+
+def test_a_live_run_over_files_publishes_batch_table_and_summary(spark, output, tmp_path):
+    (tmp_path / "in.txt").write_text("ask ana@example.com\n\n\x1c\ncrash\nlater\n")
+
+    def client(system, user):
+        return 1 / 0 if "crash" in user else ("no" if user.endswith("later\n</sample>") else VALID, 7)
+
+    rows = sorted(classify_files(str(tmp_path / "in.txt"), client, "m", STANDARD, output, NO_PAUSE).collect())
+    assert [(row.pos, row.failed, row.preview) for row in rows] == [
+        (1, False, "ask [REDACTED_EMAIL]"),
+        (2, True, "crash"),
+        (3, False, "later"),
+    ]
+    (summary,) = spark.read.parquet(output.current("batch_summary")).collect()
+    assert (summary.samples, summary.failed, summary.pii_items, summary.tokens) == (3, 1, 1, 21)
+    assert rows[0].batch_tokens == 21 and "ana@" not in stored_text(output.folder)
+
+
 @pytest.mark.parametrize("limit", [2, 9])
 def test_simultaneous_calls_stay_within_the_limit(spark, output, tmp_path, limit):
     journal = Journal(tmp_path)
@@ -226,7 +270,51 @@ def test_feeds_are_fetched_to_their_end_despite_hiccups(spark, output, tmp_path)
         return json.dumps({"total_pages": 4 if page == 1 else 5, "data": [show]}).encode()
 
     fetcher = PageFetcher("https://feed.invalid/{feed_id}/{page_no}", NO_PAUSE, transport=transport)
-    fetches = fetch_feeds(spark.createDataFrame([(1,), (2,)], "feed_id bigint"), fetcher, output)
-    best = sorted(best_shows(fetches, output).collect())
-    assert best == [(1, "Action", "Show 5", 5), (2, "Action", "", None)]
+    best = fetch_best_shows(spark.createDataFrame([(1,), (2,)], "feed_id bigint"), fetcher, output, ["Action", "War"])
+    assert sorted(best.collect()) == [
+        (1, "Action", "found", "Show 5", 5, None),
+        (1, "War", "no_match", "", None, None),
+        (2, "Action", "failed", None, None, 1),
+        (2, "War", "failed", None, None, 1),
+    ]
     assert sorted(page for feed, page in journal.read() if feed == 1) == [1, 2, 2, 3, 3, 4, 5]
+
+
+def scripted(spark, scripts, stretch_pages=64):
+    """Feeds and a fetcher to which they reply by ``scripts[feed][page, try]``."""
+    tries = Counter()
+
+    def transport(request, timeout):
+        feed, page = map(int, request.selector.strip("/").split("/"))
+        tries[feed, page] += 1
+        status, body = scripts[feed].get((page, tries[feed, page]), (None, None))
+        if status != 200:
+            raise CallFailed(status)
+        return (body or "").encode()
+
+    limits = CallLimits(concurrency=3, max_tries=3, first_pause=0)
+    fetcher = PageFetcher("https://feed.invalid/{feed_id}/{page_no}", limits, 10, transport, stretch_pages)
+    return spark.range(len(scripts)).toDF("feed_id"), fetcher
+
+
+def test_a_feed_that_grows_with_every_page_is_followed_to_its_end(spark, output):
+    def body(page):
+        show = {"name": f"S{page}", "genre": "Action", "imdb_rating": page}
+        return json.dumps({"total_pages": min(page + 1, 8), "data": [show]})
+
+    growing = {(page, 1): (200, body(page)) for page in range(1, 10)}
+    assert fetch_best_shows(*scripted(spark, [growing], stretch_pages=3), output).first().show_name == "S8"
+
+
+@pytest.mark.parametrize("stretch_pages", [4, 64])
+def test_stretches_fetched_side_by_side_equal_a_walk_in_order(spark, output, stretch_pages):
+    overstating = {(1, 1): (200, '{"total_pages": 2147483647}'), (9, 1): (200, '{"total_pages": 0}')}
+    scripts = [overstating, {}, *(made_up.feed_script(random.Random(seed)) for seed in range(120))]
+    log = fetch_feeds(*scripted(spark, scripts, stretch_pages), output, strict=False).fetch_log
+    walks = (shows.fetch_log(feed, list(shows.walk(script))) for feed, script in enumerate(scripts))
+    assert_same_rows(log, [row for rows in walks for row in rows])
+
+
+def test_a_dead_feed_is_an_error(spark, output):
+    with pytest.raises(DataError, match="page 1 of feed 0"):
+        fetch_feeds(*scripted(spark, [{}]), output)
