@@ -117,15 +117,21 @@ def _settings(found: list[Token]) -> list[str]:
     return [UNMARKED if not innermost else INSIDE if token.zone >= innermost else OUTSIDE for token in found]
 
 
-def _labels(found: list[Token], label: str | None) -> list[bool]:
-    """Whether each token is in the main text; none is, if the page has no usable label."""
+def _labels(found: list[Token], label: str | None) -> list[bool | None]:
+    """Whether each token is in the main text; none is, if the page has no usable label.
+
+    A text does not tell that for the tags right at its two ends, so these get None.
+    """
     if label is None:
         return [setting == INSIDE for setting in _settings(found)]
     wanted = "".join(label.split())
     squeezed = ["".join(token.text.split()) for token in found]
     start = "".join(squeezed).find(wanted)
-    ends = accumulate(map(len, squeezed))
-    return [0 <= start < end and end - len(text) < start + len(wanted) for text, end in zip(squeezed, ends)]
+    stop = start + len(wanted)
+    return [
+        None if not text and end in (start, stop) else 0 <= start < end and end - len(text) < stop
+        for text, end in zip(squeezed, accumulate(map(len, squeezed)))
+    ]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,10 +141,13 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for page, label in zip(batch["page"], batch["label"]):
             found = list(tokens(page.as_py()))
             labels = _labels(found, label.as_py())
-            for token, setting, is_content in zip(found, _settings(found), labels) if any(labels) else ():
-                for key in {(setting, token.feature), (UNMARKED, token.feature)}:
-                    seen[key] += _size(token)
-                    hits[key] += _size(token) * is_content
+            if not any(labels):
+                continue
+            for token, setting, is_content in zip(found, _settings(found), labels):
+                if is_content is not None:
+                    for key in {(setting, token.feature), (UNMARKED, token.feature)}:
+                        seen[key] += _size(token)
+                        hits[key] += _size(token) * is_content
     if seen:
         rows = [{"setting": key[0], "feature": key[1], "hits": hits[key], "seen": seen[key]} for key in seen]
         yield pa.RecordBatch.from_pylist(rows)
