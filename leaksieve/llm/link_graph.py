@@ -45,8 +45,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
             )
             moved = leaving.join(routes, [*node, "part"]).groupBy(F.col("next").alias("host"), "trusted")
             arrivals.append(store(moved.agg(F.sum("mass").alias("mass"))))
-        totals = reduce(DataFrame.unionByName, arrivals).groupBy("host")
-        return stored(totals.agg(F.expr("sum(if(trusted, mass, 0)) trust"), F.expr("sum(if(trusted, 0, mass)) distrust")))
+        totals = [F.expr("sum(if(trusted, mass, 0)) AS trust"), F.expr("sum(if(trusted, 0, mass)) AS distrust")]
+        return stored(reduce(DataFrame.unionByName, arrivals).groupBy("host").agg(*totals))
 
 
 def _mass_by_kind(arrived: DataFrame) -> dict[bool, float]:
