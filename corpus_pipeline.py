@@ -45,8 +45,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     cleaned = _applying(docs, remove_repeated_lines).where(r"size(removed_lines) = 0 OR text RLIKE '\\S'")
     changed = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", F.when(F.size("removed_lines") > 0, length).otherwise(F.col("doc.n_chars")))
+        length = F.expr("if(size(removed_lines) > 0, length(text), doc.n_chars)")
+        changed = changed.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return cleaned.select(changed.alias("doc")).select("doc.*")
 
 
