@@ -24,8 +24,9 @@ from leaksieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Where a token stands: in the article that the page marks up, beside it, or on a page that marks none.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# Where a token stands: in or beside the article that the page marks up, or, if it marks none, in or
+# beside the element that holds its heading and its longest stretch of prose. A flat page has neither.
+INSIDE, OUTSIDE, NEAR, FAR, FLAT = "inside", "outside", "near", "far", "flat"
 
 # A prior counts as this many tokens, and keeps a share of the say, as labelled sites are never all sites.
 _PRIOR_TOKENS = 20
@@ -77,7 +78,7 @@ class Extractor:
 
     def weight(self, setting: str, feature: str) -> float:
         """For a word, its chance of being content. For a tag, a multiple of that chance's logarithm."""
-        prior = _CONTENT_RATE.get(setting) or _usual_rate(feature)
+        prior = _CONTENT_RATE.get(setting) or _usual_rate(setting, feature)
         hits, seen = self.counts.get((setting, feature), (0, 0))
         learned = (hits + _PRIOR_TOKENS * prior) / (seen + _PRIOR_TOKENS)
         rate = _PRIOR_SHARE * prior + (1 - _PRIOR_SHARE) * learned
@@ -96,12 +97,13 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
     return region
 
 
-def _usual_rate(feature: str) -> float:
+def _usual_rate(setting: str, feature: str) -> float:
     """The prior chance that a token is content, on a page that does not mark its article."""
     name = feature.strip("<>")
-    if not _is_tag(feature):
-        return 0.05 if name == "link" else 0.9 if name in PROSE else 0.5
-    return 0.6 if name == "a" or name in LISTING else 0.9 if name in PROSE or name in INLINE else 0.2
+    if _is_tag(feature):
+        is_in_text = setting == NEAR or name in PROSE or name in INLINE
+        return 0.7 if name == "a" else 0.9 if is_in_text else 0.6 if name in LISTING else 0.2
+    return (0.05 if name == "link" else 0.9 if name in PROSE else 0.5) / (10 if setting == FAR else 1)
 
 
 def _is_tag(feature: str) -> bool:
@@ -113,8 +115,37 @@ def _size(token: Token) -> int:
 
 
 def _settings(found: list[Token]) -> list[str]:
-    innermost = max((token.zone for token in found if token.words), default=0)
-    return [UNMARKED if not innermost else INSIDE if token.zone >= innermost else OUTSIDE for token in found]
+    """Markup is believed if it holds the main heading or a third of the prose; else it may mark a teaser."""
+    prose = [token for token in found if token.words and token.feature != "link"]
+    for zone in (2, 1):
+        marked = [token for token in prose if token.place.zone >= zone]
+        if any(token.feature == "h1" for token in marked) or 3 * sum(map(_size, marked)) > sum(map(_size, prose)):
+            return [INSIDE if token.place.zone >= zone else OUTSIDE for token in found]
+    return _nearness(found)
+
+
+def _nearness(found: list[Token]) -> list[str]:
+    boxes, first = Counter(), {}
+    for index, token in enumerate(found):
+        if token.words and token.feature != "link":
+            boxes[token.place.box] += token.words
+            first.setdefault(token.feature, index)
+    if not boxes:
+        return [FLAT] * len(found)
+    ((fullest, words),) = boxes.most_common(1)
+    heading = [first[name] for name in ("h1", "h2") if name in first][:1]
+    if not heading and 2 * words < boxes.total():
+        return [FLAT] * len(found)
+    held = heading + [index for index, token in enumerate(found) if token.place.box == fullest]
+    start, stop = min(held), max(held) + 1
+    holder = min((token.place for token in found[start:stop]), key=lambda place: place.depth)
+    if holder.name in ("", "html", "body"):
+        return [FLAT] * len(found)
+    while start and found[start - 1].place.depth >= holder.depth:
+        start -= 1
+    while stop < len(found) and found[stop].place.depth >= holder.depth:
+        stop += 1
+    return [FAR] * start + [NEAR] * (stop - start) + [FAR] * (len(found) - stop)
 
 
 def _labels(found: list[Token], label: str | None) -> list[bool | None]:
@@ -143,9 +174,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             labels = _labels(found, label.as_py())
             if not any(labels):
                 continue
-            for token, setting, is_content in zip(found, _settings(found), labels):
+            for token, setting, nearness, is_content in zip(found, _settings(found), _nearness(found), labels):
                 if is_content is not None:
-                    for key in {(setting, token.feature), (UNMARKED, token.feature)}:
+                    for key in {(setting, token.feature), (nearness, token.feature)}:
                         seen[key] += _size(token)
                         hits[key] += _size(token) * is_content
     if seen:

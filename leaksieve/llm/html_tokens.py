@@ -28,9 +28,9 @@ _CLOSED_BY_SIBLING = frozenset("a dd dt li p td th tr".split())
 # Words in a class, id or role that mark an element as furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright disqus footer masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social"
-    " sponsor sponsored subscribe toolbar topbar widget".split()
+    " complementary consent contentinfo cookie cookies copyright disclaimer disqus foot footer gdpr masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share"
+    " sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 # Every alternative runs on to the end of the page if it is not closed, so scanning takes linear time.
@@ -41,6 +41,7 @@ _MARKUP = re.compile(
     | <[!?/][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|\S++)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_][\w-]*+|[A-Z]?[a-z]++|[A-Z]++")
 _HIDDEN = re.compile(r"\shidden(?:[=/]|\s*+$|\s++[\w-]++=)|display:\s*+none", re.IGNORECASE)
@@ -48,19 +49,28 @@ _LONG_NUMBER = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+|&#0++")
 
 
 class Token(NamedTuple):
-    """A run of ``text`` with its number of ``words``, or a tag, whose text is the gap that it leaves."""
+    """A run of ``text`` with its number of ``words``, or a tag, whose text is the gap that it leaves.
+
+    ``place`` is the element around the token; for a tag, that is the element around the tag's own.
+    """
 
     feature: str
     text: str
     words: int
-    zone: int
+    place: Place
 
 
-class _Place(NamedTuple):
-    """An open element. ``zone`` is 2 within an article, 1 within the main element only, and else 0."""
+class Place(NamedTuple):
+    """An open element.
+
+    ``block`` names the nearest element that is not inline, and ``box`` is the offset of the nearest one
+    that holds blocks. ``zone`` is 2 within an article, 1 within the main element only, and else 0.
+    """
 
     name: str = ""
+    depth: int = 0
     block: str = "body"
+    box: int = -1
     zone: int = 0
     linked: bool = False
     furniture: bool = False
@@ -72,40 +82,42 @@ def tokens(page: str) -> Iterator[Token]:
     Comments, scripts and styles give none. A piece of furniture, such as a menu, an advert or a thread
     of comments, is the single tag ``<furniture>``. Unclosed and stray tags are tolerated.
     """
-    stack, open_names, done = [_Place()], Counter(), 0
+    stack, open_names, done = [Place()], Counter(), 0
     for tag in _MARKUP.finditer(page):
         if tag.start() > done and not stack[-1].furniture:
             yield _text(page[done : tag.start()], stack[-1])
         done = tag.end()
         if not tag["name"]:
             continue
-        name = tag["name"].lower()
-        place = stack[-1]
-        if open_names[name] and (tag["closing"] or (name == place.name and name in _CLOSED_BY_SIBLING)):
-            while (place := stack.pop()).name != name:
-                open_names[place.name] -= 1
+        name, element = tag["name"].lower(), stack[-1]
+        if open_names[name] and (tag["closing"] or (name == element.name and name in _CLOSED_BY_SIBLING)):
+            while (element := stack.pop()).name != name:
+                open_names[element.name] -= 1
             open_names[name] -= 1
+        outer = stack[-1]
         if not tag["closing"]:
-            outer = stack[-1]
-            place = _enter(outer, name, tag["attributes"])
-            if name not in _VOID and not tag["attributes"].endswith(('"/', "'/", " /")) and tag["attributes"] != "/":
-                stack.append(place)
+            element = _enter(outer, name, tag)
+            if name not in _VOID and not _SELF_CLOSING.search(tag["attributes"]):
+                stack.append(element)
                 open_names[name] += 1
-            if place.furniture and not outer.furniture:
-                yield Token("<furniture>", "" if name in INLINE else " ", 0, outer.zone)
-        if not place.furniture:
-            yield Token(f"<{name}>" if name in _KNOWN else "<other>", "" if name in INLINE else " ", 0, place.zone)
+        gap = "" if name in INLINE else " "
+        if not element.furniture:
+            yield Token(f"<{name}>" if name in _KNOWN else "<other>", gap, 0, outer)
+        elif not outer.furniture and not tag["closing"]:
+            yield Token("<furniture>", gap, 0, outer)
     if done < len(page) and not stack[-1].furniture:
         yield _text(page[done:], stack[-1])
 
 
-def _text(raw: str, place: _Place) -> Token:
+def _text(raw: str, place: Place) -> Token:
     # Python refuses to read numbers of thousands of digits; eight are already beyond Unicode.
     text = html.unescape(_LONG_NUMBER.sub(lambda number: f"&#{number[1] or 0}", raw)) if "&" in raw else raw
-    return Token("link" if place.linked else place.block, text, len(text.split()), place.zone)
+    feature = "link" if place.linked and place.block != "h1" else place.block
+    return Token(feature, text, len(text.split()), place)
 
 
-def _enter(outer: _Place, name: str, attributes: str) -> _Place:
+def _enter(outer: Place, name: str, tag: re.Match) -> Place:
+    attributes = tag["attributes"]
     words = {word.lower() for value in _NAMING.findall(attributes) for word in _NAME_WORD.findall(value)}
     furniture = name not in ("html", "body", "main") and (
         name in FURNITURE
@@ -113,9 +125,11 @@ def _enter(outer: _Place, name: str, attributes: str) -> _Place:
         or not words.isdisjoint(_FURNITURE_WORDS)
         or bool(attributes and _HIDDEN.search(attributes))
     )
-    return _Place(
+    return Place(
         name,
+        outer.depth + 1,
         outer.block if name in INLINE else name if name in _KNOWN else "other",
+        tag.start() if name in LAYOUT or name == "td" else outer.box,
         2 if name == "article" else max(outer.zone, name == "main"),
         outer.linked or name == "a",
         # The main element is content even within a form or a wrapper that is named like furniture.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.llm.frames import stored, workspace
+from leaksieve.operators.skew import sized_lookup
 
 # A host with more links than this has them dealt over several tasks.
 LINKS_PER_PART = 256
@@ -35,7 +36,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
         ways = simple.selectExpr("stack(2, src, true, dst, dst, false, src) AS (host, trusted, next)")
         counted = ways.groupBy(*node).agg(F.count("*").alias("degree"))
         degrees = store(counted.withColumn("parts", F.ceil(F.col("degree") / LINKS_PER_PART)))
-        routes = store(ways.join(degrees, node).selectExpr(*node, "pmod(xxhash64(next), parts) AS part", "next"))
+        sized = sized_lookup(ways, degrees, node, ["next"])
+        routes = store(sized.selectExpr(*node, "pmod(xxhash64(next), parts) AS part", "next"))
 
         arrivals = [store(seeds.select(*node).dropna().distinct().withColumn("mass", F.lit(1.0)))]
         started = _mass_by_kind(arrivals[0])

@@ -5,7 +5,7 @@ import time
 
 import pytest
 
-from leaksieve.llm.html_text import INSIDE, OUTSIDE, UNMARKED, Extractor, best_region
+from leaksieve.llm.html_text import FAR, FLAT, INSIDE, NEAR, OUTSIDE, Extractor, best_region
 from tests.llm.made_up import prose
 
 RNG = random.Random(4)
@@ -23,6 +23,10 @@ TEXT = f"Title {FIRST} {SECOND} End."
         f"<p>{OTHER}</p><main><p>{OTHER}</p><article>{STORY}</article><div>{OTHER}</div></main>",
         f'<body class="sidebar"><div class="post has-comments">{STORY}</div><div id="commentList"><p>{OTHER * 9}',
         f"<article>{STORY}<section class='comments'><article><p>{OTHER}</p></article></section></article>",
+        f"<div><p>{OTHER}</p></div><div>{STORY}</div><div>" + f"<div><b>Kim</b><p>{OTHER}</p></div>" * 9,
+        f"<div>{STORY}</div><div><article><h3>Next</h3><p>A teaser of few words</p></article></div>",
+        f"<article>{STORY}</article><article><p>{OTHER}</p></article>",
+        f"<div><h1>Title</h1><div>{FIRST}</div><div>{SECOND}<br>End.</div></div><div>{OTHER}</div>",
         f"<form><header>{OTHER}</header><main>{STORY}</main></form>",
         f"<table><tr><td>{MENU}<td>{STORY}<td><aside>{OTHER}</aside></table>",
         STORY.replace("</p><p>", f'</p><div class="ad-slot"><div>Buy</div> {OTHER}</div><p>'),
@@ -62,5 +66,5 @@ def test_labelled_pages_teach_where_a_site_keeps_its_boilerplate(spark, labelled
     learned = Extractor.fit(pages, "main")
     assert Extractor().main_text(notice + STORY) == f"Print {TEXT}"
     assert learned.main_text(notice + STORY) == TEXT
-    for setting in (INSIDE, OUTSIDE, UNMARKED):
+    for setting in (INSIDE, OUTSIDE, NEAR, FAR, FLAT):
         assert learned.weight(setting, "<p>") < 0 < learned.weight(setting, "pre")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from leaksieve.llm import jobs
+from leaksieve.llm.__main__ import main
 from tests.llm.test_personal_data import certain_spans
 
 
@@ -95,3 +96,8 @@ def test_the_mix_is_as_large_as_the_corpus(spark, delivered):
     sources = rows.groupby("source").agg({"taken": "sum", "target": "max", "size": "max"})
     assert sources.target.sum() == pytest.approx(rows["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
+
+
+def test_the_command_line_writes_the_result_of_a_job(spark, delivered, tmp_path):
+    main(["report_personal_data", delivered.path, "--out", str(tmp_path / "out")])
+    assert len(pd.read_parquet(tmp_path / "out")) == len(delivered.rows("documents"))
