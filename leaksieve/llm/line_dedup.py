@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaksieve.llm.frames import keyed, sieved, stored, unpacked, workspace
+from leaksieve.llm.frames import keyed, stored, unpacked, workspace
 from leaksieve.llm.set_join import BUCKET_ROWS, SetJoin
+from leaksieve.operators.skew import sieved
 
 _LINES = r"split(row.text, '\n')"
-_HAS_WORD = r"content RLIKE '\\S'"
-# Splitting at one character is much faster than at a class of them.
-_WORDS = r"array_remove(split(lower(regexp_replace(content, '[\\t-\\r]', ' ')), ' '), '')"
 
 
 def remove_repeated_lines(
@@ -33,19 +33,19 @@ def remove_repeated_lines(
     if not 0.5 < threshold <= 1:
         raise ValueError("threshold must be above 0.5 and at most 1")
     packed = keyed(docs)
-    lines = packed.selectExpr("key", f"posexplode({_LINES}) AS (line, content)").where(_HAS_WORD)
+    lines = packed.selectExpr("key", f"posexplode({_LINES}) AS (line, content)")
     with workspace(docs.sparkSession) as store:
-        join = SetJoin(Fraction(threshold).limit_denominator(10_000), store, bucket_rows)
-        distinct = join.distinct_sets(lines.selectExpr("key", "line", f"{_WORDS} AS words"))
-        matched = join.later_matches(distinct, lambda wanted: _words_of(packed, wanted))
+        join = SetJoin(_words, Fraction(threshold).limit_denominator(10_000), store, bucket_rows)
+        distinct = join.distinct_sets(lines)
+        matched = join.later_matches(distinct, lambda wanted: _content_of(packed, wanted))
         staying = distinct.join(matched, ["key", "line"], "left_anti")
         kept = stored(staying.groupBy("key").agg(F.collect_list("line").alias("kept")))
 
-    numbers = f"array_compact(transform(lines, (content, line) -> if({_HAS_WORD}, line, NULL)))"
+    others = "array_except(transform(lines, (_, line) -> line), coalesce(kept, array()))"
     decided = (
         packed.join(kept, "key", "left")
         .selectExpr("row", "kept", f"coalesce({_LINES}, array()) AS lines")
-        .selectExpr("row", "lines", f"array_except({numbers}, coalesce(kept, array())) AS removed")
+        .selectExpr("row", "lines", rf"filter({others}, line -> lines[line] RLIKE '\\S') AS removed")
     )
     left = "transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])"
     return unpacked(
@@ -56,8 +56,15 @@ def remove_repeated_lines(
     )
 
 
-def _words_of(packed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key, line, words`` for the ``wanted`` lines, read again from their documents."""
+def _words(column: str) -> Column:
+    # Splitting at one character is much faster than at a class of them, and mostly enough.
+    has_controls = reduce(or_, (F.col(column).contains(control) for control in "\t\v\f\r"))
+    lower = F.lower(column)
+    return F.array_remove(F.when(has_controls, F.split(lower, r"\s")).otherwise(F.split(lower, " ")), "")
+
+
+def _content_of(packed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key, line, content`` for the ``wanted`` lines, read again from their documents."""
     per_document = wanted.groupBy("key").agg(F.collect_set("line").alias("numbers"))
     chosen = "transform(numbers, n -> named_struct('line', n, 'content', lines[n]))"
     return (
@@ -65,5 +72,4 @@ def _words_of(packed: DataFrame, wanted: DataFrame) -> DataFrame:
         .join(per_document, "key")
         .selectExpr("key", "numbers", f"explode(array({_LINES})) AS lines")
         .selectExpr("key", f"inline({chosen})")
-        .selectExpr("key", "line", f"array_distinct({_WORDS}) AS words")
     )

@@ -19,86 +19,111 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaksieve.llm.frames import Store
+from leaksieve.operators.skew import sieved
+from leaksieve.session import cached, temporarily
 
-# Words are counted in this many hash slots, one byte each, so their order takes 1 MB at any scale.
-RARITY_SLOTS = 2**20
+# Words are counted in this many hash slots, so the table of their rarity takes 4 MB at any scale.
+_SLOT_BITS = 20
+RARITY_SLOTS = 2**_SLOT_BITS
 BUCKET_ROWS = 1024
 
 # Only the most crowded buckets are split. Any other one has at most 1/100,000 of all entries.
 _MOST_SPLIT_BUCKETS = 100_000
 _LEVELS_PER_DOUBLING = 2
-_LEVEL_SHIFT = 56
+_CODE_BITS = 25
+# A set of more tokens than this gets a bitmap of 128 bits instead of 64.
+_NARROW_BITMAP_TOKENS = 56
+_SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
+_COLUMNAR_COUNTS = "spark.sql.codegen.aggregate.map.vectorized.enable"
+_COUNTS_CAPACITY_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _NAME = ["key", "line"]
-_SKETCH = [*_NAME, "size", "reach", "bits_a", "bits_b"]
+_SKETCH = [*_NAME, "size", "reach", "bits", "odd_bits"]
+_Y_IS_EARLIER = "(y.key < x.key OR y.key = x.key AND y.line < x.line)"
 
 
-def rarity_levels(sets: DataFrame) -> bytes:
-    """For each hash slot, twice the binary logarithm of how often the ``words`` of all rows fall in it.
+def rarity_levels(sets: DataFrame, store: Store) -> Column:
+    """One array: for each hash slot, a level that rises with the number of ``codes`` of all sets in it.
 
-    Words that share a slot look more frequent than they are. That costs some candidates and no
-    result, since the join is exact under any order of the words.
+    Levels are shifted above the bits of a code. Words that share a slot look more frequent than they
+    are. That costs some candidates and no result, since the join is exact under any order of words.
     """
-    counted = (
-        sets.selectExpr("explode(words) AS word")
-        .groupBy(F.expr(f"xxhash64(word) & {RARITY_SLOTS - 1}").alias("slot"))
-        .agg(F.expr(f"ceil({_LEVELS_PER_DOUBLING} * log2(count(*))) AS level"))
-        .where("level > 0")
-    )
-    pages = counted.groupBy(F.expr("slot % 1024")).agg(F.expr("collect_list(slot * 128 + level)"))
-    levels = bytearray(RARITY_SLOTS)
-    for _, page in pages.collect():
-        for entry in page:
-            levels[entry // 128] = entry % 128
-    return bytes(levels)
+    codes = sets.selectExpr("explode(codes) AS code")
+    spark = sets.sparkSession
+    # With these settings a task counts all slots in plain arrays.
+    with temporarily(spark, _COLUMNAR_COUNTS, "true"), temporarily(spark, _COUNTS_CAPACITY_BITS, _SLOT_BITS):
+        counts = store(codes.groupBy(F.expr(f"code & {RARITY_SLOTS - 1} AS slot")).count())
+    level = f"shiftleft(int(least(ceil({_LEVELS_PER_DOUBLING} * log2(nvl(count, 1))), 63)), {_CODE_BITS})"
+    return store(
+        spark.range(RARITY_SLOTS)
+        .selectExpr("int(id) AS slot")
+        .join(counts, "slot", "left")
+        .groupBy(F.expr("slot div 8192 AS page"))
+        .agg(F.expr(f"sort_array(collect_list(struct(slot, {level} AS level))).level AS levels"))
+        .selectExpr("flatten(sort_array(collect_list(struct(page, levels))).levels) AS levels")
+    ).scalar()
 
 
 @dataclass(frozen=True)
 class SetJoin:
-    """The join for a Jaccard ``threshold`` above 0.5; buckets above ``bucket_rows`` are split."""
+    """The join for a Jaccard ``threshold`` above 0.5, on the ``words`` of a column ``content``.
 
+    Buckets of more than ``bucket_rows`` entries are split.
+    """
+
+    words: Callable[[str], Column]
     threshold: Fraction
     store: Store
     bucket_rows: int = BUCKET_ROWS
 
-    def distinct_sets(self, sets: DataFrame) -> DataFrame:
-        """Sketches of the earliest row of each set in ``key, line, words``; ``sets`` is read twice.
+    def distinct_sets(self, rows: DataFrame) -> DataFrame:
+        """Sketches of ``key, line, content``, for the first row with each sequence of one or more words.
 
-        A token is a word's hash below its rarity level, so sorting puts rare words first. A sketch
-        has the set's ``size``, its ``prefix`` and 128 bits, of which each token flips one.
+        A token is a short hash of a word below its rarity level, so sorting puts rare words first. Two
+        words with one token both stay, which can only add candidates. A sketch has the set's ``size``, its
+        ``prefix`` and 64 ``bits``, of which each token flips one; half of the tokens also flip ``odd_bits``.
         """
-        levels = F.lit(rarity_levels(sets))
-
-        def token(code: Column) -> Column:
-            slot = code.bitwiseAND(RARITY_SLOTS - 1).cast("int")
-            level = F.ascii(F.substring(levels, slot + 1, 1).cast("string")).cast("long")
-            return F.shiftleft(level, _LEVEL_SHIFT) + F.shiftrightunsigned(code, 64 - _LEVEL_SHIFT)
-
-        codes = F.expr("array_distinct(transform(words, word -> xxhash64(word)))")
-        flips = "aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(shiftright({}, 6) & 1, int(t & 63)))"
-        sketches = sets.select(*_NAME, F.sort_array(F.transform(codes, token)).alias("tokens")).selectExpr(
-            "xxhash64(1, tokens) AS digest_a",
-            "xxhash64(2, tokens) AS digest_b",
-            f"""struct(
+        hashes = F.array_distinct(F.transform(self.words("content"), lambda word: F.xxhash64(word)))
+        coded = rows.select(*_NAME, hashes.alias("hashes")).selectExpr(
+            "xxhash64(1, hashes) AS digest_a",
+            "xxhash64(2, hashes) AS digest_b",
+            f"transform(hashes, h -> int(shiftrightunsigned(h, {64 - _CODE_BITS}))) AS codes",
+            *_NAME,
+        )
+        with cached(coded), temporarily(rows.sparkSession, _SUBQUERIES_IN_LAMBDAS, "true"):
+            levels = rarity_levels(coded, self.store)
+
+            def token(code: Column) -> Column:
+                # Spark sorts an array much faster if its type rules out nulls.
+                return F.coalesce(F.get(levels, code.bitwiseAND(RARITY_SLOTS - 1)).bitwiseOR(code), F.lit(0))
+
+            odd_bits = "aggregate(tokens, 0L, (bits, t) -> if((t & 64) = 0, bits, bits ^ shiftleft(1L, t)))"
+            sketch = f"""struct(
                 key, line, size(tokens) AS size,
-                {flips.format("t")} AS bits_a, {flips.format("~t")} AS bits_b,
+                aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, t)) AS bits,
+                if(size(tokens) > {_NARROW_BITMAP_TOKENS}, {odd_bits}, 0L) AS odd_bits,
                 slice(tokens, 1, int({self._may_lack("size(tokens)")}) + 2) AS prefix
-            ) AS sketch""",
-        )
-        earliest = sketches.groupBy("digest_a", "digest_b").agg(F.min("sketch").alias("sketch"))
-        return self.store(earliest.select("sketch.*"))
+            ) AS sketch"""
+            return self.store(
+                coded.where("size(codes) > 0")
+                .withColumn("tokens", F.sort_array(F.transform("codes", token)))
+                .selectExpr("digest_a", "digest_b", sketch)
+                .groupBy("digest_a", "digest_b")
+                .agg(F.min("sketch").alias("sketch"))
+                .select("sketch.*")
+            )
 
-    def later_matches(self, sketches: DataFrame, words_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def later_matches(self, sketches: DataFrame, content_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """``key, line`` of each of the ``distinct_sets`` that is similar to an earlier one.
 
-        ``words_of`` gives ``key, line, words`` for the few sets that need to be verified. Each of
+        ``content_of`` gives ``key, line, content`` for the few sets that need to be verified. Each of
         these first tries a handful of likely partners, which settles nearly all members of a group
         of near copies in linear time. Only the others are compared with their whole buckets.
         """
         entries = self.store(self._with_possible_partner(self._entries(sketches)))
-        words = self.store(words_of(entries.select(*_NAME)))
-        settled = self.store(self._verified(self._likely_pairs(entries), words))
+        contents = self.store(content_of(entries.select(*_NAME)))
+        settled = self.store(self._verified(self._likely_pairs(entries), contents))
         remaining = self._all_pairs(entries.join(settled, _NAME, "left_anti"), entries)
-        return settled.unionByName(self._verified(remaining, words))
+        return settled.unionByName(self._verified(remaining, contents))
 
     def _may_lack(self, size: str) -> str:
         """How many of its ``size`` tokens a similar set can lack."""
@@ -121,7 +146,7 @@ class SetJoin:
         return (
             sketches.where("size > 1")
             .selectExpr("*", f"posexplode(slice(prefix, 1, int({lack}) + 1)) AS (i, token)")
-            .selectExpr("*", f"shiftright(token, {_LEVEL_SHIFT}) > {frequent_level} AS frequent")
+            .selectExpr("*", f"shiftright(token, {_CODE_BITS}) > {frequent_level} AS frequent")
             .selectExpr("*", f"explode(sequence(if({alone}, i, i + 1), if({paired}, size(prefix) - 1, i))) j")
             .selectExpr("*", "if(j = i, token, xxhash64(token, prefix[j])) AS bucket")
             .selectExpr("*", "size - greatest(i, j - 1) AS reach")
@@ -131,13 +156,16 @@ class SetJoin:
         )
 
     def _may_match(self) -> Column:
-        """The length, positional and bitmap filters on the entries ``x`` and ``y``."""
+        """The bitmap, length and positional filters on the entries ``x`` and ``y``, the sharpest first."""
         shared, whole = self.threshold.as_integer_ratio()
-        differing = "bit_count(x.bits_a ^ y.bits_a) + bit_count(x.bits_b ^ y.bits_b)"
+        few = f"* {shared + whole}L <= (x.size + y.size) * {whole - shared}L"
+        odd = "x.odd_bits ^ y.odd_bits"
         return F.expr(
-            f"""least(x.size, y.size) * {whole}L >= greatest(x.size, y.size) * {shared}L
+            f"""bit_count(x.bits ^ y.bits) {few}
+            AND least(x.size, y.size) * {whole}L >= greatest(x.size, y.size) * {shared}L
             AND least(x.reach, y.reach) * {shared + whole}L >= (x.size + y.size) * {shared}L
-            AND ({differing}) * {shared + whole}L <= (x.size + y.size) * {whole - shared}L"""
+            AND (least(x.size, y.size) <= {_NARROW_BITMAP_TOKENS}
+                OR (bit_count({odd}) + bit_count({odd} ^ x.bits ^ y.bits)) {few})"""
         )
 
     def _with_possible_partner(self, entries: DataFrame) -> DataFrame:
@@ -152,16 +180,17 @@ class SetJoin:
         crowded = F.broadcast(self.store(largest.selectExpr("bucket", parts)))
         calm = entries.drop("frequent").join(crowded, "bucket", "left_anti")
         indexed, others = calm.where("indexed").drop("indexed"), calm.where("NOT indexed").drop("indexed")
-        meet = F.expr("x.bucket = y.bucket AND (x.key != y.key OR x.line != y.line)") & self._may_match()
+        meet = F.expr("x.bucket = y.bucket") & self._may_match() & F.expr("x.key != y.key OR x.line != y.line")
 
         def finding(rows: DataFrame, partners: DataFrame) -> DataFrame:
-            found = rows.alias("x").join(partners.alias("y").hint("merge"), meet, "left_semi")
-            return found.withColumns({"indexed": F.lit(rows is indexed), "parts": F.lit(1)})
+            kept = rows.alias("x").join(partners.alias("y").hint("merge"), meet, "left_semi")
+            return kept.withColumns({"indexed": F.lit(rows is not others), "parts": F.lit(1)})
 
+        found = self.store(finding(indexed, indexed).union(finding(others, indexed)))
+        # An indexed entry whose partners are all unindexed has just been found by one of them.
+        larger = found.where("NOT indexed")
         return (
-            finding(indexed, indexed)
-            .unionByName(finding(indexed, others))
-            .unionByName(finding(others, indexed))
+            found.union(finding(sieved(indexed, larger, "bucket"), larger))
             .distinct()
             .unionByName(entries.where("frequent").drop("frequent").join(crowded, "bucket"))
             .selectExpr("*", "int(pmod(xxhash64(bucket, key, line), parts)) AS part")
@@ -177,7 +206,7 @@ class SetJoin:
             entries.withColumn("x", F.struct(*_SKETCH))
             .select("x", partners.alias("partners"))
             .select("x", F.explode("partners").alias("y"))
-            .where(self._may_match())
+            .where(F.expr(_Y_IS_EARLIER) & self._may_match())
         )
 
     def _all_pairs(self, unsettled: DataFrame, entries: DataFrame) -> DataFrame:
@@ -187,23 +216,19 @@ class SetJoin:
             "explode(sequence(0, parts - 1)) AS to_part",
             "explode(if(indexed, array(true, false), array(true))) AS to_indexed",
         )
-        meet = F.expr(
-            """x.bucket = y.bucket AND x.to_part = y.part AND x.to_indexed = y.indexed
-            AND (y.key < x.key OR y.key = x.key AND y.line < x.line)"""
-        )
+        meet = F.expr(f"x.bucket = y.bucket AND x.to_part = y.part AND x.to_indexed = y.indexed AND {_Y_IS_EARLIER}")
         return asking.alias("x").join(entries.alias("y").hint("merge"), meet & self._may_match())
 
-    def _verified(self, pairs: DataFrame, words: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
         """The names of the sets ``x`` whose words are similar enough to those of one of their ``y``."""
         shared, whole = self.threshold.as_integer_ratio()
-        other = words.selectExpr("key AS other_key", "line AS other_line", "words AS other_words")
-        overlap = "size(array_intersect(words, other_words))"
-        return (
-            pairs.selectExpr("x.key", "x.line", "y.key AS other_key", "y.line AS other_line")
-            .distinct()
-            .join(other, ["other_key", "other_line"])
-            .join(words, _NAME)
-            .where(f"{overlap} * {shared + whole}L >= (size(words) + size(other_words)) * {shared}L")
-            .select(*_NAME)
+        others = contents.selectExpr("key AS other_key", "line AS other_line", "content AS other")
+        sizes = "bigint(x.size + y.size) AS sizes"
+        paired = (
+            pairs.selectExpr("x.key", "x.line", "y.key AS other_key", "y.line AS other_line", sizes)
             .distinct()
+            .join(others, ["other_key", "other_line"])
+            .join(contents, _NAME)
         )
+        overlap = F.size(F.array_intersect(self.words("content"), self.words("other"))).cast("long")
+        return paired.where(overlap * (shared + whole) >= F.col("sizes") * shared).select(*_NAME).distinct()
