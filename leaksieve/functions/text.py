@@ -71,7 +71,7 @@ def fold_case(text: Column) -> Column:
 
 def ascii_digits(text: Column) -> Column:
     """The decimal digits of ``text``, from any script, written as 0 to 9; all else is dropped."""
-    digits = F.regexp_replace(text, r"\P{Nd}+", "")
+    digits = F.regexp_replace(text, rf"[^\p{{Nd}}{supplementary_digits()}]+", "")
     return F.when(is_ascii(digits), digits).otherwise(F.translate(digits, *_foreign_digits()))
 
 

@@ -114,9 +114,13 @@ def test_rerun_takes_back_a_release(spark, tmp_path, output):
     assert "/routes/000001-" in revoked.released_in and "/route=release/" in revoked.released_in
 
 
-def test_result_files_follow_size_and_not_batches(spark, odd, output):
-    batches = labelling.export_result_lines(spark, odd.path, output.folder).select("batch_id").distinct().count()
-    assert len(list(Path(output.current("result_lines"), "lines").glob("part-*"))) <= 4 < batches
+def test_result_files_follow_size_and_not_batches(spark, tmp_path, output):
+    samples, calls = zip(*((sample(n, "text", batch=n // 3), call(n, n, answer())) for n in range(3, 300)))
+    taxonomy = made_up.odd_tables()["taxonomy"]
+    data = made_up.write_tables(tmp_path, text_samples=samples, model_calls=calls, taxonomy=taxonomy)
+    places = labelling.export_result_lines(spark, data, output.folder).select("batch_id", "pos").collect()
+    assert sorted(places) == [(n // 3, n % 3 + 1) for n in range(3, 300)]
+    assert len(list(Path(output.current("result_lines"), "lines").glob("part-*"))) <= 4
 
 
 def test_a_stricter_threshold_releases_less(spark, odd):

@@ -161,7 +161,7 @@ def test_masking_stays_in_the_scan_task_and_is_not_copied_into_filters(spark, od
 
 
 def test_labelling_large_tables_takes_one_shuffle_without_text(spark, odd, plan_of, monkeypatch):
-    monkeypatch.setattr(tables, "_ROW_GROUP_BYTES", 1)
+    monkeypatch.setattr(tables, "_FEW_ROW_GROUPS", 0)
     plan = plan_of(LabellingInputs(spark, odd.path).masked_results().select("outcome", "found"))
     (exchange,) = (node for node in plan.split("\n\n")[1:] if ") Exchange" in node)
     assert "text#" not in exchange and "redacted#" not in exchange
