@@ -166,19 +166,19 @@ def _labels(found: list[Token], label: str | None) -> list[bool | None]:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each token also counts as if its page were unmarked, so marked pages teach about the others."""
-    hits, seen = Counter(), Counter()
+    """Each token also counts as if its page were unmarked, and flat, so marked pages teach about all others."""
+    tally = Counter()
     for batch in batches:
         for page, label in zip(batch["page"], batch["label"]):
             found = list(tokens(page.as_py()))
-            labels = _labels(found, label.as_py())
-            if not any(labels):
-                continue
-            for token, setting, nearness, is_content in zip(found, _settings(found), _nearness(found), labels):
-                if is_content is not None:
-                    for key in {(setting, token.feature), (nearness, token.feature)}:
-                        seen[key] += _size(token)
-                        hits[key] += _size(token) * is_content
+            if any(labels := _labels(found, label.as_py())):
+                for token, *facts in zip(found, labels, _settings(found), _nearness(found)):
+                    tally[token.feature, *facts] += _size(token)
+    hits, seen = Counter(), Counter()
+    for (feature, is_content, *settings), size in tally.items():
+        for setting in {*settings, FLAT} if is_content is not None else ():
+            seen[setting, feature] += size
+            hits[setting, feature] += size * is_content
     if seen:
         rows = [{"setting": key[0], "feature": key[1], "hits": hits[key], "seen": seen[key]} for key in seen]
         yield pa.RecordBatch.from_pylist(rows)

@@ -60,7 +60,8 @@ def test_quality_of_held_out_documents_is_predicted_without_their_labels(spark,
     assert rows.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in rows.doc_id]
     assert (rows.quality == rows.predicted)[rows.held_out].mean() > 0.95
     (tmp_path / "documents.parquet").symlink_to(f"{delivered.path}/documents.parquet")
-    rows.assign(quality=rows.quality ^ rows.held_out)[["doc_id", "quality"]].to_parquet(tmp_path / "labels.parquet")
+    flipped = rows[["doc_id"]].assign(quality=(rows.quality + rows.held_out) % 2)
+    flipped.to_parquet(tmp_path / "labels.parquet")
     again = dict(jobs.score_quality(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert rows.score.tolist() == [again[doc_id] for doc_id in rows.doc_id]
 
