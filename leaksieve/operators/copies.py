@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leaksieve.operators.skew import sized_lookup
 from leaksieve.session import ship_with_tasks, written
@@ -19,9 +17,10 @@ def once_per_sample(deliveries: DataFrame) -> DataFrame:
 
     On a table, Spark thins out copies before it shuffles. On a stream it does not, and a sample
     that is delivered without end would swamp one task, so there each batch of rows is thinned first.
+    Only the ids go to Python for that.
     """
     if deliveries.isStreaming:
-        deliveries = deliveries.mapInArrow(_thin_out, deliveries.schema)
+        deliveries = deliveries.where(F.arrow_udf(_first_in_batch, "boolean").asNondeterministic()("sample_id"))
     return deliveries.dropDuplicates(["sample_id"])
 
 
@@ -36,7 +35,5 @@ def with_text(chosen: DataFrame, samples: DataFrame) -> DataFrame:
     return chosen.join(once_per_sample(of_samples(samples.select("sample_id", "text"), chosen)), "sample_id")
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, first_places = np.unique(batch["sample_id"].to_numpy(), return_index=True)
-        yield batch.take(first_places)
+def _first_in_batch(ids: pa.Array) -> pa.Array:
+    return pa.array(~ids.to_pandas().duplicated())
