@@ -43,7 +43,7 @@ def remove_repeated_lines(
 
     others = "array_except(transform(lines, (_, line) -> line), coalesce(kept, array()))"
     decided = (
-        packed.join(kept, "key", "left")
+        packed.join(kept.hint("shuffle_hash"), "key", "left")
         .selectExpr("row", "kept", f"coalesce({_LINES}, array()) AS lines")
         .selectExpr("row", "lines", rf"filter({others}, line -> lines[line] RLIKE '\\S') AS removed")
     )

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaksieve.llm.frames import Store
+from leaksieve.operators.columns import evaluate_once
 from leaksieve.operators.skew import sieved
-from leaksieve.session import cached, temporarily
+from leaksieve.session import cached, shuffle_partitions, temporarily
 
 # Words are counted in this many hash slots, so the table of their rarity takes 4 MB at any scale.
 _SLOT_BITS = 20
@@ -47,8 +48,9 @@ def rarity_levels(sets: DataFrame, store: Store) -> Column:
     Levels are shifted above the bits of a code. Words that share a slot look more frequent than they
     are. That costs some candidates and no result, since the join is exact under any order of words.
     """
-    codes = sets.selectExpr("explode(codes) AS code")
     spark = sets.sparkSession
+    # Every task sends a count for nearly every slot, so few tasks are best.
+    codes = sets.coalesce(spark.sparkContext.defaultParallelism).selectExpr("explode(codes) AS code")
     # With these settings a task counts all slots in plain arrays.
     with temporarily(spark, _COLUMNAR_COUNTS, "true"), temporarily(spark, _COUNTS_CAPACITY_BITS, _SLOT_BITS):
         counts = store(codes.groupBy(F.expr(f"code & {RARITY_SLOTS - 1} AS slot")).count())
@@ -83,18 +85,19 @@ class SetJoin:
         ``prefix`` and 64 ``bits``, of which each token flips one; half of the tokens also flip ``odd_bits``.
         """
         hashes = F.array_distinct(F.transform(self.words("content"), lambda word: F.xxhash64(word)))
-        coded = rows.select(*_NAME, hashes.alias("hashes")).selectExpr(
-            "xxhash64(1, hashes) AS digest_a",
-            "xxhash64(2, hashes) AS digest_b",
-            f"transform(hashes, h -> int(shiftrightunsigned(h, {64 - _CODE_BITS}))) AS codes",
-            *_NAME,
-        )
-        with cached(coded), temporarily(rows.sparkSession, _SUBQUERIES_IN_LAMBDAS, "true"):
+        digests = ["xxhash64(1, hashes) AS digest_a", "xxhash64(2, hashes) AS digest_b"]
+        spark = rows.sparkSession
+        # Without the overflow check a cast keeps the low bits, far faster than a lambda would.
+        with temporarily(spark, "spark.sql.ansi.enabled", "false"):
+            codes = "CAST(hashes AS array<int>) AS codes"
+            coded = rows.select(*_NAME, hashes.alias("hashes")).selectExpr(*_NAME, *digests, codes)
+        with cached(coded), temporarily(spark, _SUBQUERIES_IN_LAMBDAS, "true"):
             levels = rarity_levels(coded, self.store)
 
             def token(code: Column) -> Column:
                 # Spark sorts an array much faster if its type rules out nulls.
-                return F.coalesce(F.get(levels, code.bitwiseAND(RARITY_SLOTS - 1)).bitwiseOR(code), F.lit(0))
+                level = F.coalesce(F.get(levels, code.bitwiseAND(RARITY_SLOTS - 1)), F.lit(0))
+                return level.bitwiseOR(code.bitwiseAND(2**_CODE_BITS - 1))
 
             odd_bits = "aggregate(tokens, 0L, (bits, t) -> if((t & 64) = 0, bits, bits ^ shiftleft(1L, t)))"
             sketch = f"""struct(
@@ -135,7 +138,7 @@ class SetJoin:
 
         Two sets meet under the first token they share. If that token is frequent and both are short,
         they meet under the first two, which keeps buckets small as the corpus grows. ``reach`` is the
-        overlap still possible then. The smaller set of a pair is always ``indexed`` there.
+        overlap still possible then.
         """
         shared, whole = self.threshold.as_integer_ratio()
         longest_paired = 128
@@ -150,11 +153,14 @@ class SetJoin:
             .selectExpr("*", f"explode(sequence(if({alone}, i, i + 1), if({paired}, size(prefix) - 1, i))) j")
             .selectExpr("*", "if(j = i, token, xxhash64(token, prefix[j])) AS bucket")
             .selectExpr("*", "size - greatest(i, j - 1) AS reach")
-            .selectExpr(
-                "bucket", "frequent", *_SKETCH, f"reach * {shared + whole}L >= size * {2 * shared}L indexed"
-            )
+            .select("bucket", "frequent", *_SKETCH)
         )
 
+    def _is_indexed(self) -> Column:
+        """Whether an entry lies in the shorter prefix that is enough for the smaller set of a pair."""
+        shared, whole = self.threshold.as_integer_ratio()
+        return F.expr(f"reach * {shared + whole}L >= size * {2 * shared}L")
+
     def _may_match(self) -> Column:
         """The bitmap, length and positional filters on the entries ``x`` and ``y``, the sharpest first."""
         shared, whole = self.threshold.as_integer_ratio()
@@ -179,19 +185,24 @@ class SetJoin:
         parts = f"int(ceil(count / {self.bucket_rows})) AS parts"
         crowded = F.broadcast(self.store(largest.selectExpr("bucket", parts)))
         calm = entries.drop("frequent").join(crowded, "bucket", "left_anti")
-        indexed, others = calm.where("indexed").drop("indexed"), calm.where("NOT indexed").drop("indexed")
         meet = F.expr("x.bucket = y.bucket") & self._may_match() & F.expr("x.key != y.key OR x.line != y.line")
 
         def finding(rows: DataFrame, partners: DataFrame) -> DataFrame:
-            kept = rows.alias("x").join(partners.alias("y").hint("merge"), meet, "left_semi")
-            return kept.withColumns({"indexed": F.lit(rows is not others), "parts": F.lit(1)})
-
-        found = self.store(finding(indexed, indexed).union(finding(others, indexed)))
+            return rows.alias("x").join(partners.alias("y").hint("merge"), meet, "left_semi")
+
+        # Both sides of the join read one shuffle of the indexed entries. For that the union must stay below
+        # the join, and the null checks that Spark would add on one side only must be on both.
+        calm = calm.where(" AND ".join(f"{name} IS NOT NULL" for name in calm.columns))
+        tasks, is_indexed = shuffle_partitions(entries.sparkSession), self._is_indexed()
+        indexed, others = (calm.where(kind).repartition(tasks, "bucket") for kind in (is_indexed, ~is_indexed))
+        every = evaluate_once(indexed.union(others), ["bucket"], **{name: F.col(name) for name in _SKETCH})
+        found = self.store(finding(every, indexed))
         # An indexed entry whose partners are all unindexed has just been found by one of them.
-        larger = found.where("NOT indexed")
+        larger = found.where(~is_indexed)
         return (
-            found.union(finding(sieved(indexed, larger, "bucket"), larger))
+            found.unionByName(finding(sieved(calm.where(is_indexed), larger, "bucket"), larger))
             .distinct()
+            .withColumn("parts", F.lit(1))
             .unionByName(entries.where("frequent").drop("frequent").join(crowded, "bucket"))
             .selectExpr("*", "int(pmod(xxhash64(bucket, key, line), parts)) AS part")
         )
@@ -211,6 +222,7 @@ class SetJoin:
 
     def _all_pairs(self, unsettled: DataFrame, entries: DataFrame) -> DataFrame:
         """Each ``unsettled`` entry with every earlier one of its bucket that passes the filters."""
+        entries, unsettled = (rows.withColumn("indexed", self._is_indexed()) for rows in (entries, unsettled))
         asking = unsettled.selectExpr(
             "*",
             "explode(sequence(0, parts - 1)) AS to_part",
