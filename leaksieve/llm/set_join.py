@@ -243,4 +243,6 @@ class SetJoin:
             .join(contents, _NAME)
         )
         overlap = F.size(F.array_intersect(self.words("content"), self.words("other"))).cast("long")
-        return paired.where(overlap * (shared + whole) >= F.col("sizes") * shared).select(*_NAME).distinct()
+        similar = paired.where(overlap * (shared + whole) >= F.col("sizes") * shared)
+        # Grouping by the join's own keys would stop Spark from splitting a set with very many partners.
+        return similar.select(F.struct(*_NAME).alias("name")).distinct().select("name.*")
