@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.llm.bag_minhash import Bags, band_keys
-from leaksieve.llm.frames import Store, keyed, sieved, stored, unpacked, with_fields, workspace
+from leaksieve.llm.frames import Store, keyed, stored, unpacked, with_fields, workspace
 from leaksieve.llm.words import text_function
 from leaksieve.operators.components import connected_components, lowest_connected
-from leaksieve.operators.skew import salted_lookup
+from leaksieve.operators.skew import salted_lookup, sieved, sized_lookup
 from leaksieve.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -131,10 +131,11 @@ class _Linker:
         dealt = placed.selectExpr("*", "explode(if(blocks = 1, array(1), array(1, 2))) AS deal")
         tiles = dealt.selectExpr("key", "xxhash64(home, deal, pmod(xxhash64(key, deal), blocks)) AS tile")
         known = self._connected(self._links(tiles, candidates))
-        further = self.store(self._links(self._undecided_tiles(entries, placed, known), candidates))
-        if further.isEmpty():
+        undecided = self.store(self._undecided(entries, placed, known))
+        if undecided.isEmpty():
             return known
-        return self._connected(further.union(known.select("key", "component")))
+        further = self.store(self._links(self._meeting_tiles(undecided), candidates))
+        return known if further.isEmpty() else self._connected(further.union(known.select("key", "component")))
 
     def _shared_buckets(self, entries: DataFrame) -> DataFrame:
         per_bucket = entries.groupBy("bucket").agg(F.min("key").alias("lowest"), F.count("*").alias("n"))
@@ -146,27 +147,34 @@ class _Linker:
         needed = documents.groupBy(*group).agg(F.ceil(F.sum("room") / self.block_documents).alias("blocks"))
         return self.store(salted_lookup(documents, needed, group, ["key"]))
 
-    def _undecided_tiles(self, entries: DataFrame, placed: DataFrame, known: DataFrame) -> DataFrame:
-        """``key, tile`` such that all bucket mates meet that are neither connected nor have met before.
+    def _undecided(self, entries: DataFrame, placed: DataFrame, known: DataFrame) -> DataFrame:
+        """The entries of the buckets in which some documents are neither connected nor have met.
 
-        Unlinked documents get blocks of their own, so that a large connected group only visits those.
+        A large group fills a bucket in every band. Those are merged into one, which loses no pair and
+        lists each member once.
         """
-        states = placed.join(known, "key", "left").selectExpr(
-            "key", "home", "room", "blocks = 1 AS met", "isnull(component) alone", "nvl(component, key) component"
-        )
-        blocks = self._with_blocks(self.store(states), ["home", "alone"]).selectExpr(
-            "key", "home", "met", "component", "xxhash64(home, alone, pmod(xxhash64(key), blocks)) AS block"
-        )
-        mates = self.store(entries.drop("lowest").join(blocks, "key"))
-        is_open = "min(component) < max(component) AND (min(home) < max(home) OR NOT every(met)) AS open"
-        open_buckets = mates.groupBy("bucket").agg(F.expr(is_open)).where("open").select("bucket")
-        hosts = self.store(
-            mates.groupBy("bucket", F.col("block").alias("host"))
-            .agg(F.expr("if(min(component) = max(component), min(component), NULL) AS only_component"))
-            .join(open_buckets, "bucket")
+        states = ["blocks = 1 AS met", "component IS NULL AS alone", "coalesce(component, key) AS component"]
+        joined = entries.join(placed, "key").join(known, "key", "left")
+        mates = self.store(joined.selectExpr("bucket", "key", "home", "room", *states))
+        per_bucket = mates.groupBy("bucket").agg(
+            F.expr("min(component) < max(component) AND (min(home) < max(home) OR NOT every(met)) AS open"),
+            F.expr(f"if(count(*) > {self.block_documents}, min(home), bucket) AS merged"),
         )
+        opened = sized_lookup(mates, self.store(per_bucket.where("open")), ["bucket"], ["key"])
+        return opened.selectExpr("merged AS bucket", "key", "home", "room", "alone", "component").distinct()
+
+    def _meeting_tiles(self, mates: DataFrame) -> DataFrame:
+        """``key, tile`` such that all bucket mates of different components meet.
+
+        Unlinked documents get blocks of their own, so that a large connected group only visits those.
+        """
+        documents = self._with_blocks(mates.select("key", "home", "alone", "room").distinct(), ["home", "alone"])
+        blocks = documents.selectExpr("key", "xxhash64(home, alone, pmod(xxhash64(key), blocks)) AS block")
+        guests = self.store(mates.select("bucket", "key", "component").join(blocks, "key"))
+        only = "if(min(component) = max(component), min(component), NULL) AS only_component"
+        hosts = guests.groupBy("bucket", F.col("block").alias("host")).agg(F.expr(only))
         return (
-            salted_lookup(sieved(mates, hosts, "bucket"), hosts, ["bucket"], ["block"])
+            salted_lookup(guests, hosts, ["bucket"], ["block"])
             .where("component IS DISTINCT FROM only_component")
             .selectExpr("key", "xxhash64(least(block, host), greatest(block, host)) AS tile")
             .distinct()
