@@ -18,7 +18,6 @@ from leaksieve.sources.filesystem import passing_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SIEVE_SLOTS = 2**22
 
 
 def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
@@ -67,17 +66,6 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.select(*map(quoted, _without(frame.columns, frame.select(fields).columns)), fields)
 
 
-def sieved(frame: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """All rows of ``frame`` whose ``column`` occurs in ``wanted``, and some others, without a shuffle.
-
-    Use it before an exact join, so that most rows without a partner never move. What is broadcast is
-    a set of at most 2^22 hash slots, however large ``wanted`` is.
-    """
-    slot = F.pmod(F.xxhash64(column), F.lit(_SIEVE_SLOTS))
-    taken = wanted.select(slot.alias("_taken")).distinct()
-    return frame.join(F.broadcast(taken), slot == F.col("_taken"), "left_semi")
-
-
 def _without(names: Iterable[str], replaced: Iterable[str]) -> list[str]:
     gone = {name.lower() for name in replaced}
     return [name for name in names if name.lower() not in gone]

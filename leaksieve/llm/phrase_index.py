@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaksieve.llm.frames import Store, sieved, stored
-from leaksieve.operators.skew import salted_lookup, sized_lookup
+from leaksieve.llm.frames import Store, stored
+from leaksieve.operators.skew import salted_lookup, sieved, sized_lookup
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _MATCH = ["key", "phrase", "start"]
