@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from leaksieve.llm.frames import keyed, stored, unpacked, workspace
 from leaksieve.llm.set_join import BUCKET_ROWS, SetJoin
+from leaksieve.operators.columns import evaluate_once
 from leaksieve.operators.skew import sieved
 
 _LINES = r"split(row.text, '\n')"
@@ -48,12 +49,12 @@ def remove_repeated_lines(
         .selectExpr("row", "lines", rf"filter({others}, line -> lines[line] RLIKE '\\S') AS removed")
     )
     left = "transform(array_except(sequence(0, size(lines) - 1), removed), line -> lines[line])"
-    return unpacked(
-        decided,
-        text=F.expr(rf"if(size(removed) = 0, row.text, array_join({left}, '\n'))"),
-        n_lines=F.size("lines").cast("long"),
-        removed_lines=F.col("removed"),
-    )
+    columns = {
+        "text": F.expr(rf"if(size(removed) = 0, row.text, array_join({left}, '\n'))"),
+        "n_lines": F.size("lines").cast("long"),
+        "removed_lines": F.col("removed"),
+    }
+    return unpacked(evaluate_once(decided, ["row"], **columns), **{name: F.col(name) for name in columns})
 
 
 def _words(column: str) -> Column:
