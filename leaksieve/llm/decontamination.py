@@ -32,7 +32,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
         named = quoted.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         found = stored(index.lengths().join(_merged_spans(matches).join(named, "key"), "key", "left"))
     return unpacked(
-        packed.join(found, "key", "left"),
+        packed.join(found.hint("shuffle_hash"), "key", "left"),
         n_words=F.expr("coalesce(n_words, 0L)"),
         n_hit=F.expr("coalesce(n_hit, 0L)"),
         hit_spans=F.expr("coalesce(spans, array())"),

@@ -41,7 +41,7 @@ def plan_mix(
         targets = water_fill(store(totals.join(weighed, "origin", "left")), budget, max_epochs)
         drawn = stored(_draw(sized_lookup(sizes, targets, ["origin"], ["key"]), seed))
     columns = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
-    return unpacked(packed.join(drawn, "key"), **columns)
+    return unpacked(packed.join(drawn.hint("shuffle_hash"), "key"), **columns)
 
 
 def repeat_documents(planned: DataFrame) -> DataFrame:
