@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from leaksieve.functions.text import is_filled, sha256, trim_white_space
 from leaksieve.operators.ordering import number_rows
-from leaksieve.operators.skew import sized_lookup
-from leaksieve.session import temporarily
+from leaksieve.session import shuffle_partitions, temporarily, written
 
 # A sample from a file is numbered by the file above this many bits and by its line below.
 _LINE_BITS = 36
@@ -28,40 +27,14 @@ def read_lines(
     of a file, or of a folder column, whose part files then count in the order of their numbers.
 
     U+FEFF is text, also at the start of a file. Without ``keep_mark`` it is there taken for a byte order
-    mark and dropped, which saves a read.
+    mark and dropped.
 
     Lines are numbered within the block that one task reads and then shifted by the sizes of the blocks
-    before, so a huge file is never sorted in one place.
+    before, so a huge file is never sorted in one place. The files are listed and measured once, by this
+    call; each use of the result reads them once more.
     """
-    block = [*dict.fromkeys([unit, "file"]), "_block"]
-    lines = _text_files(spark, path, folder_columns).selectExpr(
-        "*",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _order",
-    )
-    filled = is_filled(F.col("value"))
-    sizes = lines.groupBy(*block).agg(F.count_if(filled).alias("_size"), F.min_by(filled, "_order").alias("_opens"))
-    if keep_mark:
-        sizes = sizes.join(_marked_files(spark, path), ["file", "_block"], "left")
-    else:
-        sizes = sizes.withColumn("_marked", F.lit(False))
-    so_far = Window.partitionBy(unit).orderBy(F.length("file"), "file", "_block")
-    blocks = sizes.withColumn("_size", F.expr("if(_marked AND NOT _opens, _size + 1, _size)")).withColumn(
-        "_before", F.sum("_size").over(so_far) - F.col("_size")
-    )
-    in_block = Window.partitionBy(*block).orderBy("_order")
-    lost_mark = F.when(F.col("_marked") & (F.row_number().over(in_block) == 1), _BYTE_ORDER_MARK)
-    # The files are read twice. Should the two reads ever differ, fail rather than lose lines.
-    pos = "if(_place <= _size, _before + _place, raise_error('files changed while being read')) AS pos"
-    return (
-        lines.join(blocks, block, "left")
-        .withColumn("value", F.concat_ws("", lost_mark, "value"))
-        .withColumn("_place", F.count_if(filled).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(filled)
-        .withColumn("text", trim_white_space(F.col("value")))
-        .selectExpr("* EXCEPT (value, _block, _order, _size, _opens, _marked, _before, _place)", pos)
-    )
+    lines = _raw_lines(spark, path, folder_columns, keep_mark)
+    return _numbered(lines, _blocks(lines, unit))
 
 
 def line_inventory(lines: DataFrame) -> DataFrame:
@@ -80,13 +53,12 @@ def samples_from_lines(
     """
     unit = "batch_id" if batch_folders else "file"
     folder_columns = "batch_id bigint" if batch_folders else None
-    lines = read_lines(spark, path, folder_columns, unit, keep_mark)
-    lines = lines.select(*dict.fromkeys([unit, "file"]), "pos", "text")
-    units = _text_files(spark, path, folder_columns).withColumn("file", F.col("_metadata.file_path")).select(unit)
-    ranks = number_rows(units.distinct(), [unit]).withColumnRenamed("pos", "rank")
-    return sized_lookup(lines, ranks, [unit], ["pos"]).selectExpr(
-        f"shiftleft(rank - 1, {_LINE_BITS}) + pos AS sample_id",
-        "batch_id" if batch_folders else "rank AS batch_id",
+    lines = _raw_lines(spark, path, folder_columns, keep_mark)
+    blocks = _blocks(lines, unit)
+    ranks = number_rows(blocks.select("_unit").distinct(), ["_unit"]).withColumnRenamed("pos", "_rank")
+    return _numbered(lines.where(F.isnotnull(unit)), blocks.join(ranks, "_unit")).selectExpr(
+        f"shiftleft(_rank - 1, {_LINE_BITS}) + pos AS sample_id",
+        "batch_id" if batch_folders else "_rank AS batch_id",
         "pos AS line_no",
         "file",
         "text",
@@ -111,11 +83,60 @@ def _text_files(
     return files
 
 
-def _marked_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files that begin with U+FEFF. Spark drops it unasked, so their lines lack three of their bytes."""
-    records = _text_files(spark, path, separator="\n").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_size AS size", "octet_length(value) + 1L AS bytes"
+def _raw_lines(spark: SparkSession, path: str, folder_columns: str | None, keep_mark: bool) -> DataFrame:
+    """Every line as ``value``, with its ``file``, its ``_block`` there and its ``_order`` in the block.
+
+    With ``keep_mark``, ``_bytes`` is the length of the line and its end. For that a CRLF is read as two
+    ends with a blank line between them, since Spark does not say which kind of end it has cut off.
+    """
+    lines = _text_files(spark, path, folder_columns, "\n" if keep_mark else None).selectExpr(
+        "*", "_metadata.file_path AS file", "_metadata.file_block_start AS _block", "_metadata.file_size AS _file_bytes"
+    )
+    if keep_mark:
+        pieces = F.expr(r"if(contains(value, '\r'), split(value, '\r'), array(value))")
+        lines = lines.withColumn("value", F.explode(pieces))
+    length = F.octet_length("value") + 1 if keep_mark else F.lit(None).cast("int")
+    return lines.withColumns({"_bytes": length, "_order": F.monotonically_increasing_id()})
+
+
+def _blocks(lines: DataFrame, unit: str) -> DataFrame:
+    """Per block: its ``_size`` in remaining lines, and the number ``_before`` it in its ``_unit``. No text is stored.
+
+    ``_marked`` says that it begins with U+FEFF. Spark drops that unasked, so the lines of such a file lack
+    three of its bytes, or two if the last line has no end.
+    """
+    filled = is_filled(F.col("value"))
+    sizes = lines.groupBy(F.col(unit).alias("_unit"), "file", "_block", "_file_bytes").agg(
+        F.count_if(filled).alias("_size"), F.min_by(filled, "_order").alias("_opens"), F.sum("_bytes").alias("_bytes")
+    )
+    lacking = F.col("_file_bytes") - F.sum("_bytes").over(Window.partitionBy("file"))
+    so_far = Window.partitionBy("_unit").orderBy(F.length("file"), "file", "_block")
+    return written(
+        sizes.withColumn("_marked", (F.col("_block") == 0) & lacking.isin(2, 3))
+        .withColumn("_size", F.expr("if(_marked AND NOT _opens, _size + 1, _size)"))
+        .withColumn("_before", F.sum("_size").over(so_far) - F.col("_size"))
+        .select("file", "_block", "_unit", "_marked", "_size", "_before")
+    )
+
+
+def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``lines`` that are not blank as trimmed ``text``, each with its ``pos`` in its unit."""
+    block, filled = ["file", "_block"], is_filled(F.col("value"))
+    in_block = Window.partitionBy("_hash", *block).orderBy("_order")
+    lost_mark = F.when(F.col("_marked") & (F.row_number().over(in_block) == 1), _BYTE_ORDER_MARK)
+    # The files are read twice. Should the two reads ever differ, fail rather than lose lines.
+    pos = "if(_place <= _size, _before + _place, raise_error('files changed while being read')) AS pos"
+    # Paths share long beginnings, so a sort is much faster with a hash in front.
+    lines, blocks = (rows.withColumn("_hash", F.xxhash64(*block)) for rows in (lines, blocks))
+    # A stated number of tasks is not merged by size, which would starve costly steps that follow, like masking.
+    tasks = max(shuffle_partitions(lines.sparkSession), 4 * lines.sparkSession.sparkContext.defaultParallelism)
+    return (
+        lines.drop("_bytes", "_file_bytes")
+        .repartition(tasks, "_hash", *block)
+        .join(blocks.hint("shuffle_hash"), ["_hash", *block], "left")
+        .withColumn("value", F.concat_ws("", lost_mark, "value"))
+        .withColumn("_place", F.count_if(filled).over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(filled)
+        .withColumn("text", trim_white_space(F.col("value")))
+        .selectExpr("* EXCEPT (value, _hash, _block, _order, _unit, _marked, _size, _before, _place)", pos)
     )
-    # The last line may lack its line feed.
-    short = records.groupBy("file", "size").agg(F.sum("bytes").alias("bytes")).where("size - bytes IN (2, 3)")
-    return short.selectExpr("file", "0L AS _block", "true AS _marked")

@@ -49,6 +49,22 @@ def test_a_file_read_by_many_tasks_keeps_its_order(spark, tmp_path):
     assert [(row.batch_id, row.line_no, row.text) for row in samples] == expected
 
 
+@pytest.mark.parametrize("read", [lines.read_lines, lines.samples_from_lines])
+def test_files_are_listed_once_and_scanned_once_per_use(spark, tmp_path, monkeypatch, read):
+    (tmp_path / "a.txt").write_bytes("\N{ZERO WIDTH NO-BREAK SPACE}\rb\r\nc".encode())
+    listings, text_files = [], lines._text_files
+    monkeypatch.setattr(lines, "_text_files", lambda *given, **named: listings.append(1) or text_files(*given, **named))
+    found = read(spark, str(tmp_path))
+    assert len(listings) == found._jdf.queryExecution().sparkPlan().toString().count("FileScan text") == 1
+    assert sorted(row.text for row in found.collect()) == ["b", "c", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+
+
+def test_a_folder_column_that_the_paths_lack_is_null(spark, tmp_path):
+    (tmp_path / "day=7").mkdir()
+    (tmp_path / "day=7" / "day=8.txt").write_text("a")
+    assert lines.read_lines(spark, str(tmp_path / "day=7"), "day bigint").select("day", "text").first() == (None, "a")
+
+
 def test_a_folder_without_files_has_no_lines(spark, tmp_path):
     assert lines.read_lines(spark, str(tmp_path), "day bigint").select("day").isEmpty()
 
