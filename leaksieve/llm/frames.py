@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,20 +20,20 @@ Store = Callable[[DataFrame], DataFrame]
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(frame: DataFrame, folder: str | None = None) -> DataFrame:
+def stored(frame: DataFrame, folder: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """``frame`` as a new Parquet table in shared storage; the shuffle files behind it are freed."""
     spark = frame.sparkSession
     folder = folder or scratch_dir(spark)
     with temporarily(spark, _FREE_SHUFFLE_FILES, "true"):
-        frame.write.parquet(folder)
+        frame.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
+def workspace(spark: SparkSession, options: Mapping[str, str] | None = None) -> Iterator[Store]:
     """Gives a function like ``stored`` whose tables last only for the length of the block."""
     with passing_folder(spark, checkpoint_root(spark)) as folder:
-        yield lambda frame: stored(frame, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda frame: stored(frame, f"{folder}/{uuid.uuid4().hex}", options)
 
 
 def keyed(docs: DataFrame) -> DataFrame:

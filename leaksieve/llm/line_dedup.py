@@ -15,6 +15,8 @@ from leaksieve.operators.columns import evaluate_once
 from leaksieve.operators.skew import sieved
 
 _LINES = r"split(row.text, '\n')"
+# Hashes hardly repeat, so Parquet's dictionaries would only cost time.
+_FOR_HASHES = {"parquet.enable.dictionary": "false"}
 
 
 def remove_repeated_lines(
@@ -35,12 +37,11 @@ def remove_repeated_lines(
         raise ValueError("threshold must be above 0.5 and at most 1")
     packed = keyed(docs)
     lines = packed.selectExpr("key", f"posexplode({_LINES}) AS (line, content)")
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession, _FOR_HASHES) as store:
         join = SetJoin(_words, Fraction(threshold).limit_denominator(10_000), store, bucket_rows)
         distinct = join.distinct_sets(lines)
         matched = join.later_matches(distinct, lambda wanted: _content_of(packed, wanted))
-        staying = distinct.join(matched, ["key", "line"], "left_anti")
-        kept = stored(staying.groupBy("key").agg(F.collect_list("line").alias("kept")))
+        kept = stored(_lines_per_document(distinct, without=matched))
 
     others = "array_except(transform(lines, (_, line) -> line), coalesce(kept, array()))"
     decided = (
@@ -59,9 +60,17 @@ def remove_repeated_lines(
 
 def _words(column: str) -> Column:
     # Splitting at one character is much faster than at a class of them, and mostly enough.
-    has_controls = reduce(or_, (F.col(column).contains(control) for control in "\t\v\f\r"))
-    lower = F.lower(column)
-    return F.array_remove(F.when(has_controls, F.split(lower, r"\s")).otherwise(F.split(lower, " ")), "")
+    # Spark searches bytes several times as fast as it searches a string.
+    encoded, lower = F.col(column).cast("binary"), F.lower(column)
+    has_controls = reduce(or_, (F.contains(encoded, F.lit(control.encode())) for control in "\t\v\f\r"))
+    return F.when(has_controls, F.split(lower, r"\s")).otherwise(F.split(lower, " "))
+
+
+def _lines_per_document(lines: DataFrame, without: DataFrame) -> DataFrame:
+    """``key, kept``: the numbers in ``lines`` but not in ``without``, gathered by a single shuffle."""
+    both = lines.selectExpr("key", "line", "NULL AS gone").union(without.selectExpr("key", "NULL", "line"))
+    kept = F.array_except(F.collect_list("line"), F.collect_list("gone"))
+    return both.repartition("key").groupBy("key").agg(kept.alias("kept"))
 
 
 def _content_of(packed: DataFrame, wanted: DataFrame) -> DataFrame:

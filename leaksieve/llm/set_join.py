@@ -37,6 +37,7 @@ _NARROW_BITMAP_TOKENS = 56
 _SUBQUERIES_IN_LAMBDAS = "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions"
 _COLUMNAR_COUNTS = "spark.sql.codegen.aggregate.map.vectorized.enable"
 _COUNTS_CAPACITY_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+_COMPRESSED_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 _NAME = ["key", "line"]
 _SKETCH = [*_NAME, "size", "reach", "bits", "odd_bits"]
 _Y_IS_EARLIER = "(y.key < x.key OR y.key = x.key AND y.line < x.line)"
@@ -65,11 +66,32 @@ def rarity_levels(sets: DataFrame, store: Store) -> Column:
     ).scalar()
 
 
+def sorted_tokens(codes: Column, levels: Column) -> Column:
+    """The ``codes`` below their ``rarity_levels``, rare ones first."""
+
+    def token(code: Column) -> Column:
+        level = F.get(levels, code.bitwiseAND(RARITY_SLOTS - 1))
+        # Spark sorts an array much faster if its type rules out nulls.
+        return F.coalesce(level.bitwiseOR(code.bitwiseAND(2**_CODE_BITS - 1)), F.lit(0))
+
+    return F.sort_array(F.transform(codes, token))
+
+
+def with_bitmaps(sets: DataFrame) -> DataFrame:
+    """Add the ``bits`` that the ``codes`` flip and, for long sets, the ``odd_bits`` that half of them flip."""
+    odd_bits = "aggregate(codes, 0L, (bits, c) -> if((c & 64) = 0, bits, bits ^ shiftleft(1L, c)))"
+    return sets.selectExpr(
+        "*",
+        "aggregate(codes, 0L, (bits, c) -> bits ^ shiftleft(1L, c)) AS bits",
+        f"if(size(codes) > {_NARROW_BITMAP_TOKENS}, {odd_bits}, 0L) AS odd_bits",
+    )
+
+
 @dataclass(frozen=True)
 class SetJoin:
     """The join for a Jaccard ``threshold`` above 0.5, on the ``words`` of a column ``content``.
 
-    Buckets of more than ``bucket_rows`` entries are split.
+    Empty words do not count. Buckets of more than ``bucket_rows`` entries are split.
     """
 
     words: Callable[[str], Column]
@@ -84,35 +106,21 @@ class SetJoin:
         words with one token both stay, which can only add candidates. A sketch has the set's ``size``, its
         ``prefix`` and 64 ``bits``, of which each token flips one; half of the tokens also flip ``odd_bits``.
         """
-        hashes = F.array_distinct(F.transform(self.words("content"), lambda word: F.xxhash64(word)))
-        digests = ["xxhash64(1, hashes) AS digest_a", "xxhash64(2, hashes) AS digest_b"]
-        spark = rows.sparkSession
-        # Without the overflow check a cast keeps the low bits, far faster than a lambda would.
-        with temporarily(spark, "spark.sql.ansi.enabled", "false"):
-            codes = "CAST(hashes AS array<int>) AS codes"
-            coded = rows.select(*_NAME, hashes.alias("hashes")).selectExpr(*_NAME, *digests, codes)
-        with cached(coded), temporarily(spark, _SUBQUERIES_IN_LAMBDAS, "true"):
-            levels = rarity_levels(coded, self.store)
-
-            def token(code: Column) -> Column:
-                # Spark sorts an array much faster if its type rules out nulls.
-                level = F.coalesce(F.get(levels, code.bitwiseAND(RARITY_SLOTS - 1)), F.lit(0))
-                return level.bitwiseOR(code.bitwiseAND(2**_CODE_BITS - 1))
-
-            odd_bits = "aggregate(tokens, 0L, (bits, t) -> if((t & 64) = 0, bits, bits ^ shiftleft(1L, t)))"
-            sketch = f"""struct(
-                key, line, size(tokens) AS size,
-                aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, t)) AS bits,
-                if(size(tokens) > {_NARROW_BITMAP_TOKENS}, {odd_bits}, 0L) AS odd_bits,
-                slice(tokens, 1, int({self._may_lack("size(tokens)")}) + 2) AS prefix
-            ) AS sketch"""
+        spark, coded = rows.sparkSession, self._coded(rows)
+        with (
+            temporarily(spark, _COMPRESSED_CACHE, "false"),
+            cached(coded),
+            temporarily(spark, _SUBQUERIES_IN_LAMBDAS, "true"),
+        ):
+            tokens = sorted_tokens(F.col("codes"), rarity_levels(coded, self.store))
+            prefix = F.slice(tokens, 1, F.expr(f"int({self._may_lack('size(codes)')}) + 2"))
+            copy = F.row_number().over(Window.partitionBy("digest_a", "digest_b").orderBy(*_NAME))
             return self.store(
                 coded.where("size(codes) > 0")
-                .withColumn("tokens", F.sort_array(F.transform("codes", token)))
-                .selectExpr("digest_a", "digest_b", sketch)
-                .groupBy("digest_a", "digest_b")
-                .agg(F.min("sketch").alias("sketch"))
-                .select("sketch.*")
+                .withColumns({"size": F.size("codes"), "prefix": prefix})
+                .withColumn("copy", copy)
+                .where("copy = 1")
+                .select(*_NAME, "size", "bits", "odd_bits", "prefix")
             )
 
     def later_matches(self, sketches: DataFrame, content_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -122,12 +130,23 @@ class SetJoin:
         these first tries a handful of likely partners, which settles nearly all members of a group
         of near copies in linear time. Only the others are compared with their whole buckets.
         """
-        entries = self.store(self._with_possible_partner(self._entries(sketches)))
+        entries = self._with_possible_partner(self._entries(sketches))
         contents = self.store(content_of(entries.select(*_NAME)))
         settled = self.store(self._verified(self._likely_pairs(entries), contents))
         remaining = self._all_pairs(entries.join(settled, _NAME, "left_anti"), entries)
         return settled.unionByName(self._verified(remaining, contents))
 
+    def _coded(self, rows: DataFrame) -> DataFrame:
+        """What needs no rarity: each row's bitmaps, a digest of its words, and their short hashes as ``codes``."""
+        hashes = F.transform(self.words("content"), lambda word: F.xxhash64(word))
+        hashes = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+        digests = ["xxhash64(1, hashes) AS digest_a", "xxhash64(2, hashes) AS digest_b"]
+        # Without the overflow check a cast keeps the low bits, far faster than a lambda would.
+        with temporarily(rows.sparkSession, "spark.sql.ansi.enabled", "false"):
+            codes = "CAST(hashes AS array<int>) AS codes"
+            coded = rows.select(*_NAME, hashes.alias("hashes")).selectExpr(*_NAME, *digests, codes)
+        return with_bitmaps(coded)
+
     def _may_lack(self, size: str) -> str:
         """How many of its ``size`` tokens a similar set can lack."""
         shared, whole = self.threshold.as_integer_ratio()
@@ -144,15 +163,16 @@ class SetJoin:
         longest_paired = 128
         frequent_level = int(_LEVELS_PER_DOUBLING * math.log2(self.bucket_rows))
         lack = self._may_lack("size")
-        alone = f"NOT frequent OR size * {whole}L > {longest_paired * shared}"
+        alone = f"size * {whole}L > {longest_paired * shared}"
         paired = f"frequent AND size <= {longest_paired}"
+        steps = f"if({paired}, sequence(if({alone}, 0, 1), size(prefix) - 1 - i), array(0))"
         return (
             sketches.where("size > 1")
             .selectExpr("*", f"posexplode(slice(prefix, 1, int({lack}) + 1)) AS (i, token)")
             .selectExpr("*", f"shiftright(token, {_CODE_BITS}) > {frequent_level} AS frequent")
-            .selectExpr("*", f"explode(sequence(if({alone}, i, i + 1), if({paired}, size(prefix) - 1, i))) j")
-            .selectExpr("*", "if(j = i, token, xxhash64(token, prefix[j])) AS bucket")
-            .selectExpr("*", "size - greatest(i, j - 1) AS reach")
+            .selectExpr("*", f"explode({steps}) AS step")
+            .selectExpr("*", "if(step = 0, token, xxhash64(token, prefix[i + step])) AS bucket")
+            .selectExpr("*", "size - i - greatest(step - 1, 0) AS reach")
             .select("bucket", "frequent", *_SKETCH)
         )
 
@@ -178,7 +198,8 @@ class SetJoin:
         """The entries that the filters do not rule out, each in ``part`` of its bucket's ``parts``.
 
         Semi-joins stop at the first possible partner, so they emit no pairs. Crowded buckets do not
-        go through them: all their entries stay, dealt out over several parts.
+        go through them: all their entries stay, dealt out over several parts. The result is stored.
+        A few entries come twice, which costs less than a shuffle to drop them.
         """
         sizes = entries.where("frequent").groupBy("bucket").count().where(f"count > {self.bucket_rows}")
         largest = sizes.orderBy(F.desc("count"), "bucket").limit(_MOST_SPLIT_BUCKETS)
@@ -199,11 +220,11 @@ class SetJoin:
         found = self.store(finding(every, indexed))
         # An indexed entry whose partners are all unindexed has just been found by one of them.
         larger = found.where(~is_indexed)
+        smaller = finding(sieved(calm.where(is_indexed), larger, "bucket"), larger).withColumn("parts", F.lit(1))
+        further = self.store(smaller.unionByName(entries.where("frequent").drop("frequent").join(crowded, "bucket")))
         return (
-            found.unionByName(finding(sieved(calm.where(is_indexed), larger, "bucket"), larger))
-            .distinct()
-            .withColumn("parts", F.lit(1))
-            .unionByName(entries.where("frequent").drop("frequent").join(crowded, "bucket"))
+            found.withColumn("parts", F.lit(1))
+            .unionByName(further)
             .selectExpr("*", "int(pmod(xxhash64(bucket, key, line), parts)) AS part")
         )
 
@@ -242,7 +263,7 @@ class SetJoin:
             .join(others, ["other_key", "other_line"])
             .join(contents, _NAME)
         )
-        overlap = F.size(F.array_intersect(self.words("content"), self.words("other"))).cast("long")
+        overlap = F.size(F.array_remove(F.array_intersect(self.words("content"), self.words("other")), "")).cast("long")
         similar = paired.where(overlap * (shared + whole) >= F.col("sizes") * shared)
         # Grouping by the join's own keys would stop Spark from splitting a set with very many partners.
         return similar.select(F.struct(*_NAME).alias("name")).distinct().select("name.*")

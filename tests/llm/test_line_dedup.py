@@ -5,8 +5,11 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from leaksieve.llm.frames import workspace
 from leaksieve.llm.line_dedup import remove_repeated_lines
+from leaksieve.llm.set_join import SetJoin
 from tests.llm.made_up import documents, edited, prose
 
 
@@ -53,3 +56,19 @@ def test_result_equals_comparing_all_pairs(spark, threshold, bucket_rows):
 def test_a_threshold_that_the_filters_cannot_serve_is_refused(spark):
     with pytest.raises(ValueError):
         remove_repeated_lines(documents(spark, []), 0.5)
+
+
+def test_sketches_are_sorted_unboxed_and_not_aggregated(spark):
+    frames = []
+    lines = [(2, 0, "a b c"), (1, 3, "a b c"), (1, 4, "d e")]
+    with workspace(spark) as store:
+        join = SetJoin(lambda name: F.split(name, " "), Fraction(4, 5), lambda rows: frames.append(rows) or store(rows))
+        sketches = join.distinct_sets(spark.createDataFrame(lines, "key bigint, line int, content string"))
+        assert sorted(sketches.select("key", "line", "size").collect()) == [(1, 3, 3), (1, 4, 2)]
+        assert not frames[-1].schema["prefix"].dataType.containsNull
+        assert "Aggregate" not in frames[-1]._jdf.queryExecution().analyzed().toString()
+
+
+def test_spare_spaces_are_no_shared_word(spark):
+    result = remove_repeated_lines(documents(spark, [" a b  c d e f g x \n a b  c d e f g y \na b c d e f g x"]))
+    assert result.first().removed_lines == [2]
