@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
@@ -25,6 +25,9 @@ ship_with_tasks(__name__)
 Transport = Callable[[urllib.request.Request, float], bytes]
 Handler = Callable[[dict], Iterable[dict]]
 
+# One row may bring many large replies, so they leave a task in portions of this many.
+_REPLIES_AT_ONCE = 2_000
+
 
 class CallFailed(Exception):
     """A call ended with an HTTP error ``status``, or with none after a timeout or lost connection."""
@@ -121,7 +124,8 @@ def call_per_row(
         handler = make_handler()
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
-                replies = (pool.map if threads > 1 else map)(handler, batch.to_pylist())
-                yield pa.RecordBatch.from_pylist(list(chain.from_iterable(replies)), arrow_schema)
+                replies = chain.from_iterable((pool.map if threads > 1 else map)(handler, batch.to_pylist()))
+                while portion := list(islice(replies, _REPLIES_AT_ONCE)):
+                    yield pa.RecordBatch.from_pylist(portion, arrow_schema)
 
     return rows.repartition(tasks).mapInArrow(work, schema)

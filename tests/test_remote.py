@@ -318,3 +318,22 @@ def test_stretches_fetched_side_by_side_equal_a_walk_in_order(spark, output, str
 def test_a_dead_feed_is_an_error(spark, output):
     with pytest.raises(DataError, match="page 1 of feed 0"):
         fetch_feeds(*scripted(spark, [{}]), output)
+
+
+def test_a_task_does_not_hold_all_its_replies_at_once(spark):
+    def make_handler():
+        held = [0]
+
+        class Reply(dict):
+            def __del__(self):
+                held[0] -= 1
+
+        def handler(row):
+            held[0] += 100
+            return [Reply(held=held[0]) for _ in range(100)]
+
+        return handler
+
+    replies = calling.call_per_row(spark.range(300), make_handler, "held int", concurrency=1)
+    count, most_held = replies.selectExpr("count(*)", "max(held)").first()
+    assert count == 30_000 and most_held < 5_000
