@@ -15,6 +15,8 @@ from leaksieve.sources.tables import Tables, spread
 from leaksieve.stores.results import ResultStore
 from leaksieve.taxonomy import Taxonomy
 
+NO_SAMPLES = "there is no sample to label"
+
 
 class LabellingInputs:
     """The samples, call log and taxonomy of a folder, from which jobs take the results they need.
@@ -57,7 +59,7 @@ class LabellingInputs:
 def require_samples(samples: DataFrame) -> None:
     """Refuse an input with nothing to label, which is more likely a mistake than a quiet day."""
     if usable_samples(samples).isEmpty():
-        raise ValueError("there is no sample to label")
+        raise ValueError(NO_SAMPLES)
 
 
 def publish_results(results: DataFrame, output: Output, strict: bool = False) -> DataFrame:

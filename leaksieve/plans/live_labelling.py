@@ -18,7 +18,7 @@ from leaksieve.operators.copies import once_per_sample
 from leaksieve.operators.labelling import FIRST_ATTEMPT, REPAIR_ATTEMPT, REVIEW_THRESHOLD
 from leaksieve.operators.redaction import mask_samples
 from leaksieve.operators.skew import sized_lookup
-from leaksieve.plans.labelling import publish_results, require_samples
+from leaksieve.plans.labelling import NO_SAMPLES, publish_results
 from leaksieve.remote.calling import CallLimits
 from leaksieve.remote.hosted_model import HostedModel
 from leaksieve.remote.model_client import OUT_OF_CREDIT, MissingApiKey, ModelClient, ask
@@ -84,9 +84,10 @@ class LiveLabeller:
         credit always stops the job, after the answers already paid for have been logged.
         """
         labelling.check_threshold(threshold)
-        require_samples(samples)
         masked = written(once_per_sample(mask_samples(spread(samples))))
         waves = math.ceil(masked.count() / self._samples_per_wave)
+        if not waves:
+            raise ValueError(NO_SAMPLES)
 
         requests = prompts.first_requests(masked).selectExpr("sample_id", "user_prompt AS prompt")
         answers = written(self._answers_to(requests, FIRST_ATTEMPT, waves))

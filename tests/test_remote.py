@@ -337,3 +337,14 @@ def test_a_task_does_not_hold_all_its_replies_at_once(spark):
     replies = calling.call_per_row(spark.range(300), make_handler, "held int", concurrency=1)
     count, most_held = replies.selectExpr("count(*)", "max(held)").first()
     assert count == 30_000 and most_held < 5_000
+
+
+def test_a_live_run_evaluates_its_samples_once(spark, output, tmp_path):
+    def noted(row):
+        (tmp_path / f"read-{uuid.uuid4().hex}").touch()
+        return row
+
+    rows = spark.sparkContext.parallelize([(1, 1, 1, "hello")], 1).map(noted)
+    samples = spark.createDataFrame(rows, "sample_id bigint, batch_id bigint, line_no bigint, text string")
+    labels = LiveLabeller(lambda system, user: "no", "mute", STANDARD, output).label(samples)
+    assert labels.first().outcome == "closed" and len(list(tmp_path.glob("read-*"))) == 1
