@@ -27,6 +27,8 @@ def load(text: str) -> Any:
     What lies 64 levels deep is checked and then read as an empty list. An integer of hundreds of digits
     is read as a float, and a key is cut at ``SHORTEST`` characters.
     """
+    if text.count("[") + text.count("{") < _LEVELS_AT_ONCE:
+        return _load_shallow(text)
     pending, depth, done = [[]], 0, 0
     for token in _STRING_OR_BRACKET.finditer(text):
         if token[0] in "[{":

@@ -20,6 +20,8 @@ from leaksieve.stores.show_catalog import ShowCatalog
 DEFAULT_GENRES = ("Action",)
 MAIN_GENRES = ("Action", "Comedy", "Drama", "Western")
 
+_PAGES_PER_TASK = 10_000
+
 
 def best_shows(
     fetches: DataFrame, output: Output, genres: Sequence[str] = DEFAULT_GENRES, strict: bool = False
@@ -83,7 +85,7 @@ def fetch_best_shows(
     feed names no show, since the best one may be on that page; with ``strict`` it aborts the job.
     """
     fetched = fetch_feeds(feeds, fetcher, output, strict)
-    records = feed_pages.current_shows(feed_pages.parse_fetches(spread(fetched.fetched_pages)))
+    records = feed_pages.current_shows(feed_pages.parse_fetches(spread(fetched.fetched_pages, _PAGES_PER_TASK)))
     best = shows.best_in_genres(records, feeds, genres).join(_first_missing(fetched.missing_pages), "feed_id", "left")
     report = best.selectExpr(
         "feed_id",

@@ -15,10 +15,11 @@ from itertools import chain, islice
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leaksieve.session import ship_with_tasks
+from leaksieve.session import scratch_dir, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -129,3 +130,28 @@ def call_per_row(
                     yield pa.RecordBatch.from_pylist(portion, arrow_schema)
 
     return rows.repartition(tasks).mapInArrow(work, schema)
+
+
+def call_in_waves(
+    rows: DataFrame, make_handler: Callable[[], Handler], schema: str, concurrency: int, waves: int
+) -> DataFrame:
+    """``call_per_row`` over ``waves`` ranges of the rows in turn, with the replies kept in shared storage.
+
+    More tasks at once could exceed ``concurrency``, so it takes more waves to keep tasks short. A lost
+    task then repeats only its calls of one wave.
+    """
+    spark, folder = rows.sparkSession, scratch_dir(rows.sparkSession)
+    for wave in _ranges(rows, waves):
+        call_per_row(wave, make_handler, schema, concurrency).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _ranges(rows: DataFrame, count: int) -> Iterable[DataFrame]:
+    """``rows`` cut into ranges of about equal size, each of which is read without the others."""
+    if count <= 1:
+        return [rows]
+    spark, folder = rows.sparkSession, scratch_dir(rows.sparkSession)
+    numbered = rows.repartitionByRange(count, *rows.columns).withColumn("range_no", F.spark_partition_id())
+    numbered.write.partitionBy("range_no").parquet(folder)
+    stored = spark.read.schema(numbered.schema).parquet(folder)
+    return (stored.where(F.col("range_no") == number).drop("range_no") for number in range(count))

@@ -7,6 +7,7 @@ missing does not end the walk.
 
 from __future__ import annotations
 
+import math
 import urllib.request
 from contextlib import suppress
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from leaksieve.functions.extreme_json import load
 from leaksieve.operators.skew import salted_lookup
-from leaksieve.remote.calling import CallFailed, CallLimits, Transport, call_per_row, is_a, send_over_http
+from leaksieve.remote.calling import CallFailed, CallLimits, Transport, call_in_waves, is_a, send_over_http
 from leaksieve.session import ship_with_tasks, written
 
 ship_with_tasks(__name__)
@@ -44,6 +45,7 @@ class PageFetcher:
     timeout: float = 10.0
     transport: Transport = send_over_http
     stretch_pages: int = 64
+    stretches_per_caller: int = 2_000
 
     def walk(self, feeds: DataFrame) -> DataFrame:
         """Walk every ``feed_id`` to its end, however often its total grows.
@@ -54,16 +56,19 @@ class PageFetcher:
         A task walks one stretch of pages in order, which finishes most feeds at once. The further
         stretches of a long feed are fetched side by side, on the assumption that its total holds. Where
         it turns out to have shrunk, the pages beyond the true end are discarded.
+
+        Many stretches are fetched in waves, in which each of the simultaneous callers gets about
+        ``stretches_per_caller`` at most. More feeds thus make more tasks, and not longer ones.
         """
         unfinished = feeds.selectExpr("feed_id", "0L AS reached", "1 AS total").distinct()
-        walked = []
-        while not (walked and unfinished.isEmpty()):
-            stretches = self._stretches(unfinished)
-            pages = written(call_per_row(stretches, lambda: self._fetch, _PAGE, self.limits.concurrency))
+        walked, stretches = [], self._stretches(unfinished)
+        while (count := stretches.count()) or not walked:
+            waves = math.ceil(count / (self.limits.concurrency * self.stretches_per_caller))
+            pages = call_in_waves(stretches, lambda: self._fetch, _PAGE, self.limits.concurrency, waves)
             walked.append(written(_on_the_walk(pages)))
             ends = walked[-1].groupBy("feed_id").agg(F.expr("max(struct(page_no, total_pages)) AS last"))
             unfinished = ends.selectExpr("feed_id", "bigint(last.page_no) AS reached", "last.total_pages AS total")
-            unfinished = unfinished.where("reached < total")
+            stretches = self._stretches(unfinished.where("reached < total"))
         return reduce(DataFrame.union, walked)
 
     def _stretches(self, unfinished: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +59,18 @@ def read_stream(
     return reader.option("maxFilesPerTrigger", files_per_increment).parquet(folder)
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def spread(frame: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Deal the rows of a few row groups out to all cores.
 
     A Parquet row group is read by one task, so a table with far fewer row groups than cores would
     leave most of them idle. A table of more than 16 is never shuffled for this, on any cluster.
+
+    For rows so costly that even one row group makes a long task, give ``rows_per_task``: the table is
+    then counted, and one with more rows is dealt out in portions of at most about that many.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
+    if rows_per_task and (tasks := math.ceil(frame.count() / rows_per_task)) > 1:
+        return frame.repartition(max(tasks, cores))
     return frame.repartition(cores) if filesystem.row_groups(frame, min(cores // 2, _FEW_ROW_GROUPS)) else frame
 
 

@@ -8,6 +8,7 @@ import urllib.error
 import urllib.request
 import uuid
 from collections import Counter
+from dataclasses import replace
 from importlib import import_module
 from itertools import accumulate
 from pathlib import Path
@@ -315,6 +316,29 @@ def test_stretches_fetched_side_by_side_equal_a_walk_in_order(spark, output, str
     assert_same_rows(log, [row for rows in walks for row in rows])
 
 
+def test_more_feeds_make_more_tasks_and_not_longer_ones(spark, output):
+    def transport(request, timeout):
+        show = {"name": f"Task {TaskContext.get().taskAttemptId()}", "genre": "Action", "imdb_rating": 1}
+        return json.dumps({"data": [show]}).encode()
+
+    fetcher = PageFetcher("https://feed.invalid/{feed_id}/{page_no}", NO_PAUSE, transport=transport)
+    best = fetch_best_shows(spark.range(11_000).toDF("feed_id"), fetcher, output).collect()
+    assert sorted((row.feed_id, row.status) for row in best) == [(feed, "found") for feed in range(11_000)]
+    assert max(Counter(row.show_name for row in best).values()) < 3_000
+
+
+def test_stretches_fetched_in_waves_equal_a_walk_in_order(spark, output):
+    scripts = [{}, *(made_up.feed_script(random.Random(seed)) for seed in range(30))]
+    feeds, fetcher = scripted(spark, scripts, stretch_pages=8)
+    log = fetch_feeds(feeds, replace(fetcher, stretches_per_caller=2), output, strict=False).fetch_log
+    walks = (shows.fetch_log(feed, list(shows.walk(script))) for feed, script in enumerate(scripts))
+    assert_same_rows(log, [row for rows in walks for row in rows])
+
+
+def test_no_feeds_give_no_shows(spark, output):
+    assert fetch_best_shows(*scripted(spark, []), output).isEmpty()
+
+
 def test_a_dead_feed_is_an_error(spark, output):
     with pytest.raises(DataError, match="page 1 of feed 0"):
         fetch_feeds(*scripted(spark, [{}]), output)

@@ -172,3 +172,11 @@ def test_the_failure_filter_reaches_the_scan(spark, odd, plan_of):
     plan = plan_of(campaigns.failures_by_customer(folder.read("ad_events"), folder.read("ad_campaigns")))
     assert "EqualTo(status,failure)" in plan
     assert "ReadSchema: struct<campaign_id:bigint,status:string>" in plan
+
+
+def test_costly_rows_are_spread_in_bounded_portions(spark, tmp_path):
+    spark.range(3_000, numPartitions=5).write.parquet(str(tmp_path / "rows"))
+    portions = tables.spread(spark.read.parquet(str(tmp_path / "rows")), rows_per_task=100)
+    rows = portions.select("id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.id for row in rows) == list(range(3_000))
+    assert max(Counter(row.task for row in rows).values()) <= 105
