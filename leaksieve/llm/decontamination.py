find_benchmark_passages: write the word index without sorting it

Symptom: Decontamination spilled more to disk than it read, 748 MB on 0.51 GB of documents.
Evidence: All spill came from the stage that builds the index. It sorted 133 million postings by term, with up to 302 MB in a task, and no search uses that order.
Fix: Write all postings as they come. Short, zstd-compressed row groups bound what the writer holds and keep the index as small as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 452 -> 481 s, shuffle 0.24 -> 0.24 GB, spill 1.11 -> 0.00 GB, read 2.84 -> 2.87 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 604 -> 208 MB; at 6 GB of input CPU 2394 -> 1884 s, shuffle 2.60 -> 2.63 GB, spill 13.08 -> 0.00 GB, read 29.38 -> 29.61 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 604 -> 279 MB; with hot keys, at 0.6 GB of input CPU 281 -> 285 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.79 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 110 MB.

@@ -9,6 +9,9 @@ from leaksieve.llm.frames import keyed, stored, unpacked, workspace
 from leaksieve.llm.phrase_index import PhraseIndex, terms
 from leaksieve.operators.skew import sized_lookup
 
+# A writer holds one row group at a time, and a short one has few enough terms for a dictionary.
+_FOR_POSTINGS = {"parquet.block.row.count.limit": "1000000", "compression": "zstd"}
+
 
 def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """Add ``n_words, n_hit, hit_spans, item_ids``: where each document quotes the benchmark ``items``.
@@ -24,7 +27,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = 10
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
     packed = keyed(docs)
-    with workspace(docs.sparkSession) as store:
+    with workspace(docs.sparkSession, _FOR_POSTINGS) as store:
         index = PhraseIndex.build(packed.select("key", "row.text"), store)
         windows = store(_windows(items, window_words))
         matches = store(index.search(windows.select("phrase", "terms").distinct(), slop, store))

@@ -37,8 +37,9 @@ def _term(word: Column) -> Column:
 class PhraseIndex:
     """The stored postings ``term, key, pos`` of every word of a corpus.
 
-    The index is sharded by document: each file lists the postings of some documents, sorted by term.
-    Building it therefore shuffles nothing, and the list of a very frequent term lies in all files.
+    The index is sharded by document: each file lists the postings of some documents. Building it
+    therefore shuffles nothing, and the list of a very frequent term lies in all files. A search draws
+    the lists of all its terms in one scan and sorts only those, so postings are written as they come.
     """
 
     postings: DataFrame
@@ -48,7 +49,7 @@ class PhraseIndex:
         """Index ``key, text``, whose keys are distinct bigints. ``store`` writes the postings."""
         words = texts.select("key", F.posexplode(_words("text")).alias("pos", "word"))
         postings = words.select(_term(F.col("word")).alias("term"), "key", "pos")
-        return cls(store(postings.sortWithinPartitions("term")))
+        return cls(store(postings))
 
     @classmethod
     def open(cls, spark: SparkSession, *folders: str) -> PhraseIndex:

@@ -66,3 +66,21 @@ def test_proximity_search_on_a_reopened_index(spark, tmp_path):
         for number, phrase in enumerate(phrases)
         for span in occurrences(text.split(), phrase.split(), slop=2)
     ]
+
+
+def test_every_word_is_indexed_without_a_sort_or_shuffle(spark):
+    plans = []
+
+    def store(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows)
+
+    texts = [None, "", "?!", "ka ri KA", "ka ri KA", "la " * 3000]
+    docs = documents(spark, texts).selectExpr("doc_id AS key", "text")
+    index = PhraseIndex.build(docs, store)
+    (plan,) = plans
+    assert "Sort" not in plan and "Exchange" not in plan
+    listed = docs.select("key", terms("text")).collect()
+    expected = [(term, key, pos) for key, own in listed for pos, term in enumerate(own or [])]
+    assert sorted(index.postings.collect()) == sorted(expected)
+    assert sorted(index.lengths().collect()) == [(3, 3), (4, 3), (5, 3000)]
