failure_streaks: shuffle the events of a quiet campaign only once

Symptom: Finding outages wrote and read 131 MB of shuffle for 0.02 GB of events.
Evidence: Nearly every event was shuffled to be summed per second (43 MB) and again for its window (69 MB). Then all runs, however short, were shuffled to be joined across blocks (19 MB).
Fix: Count events per hash slot first, and sum per second and cut into days only the campaigns in crowded slots. All others go straight to one window, and finished runs that are too short are dropped there. No table is broadcast.
Effect: at 1 GB of input CPU 278 -> 263 s, shuffle 1.32 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.51 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 570 -> 111 MB; at 6 GB of input CPU 1180 -> 771 s, shuffle 7.80 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 3.08 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1174 -> 214 MB; with hot keys, at 1 GB of input CPU 391 -> 322 s, shuffle 1.23 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.49 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 537 -> 120 MB.

@@ -11,15 +11,15 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leaksieve.functions.times import WEEK, parse_utc, utc_day, utc_midnight
+from leaksieve.functions.times import DAY, parse_utc, utc_day, utc_midnight
 from leaksieve.operators.columns import evaluate_once
 from leaksieve.operators.ordering import number_rows, stretches
-from leaksieve.operators.skew import salted_lookup, sized_lookup
+from leaksieve.operators.skew import crowded, salted_lookup, sized_lookup
 from leaksieve.session import checkpointed
 
 TOLERATED_FAILURES = 3
 
-_STREAK_BLOCK = 4 * WEEK
+_MAX_QUIET_EVENTS = 1_000_000
 _IS_FAILURE = "status = 'failure'"
 _IGNORING_CASE_AND_ACCENTS = "UNICODE_CI_AI"
 
@@ -138,30 +138,36 @@ def unlinked_events(events: DataFrame, tallies: DataFrame) -> DataFrame:
 def failure_streaks(events: DataFrame, threshold: int = TOLERATED_FAILURES) -> DataFrame:
     """Runs of more than ``threshold`` failures in a campaign with no success in between.
 
-    Within one second successes come first. A campaign is worked through four weeks at a time, so a
-    window holds at most one row for each second of them, however busy the campaign is.
+    Within one second successes come first. The events of a quiet campaign are shuffled once and worked
+    through in one piece. A busy one is first reduced to a row per second and then taken a day at a time,
+    so its windows stay small however busy it is. ``events`` is read up to three times: pass a table.
     """
     relevant = events.where("campaign_id IS NOT NULL AND status IN ('failure', 'success')")
-    seconds = (
+    is_busy = crowded(relevant, "campaign_id", _MAX_QUIET_EVENTS)
+    points = (
         with_event_time(relevant)
         .where("event_at IS NOT NULL")
-        .groupBy("campaign_id", F.unix_seconds("event_at").alias("at"))
-        .agg(
-            F.expr("bool_or(status = 'success') AS is_marker"),
-            F.expr(f"count_if({_IS_FAILURE}) AS weight"),
-        )
-    )
-    return (
-        stretches(seconds, "campaign_id", _STREAK_BLOCK, keep_empty=False)
-        .where(F.col("weight") > threshold)
         .selectExpr(
             "campaign_id",
-            "timestamp_seconds(first_at) AS started_at",
-            "timestamp_seconds(last_at) AS ended_at",
-            "weight AS failures",
-            "timestamp_seconds(closed_by) AS recovered_at",
+            "unix_seconds(event_at) AS at",
+            "status = 'success' AS is_marker",
+            f"bigint({_IS_FAILURE}) AS weight",
         )
     )
+    seconds = (
+        points.where(is_busy)
+        .groupBy("campaign_id", "at")
+        .agg(F.expr("bool_or(is_marker) AS is_marker"), F.expr("sum(weight) AS weight"))
+    )
+    reduced = points.where(~is_busy).unionByName(seconds)
+    streaks = stretches(reduced, "campaign_id", DAY, keep_empty=False, heavier_than=threshold, is_large=is_busy)
+    return streaks.selectExpr(
+        "campaign_id",
+        "timestamp_seconds(first_at) AS started_at",
+        "timestamp_seconds(last_at) AS ended_at",
+        "weight AS failures",
+        "timestamp_seconds(closed_by) AS recovered_at",
+    )
 
 
 def rolling_failures(

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaksieve.session import checkpointed, ship_with_tasks
+from leaksieve.session import checkpointed, ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -80,30 +80,47 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, keep: in
     return frame.withColumn("pos", place).where(F.col("pos") <= keep)
 
 
-def stretches(points: DataFrame, group: str, block_width: int, keep_empty: bool = True) -> DataFrame:
+def stretches(
+    points: DataFrame,
+    group: str,
+    block_width: int,
+    keep_empty: bool = True,
+    *,
+    heavier_than: int | None = None,
+    is_large: Column | None = None,
+) -> DataFrame:
     """Sum up what lies between consecutive markers on each group's number line.
 
-    ``points`` has ``group``, an integer ``at``, ``is_marker`` and ``weight``, with one row per group
-    and ``at``. A marker opens a stretch, and its own weight belongs to that stretch. The result has
+    ``points`` has ``group``, an integer ``at``, ``is_marker`` and ``weight``. Markers of equal ``at``
+    count as one. A marker opens a stretch, and all weight at its place belongs to it. The result has
     ``opened_by`` and ``closed_by`` (the markers, null at either end of the line), the total
     ``weight``, and ``first_at`` and ``last_at`` of the points that have weight. Stretches without
-    any weight are returned only with ``keep_empty``.
+    any weight are returned only with ``keep_empty``, and with ``heavier_than`` only those that weigh more.
 
     The line is cut into blocks. Stretches inside a block are finished there, and only a block's
-    first and last piece meet those of other blocks. So no window holds more than ``block_width``
-    rows, or two rows per block.
+    first and last piece meet those of other blocks. So no window holds more than the points of
+    ``block_width`` places, or two rows per block. ``is_large``, a condition on ``group``, limits the
+    cutting to the groups that need it; each of the others is finished as a single block.
     """
-    in_block = Window.partitionBy(group, "_block").orderBy("at")
-    placed = points.selectExpr(
-        "*", f"floor(at / {block_width}) AS _block", "if(is_marker, at, NULL) AS _marker"
-    ).withColumns(
-        {
-            "opened_by": F.max("_marker").over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
-            "closed_by": F.lead("_marker").over(in_block),
-            "_is_outer": F.lag("at").over(in_block).isNull() | F.lead("at").over(in_block).isNull(),
-        }
+    block = F.floor(F.col("at") / block_width)
+    in_block = Window.partitionBy(group, "_block").orderBy("at", F.desc("is_marker"), "weight")
+    is_at_end = F.lag("at").over(in_block).isNull() | F.lead("at").over(in_block).isNull()
+    # Points compress so well that partitions merged by size would make large sorts; a stated number is kept.
+    placed = (
+        points.withColumn("_block", block if is_large is None else F.when(is_large, block))
+        .repartition(shuffle_partitions(points.sparkSession), group, "_block")
+        .withColumn("_marker", F.expr("if(is_marker, at, NULL)"))
+        .withColumns(
+            {
+                "opened_by": F.max("_marker").over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
+                "closed_by": F.lead("_marker").over(in_block),
+                "_is_outer": F.isnotnull("_block") & is_at_end,
+            }
+        )
+        .withColumn("closed_by", F.expr("nullif(closed_by, at)"))
     )
     wanted = F.lit(keep_empty) | (F.col("weight") > 0)
+    is_heavy = F.lit(True) if heavier_than is None else F.col("weight") > heavier_than
     sums = [
         F.expr("max(closed_by) AS closed_by"),
         F.expr("sum(weight) AS weight"),
@@ -114,7 +131,9 @@ def stretches(points: DataFrame, group: str, block_width: int, keep_empty: bool
         placed.where(wanted | F.expr("_is_outer OR NOT is_marker"))
         .withColumns(dict.fromkeys(["first_at", "last_at"], F.expr("if(weight > 0, at, NULL)")))
         .groupBy(group, "_block", "opened_by")
-        .agg(*sums, F.expr("if(bool_or(_is_outer), NULL, _block) AS _lane"))
+        .agg(*sums, F.expr("bool_or(_is_outer) AS _is_outer"))
+        .where(F.col("_is_outer") | is_heavy)
+        .withColumn("_lane", F.expr("if(_is_outer, NULL, _block)"))
     )
     in_lane = Window.partitionBy(group, "_lane").orderBy("_block", "opened_by")
     return (
@@ -126,7 +145,7 @@ def stretches(points: DataFrame, group: str, block_width: int, keep_empty: bool
         )
         .groupBy(group, "_lane", "opened_by")
         .agg(*sums)
-        .where(wanted)
+        .where(wanted & is_heavy)
         .drop("_lane")
     )
 

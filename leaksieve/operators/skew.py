@@ -1,10 +1,10 @@
-"""Lookup joins for keys that may hold a large share of all rows."""
+"""Finding and joining keys that may hold a large share of all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaksieve.session import shuffle_partitions
@@ -12,6 +12,7 @@ from leaksieve.session import shuffle_partitions
 MAX_BROADCAST_ROWS = 500_000
 
 _SALTS_PER_PARTITION = 4
+_COUNTS_PER_PARTITION = 32
 _SIEVE_SLOTS = 2**22
 
 
@@ -57,3 +58,16 @@ def sieved(frame: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     slot = F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(_SIEVE_SLOTS))
     taken = wanted.select(slot.alias("_taken")).distinct()
     return frame.join(F.broadcast(taken), slot == F.col("_taken"), "left_semi")
+
+
+def crowded(frame: DataFrame, column: str, max_rows: int) -> Column:
+    """A condition on ``column`` that holds for all values with many rows in ``frame``, and some others.
+
+    A value for which it does not hold has at most ``max_rows`` rows, and at most a sixteenth of an average
+    partition. This call reads ``frame`` to count it by hash slots, of which there are a few per partition.
+    """
+    slots = _COUNTS_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    slot = F.pmod(F.xxhash64(column), F.lit(slots))
+    sizes = dict(frame.groupBy(slot).count().collect())
+    limit = min(2 * sum(sizes.values()) / slots, max_rows)
+    return slot.isin([number for number, size in sizes.items() if size > limit])

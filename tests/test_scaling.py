@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from leaksieve.sources import tables
 from leaksieve.sources.tables import Tables
 from tests import made_up
 from tests.brute_force import grids, labels, leaks
+from tests.brute_force.campaigns import failure_streaks
 from tests.brute_force.folder import Folder, grouped
 from tests.comparing import assert_same_rows
 
@@ -36,6 +39,16 @@ def plan_of(capsys):
     return explain
 
 
+def shuffled_rows(node):
+    """The rows that all exchanges of an executed plan have written."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(n)) for n in range(node.children().size()))
+
+
 @pytest.mark.parametrize("partitions", [1, 4, 31])
 def test_numbering_spans_partitions_without_gaps(no_broadcast, partitions):
     no_broadcast.conf.set("spark.sql.shuffle.partitions", partitions)
@@ -75,6 +88,48 @@ def test_stretches_do_not_depend_on_the_block_width(spark, block_width, keep_emp
     assert_same_rows(ordering.stretches(frame, "g", block_width, keep_empty), expected)
 
 
+@pytest.mark.parametrize("keep_empty", [True, False])
+def test_stretches_of_repeated_points_are_the_same_cut_or_whole(spark, keep_empty):
+    rng = random.Random(6)
+    points = [
+        (rng.choice([None, 0, 1, 2, 3]), rng.randrange(-40, 40), rng.random() < 0.4, rng.choice([0, 0, 1, 2]))
+        for _ in range(900)
+    ]
+    frame = spark.createDataFrame(points, "g int, at bigint, is_marker boolean, weight bigint")
+    merged = frame.groupBy("g", "at").agg(F.bool_or("is_marker").alias("is_marker"), F.sum("weight").alias("weight"))
+    found = ordering.stretches(frame, "g", 7, keep_empty, heavier_than=1, is_large=F.col("g") > 1)
+    assert_same_rows(found, ordering.stretches(merged, "g", 7, keep_empty).where("weight > 1").collect())
+
+
+def test_a_value_is_crowded_by_its_share_or_by_its_rows(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 5 = 0, -1, id div 20) AS key")
+    crowd = rows.where(skew.crowded(rows, "key", 10**6))
+    assert crowd.where("key = -1").count() == 4_000 and crowd.count() < 5_000
+    assert rows.where(~skew.crowded(rows, "key", 15)).isEmpty()
+    assert rows.where(skew.crowded(rows.limit(0), "key", 15)).isEmpty()
+
+
+def test_streaks_shuffle_an_event_about_once_and_a_storm_hardly_at_all(spark, tmp_path):
+    rng = random.Random(7)
+
+    def event(campaign_id, hours):
+        moment = datetime(1969, 12, 1) + timedelta(hours=rng.randrange(hours))
+        return str(moment), campaign_id, rng.choice(["failure", "success"])
+
+    quiet = [event(n % 200, 2_000) for n in range(4_000)]
+    busy = [event(-1, 100) for _ in range(600)]
+    times = [None, "", "1970-02-30 00:00:00", quiet[0][0]]
+    dirty = list(product(times, [None, -1, 0], [None, "Failure", "failure", "success"]))
+    storm = [event(-2, 1) for _ in range(3_000)]
+    events = [*quiet, *quiet[:300], *busy, *dirty, *dirty, *storm]
+    data = Folder(made_up.write_tables(tmp_path, ad_events=events, ad_campaigns=[], ad_customers=[]))
+    table = Tables(spark, data.path).read("ad_events")
+    streaks = campaigns.failure_streaks(table)
+    assert_same_rows(streaks, failure_streaks(data))
+    assert len(quiet) < shuffled_rows(streaks._jdf.queryExecution().executedPlan()) < 1.3 * (len(events) - len(storm))
+    assert campaigns.failure_streaks(table.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("final_share", [0, 0.02, 0.4])
 def test_a_retry_storm_is_cut_into_requests_across_slices(no_broadcast, tmp_path, final_share):
     rng = random.Random(8)
