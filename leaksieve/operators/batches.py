@@ -20,12 +20,21 @@ def with_preview(masked: DataFrame) -> DataFrame:
     return masked.withColumn("preview", shorten(F.col("redacted"), _PREVIEW_WIDTH)).drop("redacted")
 
 
-def batch_report(results: DataFrame) -> DataFrame:
-    """Every result of samples ``with_preview``, numbered within its batch."""
+def in_input_order(results: DataFrame) -> DataFrame:
+    """``results`` sorted and stored, each with its ``pos`` in its batch."""
+    return number_within(results, "batch_id", INPUT_ORDER)
+
+
+def batch_report(results: DataFrame, *, is_ordered: bool = False) -> DataFrame:
+    """Every result of samples ``with_preview``, numbered within its batch.
+
+    ``is_ordered`` says that they come from ``in_input_order`` and need no other sort.
+    """
     failed, preview = F.col("failed"), F.col("preview")
     lines = results.selectExpr(
         "batch_id",
         *INPUT_ORDER,
+        *(["pos"] if is_ordered else []),
         "outcome = 'failed' AS failed",
         "sensitivity",
         "category",
@@ -34,7 +43,7 @@ def batch_report(results: DataFrame) -> DataFrame:
         "if(outcome = 'failed', NULL, total) AS pii_items",
         "preview",
     ).withColumn("preview", F.when(failed, shorten(preview, _FAILED_PREVIEW_WIDTH)).otherwise(preview))
-    numbered = number_within(lines, "batch_id", INPUT_ORDER)
+    numbered = lines if is_ordered else in_input_order(lines)
     return numbered.selectExpr("batch_id", "pos", "* EXCEPT (batch_id, pos, line_no)")
 
 

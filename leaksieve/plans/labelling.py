@@ -62,21 +62,19 @@ def require_samples(samples: DataFrame) -> None:
         raise ValueError(NO_SAMPLES)
 
 
-def publish_results(results: DataFrame, output: Output, strict: bool = False) -> DataFrame:
+def publish_results(results: DataFrame, output: Output, strict: bool = False, *, is_ordered: bool = False) -> DataFrame:
     """Write the results of masked samples as JSON lines in input order, and return them from there.
 
     Each line also says where its sample came from. With ``strict``, a failed sample aborts the write
-    and nothing is published.
+    and nothing is published. ``is_ordered`` says that the results come from ``batches.in_input_order``.
     """
     if strict:
         abort = F.raise_error(F.format_string("sample %d has no answer", "sample_id"))
         results = results.where(F.when(F.col("outcome") == "failed", abort).otherwise(True))
     origin = [name for name in ("batch_id", "line_no", "file") if name in results.columns]
-    lines = (
-        results.withColumnRenamed("found", "redactions")
-        .orderBy("batch_id", *batches.INPUT_ORDER)
-        .select("sample_id", *origin, "outcome", *json_lines.RESULT_FIELDS)
-    )
+    ordered = results if is_ordered else results.orderBy("batch_id", *batches.INPUT_ORDER)
+    fields = ["sample_id", *origin, "outcome", *json_lines.RESULT_FIELDS]
+    lines = ordered.withColumnRenamed("found", "redactions").select(*fields)
     published = output.publish("labels", lines, "json")
     return published.drop(*origin).withColumn("redactions", F.to_json("redactions"))
 

@@ -17,6 +17,7 @@ import pytest
 from pyspark import TaskContext
 
 from leaksieve.errors import DataError, OutOfCredit
+from leaksieve.operators import labelling
 from leaksieve.operators.call_reports import retry_outcomes
 from leaksieve.plans.live_labelling import LiveLabeller, classify_files, classify_with_hosted_model
 from leaksieve.plans.shows import fetch_best_shows, fetch_feeds
@@ -372,3 +373,65 @@ def test_a_live_run_evaluates_its_samples_once(spark, output, tmp_path):
     samples = spark.createDataFrame(rows, "sample_id bigint, batch_id bigint, line_no bigint, text string")
     labels = LiveLabeller(lambda system, user: "no", "mute", STANDARD, output).label(samples)
     assert labels.first().outcome == "closed" and len(list(tmp_path.glob("read-*"))) == 1
+
+
+def fickle_client(system, user):
+    if "crash" in user or "once" in user and "Error:" in user:
+        raise CallFailed(400)
+    is_invalid = "never" in user or "once" in user or "later" in user and "Error:" not in user
+    return "no" if is_invalid else VALID, 7
+
+
+def test_only_rejected_samples_meet_their_answers_a_second_time(spark, output, monkeypatch):
+    sizes, pair = [], labelling.pair_with_answers
+
+    def noted(samples, judged_calls):
+        sizes.append(samples.count())
+        return pair(samples, judged_calls)
+
+    for module in ("labelling", "prompts"):
+        monkeypatch.setattr(f"leaksieve.operators.{module}.pair_with_answers", noted)
+    samples = samples_of(spark, "later", "never", "once", "crash", *"abcdef")
+    results = LiveLabeller(fickle_client, "m", STANDARD, output, NO_PAUSE).label(samples)
+    assert sizes == [10, 3]
+    plan = results._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Generate" not in plan
+    assert results.orderBy("sample_id").select("outcome", "attempts", "tokens").collect() == [
+        ("repaired", 2, 14),
+        ("closed", 2, 14),
+        ("failed", 2, 7),
+        ("failed", 1, 0),
+        *[("first", 1, 7)] * 6,
+    ]
+
+
+def test_labels_and_batch_table_share_one_sort(spark, output, monkeypatch):
+    plans, write = {}, output.write
+
+    def noted(name, frame, *rest):
+        plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+        return write(name, frame, *rest)
+
+    monkeypatch.setattr(output, "write", noted)
+    LiveLabeller(fickle_client, "m", STANDARD, output, NO_PAUSE).label_and_report(samples_of(spark, "a", "later"))
+    assert "Exchange" not in plans["labels"] + plans["batch_report"]
+    assert "Python" not in plans["labels"] + plans["batch_summary"]
+
+
+def test_a_live_run_publishes_odd_samples_in_input_order(spark, output):
+    odd = [(None, 1, 3, "later"), (None, 1, 3, "later"), (1, None, None, "never"), (2, 1, 1, "crash")]
+    odd += [(3, 1, 2, None), (4, 1, 2, " "), (5, 1, 3, "once"), (5, 1, 3, "once")]
+    long_batch = [(100 - n, 2, n, "later" if n % 3 else "fine") for n in range(1, 41)]
+    samples = spark.createDataFrame(long_batch + odd, "sample_id bigint, batch_id bigint, line_no bigint, text string")
+    samples = samples.selectExpr("*", "'a.txt' AS file", "'mine' AS pos")
+    run = LiveLabeller(fickle_client, "m", STANDARD, output, NO_PAUSE).label_and_report(samples)
+
+    files = sorted(Path(output.current("labels")).glob("part-*"))
+    labels = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert [label["sample_id"] for label in labels] == [1, 2, None, 5, *range(99, 59, -1)]
+    assert [label["outcome"] for label in labels[:4]] == ["closed", "failed", "repaired", "failed"]
+    assert {label["file"] for label in labels} == {"a.txt"}
+    places = [(None, 1, 1), (1, 1, 2), (1, 2, None), (1, 3, 5), *((2, n, 100 - n) for n in range(1, 41))]
+    assert_same_rows(run.batch_report.select("batch_id", "pos", "sample_id"), places)
+    summaries = run.batch_summary.select("batch_id", "samples", "failed", "tokens")
+    assert_same_rows(summaries, [(None, 1, 0, 14), (1, 3, 2, 21), (2, 40, 0, 7 * (40 + 27))])
